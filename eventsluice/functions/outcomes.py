@@ -10,8 +10,8 @@ def step_of(verdict: str) -> str:
 
 
 def verdict_at(step: str) -> str:
-    """The inverse of ``step_of``."""
-    return f"element_at(array({literals(VERDICTS)}), int({step}))"
+    """The inverse of ``step_of``; null for null."""
+    return f"get(array({literals(VERDICTS)}), int({step}) - 1)"
 
 
 def outcome_of(verdict: str) -> str:

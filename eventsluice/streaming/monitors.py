@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventsluice.functions.sql import literals, quote
 from eventsluice.functions.times import MICROS_PER_HOUR, day_of, hour_of, micros_between, period_number
-from eventsluice.operators.frames import add_columns, summarize, union_all, without_matches
+from eventsluice.operators.frames import add_columns, summarize, union_all
 from eventsluice.operators.gate import accepted, classify
 from eventsluice.operators.merge import overwrite_keys
 from eventsluice.schema import EventSchema
@@ -115,20 +115,23 @@ class ProducerFreshness:
         self.table = lake.table("producer_freshness", columns)
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
-        producers = summarize(
-            deliveries, *self._KEY, deliveries="count(*)", last="max(struct(publish_time, message_id))"
-        )
-        changes = producers.selectExpr(
-            *self._KEY, "deliveries", "last.publish_time AS last_published", "last.message_id AS last_message_id"
+        sightings = deliveries.selectExpr(
+            *self._KEY, "1L AS deliveries", "publish_time AS last_published", "message_id AS last_message_id"
         )
-        return start_batches(changes, "producer-freshness", [self.table], self.write_batch, every, "update")
+        return start_batches(sightings, "producer-freshness", [self.table], self.write_batch, every)
 
-    def write_batch(self, changed: DataFrame, batch: Batch) -> None:
+    def write_batch(self, sightings: DataFrame, batch: Batch) -> None:
         """One producer's progress puts all others further behind, so every status row is written anew."""
         folders = self.table.folders()
-        unchanged = without_matches(self.table.scan(folders).drop("behind_micros", "stale"), changed, self._KEY)
+        producers = summarize(
+            self.table.scan(folders).drop("behind_micros", "stale").union(sightings),
+            *self._KEY,
+            deliveries="sum(deliveries)",
+            last_published="max(last_published)",
+            last_message_id="max(struct(last_published, last_message_id)).last_message_id",
+        )
         newest = "max(last_published) OVER (PARTITION BY subscription)"
-        status = add_columns(unchanged.union(changed), behind_micros=micros_between("last_published", newest))
+        status = add_columns(producers, behind_micros=micros_between("last_published", newest))
         self.table.replace(folders, add_columns(status, stale=f"behind_micros > {self.hours * MICROS_PER_HOUR}"), batch)
 
     def read(self) -> DataFrame:
