@@ -6,9 +6,9 @@ Spark's own casts are too forgiving for this: they read ``"1d"`` as a number, ``
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from dataclasses import replace
 
-from eventsluice.functions.json_values import kind_of, number_of, scalar_text
+from eventsluice.functions.json_values import JsonValue
 from eventsluice.functions.sql import first_match, literal
 from eventsluice.functions.times import END_SECOND, FIRST_SECOND, from_epoch_seconds
 
@@ -18,30 +18,22 @@ FLOAT_TEXT = r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 DATE_TEXT = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIMESTAMP_TEXT = DATE_TEXT + r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?"
 
+# The variant type of which every value fits a declared type. Most values have it, and need not be read.
+NATURAL_TYPES = {"STRING": "STRING", "INTEGER": "BIGINT", "FLOAT": "DECIMAL", "BOOLEAN": "BOOLEAN"}
 
-class Cell(NamedTuple):
-    """Expressions for one JSON value's ``kind_of``, ``scalar_text`` and ``number_of``."""
 
-    kind: str
-    text: str
-    number: str
-
-
-def converted(cell: Cell, type_name: str) -> str:
+def converted(value: JsonValue, type_name: str) -> str:
     """The value as its declared type; null if it is null, absent or doesn't fit."""
-    return _CONVERTERS[type_name](cell)
+    return _CONVERTERS[type_name](value)
 
 
-def is_misfit(value: str, type_name: str) -> str:
+def is_misfit(variant: str, type_name: str) -> str:
     """Whether a variant is a non-null value that doesn't fit a type whose name is only known per row."""
-    stored = f"schema_of_variant({value})"
-    # Most values have their type's natural kind, and are settled without being read.
-    natural = f"{stored} IN ('VOID', IF({type_name} = 'INTEGER', 'BIGINT', {type_name}))"
-    plain_float = f"{type_name} = 'FLOAT' AND startswith({stored}, 'DECIMAL')"
-    kind = kind_of(value)
-    cell = Cell(kind, "spelling", number_of(kind, "spelling"))
-    fails = first_match((f"{type_name} = '{name}'", f"{converted(cell, name)} IS NULL") for name in _CONVERTERS)
-    return f"(NOT ({natural} OR {plain_float}) AND exists(array({scalar_text(value, kind)}), spelling -> {fails}))"
+    given = JsonValue.of("given")
+    value = replace(given, string="content")
+    fails = first_match((f"{type_name} = '{name}'", f"{converted(value, name)} IS NULL") for name in _CONVERTERS)
+    # An array of one element binds it to a name, so that it is evaluated once.
+    return f"exists(array({variant}), given -> NOT is_variant_null(given) AND exists(array({given.string}), content -> {fails}))"
 
 
 def finite(number: str) -> str:
@@ -49,47 +41,47 @@ def finite(number: str) -> str:
     return f"IF(abs({number}) < double('inf'), {number}, NULL)"
 
 
-def _matches(text: str, pattern: str) -> str:
+def _spelled(value: JsonValue, pattern: str) -> str:
     anchored = rf"\A{pattern}\z"
-    return f"{text} RLIKE {literal(anchored)}"
+    return f"{value.string} RLIKE {literal(anchored)}"
 
 
-def _to_string(cell: Cell) -> str:
-    return cell.text
+def _to_string(value: JsonValue) -> str:
+    return f"IF({value.is_container}, NULL, try_cast({value.variant} AS string))"
 
 
-def _to_integer(cell: Cell) -> str:
-    whole = f"{cell.kind} = 'integer' OR {cell.kind} = 'string' AND {_matches(cell.text, INTEGER_TEXT)}"
-    return f"IF({whole}, try_cast({cell.text} AS bigint), NULL)"
+def _to_integer(value: JsonValue) -> str:
+    return f"IF({value.is_integer} OR {_spelled(value, INTEGER_TEXT)}, try_cast({value.variant} AS bigint), NULL)"
 
 
-def _to_float(cell: Cell) -> str:
-    return first_match(
-        [
-            (f"{cell.kind} != 'string'", finite(cell.number)),
-            (_matches(cell.text, FLOAT_TEXT), finite(f"try_cast({cell.text} AS double)")),
-        ]
-    )
+def _to_float(value: JsonValue) -> str:
+    number = f"try_cast({value.variant} AS double)"
+    bounded = f"startswith({value.stored}, 'DECIMAL') OR {value.is_integer}"
+    unbounded = f"{value.is_float} OR {_spelled(value, FLOAT_TEXT)}"
+    return f"IF({bounded} OR IF({unbounded}, abs({number}) < double('inf'), false), {number}, NULL)"
 
 
-def _to_boolean(cell: Cell) -> str:
-    return f"CASE {cell.text} WHEN 'true' THEN true WHEN 'false' THEN false END"
+def _to_boolean(value: JsonValue) -> str:
+    return f"IF({value.is_boolean} OR {value.string} IN ('true', 'false'), try_cast({value.variant} AS boolean), NULL)"
 
 
-def _to_date(cell: Cell) -> str:
-    return f"IF({_matches(cell.text, DATE_TEXT)}, try_cast({cell.text} AS date), NULL)"
+def _to_date(value: JsonValue) -> str:
+    return f"IF({_spelled(value, DATE_TEXT)}, try_cast({value.string} AS date), NULL)"
 
 
-def _to_timestamp(cell: Cell) -> str:
-    has_zone = f"endswith({cell.text}, 'Z') OR substr({cell.text}, -6, 1) IN ('+', '-')"
-    parsed = f"try_cast(concat({cell.text}, IF({has_zone}, '', 'Z')) AS timestamp_ltz)"
-    # Only at the two ends of the calendar can an offset carry a time out of range.
-    in_range = (
-        f"substr({cell.text}, 1, 4) NOT IN ('0001', '9999') "
-        f"OR unix_seconds({parsed}) >= {FIRST_SECOND} AND unix_seconds({parsed}) < {END_SECOND}"
+def _to_timestamp(value: JsonValue) -> str:
+    text = value.string
+    has_zone = f"endswith({text}, 'Z') OR substr({text}, -6, 1) IN ('+', '-')"
+    parsed = f"try_cast(IF({has_zone}, {text}, concat({text}, 'Z')) AS timestamp_ltz)"
+    # Only on the first and last day of the calendar can an offset carry a time out of range.
+    return first_match(
+        [
+            (f"({_spelled(value, TIMESTAMP_TEXT)}) IS NOT TRUE", from_epoch_seconds(value.number)),
+            (f"{text} < '0001-01-02' AND {parsed} < timestamp_seconds({FIRST_SECOND})", "NULL"),
+            (f"{text} > '9999-12-31' AND {parsed} >= timestamp_seconds({END_SECOND})", "NULL"),
+        ],
+        parsed,
     )
-    spelled = f"{_matches(cell.text, TIMESTAMP_TEXT)} AND ({in_range})"
-    return f"IF({spelled}, {parsed}, {from_epoch_seconds(cell.number)})"
 
 
 _CONVERTERS = {

@@ -5,25 +5,15 @@ These expressions read the columns ``read_fault``, ``members`` and ``envelope``
 
 from __future__ import annotations
 
-from eventsluice.functions.conversions import is_misfit
-from eventsluice.functions.json_values import json_text
+from eventsluice.functions.conversions import NATURAL_TYPES, is_misfit
+from eventsluice.functions.json_values import JsonValue
 from eventsluice.functions.sql import first_match, struct
 from eventsluice.schema import EventSchema
 
 # A schema as data, for plans that choose the schema per row.
 ENTRY_TYPE = (
     "struct<key: string, names: array<string>, required: array<string>, "
-    "body: array<struct<name: string, type: string>>>"
-)
-
-# The envelope checks in order: what fails, the verdict, and the field to blame.
-_ENVELOPE_CHECKS = (
-    ("NOT envelope.timestamp_is_float", "timestamp_not_float", "event_timestamp"),
-    ("envelope.event_name IS NULL", "name_not_string", "event_name"),
-    ("envelope.event_version IS NULL", "bad_version", "event_version"),
-    ("envelope.date IS NULL", "bad_date", "date"),
-    ("envelope.event_timestamp IS NULL", "timestamp_out_of_range", "event_timestamp"),
-    ("envelope.date != envelope.event_day", "date_mismatch", "date"),
+    "body: array<struct<name: string, type: string, natural: string>>>"
 )
 
 
@@ -33,7 +23,9 @@ def entry_of(schema: EventSchema) -> dict:
         "key": schema.key,
         "names": schema.names,
         "required": [field.name for field in schema.fields if field.required],
-        "body": [{"name": field.name, "type": field.type} for field in schema.body],
+        "body": [
+            {"name": field.name, "type": field.type, "natural": NATURAL_TYPES.get(field.type)} for field in schema.body
+        ],
     }
 
 
@@ -44,21 +36,19 @@ def finding(verdict: str, field: str = "string(NULL)") -> str:
 def first_finding(missing: str, misfit: str) -> str:
     """A message's finding, given those of the two checks that depend on the schema (null if passed)."""
     unreadable = f"IF(read_fault IS NULL, NULL, {finding('read_fault')})"
-    envelope = first_match(
-        (fails, finding(f"'{verdict}'", f"'{field}'")) for fails, verdict, field in _ENVELOPE_CHECKS
-    )
     passed = finding("'accepted'")
-    return f"coalesce({unreadable}, {missing}, {envelope}, {misfit}, {passed})"
+    return f"coalesce({unreadable}, {missing}, envelope.fault, {misfit}, {passed})"
 
 
 def finding_under(entry: str) -> str:
     """A message's finding under an ``ENTRY_TYPE`` value. Its size doesn't grow with the schema."""
-    absent = f"filter({entry}.names, wanted -> members[wanted] IS NULL)"
-    misfits = f"filter({entry}.body, declared -> {is_misfit('members[declared.name]', 'declared.type')})"
+    member = "members[declared.name]"
+    natural = f"declared.natural IS NOT NULL AND startswith(schema_of_variant({member}), declared.natural)"
+    misfits = f"filter({entry}.body, declared -> NOT ({natural}) AND {is_misfit(member, 'declared.type')})"
     missing = finding("'missing_field'", "wanted")
     misfit = finding("'type_mismatch'", "declared.name")
     return first_finding(
-        f"get(transform({absent}, wanted -> {missing}), 0)",
+        f"get(transform(array_except({entry}.names, map_keys(members)), wanted -> {missing}), 0)",
         f"get(transform({misfits}, declared -> {misfit}), 0)",
     )
 
@@ -73,6 +63,6 @@ def offending_value(verdict: str, field: str) -> str:
     return first_match(
         [
             (f"{verdict} = 'date_mismatch'", "concat(string(envelope.date), ' != ', string(envelope.event_day))"),
-            (f"{field} IS NOT NULL", json_text(f"members[{field}]")),
+            (f"{field} IS NOT NULL", JsonValue.of(f"members[{field}]").json_text),
         ]
     )

@@ -1,5 +1,9 @@
 """JSON values held as variants, which keep apart what typed parsing blurs: 1, 1.0, "1", null and absent."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 from eventsluice.functions.sql import let, literals
 
 KINDS = ("array", "boolean", "float", "integer", "null", "object", "string")
@@ -22,19 +26,15 @@ def parse_sealed(text: str, element_type: str) -> str:
     """Parse ``[<text>, <seal>]`` into an array of the given element type.
 
     Spark's parser ignores whatever follows the first document. Inside an array it can't: the seal,
-    an object keyed by the text's own hash, comes second only if the text is exactly one document.
+    an object that holds the text's own hash, comes second only if the text is exactly one document.
     """
-    sealed = f"""concat('[', {text}, ',{{"', {_seal_key(text)}, '":0}}]')"""
+    sealed = f"""concat('[', {text}, ',{{"seal":', string(xxhash64({text})), '}}]')"""
     return f"try_cast(try_parse_json({sealed}) AS array<{element_type}>)"
 
 
 def is_sealed(parts: str, text: str) -> str:
     """Whether the result of ``parse_sealed`` shows that ``text`` is exactly one JSON document."""
-    return f"(try_cast(get({parts}, 1) AS {MEMBERS})[{_seal_key(text)}] IS NOT NULL)"
-
-
-def _seal_key(text: str) -> str:
-    return f"string(xxhash64({text}))"
+    return f"(to_json(try_cast(get({parts}, 1) AS {MEMBERS})['seal']) <=> string(xxhash64({text})))"
 
 
 def parse_document(text: str) -> str:
@@ -42,31 +42,69 @@ def parse_document(text: str) -> str:
     return let("parts", parse_sealed(text, "variant"), f"IF({is_sealed('parts', text)}, parts[0], NULL)")
 
 
-def kind_of(value: str) -> str:
-    """One of ``KINDS``, or null for an absent value. An integer beyond 64 bits is a float."""
-    pairs = literals(item for pair in _KIND_OF_TYPE.items() for item in pair)
-    return f"map({pairs})[substr(schema_of_variant({value}), 1, 3)]"
-
-
-def scalar_text(value: str, kind: str) -> str:
-    """A string's content, or a number or boolean as text; null for the other kinds."""
-    return (
-        f"CASE WHEN {kind} IN ('string', 'float') THEN try_cast({value} AS string) "
-        f"WHEN {kind} IN ('integer', 'boolean') THEN to_json({value}) END"
-    )
-
-
-def exact_text(value: str, kind: str) -> str:
-    """Like ``scalar_text`` but null for floats too, as they have no single spelling."""
-    return f"IF({kind} = 'float', NULL, {scalar_text(value, kind)})"
-
-
-def number_of(kind: str, text: str) -> str:
-    """The nearest double of a JSON number, possibly infinite, given its ``scalar_text``."""
-    return f"IF({kind} IN ('float', 'integer'), try_cast({text} AS double), NULL)"
+@dataclass(frozen=True)
+class JsonValue:
+    """SQL for the ways to look at one variant. All of them are null for an absent value.
 
+    ``stored`` is the name of its variant type, ``string`` its content if it is a string, and ``number``
+    its nearest double, possibly infinite, if it is a number. These three are fields so that a plan can
+    compute each once, in a column of its own.
+    """
 
-def json_text(value: str) -> str:
-    """A value as JSON text. A whole float keeps its ``.0``, which may be the very reason for a reject."""
-    whole_float = f"{kind_of(value)} = 'float' AND to_json({value}) RLIKE '^-?[0-9]{{1,18}}$'"
-    return f"concat(to_json({value}), IF({whole_float}, '.0', ''))"
+    variant: str
+    stored: str
+    string: str
+    number: str
+
+    @classmethod
+    def of(cls, variant: str, stored: str | None = None) -> JsonValue:
+        stored = stored or f"schema_of_variant({variant})"
+        return cls(
+            variant,
+            stored,
+            string=f"IF({stored} = 'STRING', try_cast({variant} AS string), NULL)",
+            number=f"IF(startswith({stored}, 'D') OR {stored} = 'BIGINT', try_cast({variant} AS double), NULL)",
+        )
+
+    @property
+    def is_null(self) -> str:
+        return f"({self.stored} = 'VOID')"
+
+    @property
+    def is_string(self) -> str:
+        return f"({self.stored} = 'STRING')"
+
+    @property
+    def is_boolean(self) -> str:
+        return f"({self.stored} = 'BOOLEAN')"
+
+    @property
+    def is_integer(self) -> str:
+        return f"({self.stored} = 'BIGINT')"
+
+    @property
+    def is_float(self) -> str:
+        """A number with a fraction or exponent, or beyond 64 bits: a DECIMAL or DOUBLE."""
+        return f"startswith({self.stored}, 'D')"
+
+    @property
+    def is_container(self) -> str:
+        """An ``OBJECT<...>`` or ``ARRAY<...>``."""
+        return f"endswith({self.stored}, '>')"
+
+    @property
+    def kind(self) -> str:
+        """One of ``KINDS``."""
+        pairs = literals(item for pair in _KIND_OF_TYPE.items() for item in pair)
+        return f"map({pairs})[substr({self.stored}, 1, 3)]"
+
+    @property
+    def exact_text(self) -> str:
+        """A string's content, or an integer or boolean as text. Other kinds have no single spelling."""
+        return f"IF({self.is_integer} OR {self.is_boolean}, to_json({self.variant}), {self.string})"
+
+    @property
+    def json_text(self) -> str:
+        """The value as JSON. A whole float keeps its ``.0``, which may be the very reason for a reject."""
+        whole_float = f"{self.is_float} AND endswith({self.stored}, ',0)')"
+        return f"concat(to_json({self.variant}), IF({whole_float}, '.0', ''))"

@@ -1,7 +1,7 @@
 """Walks through nested JSON, to any depth, within the row that holds it."""
 
-from eventsluice.functions.json_values import MEMBERS, kind_of, parse_document
-from eventsluice.functions.sql import deepen, first_match, let, struct
+from eventsluice.functions.json_values import MEMBERS, JsonValue, parse_document
+from eventsluice.functions.sql import deepen, let, struct
 
 
 def unwrapped_leaves(document: str, at_most: str) -> str:
@@ -10,12 +10,8 @@ def unwrapped_leaves(document: str, at_most: str) -> str:
     A wrapper is an array, or a string whose content is exactly one JSON document.
     """
     encoded = let("content", "string(node.leaf)", parse_document("content"))
-    contents = first_match(
-        [
-            (f"{kind_of('node.leaf')} = 'array'", "cast(node.leaf AS array<variant>)"),
-            (f"{kind_of('node.leaf')} = 'string'", let("found", encoded, "IF(found IS NULL, NULL, array(found))")),
-        ]
-    )
+    decoded = let("found", encoded, "IF(found IS NULL, NULL, array(found))")
+    contents = f"IF({JsonValue.of('node.leaf').is_string}, {decoded}, try_cast(node.leaf AS array<variant>))"
     opened = f"transform(IF(node.depth = level, {contents}, NULL), item -> {struct(leaf='item', depth='level + 1')})"
     nodes = f"flatten(transform(state.nodes, node -> coalesce({opened}, array(node))))"
     start = struct(nodes=f"array({struct(leaf=document, depth='0')})", deepest="0")
@@ -39,7 +35,7 @@ def nested_values(value: str, at_most: str) -> str:
         f"coalesce(transform(map_entries(try_cast(parent.item AS {MEMBERS})), pair -> {member}), "
         f"transform(try_cast(parent.item AS array<variant>), element -> {element}), array())"
     )
-    visited = struct(path="node.path", kind=kind_of("node.item"), depth="level")
+    visited = struct(path="node.path", kind=JsonValue.of("node.item").kind, depth="level")
     start = struct(
         waiting=f"""array({struct(path="''", item=value)})""",
         visited="cast(array() AS array<struct<path: string, kind: string, depth: int>>)",

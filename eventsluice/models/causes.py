@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from eventsluice.catalogue import Catalogue
 from eventsluice.functions.findings import ENTRY_TYPE, entry_of, finding_under
-from eventsluice.functions.json_values import kind_of, scalar_text
+from eventsluice.functions.json_values import MEMBERS, JsonValue
 from eventsluice.functions.outcomes import step_of
 from eventsluice.functions.sql import constant, first_match, let, literal, struct
 from eventsluice.functions.utf8 import valid_prefix_length
@@ -59,39 +59,37 @@ def label_causes(deliveries: DataFrame, catalogue: Catalogue) -> DataFrame:
         .selectExpr("* EXCEPT (furthest)", "furthest.*", "members[furthest.field] AS blamed")
         .where("verdict != 'accepted'")
     )
-    described = add_once(add_columns(faulty, kind=kind_of("blamed")), symptom=_symptom())
+    described = add_once(faulty, symptom=_symptom(JsonValue.of("blamed")))
     return add_columns(described, cluster_id=f"xxhash64({', '.join(_SIGNATURE)})").select(
         *deliveries.columns, *_SIGNATURE, "cluster_id"
     )
 
 
-def _symptom() -> str:
+def _symptom(blamed: JsonValue) -> str:
     bad_bytes = f"hex(substr(payload, {valid_prefix_length('payload')} + 1, 4))"
-    syntax = first_match(
-        [("payload IS NULL", "'no payload'"), ("try_parse_json(string(payload)) IS NOT NULL", "'trailing text'")],
-        _first_pattern("string(payload)", _SYNTAX_SYMPTOMS, "other syntax error"),
-    )
-    absence = first_match(
-        [
-            ("exists(map_keys(members), key -> lower(trim(key)) = lower(field))", "'key misspelt'"),
-            ("exists(map_values(members), sent -> try_cast(sent AS map<string, variant>)[field] IS NOT NULL)", "'key nested'"),
-        ],
-        "'key absent'",
-    )
-    days = "datediff(envelope.date, envelope.event_day)"
-    magnitude = "IF(double(blamed) >= 1e12 AND double(blamed) < 1e14, 'epoch milliseconds', 'beyond the calendar')"
-    return first_match(
-        [
-            ("verdict = 'invalid_utf8'", let("bytes", bad_bytes, _first_pattern("bytes", _BYTE_SYMPTOMS, "stray byte"))),
-            ("verdict = 'malformed_json'", syntax),
-            ("verdict = 'not_object'", f"concat('top-level ', {kind_of('try_parse_json(string(payload))')})"),
-            ("verdict = 'missing_field'", absence),
-            ("verdict = 'date_mismatch'", f"CASE {days} WHEN 1 THEN 'a day ahead' WHEN -1 THEN 'a day behind' ELSE 'days apart' END"),
-            ("verdict = 'timestamp_out_of_range'", magnitude),
-            ("kind = 'string'", f"""concat('string like "', {_shape(scalar_text("blamed", "kind"))}, '"')"""),
-        ],
-        "kind",
-    )
+    document = JsonValue.of("try_parse_json(string(payload))")
+    days_ahead = "datediff(envelope.date, envelope.event_day)"
+    by_verdict = {
+        "invalid_utf8": let("bytes", bad_bytes, _first_pattern("bytes", _BYTE_SYMPTOMS, "stray byte")),
+        "malformed_json": first_match(
+            [("payload IS NULL", "'no payload'"), (f"{document.variant} IS NOT NULL", "'trailing text'")],
+            _first_pattern("string(payload)", _SYNTAX_SYMPTOMS, "other syntax error"),
+        ),
+        "not_object": f"concat('top-level ', {document.kind})",
+        "missing_field": first_match(
+            [
+                ("exists(map_keys(members), key -> lower(trim(key)) = lower(field))", "'key misspelt'"),
+                (f"exists(map_values(members), v -> try_cast(v AS {MEMBERS})[field] IS NOT NULL)", "'key nested'"),
+            ],
+            "'key absent'",
+        ),
+        "timestamp_out_of_range": f"IF({blamed.number} BETWEEN 1e12 AND 1e14, 'milliseconds', 'beyond the calendar')",
+        "date_mismatch": first_match(
+            [(f"{days_ahead} = 1", "'a day ahead'"), (f"{days_ahead} = -1", "'a day behind'")], "'days apart'"
+        ),
+    }
+    of_value = f"""coalesce(concat('string like "', {_shape(blamed.string)}, '"'), {blamed.kind})"""
+    return first_match(((f"verdict = '{verdict}'", symptom) for verdict, symptom in by_verdict.items()), of_value)
 
 
 def _first_pattern(text: str, symptoms: dict[str, str], otherwise: str) -> str:

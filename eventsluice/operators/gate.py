@@ -6,6 +6,8 @@ fields stay inside the struct ``row``, so a field may be called ``payload`` or `
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from eventsluice.functions.conversions import converted
@@ -14,11 +16,14 @@ from eventsluice.functions.outcomes import outcome_of
 from eventsluice.functions.sql import first_match, literal, struct
 from eventsluice.functions.times import UTC
 from eventsluice.operators.frames import add_columns, add_once, columns_of
-from eventsluice.operators.payloads import open_payloads, with_cells, with_envelope
-from eventsluice.schema import ENVELOPE, EventSchema
+from eventsluice.operators.payloads import open_payloads, with_envelope, with_members
+from eventsluice.schema import ENVELOPE, EventSchema, Field
 
 # What the gate adds for later steps to build on, but no table keeps.
-WORKING_COLUMNS = ("read_fault", "members", "envelope", "row", "misfit_fields")
+WORKING_COLUMNS = ("read_fault", "members", "envelope", "row", "absent_field", "misfit_fields")
+
+# Spark generates one Java method per step, and the JVM doesn't compile a method much longer than this.
+_FIELDS_PER_STEP = 9
 
 
 def classify(deliveries: DataFrame, schema: EventSchema, zone: str = UTC) -> DataFrame:
@@ -32,41 +37,49 @@ def classify(deliveries: DataFrame, schema: EventSchema, zone: str = UTC) -> Dat
 
 def classify_opened(opened: DataFrame, schema: EventSchema) -> DataFrame:
     """Like ``classify``, for rows that already have ``read_fault``, ``members`` and ``envelope``."""
-    missing = first_match(
-        (f"members['{name}'] IS NULL", finding("'missing_field'", f"'{name}'")) for name in schema.names
-    )
-    first_misfit = finding("'type_mismatch'", "substring_index(misfit_fields, ',', 1)")
-    found = add_once(
-        with_typed_row(opened, schema),
-        _finding=first_finding(missing, f"IF(misfit_fields != '', {first_misfit}, NULL)"),
-    )
-    return found.selectExpr(
-        "* EXCEPT (_finding)",
-        f"{literal(schema.key)} AS schema_key",
-        "_finding.*",
-        f"{offending_value('_finding.verdict', '_finding.field')} AS offending_value",
-    )
+    missing = finding("'missing_field'", "absent_field")
+    misfit = finding("'type_mismatch'", "substring_index(misfit_fields, ',', 1)")
+    found = first_finding(f"IF(absent_field IS NULL, NULL, {missing})", f"IF(misfit_fields = '', NULL, {misfit})")
+    return with_typed_row(opened, schema).selectExpr(
+        "*", f"{literal(schema.key)} AS schema_key", f"inline(array({found}))"
+    ).selectExpr("*", f"{offending_value('verdict', 'field')} AS offending_value")
 
 
 def with_typed_row(opened: DataFrame, schema: EventSchema) -> DataFrame:
-    """Add ``row``, with null for a value that doesn't fit, and the comma-separated ``misfit_fields``."""
-    read, cells = with_cells(opened, {field.name: f"members['{field.name}']" for field in schema.body})
-    values = {f"_value_{field.name}": converted(cells[field.name], field.type) for field in schema.body}
-    row = {name: f"envelope.{name}" if name in ENVELOPE else f"_value_{name}" for name in schema.names}
-    misfits = [f"IF(_value_{name} IS NULL AND {cell.kind} != 'null', '{name}', NULL)" for name, cell in cells.items()]
-    typed = add_once(
-        add_columns(read, **values),
-        row=struct(**row),
-        misfit_fields=f"concat_ws(',', {', '.join(misfits)})" if misfits else "''",
+    """Add ``row``, the first ``absent_field``, and the comma-separated ``misfit_fields``, which are null in ``row``."""
+    typed, parts = opened, range(0, len(schema.fields), _FIELDS_PER_STEP)
+    for start in parts:
+        typed = _convert_fields(typed, schema.fields[start : start + _FIELDS_PER_STEP], start)
+    row = {name: f"envelope.{name}" if name in ENVELOPE else f"_typed_{name}" for name in schema.names}
+    return typed.selectExpr(
+        *columns_of(opened),
+        f"{struct(**row)} AS row",
+        f"coalesce({', '.join(f'_absent_{part}' for part in parts)}) AS absent_field",
+        f"substr(concat({', '.join(f'_misfits_{part}' for part in parts)}), 2) AS misfit_fields",
     )
-    return typed.selectExpr(*columns_of(opened), "row", "misfit_fields")
+
+
+def _convert_fields(opened: DataFrame, fields: Sequence[Field], part: int) -> DataFrame:
+    """Add each field's ``_typed`` value, the part's first ``_absent`` name, and its ``_misfits``, each after a comma."""
+    read, sent = with_members(opened, (field.name for field in fields))
+    body = {field.name: field.type for field in fields if field.name not in ENVELOPE}
+    values = {f"_value_{name}": converted(sent[name], type_name) for name, type_name in body.items()}
+    misfits = (f"IF(_value_{name} IS NULL AND NOT {sent[name].is_null}, '{name}', NULL)" for name in body)
+    results = {
+        f"_absent_{part}": first_match((f"{value.variant} IS NULL", f"'{name}'") for name, value in sent.items()),
+        f"_misfits_{part}": f"""concat_ws(',', {", ".join(["''", *misfits])})""",
+        **{f"_typed_{name}": f"_value_{name}" for name in body},
+    }
+    return add_once(add_columns(read, **values), **results)
 
 
 def fail_on_errors(classified: DataFrame) -> DataFrame:
     """Stop the job at the first reject that is not a mere discard by one of the four quality checks."""
-    error = "raise_error(concat_ws(' ', 'message refused:', verdict, field, offending_value))"
-    # A filter, because a column that nobody selects would be pruned together with its error.
-    return classified.where(f"IF({outcome_of('verdict')} = 'error', boolean({error}), true)")
+    error = "raise_error(concat_ws(' ', 'message refused:', _verdict, field, offending_value))"
+    # The error is raised in place of the verdict, so no later filter or projection can get around it.
+    guarded = f"IF({outcome_of('_verdict')} = 'error', {error}, _verdict)"
+    checked = add_once(classified.withColumnRenamed("verdict", "_verdict"), verdict=guarded)
+    return checked.selectExpr(*columns_of(classified))
 
 
 def accepted(classified: DataFrame, *extra: str) -> DataFrame:

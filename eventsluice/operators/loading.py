@@ -21,6 +21,22 @@ from eventsluice.sinks.table import Batch, SchemaMismatch, Table
 from eventsluice.sources.archive import archive_lines
 
 
+def append_outcomes(
+    classified: DataFrame, table: Table, rejects: Table, batch: Batch | None = None, origin: tuple[str, ...] = ()
+) -> None:
+    """Append cached, classified messages: the accepted as typed rows, the others with their reason.
+
+    ``origin`` holds the expression of an ``ORIGIN`` column, if the rows are to have one.
+    """
+    concurrently(
+        classified.sparkSession,
+        [
+            partial(table.append, accepted(classified, *origin), batch),
+            partial(rejects.append, rejected(classified), batch),
+        ],
+    )
+
+
 def append_per_schema(
     opened: DataFrame,
     tables: Mapping[EventSchema, Table],
@@ -30,7 +46,7 @@ def append_per_schema(
 ) -> None:
     """Type cached, accepted messages under their ``schema_key`` and write each to that schema's table.
 
-    Schemas without rows cost nothing. ``origin`` holds the expression of an ``ORIGIN`` column, if any.
+    Schemas without rows cost nothing.
     """
     # At most one row per catalogue entry.
     present = {key for (key,) in opened.select("schema_key").distinct().collect()}
@@ -75,12 +91,15 @@ def load_requiring_values(deliveries: DataFrame, catalogue: Catalogue, lake: Lak
     return quarantine
 
 
-def load_files_strictly(files: DataFrame, schema: EventSchema, lake: Lake, batch: Batch | None = None) -> DataFrame:
+def load_files_strictly(
+    files: DataFrame, schema: EventSchema, lake: Lake, table_name: str | None = None, batch: Batch | None = None
+) -> DataFrame:
     """Load each archive file as a unit: a discard drops its line, and any other reject fails its file.
 
     Discards of sound files go to the companion table ``discards``, and each failed file's first error
     to ``errors``. Returns one row per file. Naming a ``batch`` makes the load safe to run again.
     """
+    name = schema.key if table_name is None else table_name
     lines = add_columns(for_writing(classify(archive_lines(files), schema)), outcome=outcome_of("verdict"))
     with cached(lines):
         report = materialize(_file_report(files, lines))
@@ -90,9 +109,9 @@ def load_files_strictly(files: DataFrame, schema: EventSchema, lake: Lake, batch
         concurrently(
             lake.spark,
             [
-                partial(lake.events(schema).append, accepted(sound), batch),
-                partial(lake.table(schema.key, discards.schema, role="discards").append, discards, batch),
-                partial(lake.table(schema.key, errors.schema, role="errors").append, errors, batch),
+                partial(lake.events(schema, name).append, accepted(sound), batch),
+                partial(lake.table(name, discards.schema, role="discards").append, discards, batch),
+                partial(lake.table(name, errors.schema, role="errors").append, errors, batch),
             ],
         )
     return report
@@ -147,11 +166,10 @@ class VersionedTable:
     def load(self, deliveries: DataFrame, batch: Batch | None = None) -> Table:
         """Append each delivery once, under the newest version that accepts it. Returns the rejects table."""
         # What the new version accepts, the old one does too, so only the added fields need a second look.
-        classified = classify(deliveries, self.old).withColumnRenamed("row", "old_row").drop("misfit_fields")
-        extended = with_typed_row(classified, EventSchema.with_body(self.new.key, **self._added))
-        upgraded = " AND ".join(
-            ["verdict = 'accepted'", "misfit_fields = ''", *(f"members['{name}'] IS NOT NULL" for name in self._added)]
-        )
+        classified = classify(deliveries, self.old).withColumnRenamed("row", "old_row")
+        additions = EventSchema.with_body(self.new.key, **self._added)
+        extended = with_typed_row(classified.drop("absent_field", "misfit_fields"), additions)
+        upgraded = "verdict = 'accepted' AND absent_field IS NULL AND misfit_fields = ''"
         row = {
             name: f"IF(upgraded, row.{quote(name)}, NULL)" if name in self._added else f"old_row.{quote(name)}"
             for name in self.new.names
@@ -162,8 +180,5 @@ class VersionedTable:
         )
         with cached(for_writing(merged)) as routed:
             rejects = self.lake.table(self.name, rejected(routed).schema, role="rejects")
-            concurrently(
-                self.lake.spark,
-                [partial(self.table.append, accepted(routed), batch), partial(rejects.append, rejected(routed), batch)],
-            )
+            append_outcomes(routed, self.table, rejects, batch)
         return rejects

@@ -6,21 +6,18 @@ table as it was and can simply be run again.
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventsluice.functions.times import day_of
-from eventsluice.operators.frames import columns_of, settings_frame, summarize
+from eventsluice.operators.frames import columns_of, summarize
 from eventsluice.operators.gate import accepted, classify
 from eventsluice.operators.merge import days_in
 from eventsluice.runtime import materialize
 from eventsluice.schema import EventSchema
-from eventsluice.sinks.table import Table, WriteRefused, day_of_folder
-
-TARGET_FILE_BYTES = 128 << 20
+from eventsluice.sinks.table import Table, day_of_folder
 
 
 def rebuild_dates(table: Table, messages: DataFrame, schema: EventSchema, first: date, last: date) -> None:
@@ -76,62 +73,3 @@ def redate(table: Table) -> DataFrame:
         first_event="min(event_timestamp)",
         last_event="max(event_timestamp)",
     )
-
-
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the dates that have more files than their bytes need; return ``files_before`` per date.
-
-    A large date is shared among as many tasks as it gets files. The new files are published only if
-    they hold the same rows as the old ones.
-    """
-    folders = table.folders()
-    sizes = summarize(table.files(folders), "string(date) AS day", files="count(*)", size="sum(length)").collect()
-    shares, tasks = [], 0
-    for day, files, size in sorted(sizes):
-        needed = max(1, math.ceil(size / target_bytes))
-        if files > needed:
-            shares.append({"date": day, "first task": tasks, "task count": needed})
-            tasks += needed
-    if shares:
-        crowded = {share["date"] for share in shares}
-        _rewrite(table, [folder for folder in folders if day_of_folder(folder) in crowded], shares, tasks)
-    before = [{"date": day, "files_before": files} for day, files, _ in sizes]
-    return settings_frame(table.spark, before, "date date, files_before bigint")
-
-
-def _rewrite(table: Table, folders: list[str], shares: list[dict], tasks: int) -> None:
-    old = table.scan(folders, with_origin=True)
-    # One row per date, so the calendar bounds the broadcast.
-    plan = F.broadcast(settings_frame(table.spark, shares, "date date, `first task` int, `task count` int"))
-    # A row's place in its scan task, unlike its content, also spreads copies of one row. The files are
-    # immutable, so a retried task numbers its rows the same way.
-    numbered = old.selectExpr("*", "xxhash64(monotonically_increasing_id()) AS `row draw`")
-    task = F.expr("int(`first task` + pmod(`row draw`, `task count`))")
-    staged = table.stage(numbered.join(plan, "date").repartitionById(tasks, task).selectExpr(*columns_of(old)))
-    if not same_rows(old, table.scan(staged, with_origin=True)):
-        raise WriteRefused(f"the compacted files of {table.path} don't hold the same rows; the old ones stay")
-    table.publish(staged, folders)
-
-
-def same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Compare row counts and sums of row hashes per date, which needs no shuffle of the rows."""
-    checksum = f"cast(xxhash64({', '.join(columns_of(left))}) AS decimal(20, 0))"
-    signed = left.selectExpr("date", "1 AS n", f"{checksum} AS checksum").union(
-        right.selectExpr("date", "-1", f"-{checksum}")
-    )
-    return summarize(signed, "date", n="sum(n)", checksum="sum(checksum)").where("n != 0 OR checksum != 0").isEmpty()
-
-
-def describe_dates(table: Table) -> DataFrame:
-    """Per date: its rows, distinct rows, first and last event, and number of data ``files``."""
-    folders = table.folders()
-    rows = table.scan(folders)
-    contents = summarize(
-        summarize(rows, *columns_of(rows), **{"row copies": "count(*)"}),
-        "date",
-        row_count="sum(`row copies`)",
-        distinct_rows="count(*)",
-        first_event="min(event_timestamp)",
-        last_event="max(event_timestamp)",
-    )
-    return contents.join(summarize(table.files(folders), "date", files="count(*)"), "date")

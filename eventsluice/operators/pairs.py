@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from eventsluice.catalogue import Catalogue, by_subscription
 from eventsluice.functions.conversions import converted
 from eventsluice.functions.findings import ENTRY_TYPE, entry_of, finding_under, offending_value
-from eventsluice.functions.json_values import kind_of
+from eventsluice.functions.json_values import JsonValue
 from eventsluice.functions.sql import constant, literals, struct
 from eventsluice.operators.frames import add_once, columns_of
-from eventsluice.operators.payloads import open_payloads, with_cells, with_envelope
+from eventsluice.operators.payloads import open_payloads, with_envelope, with_values
 from eventsluice.schema import STORED_TYPES
 
 # The column that holds a typed value of each declared type, where fields are listed as rows.
@@ -61,8 +61,8 @@ def classify_by_envelope(deliveries: DataFrame, catalogue: Catalogue) -> DataFra
     The subscription has no bearing. A delivery that selects none gets the verdict ``unrouted``.
     """
     # A version below 1 fails its check, but still names a key.
-    stated = "members['event_version']"
-    version = f"coalesce(string(envelope.event_version), IF({kind_of(stated)} = 'integer', to_json({stated}), NULL))"
+    stated = JsonValue.of("members['event_version']")
+    version = f"coalesce(envelope.event_version, IF({stated.is_integer}, bigint({stated.variant}), NULL))"
     entries = {schema.key: [entry_of(schema)] for schema in catalogue}
     selected = f"{constant(entries, _ENTRIES_BY_NAME)}[concat(envelope.event_name, '_v', {version})]"
     routed = with_envelope(open_payloads(deliveries)).selectExpr("*", _findings(selected))
@@ -100,9 +100,9 @@ def field_values(pairs: DataFrame, catalogue: Catalogue, *carried: str) -> DataF
     }
     fields = constant(declared, "map<string, array<struct<field: string, field_type: string>>>")
     listed = pairs.selectExpr(*carried, "schema_key", "members", f"inline({fields}[schema_key])")
-    read, cells = with_cells(listed, {"member": "members[field]"})
+    read, sent = with_values(listed, {"member": "members[field]"})
     values = {
-        column: f"IF(field_type = '{type_name}', {converted(cells['member'], type_name)}, NULL)"
+        column: f"IF(field_type = '{type_name}', {converted(sent['member'], type_name)}, NULL)"
         for type_name, column in VALUE_COLUMNS.items()
     }
     # The only accepted version that is no integer is true.

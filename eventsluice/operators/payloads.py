@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from eventsluice.functions import json_values as json
-from eventsluice.functions.conversions import Cell, converted, finite
+from eventsluice.functions.conversions import converted, finite
+from eventsluice.functions.findings import finding
+from eventsluice.functions.json_values import MEMBERS, JsonValue, is_sealed, parse_sealed
 from eventsluice.functions.sql import first_match, struct
 from eventsluice.functions.times import UTC, day_of, from_epoch_seconds, is_zone
 from eventsluice.functions.utf8 import strict_text, valid_prefix_length
@@ -30,10 +31,10 @@ def open_payloads(deliveries: DataFrame) -> DataFrame:
     # Without this setting Spark refuses a repeated key instead of keeping the last.
     deliveries.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     decoded = add_columns(deliveries, _text=strict_text("payload"))
-    parsed = add_columns(decoded, _parts=json.parse_sealed("_text", json.MEMBERS))
+    parsed = add_columns(decoded, _parts=parse_sealed("_text", MEMBERS))
     faults = [
         ("_text IS NULL AND payload IS NOT NULL", "'invalid_utf8'"),
-        (f"NOT {json.is_sealed('_parts', '_text')}", "'malformed_json'"),
+        (f"NOT {is_sealed('_parts', '_text')}", "'malformed_json'"),
         ("get(_parts, 0) IS NULL", "'not_object'"),
     ]
     checked = add_columns(parsed, _fault=first_match(faults))
@@ -41,42 +42,58 @@ def open_payloads(deliveries: DataFrame) -> DataFrame:
     return opened.drop("_text", "_parts", "_fault")
 
 
-def with_cells(rows: DataFrame, values: Mapping[str, str]) -> tuple[DataFrame, dict[str, Cell]]:
-    """Read each variant expression once, into the columns that conversions start from."""
-    cells = {name: Cell(f"_kind_{name}", f"_text_{name}", f"_number_{name}") for name in values}
-    kinds = {cell.kind: json.kind_of(values[name]) for name, cell in cells.items()}
-    texts = {cell.text: json.scalar_text(values[name], cell.kind) for name, cell in cells.items()}
-    numbers = {cell.number: json.number_of(cell.kind, cell.text) for cell in cells.values()}
-    return add_columns(add_columns(add_columns(rows, **kinds), **texts), **numbers), cells
+def with_values(rows: DataFrame, variants: Mapping[str, str]) -> tuple[DataFrame, dict[str, JsonValue]]:
+    """Read each variant into working columns, once however often it is used. Unused ones are pruned."""
+    values = {
+        name: JsonValue(f"_variant_{name}", f"_stored_{name}", f"_string_{name}", f"_number_{name}") for name in variants
+    }
+    looked_up = {value.variant: variants[name] for name, value in values.items()}
+    stored = {value.stored: JsonValue.of(value.variant).stored for value in values.values()}
+    contents = {}
+    for value in values.values():
+        source = JsonValue.of(value.variant, value.stored)
+        contents |= {value.string: source.string, value.number: source.number}
+    return add_columns(add_columns(add_columns(rows, **looked_up), **stored), **contents), values
+
+
+def with_members(opened: DataFrame, names: Iterable[str]) -> tuple[DataFrame, dict[str, JsonValue]]:
+    """``with_values`` for some declared fields of opened messages."""
+    return with_values(opened, {name: f"members['{name}']" for name in names})
 
 
 def with_envelope(opened: DataFrame, zone: str = UTC) -> DataFrame:
-    """Add the struct ``envelope``, in which each of the four fields is null if it fails its own check.
+    """Make the four quality checks, adding the struct ``envelope``.
 
-    It also holds ``timestamp_is_float`` and the ``event_day`` of the timestamp in ``zone``.
+    It holds the four fields, each null if it fails its own check; ``timestamp_is_float``; the
+    timestamp's ``event_day`` in ``zone``; and as ``fault`` the finding of the first check that fails.
     """
     if not is_zone(zone):
         raise ValueError(f"{zone!r} is not an IANA time zone name")
-    read, cells = with_cells(opened, {name: f"members['{name}']" for name in ENVELOPE})
-    time, name, version, date = cells.values()
-    is_float = f"{time.kind} <=> 'float'"
+    read, values = with_members(opened, ENVELOPE)
+    time, name, version, date = values.values()
     read = add_columns(
         read,
-        _time=f"IF({is_float}, {from_epoch_seconds(time.number)}, NULL)",
-        _version=first_match(
-            [
-                (f"{version.kind} = 'integer'", f"try_cast({version.text} AS bigint)"),
-                (f"{version.kind} = 'boolean' AND {version.text} = 'true'", "1L"),
-            ]
-        ),
+        _time=f"IF({time.is_float}, {from_epoch_seconds(time.number)}, NULL)",
+        # As a number, true is 1 and false is 0.
+        _version=f"IF({version.is_integer} OR {version.is_boolean}, try_cast({version.variant} AS bigint), NULL)",
+        _date=converted(date, "DATE"),
+    )
+    checks = (
+        (f"{time.is_float} IS NOT TRUE", "timestamp_not_float", "event_timestamp"),
+        (f"{name.string} IS NULL", "name_not_string", "event_name"),
+        ("(_version >= 1) IS NOT TRUE", "bad_version", "event_version"),
+        ("_date IS NULL", "bad_date", "date"),
+        ("_time IS NULL", "timestamp_out_of_range", "event_timestamp"),
+        (f"_date != {day_of('_time', zone)}", "date_mismatch", "date"),
     )
     envelope = struct(
         event_timestamp="_time",
-        event_name=f"IF({name.kind} = 'string', {name.text}, NULL)",
+        event_name=name.string,
         event_version="IF(_version >= 1, _version, NULL)",
-        date=converted(date, "DATE"),
-        timestamp_is_float=is_float,
+        date="_date",
+        timestamp_is_float=f"{time.is_float} IS TRUE",
         event_day=day_of("_time", zone),
+        fault=first_match((fails, finding(f"'{verdict}'", f"'{field}'")) for fails, verdict, field in checks),
     )
     return add_once(read, envelope=envelope).selectExpr(*columns_of(opened), "envelope")
 
@@ -101,20 +118,17 @@ def list_members(deliveries: DataFrame) -> DataFrame:
     top_kind = first_match(
         [
             ("read_fault IS NULL", "'object'"),
-            ("read_fault = 'not_object'", json.kind_of("try_parse_json(string(payload))")),
+            ("read_fault = 'not_object'", JsonValue.of("try_parse_json(string(payload))").kind),
         ],
         "read_fault",
     )
     carried = columns_of(deliveries.drop("payload"))
     documents = open_payloads(deliveries).selectExpr(*carried, f"{top_kind} AS top_kind", "members")
     members = documents.selectExpr(*carried, "top_kind", "explode_outer(members) AS (json_key, _member)")
-    read, cells = with_cells(members, {"member": "_member"})
-    cell = cells["member"]
-    return read.selectExpr(
-        *carried,
-        "top_kind",
-        "json_key",
-        f"{cell.kind} AS kind",
-        f"IF({cell.kind} = 'float', NULL, {cell.text}) AS text_value",
-        f"{finite(cell.number)} AS number_value",
+    value = JsonValue.of("_member")
+    return members.selectExpr(
+        "* EXCEPT (_member)",
+        f"{value.kind} AS kind",
+        f"{value.exact_text} AS text_value",
+        f"{finite(value.number)} AS number_value",
     )

@@ -16,7 +16,7 @@ from eventsluice.functions.sql import first_match
 from eventsluice.operators.frames import add_columns, add_once
 from eventsluice.operators.gate import accepted, classify_opened
 from eventsluice.operators.merge import insert_absent
-from eventsluice.operators.payloads import open_payloads, with_cells, with_envelope
+from eventsluice.operators.payloads import open_payloads, with_envelope, with_members
 from eventsluice.runtime import cached, concurrently, materialize
 from eventsluice.schema import EventSchema
 from eventsluice.sinks.lake import Lake
@@ -50,16 +50,16 @@ _MENDED_MEMBERS = f"transform_values(members, (name, sent) -> coalesce({_MENDED_
 
 def _mend(opened: DataFrame) -> DataFrame:
     """Add ``repairs``, and for each repaired field its new value, which is null where nothing applies."""
-    read, cells = with_cells(opened, {name: f"members['{name}']" for name in _REPAIRED_FIELDS})
-    time, version, date = cells.values()
+    read, values = with_members(opened, _REPAIRED_FIELDS)
+    time, version, date = values.values()
     read = add_columns(
         read,
         seconds=converted(time, "FLOAT"),
-        version=f"IF({version.kind} = 'string', {converted(version, 'INTEGER')}, NULL)",
-        day=f"IF(contains({date.text}, '/'), replace({date.text}, '/', '-'), NULL)",
+        version=f"IF({version.is_string}, {converted(version, 'INTEGER')}, NULL)",
+        day=f"IF(contains({date.string}, '/'), replace({date.string}, '/', '-'), NULL)",
     )
     applies = {
-        "timestamp": f"{time.kind} != 'float' AND seconds IS NOT NULL",
+        "timestamp": f"NOT {time.is_float} AND seconds IS NOT NULL",
         "milliseconds": "seconds >= 1e12 AND seconds < 1e14",
         "version": "version IS NOT NULL",
         "date": "day IS NOT NULL",

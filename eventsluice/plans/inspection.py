@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventsluice.functions.outcomes import outcome_of
+from eventsluice.functions.sql import literals
 from eventsluice.operators.gate import classify
 from eventsluice.operators.pairs import classify_pairs
 from eventsluice.operators.payloads import check_envelopes, decode_payloads, list_members
@@ -12,6 +13,7 @@ from eventsluice.reports.clocks import date_check_in_zones
 from eventsluice.reports.rejects import missing_fields
 from eventsluice.shipped import SALE_COMPLETE_V1
 from eventsluice.sources.data_folder import DataFolder
+from eventsluice.verdicts import VERDICTS
 
 CANDIDATE_ZONES = ("UTC", "America/New_York", "Asia/Kolkata", "Asia/Tokyo")
 
@@ -40,6 +42,49 @@ def envelope_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_envelopes(deliveries.select("subscription", "message_id", "payload")).drop("payload")
 
 
+def _sales_past(spark: SparkSession, data_dir: str, verdict: str) -> DataFrame:
+    """The sale deliveries that pass every check up to and including the one behind ``verdict``."""
+    classified = classify(DataFolder(spark, data_dir).sales().read(), SALE_COMPLETE_V1)
+    return classified.where(f"verdict IN ({literals(VERDICTS[VERDICTS.index(verdict) + 1 :])})")
+
+
+def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared fields, as unconverted text, of the sale deliveries that hold them all."""
+    fields = (f"string(members['{name}']) AS {name}" for name in SALE_COMPLETE_V1.names)
+    return _sales_past(spark, data_dir, "missing_field").selectExpr("message_id", *fields)
+
+
+def check_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale deliveries that get past the first quality check, with their float of epoch seconds."""
+    passed = _sales_past(spark, data_dir, "timestamp_not_float")
+    return passed.selectExpr("message_id", "double(members['event_timestamp']) AS event_timestamp")
+
+
+def check_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale deliveries that get past the second quality check, with their event name."""
+    return _sales_past(spark, data_dir, "name_not_string").selectExpr("message_id", "envelope.event_name")
+
+
+def check_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale deliveries that get past the third quality check, with their event version."""
+    return _sales_past(spark, data_dir, "bad_version").selectExpr("message_id", "envelope.event_version")
+
+
+def parse_iso_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale deliveries that reach the fourth quality check with a real ``YYYY-MM-DD`` date, and that date."""
+    return _sales_past(spark, data_dir, "bad_date").selectExpr("message_id", "envelope.date")
+
+
+def epoch_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale deliveries whose two days can be compared, with the UTC day of their timestamp."""
+    return _sales_past(spark, data_dir, "timestamp_out_of_range").selectExpr("message_id", "envelope.event_day")
+
+
+def check_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale deliveries that get past the fourth quality check, with the two days that agree."""
+    return _sales_past(spark, data_dir, "date_mismatch").selectExpr("message_id", "envelope.date", "envelope.event_day")
+
+
 def check_date_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what the date check keeps of the sale messages in each candidate zone."""
     return date_check_in_zones(DataFolder(spark, data_dir).sales().read(), SALE_COMPLETE_V1, CANDIDATE_ZONES)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventsluice.catalogue import Catalogue, by_subscription
-from eventsluice.functions.json_values import exact_text, kind_of
+from eventsluice.functions.json_values import JsonValue
 from eventsluice.functions.outcomes import step_of, verdict_at
 from eventsluice.functions.sql import struct
 from eventsluice.functions.times import day_of, period_number
@@ -59,8 +59,9 @@ def rank_producers(pairs: DataFrame) -> DataFrame:
 def commonest_offenders(pairs: DataFrame, places: int = 5) -> DataFrame:
     """The values that most often get each declared field rejected, counting redeliveries once."""
     blamed = pairs.where("field IS NOT NULL AND verdict NOT IN ('missing_field', 'date_mismatch')")
-    values = add_columns(blamed, kind=kind_of("members[field]")).selectExpr(
-        "schema_key", "field", "kind", f"{exact_text('members[field]', 'kind')} AS value_text", "message_id"
+    value = JsonValue.of("members[field]")
+    values = blamed.selectExpr(
+        "schema_key", "field", f"{value.kind} AS kind", f"{value.exact_text} AS value_text", "message_id"
     )
     groups = summarize(
         values.distinct(), "schema_key", "field", "kind", "value_text", messages="count(*)", example_id="min(message_id)"

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from eventsluice.catalogue import Catalogue, by_subscription
 from eventsluice.functions.conversions import converted
-from eventsluice.functions.json_values import KINDS, exact_text, kind_of
+from eventsluice.functions.json_values import KINDS, JsonValue
 from eventsluice.functions.nesting import nested_values, path_step
 from eventsluice.functions.sketches import distinct_sketch
 from eventsluice.functions.sql import constant, first_match, let, struct
 from eventsluice.functions.times import day_of
 from eventsluice.operators.frames import add_columns, summarize
 from eventsluice.operators.pairs import accepted_pairs, entries_reading, entry_named, on_subscriptions
-from eventsluice.operators.payloads import open_payloads, with_cells
+from eventsluice.operators.payloads import open_payloads, with_values
 from eventsluice.runtime import materialize
 from eventsluice.schema import ENVELOPE
 
@@ -70,7 +70,8 @@ def kind_drift(deliveries: DataFrame, catalogue: Catalogue) -> DataFrame:
         "*", f"explode({constant(names, 'map<string, array<string>>')}[subscription]) AS field"
     )
     day = ("subscription", "field", "publish_day")
-    counts = summarize(fields, *day, f"coalesce({kind_of('members[field]')}, 'absent') AS kind", n="count(*)")
+    sent = JsonValue.of("members[field]")
+    counts = summarize(fields, *day, f"coalesce({sent.kind}, 'absent') AS kind", n="count(*)")
     days = summarize(
         counts,
         *day,
@@ -105,7 +106,7 @@ def propose_fields(deliveries: DataFrame, present_percent: int = 50, fitting_per
         .where("members IS NOT NULL")
         .selectExpr("subscription", "posexplode_outer(members) AS (position, field, member)")
     )
-    read, cells = with_cells(members, {"member": "member"})
+    read, values = with_values(members, {"member": "member"})
     counts = materialize(
         summarize(
             read,
@@ -113,8 +114,8 @@ def propose_fields(deliveries: DataFrame, present_percent: int = 50, fitting_per
             "field",
             messages=f"count_if({_FIRST_OF_MESSAGE})",
             present="count(field)",
-            non_null=f"count_if({cells['member'].kind} != 'null')",
-            **{f"fit_{name}": f"count({converted(cells['member'], name)})" for name in _PROPOSAL_ORDER},
+            non_null=f"count_if(NOT {values['member'].is_null})",
+            **{f"fit_{name}": f"count({converted(values['member'], name)})" for name in _PROPOSAL_ORDER},
         )
     )
     common = counts.join(summarize(counts, "subscription", objects="sum(messages)"), "subscription").where(
@@ -142,7 +143,7 @@ def path_census(deliveries: DataFrame) -> DataFrame:
     )
     walk = let("nodes", inside, f"transform(nodes, (node, index) -> {flagged})")
     members = open_payloads(deliveries).selectExpr("subscription", "payload", "explode(members) AS (name, member)")
-    values = add_columns(members, outer_kind=kind_of("member")).selectExpr(
+    values = add_columns(members, outer_kind=JsonValue.of("member").kind).selectExpr(
         "subscription", "name", "outer_kind", f"inline_outer(IF(outer_kind IN ('object', 'array'), {walk}, NULL))"
     )
     counts = summarize(
@@ -162,13 +163,10 @@ def path_census(deliveries: DataFrame) -> DataFrame:
 def key_cardinality(deliveries: DataFrame) -> DataFrame:
     """Estimate how many different strings, integers and booleans each top-level key takes."""
     members = open_payloads(deliveries).selectExpr("subscription", "explode(members) AS (json_key, member)")
-    texts = add_columns(members, kind=kind_of("member")).where("kind IN ('string', 'integer', 'boolean')")
+    value = JsonValue.of("member")
+    texts = members.where(f"{value.kind} IN ('string', 'integer', 'boolean')")
     sketches = summarize(
-        texts,
-        "subscription",
-        "json_key",
-        value_count="count(*)",
-        sketch=distinct_sketch(exact_text("member", "kind")),
+        texts, "subscription", "json_key", value_count="count(*)", sketch=distinct_sketch(value.exact_text)
     )
     return sketches.selectExpr(
         "* EXCEPT (sketch)", "least(hll_sketch_estimate(sketch), value_count) AS distinct_estimate"

@@ -14,16 +14,31 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_SETTINGS_ROWS = 10_000
 CONCURRENT_ACTIONS = 12
 
+# Settings that suit these jobs better than Spark's defaults. They change no result.
+TUNING = {
+    # A small batch still spans many dates, and its files should be written by several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Listing a few hundred partitions directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+    # Keep one sketch per producer or key in memory, instead of sorting the rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Unlike the default encoding, this one has statistics that let readers skip by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 def build_session(name: str = "eventsluice") -> SparkSession:
     """A session for command-line jobs. The master and resources are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    return tune(builder.config("spark.sql.session.timeZone", "UTC").getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those ``TUNING`` settings that the session doesn't set itself."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -34,7 +49,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         root = tempfile.mkdtemp(prefix="eventsluice-")
         context.setCheckpointDir(root)
@@ -54,9 +69,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the actions of a ``with`` block."""
+    """Cache ``rows`` for a ``with`` block. They are computed first, so concurrent actions don't each do it."""
     rows.persist()
     try:
+        rows.selectExpr("1").write.save(format="noop", mode="append")
         yield rows
     finally:
         rows.unpersist()

@@ -35,3 +35,5 @@ REFUND_ISSUED_V1 = EventSchema.with_body(
     approved="BOOLEAN",
     settle_on="DATE",
 )
+
+SHIPPED = (REGISTRATION_V1, SALE_COMPLETE_V1, SALE_COMPLETE_V2, REFUND_ISSUED_V1)

@@ -8,8 +8,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
+from eventsluice.functions.sql import quote
 from eventsluice.runtime import scratch_folder
 from eventsluice.schema import EventSchema
+from eventsluice.sinks.folder import Folder
 from eventsluice.sinks.table import Table
 
 DEFAULT_DATASET = "lake"
@@ -51,6 +53,13 @@ class Lake:
         schema = T.StructType.fromDDL(columns) if isinstance(columns, str) else columns
         return Table(self.spark, self.path(name, role), schema, partition_by, self.file_format)
 
+    def register_views(self) -> None:
+        """Make the present state of every table in the dataset a temporary view, named like its folder."""
+        dataset = Folder(self.spark, f"{self.root.rstrip('/')}/{_folder_name(self.dataset)}")
+        for name in dataset.list():
+            if table := Table.find(self.spark, f"{dataset.path}/{name}"):
+                table.read().createOrReplaceTempView(quote(name))
+
 
 def checkpoint_path(table: Table, writer: str) -> str:
     """Where a stream that writes ``table`` keeps its read position."""

@@ -69,6 +69,16 @@ class Table:
         self._folder = Folder(spark, path)
         self._known = (0, {"layout": self._layout(), "folders": [], "batches": {}})
 
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> Table | None:
+        """The table stored at a path, declared as it was created; None if there is none."""
+        folder = Folder(spark, path)
+        if not folder.exists(_listing_name(1)):
+            return None
+        layout = json.loads(folder.read_text(_listing_name(1)))["layout"]
+        schema = T.StructType.fromDDL(", ".join(layout["columns"]))
+        return cls(spark, path, schema, layout["partition_by"], layout["format"])
+
     @property
     def path(self) -> str:
         return self._folder.path
@@ -115,11 +125,13 @@ class Table:
         return rows.selectExpr(*map(quote, schema.names))
 
     def files(self, folders: Collection[str]) -> DataFrame:
-        """One row per data file of some partition folders: the partition column, ``path`` and ``length``."""
-        if not folders:
-            return self.scan([]).selectExpr(self.partition_by, "string(NULL) AS path", "0L AS length")
+        """One row per data file of some folders: its ``folder``, ``day`` and ``length`` in bytes."""
         listed = self._load(self.spark.read.format("binaryFile"), folders)
-        return listed.selectExpr(f"date({self.partition_by}) AS {self.partition_by}", "path", "length")
+        return listed.selectExpr(
+            "regexp_extract(path, '.*/(load-id=.*)/', 1) AS folder",
+            "try_cast(substring_index(folder, '=', -1) AS date) AS day",
+            "length",
+        )
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, creating the table if it is absent. Stored rows are not touched."""
@@ -197,8 +209,8 @@ class Table:
 
 
 def day_of_folder(folder: str) -> str:
-    """The partition value of one of a partitioned table's folders."""
-    return folder.rpartition("=")[2]
+    """The partition value of one of a table's folders; empty if the table has no partitions."""
+    return folder.partition("/")[2].partition("=")[2]
 
 
 def _listing_name(version: int) -> str:
@@ -206,4 +218,4 @@ def _listing_name(version: int) -> str:
 
 
 def _columns(fields: Iterable[T.StructField]) -> list[str]:
-    return [f"{field.name} {field.dataType.simpleString()}" for field in fields]
+    return [f"{quote(field.name)} {field.dataType.simpleString()}" for field in fields]

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from eventsluice.catalogue import Catalogue
-from eventsluice.runtime import collect_settings
+from eventsluice.runtime import collect_settings, tune
 from eventsluice.shipped import REGISTRATION_V1, SALE_COMPLETE_V1
 from eventsluice.sinks.folder import Folder
 from eventsluice.sources.messages import DeliveryFiles, escape_glob
@@ -37,6 +37,9 @@ class DataFolder:
     spark: SparkSession
     path: str
 
+    def __post_init__(self):
+        tune(self.spark)
+
     def sales(self, spread: bool = True) -> DeliveryFiles:
         return self._deliveries(["sale_messages"], spread, dedicated=True)
 

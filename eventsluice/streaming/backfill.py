@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from eventsluice.functions.sql import quote
-from eventsluice.operators.gate import accepted, classify, for_writing, rejected
-from eventsluice.runtime import concurrently
+from eventsluice.operators.gate import classify, for_writing, rejected
+from eventsluice.operators.loading import append_outcomes
 from eventsluice.schema import EventSchema
 from eventsluice.sinks.lake import Lake
 from eventsluice.sinks.table import ORIGIN, Batch, origin
@@ -41,13 +39,7 @@ class Backfill:
         return self
 
     def write_batch(self, lines: DataFrame, batch: Batch) -> None:
-        concurrently(
-            lines.sparkSession,
-            [
-                partial(self.table.append, accepted(lines, origin("file", "file_id", "line_no")), batch),
-                partial(self.rejects.append, rejected(lines), batch),
-            ],
-        )
+        append_outcomes(lines, self.table, self.rejects, batch, (origin("file", "file_id", "line_no"),))
 
     def trace(self) -> DataFrame:
         """Every backfilled line, read back: ``file_id``, ``line_no``, ``verdict``, and ``row`` if accepted."""

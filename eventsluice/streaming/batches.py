@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -25,11 +26,13 @@ def start_batches(
     write: Callable[[DataFrame, Batch], None],
     every: str | None = None,
     mode: str = "append",
+    cache: bool = True,
 ) -> StreamingQuery:
-    """Start a query that hands each cached micro-batch to ``write``, which passes the ``Batch`` on.
+    """Start a query that hands each micro-batch to ``write``, which passes the ``Batch`` on to its tables.
 
     After a failure Spark repeats the batch, and those ``outputs`` that already hold it skip it. The
-    read position is kept beside the first output, under ``name``.
+    read position is kept beside the first output, under ``name``. A stateless stream whose batches are
+    read only once can do without the ``cache``.
     """
     checkpoint = checkpoint_path(outputs[0], name)
     newest = max(table.create().last_batch(name) for table in outputs)
@@ -37,16 +40,25 @@ def start_batches(
         raise PositionLost(f"{outputs[0].path} holds batch {newest} of {name}, which {checkpoint} doesn't know")
 
     def write_batch(rows: DataFrame, number: int) -> None:
-        with cached(rows):
-            if mode != "append":
-                # State is only saved when the batch is computed, even if every output skips it.
-                rows.count()
+        with cached(rows) if cache else nullcontext():
             write(rows, Batch(name, number))
 
-    return stream_writer(stream, name, checkpoint, every).outputMode(mode).foreachBatch(write_batch).start()
+    return _writer(stream, name, checkpoint, every).outputMode(mode).foreachBatch(write_batch).start()
 
 
-def stream_writer(stream: DataFrame, name: str, checkpoint: str, every: str | None) -> DataStreamWriter:
+def start_sink(
+    stream: DataFrame, name: str, checkpoint: str, sink: Mapping[str, object], every: str | None = None
+) -> StreamingQuery:
+    """Start a query into one of Spark's own sinks; ``sink`` holds the arguments of ``DataStreamWriter.start``."""
+    spark = stream.sparkSession
+    # With a fresh checkpoint a file sink would take new batches for old ones, and drop them silently.
+    if "path" in sink and Folder(spark, sink["path"]).list("_spark_metadata"):
+        if not Folder(spark, checkpoint).list("offsets"):
+            raise PositionLost(f"{sink['path']} holds batches that {checkpoint} doesn't know")
+    return _writer(stream, name, checkpoint, every).start(**sink)
+
+
+def _writer(stream: DataFrame, name: str, checkpoint: str, every: str | None) -> DataStreamWriter:
     """A writer with its trigger and checkpoint. A suffix tells apart queries of one name in a session."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

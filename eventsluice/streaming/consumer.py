@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,12 +15,12 @@ from eventsluice.functions.sql import literal
 from eventsluice.functions.times import UTC
 from eventsluice.operators.frames import summarize
 from eventsluice.operators.gate import accepted, classify, fail_on_errors, for_writing, rejected
-from eventsluice.runtime import concurrently
+from eventsluice.operators.loading import append_outcomes
 from eventsluice.schema import EventSchema
 from eventsluice.sinks.lake import Lake
 from eventsluice.sinks.table import Batch, Table
 from eventsluice.sources.messages import Source
-from eventsluice.streaming.batches import start_batches
+from eventsluice.streaming.batches import start_batches, start_sink
 
 
 def job_name(schema_key: str, file_format: str) -> str:
@@ -88,13 +90,7 @@ class Consumer:
         return self
 
     def write_batch(self, classified: DataFrame, batch: Batch) -> None:
-        concurrently(
-            classified.sparkSession,
-            [
-                lambda: self.table.append(accepted(classified), batch),
-                lambda: self.rejects.append(rejected(classified), batch),
-            ],
-        )
+        append_outcomes(classified, self.table, self.rejects, batch)
 
     def verdict_totals(self) -> DataFrame:
         """The rows held now per verdict, with the newest event time, or for rejects the newest publish time."""
@@ -109,3 +105,26 @@ class Consumer:
             for table in (self.table, self.rejects)
         )
         return loaded.union(refused)
+
+
+def consume_into(
+    deliveries: DataFrame,
+    schema: EventSchema,
+    checkpoint: str,
+    rows: Mapping[str, object],
+    rejects: Mapping[str, object],
+    zone: str = UTC,
+    every: str | None = None,
+) -> list[StreamingQuery]:
+    """Consume into any two of Spark's streaming sinks, such as a warehouse connector or plain files.
+
+    ``rows`` and ``rejects`` hold the arguments of ``DataStreamWriter.start``. Such a sink needs a query
+    of its own, so unlike a ``Consumer`` this parses every message twice.
+    """
+    classified, name = classify(deliveries, schema, zone), job_name(schema.key, rows["format"])
+    with ExitStack() as unless_both_start:
+        loading = start_sink(accepted(classified), name, f"{checkpoint}/rows", rows, every)
+        unless_both_start.callback(loading.stop)
+        rejecting = start_sink(rejected(classified), f"{name}-rejects", f"{checkpoint}/rejects", rejects, every)
+        unless_both_start.pop_all()
+    return [loading, rejecting]

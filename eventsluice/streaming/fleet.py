@@ -162,6 +162,8 @@ class Rollout:
         changes = current.changes_to(refreshed)
         self.statuses = {change.key: _ROLLOUT_STATUS[change.change] for change in changes}
         consumers = {change.key: Consumer(change.old or change.new, source, lake) for change in changes}
+        for key in (key for key, status in self.statuses.items() if status == "changed"):
+            log.warning("the consumer of %r stays stopped: its schema no longer matches its table", key)
         self._everyone = Fleet(lake.spark, consumers)
         self.fleet = Fleet(lake.spark, {key: consumers[key] for key in consumers if self.statuses[key] != "changed"})
 

@@ -10,10 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventsluice.functions.times import day_of
 from eventsluice.operators.frames import add_columns
-from eventsluice.sinks.folder import Folder
 from eventsluice.sinks.lake import Lake
 from eventsluice.sources.messages import DELIVERY_COLUMNS, DeliveryFiles
-from eventsluice.streaming.batches import PositionLost, stream_writer
+from eventsluice.streaming.batches import start_sink
 
 
 @dataclass(frozen=True)
@@ -32,14 +31,10 @@ class RawStore:
         return self.lake.path(self.name)
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
-        spark, checkpoint = self.lake.spark, self.lake.path(self.name, "checkpoints")
-        # With a fresh checkpoint the sink would take new batches for old ones, and drop them silently.
-        if Folder(spark, self.path).list("_spark_metadata") and not Folder(spark, checkpoint).list("offsets"):
-            raise PositionLost(f"{self.path} holds batches that {checkpoint} doesn't know")
-        folders = ("subscription", "publish_day")
+        folders = ["subscription", "publish_day"]
         landed = add_columns(deliveries, publish_day=day_of("publish_time")).hint("rebalance", *folders)
-        writer = stream_writer(landed, f"land-{self.name}", checkpoint, every)
-        return writer.start(self.path, self.lake.file_format, partitionBy=folders)
+        sink = {"path": self.path, "format": self.lake.file_format, "partitionBy": folders}
+        return start_sink(landed, f"land-{self.name}", self.lake.path(self.name, "checkpoints"), sink, every)
 
     def read(self) -> DataFrame:
         stored = self.lake.spark.read.load(self.path, self.lake.file_format, f"{DELIVERY_COLUMNS}, publish_day date")

@@ -118,7 +118,7 @@ class ProducerFreshness:
         sightings = deliveries.selectExpr(
             *self._KEY, "1L AS deliveries", "publish_time AS last_published", "message_id AS last_message_id"
         )
-        return start_batches(sightings, "producer-freshness", [self.table], self.write_batch, every)
+        return start_batches(sightings, "producer-freshness", [self.table], self.write_batch, every, cache=False)
 
     def write_batch(self, sightings: DataFrame, batch: Batch) -> None:
         """One producer's progress puts all others further behind, so every status row is written anew."""
@@ -153,7 +153,7 @@ class ProducerSpans:
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
         times = deliveries.where("producer IS NOT NULL").select("producer", "publish_time")
-        return start_batches(times, "producer-spans", [self.table], self.write_batch, every)
+        return start_batches(times, "producer-spans", [self.table], self.write_batch, every, cache=False)
 
     def write_batch(self, times: DataFrame, batch: Batch) -> None:
         intervals = summarize(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from datetime import date
@@ -9,6 +10,7 @@ from zoneinfo import available_timezones
 
 from tests.brute_force.rules import (
     DISCARDS,
+    ORDER,
     REGISTRATION,
     SALE,
     SALE_V2,
@@ -62,6 +64,45 @@ def require_fields(data: Tables):
                 yield key, delivery.message_id, name, position, min(near, default=None)
 
 
+def _sales_past(data: Tables, verdict: str):
+    for sale, outcome in checked(data.sales, SALE):
+        if ORDER.index(outcome.verdict) > ORDER.index(verdict):
+            yield sale.message_id, document(sale.payload)
+
+
+def project_fields(data: Tables):
+    def text(value):
+        nested = isinstance(value, dict | list)
+        return json.dumps(value, separators=",:", sort_keys=True) if nested else convert(value, "STRING")
+
+    return [(number, *(text(sent[name]) for name in SALE)) for number, sent in _sales_past(data, "missing_field")]
+
+
+def check_timestamp(data: Tables):
+    return [(number, sent["event_timestamp"]) for number, sent in _sales_past(data, "timestamp_not_float")]
+
+
+def check_name(data: Tables):
+    return [(number, sent["event_name"]) for number, sent in _sales_past(data, "name_not_string")]
+
+
+def check_version(data: Tables):
+    return [(number, int(sent["event_version"])) for number, sent in _sales_past(data, "bad_version")]
+
+
+def parse_iso_date(data: Tables):
+    return [(number, date.fromisoformat(sent["date"])) for number, sent in _sales_past(data, "bad_date")]
+
+
+def epoch_to_date(data: Tables):
+    for number, sent in _sales_past(data, "timestamp_out_of_range"):
+        yield number, convert(sent["event_timestamp"], "TIMESTAMP").date()
+
+
+def check_date(data: Tables):
+    return [(number, *[date.fromisoformat(sent["date"])] * 2) for number, sent in _sales_past(data, "date_mismatch")]
+
+
 def envelope_checks(data: Tables):
     for delivery, sent in data.objects:
         stamp, version = sent.get("event_timestamp"), sent.get("event_version")

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from eventsluice.sinks.lake import Lake
+from eventsluice import DeliveryFiles, Lake
 from tests.awkward_data import awkward_tables, write_folder
 from tests.brute_force.tables import Tables
 
@@ -23,6 +23,8 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -37,6 +39,19 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "root"))
 
 
+@pytest.fixture
+def inbox(tmp_path) -> Path:
+    """The folder that ``source`` reads."""
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    return folder
+
+
+@pytest.fixture
+def source(spark, inbox) -> DeliveryFiles:
+    return DeliveryFiles(spark, str(inbox))
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Tables:
     return Tables(str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"))

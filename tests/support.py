@@ -5,14 +5,19 @@ from __future__ import annotations
 import math
 import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from eventsluice import Table
+
 INSTANT = pa.timestamp("us", "UTC")
 DELIVERY = pa.schema(
     {
@@ -83,6 +88,33 @@ def publish(folder: Path, deliveries: Iterable[tuple]) -> None:
     draft.rename(folder / f"{draft.name[1:]}.parquet")
 
 
+@contextmanager
+def crashing_before(table: Table) -> Iterator[None]:
+    """Make a job fail when it has written its files for ``table`` but not yet published them."""
+    publish_folders = Table.publish
+
+    def publish_unless_doomed(self, *changes, **named):
+        if self.path == table.path:
+            raise RuntimeError("planned crash")
+        publish_folders(self, *changes, **named)
+
+    table.create()
+    with patch.object(Table, "publish", publish_unless_doomed), pytest.raises(Exception, match="planned crash"):
+        yield
+
+
+@contextmanager
+def settings_of(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """Rows with instants in UTC, whatever the zones of the session and the machine."""
     table = result.toArrow()

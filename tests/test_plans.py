@@ -14,6 +14,13 @@ LOADS = [
     inspection.decode_utf8,
     inspection.parse_json,
     inspection.require_fields,
+    inspection.project_fields,
+    inspection.check_timestamp,
+    inspection.check_name,
+    inspection.check_version,
+    inspection.parse_iso_date,
+    inspection.epoch_to_date,
+    inspection.check_date,
     inspection.envelope_checks,
     inspection.check_date_by_zone,
     inspection.quality_gate,
