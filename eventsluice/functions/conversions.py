@@ -21,12 +21,23 @@ TIMESTAMP_TEXT = DATE_TEXT + r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[
 # The variant type of which every value fits a declared type. Most values have it, and need not be read.
 NATURAL_TYPES = {"STRING": "STRING", "INTEGER": "BIGINT", "FLOAT": "DECIMAL", "BOOLEAN": "BOOLEAN"}
 
+# The other types have no counterpart in JSON, so converting a value takes several looks at its content.
+SPELLED_TYPES = ("DATE", "TIMESTAMP")
+
 
 def converted(value: JsonValue, type_name: str) -> str:
     """The value as its declared type; null if it is null, absent or doesn't fit."""
     return _CONVERTERS[type_name](value)
 
 
+def plainly_fits(value: JsonValue, type_name: str) -> str:
+    """A cheap test that a value is null or fits. Failing it proves nothing."""
+    if type_name not in NATURAL_TYPES:
+        return f"{value.is_null} OR {converted(value, type_name)} IS NOT NULL"
+    whole_number = f" OR {value.is_integer}" if type_name == "FLOAT" else ""
+    return f"startswith({value.stored}, '{NATURAL_TYPES[type_name]}') OR {value.is_null}{whole_number}"
+
+
 def is_misfit(variant: str, type_name: str) -> str:
     """Whether a variant is a non-null value that doesn't fit a type whose name is only known per row."""
     given = JsonValue.of("given")

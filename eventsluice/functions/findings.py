@@ -33,11 +33,13 @@ def finding(verdict: str, field: str = "string(NULL)") -> str:
     return struct(verdict=verdict, field=field)
 
 
+PASSED = finding("'accepted'")
+
+
 def first_finding(missing: str, misfit: str) -> str:
     """A message's finding, given those of the two checks that depend on the schema (null if passed)."""
     unreadable = f"IF(read_fault IS NULL, NULL, {finding('read_fault')})"
-    passed = finding("'accepted'")
-    return f"coalesce({unreadable}, {missing}, envelope.fault, {misfit}, {passed})"
+    return f"coalesce({unreadable}, {missing}, envelope.fault, {misfit}, {PASSED})"
 
 
 def finding_under(entry: str) -> str:
@@ -53,11 +55,6 @@ def finding_under(entry: str) -> str:
     )
 
 
-def accepting(entries: str) -> str:
-    """The entries of an array that accept the message, in their order."""
-    return f"filter({entries}, entry -> {finding_under('entry')}.verdict = 'accepted')"
-
-
 def offending_value(verdict: str, field: str) -> str:
     """The blamed field's value as JSON text, or both days of a date mismatch."""
     return first_match(

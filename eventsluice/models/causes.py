@@ -8,15 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from eventsluice.catalogue import Catalogue
-from eventsluice.functions.findings import ENTRY_TYPE, entry_of, finding_under
+from eventsluice.catalogue import Catalogue, by_subscription
 from eventsluice.functions.json_values import MEMBERS, JsonValue
 from eventsluice.functions.outcomes import step_of
-from eventsluice.functions.sql import constant, first_match, let, literal, struct
+from eventsluice.functions.sql import first_match, let, literal, literals, struct
 from eventsluice.functions.utf8 import valid_prefix_length
 from eventsluice.operators.frames import add_columns, add_once, summarize
-from eventsluice.operators.pairs import entries_reading
-from eventsluice.operators.payloads import open_payloads, with_envelope
+from eventsluice.operators.pairs import with_findings
 from eventsluice.schema import EventSchema
 
 _SIGNATURE = ("verdict", "field", "symptom")
@@ -50,12 +48,12 @@ def label_causes(deliveries: DataFrame, catalogue: Catalogue) -> DataFrame:
     Among a subscription's versions, the one under which a message gets furthest names the cause. Where
     there is no schema, the envelope is still checked. A cause has the same id in every run.
     """
-    envelope_only = constant([entry_of(EventSchema.with_body("envelope"))], f"array<{ENTRY_TYPE}>")
-    findings = f"transform(coalesce({entries_reading(catalogue)}, {envelope_only}), entry -> {finding_under('entry')})"
-    ranked = struct(step=step_of("found.verdict"), older="-index", finding="found")
-    furthest = f"array_max(transform({findings}, (found, index) -> {ranked})).finding"
+    # No subscription that a schema reads has an empty name, so that name is free for all others.
+    readers = by_subscription(catalogue) | {"": [EventSchema.with_body("envelope")]}
+    checked = with_findings(deliveries, readers, f"IF(subscription IN ({literals(readers)}), subscription, '')")
+    ranked = struct(step=step_of("found.finding.verdict"), older="-index", finding="found.finding")
     faulty = (
-        add_once(with_envelope(open_payloads(deliveries)), furthest=furthest)
+        add_once(checked, furthest=f"array_max(transform(findings, (found, index) -> {ranked})).finding")
         .selectExpr("* EXCEPT (furthest)", "furthest.*", "members[furthest.field] AS blamed")
         .where("verdict != 'accepted'")
     )

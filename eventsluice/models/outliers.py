@@ -23,7 +23,7 @@ def score_events(deliveries: DataFrame, catalogue: Catalogue, rare_below: float
     model is the share of each trait in its field. A trait rarer than ``rare_below`` adds one to the
     score for each halving, and the rarest is reported as ``odd_field``, ``odd_trait`` and ``odd_share``.
     """
-    values = field_values(accepted_pairs(deliveries, catalogue), catalogue, "message_id", "publish_time", "envelope")
+    values = field_values(accepted_pairs(deliveries, catalogue), catalogue, "message_id", "publish_time")
     traits = materialize(values.selectExpr("schema_key", "message_id", "field", f"{_trait()} AS trait"))
     counts = summarize(traits, "schema_key", "field", "trait", n="count(*)")
     shares = add_columns(counts, share="n / sum(n) OVER (PARTITION BY schema_key, field)")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from eventsluice.functions.conversions import converted
+from eventsluice.functions.conversions import SPELLED_TYPES, converted
 from eventsluice.functions.findings import finding, first_finding, offending_value
 from eventsluice.functions.outcomes import outcome_of
 from eventsluice.functions.sql import first_match, literal, struct
@@ -61,8 +61,9 @@ def with_typed_row(opened: DataFrame, schema: EventSchema) -> DataFrame:
 
 def _convert_fields(opened: DataFrame, fields: Sequence[Field], part: int) -> DataFrame:
     """Add each field's ``_typed`` value, the part's first ``_absent`` name, and its ``_misfits``, each after a comma."""
-    read, sent = with_members(opened, (field.name for field in fields))
     body = {field.name: field.type for field in fields if field.name not in ENVELOPE}
+    spelled = [name for name, type_name in body.items() if type_name in SPELLED_TYPES]
+    read, sent = with_members(opened, (field.name for field in fields), reread=spelled)
     values = {f"_value_{name}": converted(sent[name], type_name) for name, type_name in body.items()}
     misfits = (f"IF(_value_{name} IS NULL AND NOT {sent[name].is_null}, '{name}', NULL)" for name in body)
     results = {

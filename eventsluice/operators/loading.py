@@ -21,18 +21,26 @@ from eventsluice.sinks.table import Batch, SchemaMismatch, Table
 from eventsluice.sources.archive import archive_lines
 
 
+def arranged_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Shuffle a stream that is ready ``for_writing`` once, by date, for ``append_outcomes``.
+
+    Both of its writes then read that shuffle's files, so each message is parsed once without a cache.
+    """
+    return add_columns(outcomes, _day="row.date").hint("rebalance", "_day").drop("_day")
+
+
 def append_outcomes(
-    classified: DataFrame, table: Table, rejects: Table, batch: Batch | None = None, origin: tuple[str, ...] = ()
+    outcomes: DataFrame, table: Table, rejects: Table, batch: Batch, origin: tuple[str, ...] = ()
 ) -> None:
-    """Append cached, classified messages: the accepted as typed rows, the others with their reason.
+    """Append a micro-batch of ``arranged_outcomes``: the accepted as typed rows, the others with their reason.
 
     ``origin`` holds the expression of an ``ORIGIN`` column, if the rows are to have one.
     """
     concurrently(
-        classified.sparkSession,
+        outcomes.sparkSession,
         [
-            partial(table.append, accepted(classified, *origin), batch),
-            partial(rejects.append, rejected(classified), batch),
+            partial(table.append, accepted(outcomes, *origin), batch, arranged=True),
+            partial(rejects.append, rejected(outcomes), batch, arranged=True),
         ],
     )
 
@@ -180,5 +188,8 @@ class VersionedTable:
         )
         with cached(for_writing(merged)) as routed:
             rejects = self.lake.table(self.name, rejected(routed).schema, role="rejects")
-            append_outcomes(routed, self.table, rejects, batch)
+            concurrently(
+                self.lake.spark,
+                [partial(self.table.append, accepted(routed), batch), partial(rejects.append, rejected(routed), batch)],
+            )
         return rejects

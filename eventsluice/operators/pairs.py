@@ -1,41 +1,42 @@
 """The quality gate under a whole catalogue.
 
 A *pair* is a delivery together with one schema that reads its subscription. The catalogue enters
-the plan as a constant, so there is one scan, one parse per delivery and no join, however many
-schemas there are.
+the plan as a constant, so there is one scan, one parse per delivery and no join, and the plan has
+the same size however many schemas there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from eventsluice.catalogue import Catalogue, by_subscription
-from eventsluice.functions.conversions import converted
-from eventsluice.functions.findings import ENTRY_TYPE, entry_of, finding_under, offending_value
+from eventsluice.functions.conversions import SPELLED_TYPES, converted, plainly_fits
+from eventsluice.functions.findings import ENTRY_TYPE, PASSED, entry_of, finding_under, offending_value
 from eventsluice.functions.json_values import JsonValue
 from eventsluice.functions.sql import constant, literals, struct
-from eventsluice.operators.frames import add_once, columns_of
+from eventsluice.operators.frames import add_columns, add_once, columns_of
 from eventsluice.operators.payloads import open_payloads, with_envelope, with_values
-from eventsluice.schema import STORED_TYPES
+from eventsluice.schema import ENVELOPE, STORED_TYPES, EventSchema
 
 # The column that holds a typed value of each declared type, where fields are listed as rows.
 VALUE_COLUMNS = {type_name: f"{type_name.lower()}_value" for type_name in STORED_TYPES}
 
-_ENTRIES_BY_NAME = f"map<string, array<{ENTRY_TYPE}>>"
+# How many fields of each type get a first look in generated code. Any others get the full check.
+_QUICK_CHECKS = {"STRING": 6, "INTEGER": 3, "FLOAT": 3, "BOOLEAN": 2, "DATE": 1, "TIMESTAMP": 2}
 
 
-def entries_reading(catalogue: Catalogue, subscription: str = "subscription") -> str:
-    """SQL for the array of the entries that read a subscription; null if there is none."""
+def entries_reading(catalogue: Catalogue) -> str:
+    """SQL for the array of the entries that read a row's ``subscription``; null if there is none."""
     entries = {name: list(map(entry_of, schemas)) for name, schemas in by_subscription(catalogue).items()}
-    return f"{constant(entries, _ENTRIES_BY_NAME)}[{subscription}]"
+    return f"{constant(entries, f'map<string, array<{ENTRY_TYPE}>>')}[subscription]"
 
 
-def entry_named(catalogue: Catalogue, key: str = "schema_key") -> str:
-    """SQL for the entry with a key; null if there is none."""
+def entry_named(catalogue: Catalogue) -> str:
+    """SQL for the entry of a row's ``schema_key``."""
     entries = {schema.key: entry_of(schema) for schema in catalogue}
-    return f"{constant(entries, f'map<string, {ENTRY_TYPE}>')}[{key}]"
+    return f"{constant(entries, f'map<string, {ENTRY_TYPE}>')}[schema_key]"
 
 
 def on_subscriptions(deliveries: DataFrame, subscriptions: Collection[str]) -> DataFrame:
@@ -43,16 +44,69 @@ def on_subscriptions(deliveries: DataFrame, subscriptions: Collection[str]) -> D
     return deliveries.where(f"subscription IN ({literals(subscriptions)})" if subscriptions else "false")
 
 
+def with_findings(
+    deliveries: DataFrame, groups: Mapping[str, Sequence[EventSchema]], selector: str = "subscription"
+) -> DataFrame:
+    """Open each delivery and check it under every schema of the group that the SQL ``selector`` names.
+
+    Adds ``findings``, an array of ``(schema_key, finding)`` in the group's order, or null without a
+    group. Spark interprets loops over arrays, which costs as much as the parsing. So generated code
+    first marks the fields that plainly fit, and only messages that leave a doubt enter the loops.
+    """
+    opened = with_envelope(open_payloads(deliveries))
+    types, fields = _quick_checks(groups)
+    described = {
+        name: {
+            "quick": [field and field[0] for field in fields[name]],
+            "readers": [{"entry": entry_of(schema), "needs": _marks(schema, fields[name])} for schema in schemas],
+        }
+        for name, schemas in groups.items()
+    }
+    group_type = f"struct<quick: array<string>, readers: array<struct<entry: {ENTRY_TYPE}, needs: int>>>"
+    group = f"{constant(described, f'map<string, {group_type}>')}[_group]"
+    read, values = with_values(
+        add_columns(add_columns(opened, _group=selector), _quick=f"{group}.quick"),
+        {str(slot): f"members[get(_quick, {slot})]" for slot in range(len(types))},
+        reread=[str(slot) for slot, name in enumerate(types) if name in SPELLED_TYPES],
+    )
+    marks = (f"IF({plainly_fits(values[str(slot)], name)}, {1 << slot}, 0)" for slot, name in enumerate(types))
+    certain = "envelope.fault IS NULL AND _marks & reader.needs = reader.needs"
+    found = struct(schema_key="reader.entry.key", finding=f"IF({certain}, {PASSED}, {finding_under('reader.entry')})")
+    return add_once(read, _marks=" | ".join(["0", *marks])).selectExpr(
+        *columns_of(opened), f"transform({group}.readers, reader -> {found}) AS findings"
+    )
+
+
+def _quick_checks(groups: Mapping[str, Sequence[EventSchema]]) -> tuple[list[str], dict[str, list]]:
+    """The type of each quick check, and per group the ``(name, type)`` that it looks at, if any."""
+    types, fields = [], {name: [] for name in groups}
+    for type_name, most in _QUICK_CHECKS.items():
+        wanted = {
+            name: sorted({(f.name, f.type) for schema in schemas for f in schema.body if f.type == type_name})
+            for name, schemas in groups.items()
+        }
+        count = max((len(found) for found in wanted.values() if len(found) <= most), default=0)
+        types += [type_name] * count
+        for name, found in wanted.items():
+            fields[name] += (found + [None] * count)[:count]
+    return types, fields
+
+
+def _marks(schema: EventSchema, checked: list) -> int:
+    """The bits of the quick checks that cover a schema; all bits, which no message gets, if they don't."""
+    body = [(field.name, field.type) for field in schema.body]
+    return sum(1 << checked.index(field) for field in body) if set(body) <= set(checked) else -1
+
+
 def classify_pairs(deliveries: DataFrame, catalogue: Catalogue, keep_unread: bool = False) -> DataFrame:
     """One row per pair, with ``schema_key``, ``verdict``, ``field`` and ``offending_value`` added.
 
     The opened message stays available as ``members`` and ``envelope``. With ``keep_unread``, a
     delivery that no schema reads gives one row with a null key and the verdict ``no_schema``.
     """
-    if not keep_unread:
-        deliveries = on_subscriptions(deliveries, by_subscription(catalogue))
-    pairs = with_envelope(open_payloads(deliveries)).selectExpr("*", _findings(entries_reading(catalogue)))
-    return _with_verdict(pairs, otherwise="no_schema")
+    readers = by_subscription(catalogue)
+    read = deliveries if keep_unread else on_subscriptions(deliveries, readers)
+    return _row_per_finding(with_findings(read, readers), otherwise="no_schema")
 
 
 def classify_by_envelope(deliveries: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -63,23 +117,17 @@ def classify_by_envelope(deliveries: DataFrame, catalogue: Catalogue) -> DataFra
     # A version below 1 fails its check, but still names a key.
     stated = JsonValue.of("members['event_version']")
     version = f"coalesce(envelope.event_version, IF({stated.is_integer}, bigint({stated.variant}), NULL))"
-    entries = {schema.key: [entry_of(schema)] for schema in catalogue}
-    selected = f"{constant(entries, _ENTRIES_BY_NAME)}[concat(envelope.event_name, '_v', {version})]"
-    routed = with_envelope(open_payloads(deliveries)).selectExpr("*", _findings(selected))
-    return _with_verdict(routed, otherwise="unrouted")
-
-
-def _findings(entries: str) -> str:
-    result = struct(schema_key="entry.key", _finding=finding_under("entry"))
-    return f"inline_outer(transform({entries}, entry -> {result}))"
+    by_key = {schema.key: [schema] for schema in catalogue}
+    found = with_findings(deliveries, by_key, f"concat(envelope.event_name, '_v', {version})")
+    return _row_per_finding(found, otherwise="unrouted")
 
 
-def _with_verdict(found: DataFrame, otherwise: str) -> DataFrame:
-    return found.selectExpr(
-        "* EXCEPT (_finding)",
-        f"coalesce(_finding.verdict, '{otherwise}') AS verdict",
-        "_finding.field",
-        f"{offending_value('_finding.verdict', '_finding.field')} AS offending_value",
+def _row_per_finding(found: DataFrame, otherwise: str) -> DataFrame:
+    return found.selectExpr("* EXCEPT (findings)", "inline_outer(findings)").selectExpr(
+        "* EXCEPT (finding)",
+        f"coalesce(finding.verdict, '{otherwise}') AS verdict",
+        "finding.field",
+        f"{offending_value('finding.verdict', 'finding.field')} AS offending_value",
     )
 
 
@@ -91,20 +139,23 @@ def accepted_pairs(deliveries: DataFrame, catalogue: Catalogue) -> DataFrame:
 def field_values(pairs: DataFrame, catalogue: Catalogue, *carried: str) -> DataFrame:
     """List accepted pairs as one row per declared field.
 
-    Returns the ``carried`` expressions, ``schema_key``, ``field``, ``field_type`` and the
+    Returns the ``carried`` columns, ``schema_key``, ``envelope``, ``field``, ``field_type`` and the
     ``VALUE_COLUMNS``, of which only that of the field's type can be non-null.
     """
     declared = {
-        schema.key: [{"field": field.name, "field_type": field.type} for field in schema.fields]
+        schema.key: [
+            {"field": field.name, "field_type": field.type, "_in_body": field in schema.body} for field in schema.fields
+        ]
         for schema in catalogue
     }
-    fields = constant(declared, "map<string, array<struct<field: string, field_type: string>>>")
-    listed = pairs.selectExpr(*carried, "schema_key", "members", f"inline({fields}[schema_key])")
-    read, sent = with_values(listed, {"member": "members[field]"})
+    fields = constant(declared, "map<string, array<struct<field: string, field_type: string, _in_body: boolean>>>")
+    listed = pairs.selectExpr(*carried, "schema_key", "envelope", "members", f"inline_outer({fields}[schema_key])")
+    read, sent = with_values(listed, {"member": "IF(_in_body, members[field], NULL)"}, reread=["member"])
     values = {
         column: f"IF(field_type = '{type_name}', {converted(sent['member'], type_name)}, NULL)"
         for type_name, column in VALUE_COLUMNS.items()
     }
-    # The only accepted version that is no integer is true.
-    values["integer_value"] = f"coalesce({values['integer_value']}, IF(field = 'event_version', 1L, NULL))"
-    return add_once(read, **values).selectExpr(*columns_of(listed.drop("members")), *values)
+    for name, type_name in ENVELOPE.items():
+        column = VALUE_COLUMNS[type_name]
+        values[column] = f"IF(field = '{name}', envelope.{name}, {values[column]})"
+    return add_once(read, **values).selectExpr(*carried, "schema_key", "envelope", "field", "field_type", *values)

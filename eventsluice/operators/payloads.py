@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -42,23 +43,29 @@ def open_payloads(deliveries: DataFrame) -> DataFrame:
     return opened.drop("_text", "_parts", "_fault")
 
 
-def with_values(rows: DataFrame, variants: Mapping[str, str]) -> tuple[DataFrame, dict[str, JsonValue]]:
-    """Read each variant into working columns, once however often it is used. Unused ones are pruned."""
-    values = {
-        name: JsonValue(f"_variant_{name}", f"_stored_{name}", f"_string_{name}", f"_number_{name}") for name in variants
-    }
-    looked_up = {value.variant: variants[name] for name, value in values.items()}
-    stored = {value.stored: JsonValue.of(value.variant).stored for value in values.values()}
+def with_values(
+    rows: DataFrame, variants: Mapping[str, str], reread: Collection[str]
+) -> tuple[DataFrame, dict[str, JsonValue]]:
+    """Put named variants and their types into working columns, so that each is looked up only once.
+
+    Those in ``reread``, whose string or number is used several times, get columns for these too.
+    """
+    values = {name: JsonValue.of(f"_variant_{name}", f"_stored_{name}") for name in variants}
+    rows = add_columns(rows, **{value.variant: variants[name] for name, value in values.items()})
+    rows = add_columns(rows, **{value.stored: JsonValue.of(value.variant).stored for value in values.values()})
     contents = {}
-    for value in values.values():
-        source = JsonValue.of(value.variant, value.stored)
-        contents |= {value.string: source.string, value.number: source.number}
-    return add_columns(add_columns(add_columns(rows, **looked_up), **stored), **contents), values
+    for name in reread:
+        staged = replace(values[name], string=f"_string_{name}", number=f"_number_{name}")
+        contents |= {staged.string: values[name].string, staged.number: values[name].number}
+        values[name] = staged
+    return add_columns(rows, **contents) if contents else rows, values
 
 
-def with_members(opened: DataFrame, names: Iterable[str]) -> tuple[DataFrame, dict[str, JsonValue]]:
+def with_members(
+    opened: DataFrame, names: Iterable[str], reread: Collection[str]
+) -> tuple[DataFrame, dict[str, JsonValue]]:
     """``with_values`` for some declared fields of opened messages."""
-    return with_values(opened, {name: f"members['{name}']" for name in names})
+    return with_values(opened, {name: f"members['{name}']" for name in names}, reread)
 
 
 def with_envelope(opened: DataFrame, zone: str = UTC) -> DataFrame:
@@ -69,7 +76,7 @@ def with_envelope(opened: DataFrame, zone: str = UTC) -> DataFrame:
     """
     if not is_zone(zone):
         raise ValueError(f"{zone!r} is not an IANA time zone name")
-    read, values = with_members(opened, ENVELOPE)
+    read, values = with_members(opened, ENVELOPE, reread=["event_timestamp", "event_name", "date"])
     time, name, version, date = values.values()
     read = add_columns(
         read,

@@ -50,7 +50,7 @@ _MENDED_MEMBERS = f"transform_values(members, (name, sent) -> coalesce({_MENDED_
 
 def _mend(opened: DataFrame) -> DataFrame:
     """Add ``repairs``, and for each repaired field its new value, which is null where nothing applies."""
-    read, values = with_members(opened, _REPAIRED_FIELDS)
+    read, values = with_members(opened, _REPAIRED_FIELDS, reread=["date"])
     time, version, date = values.values()
     read = add_columns(
         read,

@@ -6,12 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from eventsluice.catalogue import Catalogue, SchemaChange, by_subscription
-from eventsluice.functions.findings import ENTRY_TYPE, entry_of, finding_under
-from eventsluice.functions.sql import constant, struct
+from eventsluice.catalogue import Catalogue, by_subscription
+from eventsluice.functions.sql import constant
 from eventsluice.operators.frames import settings_frame, summarize
-from eventsluice.operators.pairs import on_subscriptions
-from eventsluice.operators.payloads import open_payloads, with_envelope
+from eventsluice.operators.pairs import on_subscriptions, with_findings
 from eventsluice.schema import default_subscription
 
 
@@ -37,29 +35,29 @@ def review_entries(catalogues: Mapping[str, Catalogue], deliveries: DataFrame) -
 
 
 def change_impact(deliveries: DataFrame, current: Catalogue, refreshed: Catalogue) -> DataFrame:
-    """Count each schema key's deliveries by their verdicts before and after a refresh, parsing each once."""
-    readers = by_subscription(current.changes_to(refreshed))
-    changes = constant(
-        {name: list(map(_versions, found)) for name, found in readers.items()},
-        f"map<string, array<struct<key: string, change: string, entries: array<{ENTRY_TYPE}>>>>",
-    )
-    verdicts = f"transform(changed.entries, entry -> {finding_under('entry')}.verdict)"
-    outcome = struct(schema_key="changed.key", change="changed.change", verdicts=verdicts)
-    pairs = with_envelope(open_payloads(on_subscriptions(deliveries, readers))).selectExpr(
-        "producer", f"inline(transform({changes}[subscription], changed -> {outcome}))"
-    )
+    """Count each schema key's deliveries by their verdicts before and after a refresh.
+
+    Each delivery is parsed once, and checked once under an entry that both catalogues share.
+    """
+    readers, places = {}, {}
+    for subscription, changes in by_subscription(current.changes_to(refreshed)).items():
+        distinct = {schema.text: schema for change in changes for schema in (change.old, change.new) if schema}
+        readers[subscription] = list(distinct.values())
+        places[subscription] = [
+            {
+                "schema_key": change.key,
+                "change": change.change,
+                "old": change.old and list(distinct).index(change.old.text),
+                "new": change.new and list(distinct).index(change.new.text),
+            }
+            for change in changes
+        ]
+    compared = constant(places, "map<string, array<struct<schema_key: string, change: string, old: int, new: int>>>")
     return summarize(
-        pairs,
+        with_findings(on_subscriptions(deliveries, readers), readers).selectExpr("*", f"inline({compared}[subscription])"),
         "schema_key",
         "change",
-        "IF(change = 'added', 'no_schema', element_at(verdicts, 1)) AS old_verdict",
-        "IF(change = 'removed', 'no_schema', element_at(verdicts, -1)) AS new_verdict",
+        *(f"coalesce(get(findings, {side}).finding.verdict, 'no_schema') AS {side}_verdict" for side in ("old", "new")),
         deliveries="count(*)",
         producers="count(DISTINCT producer)",
     )
-
-
-def _versions(change: SchemaChange) -> dict:
-    """A key's different entries, oldest first, so that an unchanged one is checked only once."""
-    schemas = [change.old, change.new] if change.change == "changed" else [change.old or change.new]
-    return {"key": change.key, "change": change.change, "entries": list(map(entry_of, schemas))}

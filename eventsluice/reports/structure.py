@@ -106,7 +106,7 @@ def propose_fields(deliveries: DataFrame, present_percent: int = 50, fitting_per
         .where("members IS NOT NULL")
         .selectExpr("subscription", "posexplode_outer(members) AS (position, field, member)")
     )
-    read, values = with_values(members, {"member": "member"})
+    read, values = with_values(members, {"member": "member"}, reread=["member"])
     counts = materialize(
         summarize(
             read,

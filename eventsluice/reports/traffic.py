@@ -7,12 +7,11 @@ import math
 from pyspark.sql import DataFrame
 
 from eventsluice.catalogue import Catalogue, by_subscription
-from eventsluice.functions.findings import ENTRY_TYPE, accepting, entry_of
+from eventsluice.functions.findings import ENTRY_TYPE, entry_of, finding_under
 from eventsluice.functions.sql import constant
 from eventsluice.functions.times import day_of
 from eventsluice.operators.frames import add_columns, add_once, settings_frame, summarize
-from eventsluice.operators.pairs import entries_reading
-from eventsluice.operators.payloads import open_payloads, with_envelope
+from eventsluice.operators.pairs import with_findings
 from eventsluice.runtime import materialize
 
 # The frequent-items sketch is then off by under 0.05% of a subscription's deliveries.
@@ -21,8 +20,8 @@ _KEYS_TRACKED = 10_000
 
 def _with_loads(deliveries: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Add ``loads``: how many of the schemas that read a delivery accept it."""
-    opened = with_envelope(open_payloads(deliveries))
-    return add_once(opened, loads=f"coalesce(array_size({accepting(entries_reading(catalogue))}), 0)")
+    accepting = "filter(findings, found -> found.finding.verdict = 'accepted')"
+    return add_once(with_findings(deliveries, by_subscription(catalogue)), loads=f"coalesce(array_size({accepting}), 0)")
 
 
 def coverage(deliveries: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -51,7 +50,7 @@ def match_strays(deliveries: DataFrame, catalogue: Catalogue) -> DataFrame:
     candidates = constant(list(map(entry_of, widest_first)), f"array<{ENTRY_TYPE}>")
     strays = _with_loads(deliveries, catalogue).where("loads = 0 AND envelope.date = envelope.event_day")
     return (
-        add_once(strays, keys=f"{accepting(candidates)}.key")
+        add_once(strays, keys=f"filter({candidates}, entry -> {finding_under('entry')}.verdict = 'accepted').key")
         .where("size(keys) > 0")
         .selectExpr("subscription", "message_id", "envelope.event_name", "keys[0] AS best_key", "size(keys) AS candidates")
     )

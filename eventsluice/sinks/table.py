@@ -133,15 +133,23 @@ class Table:
             "length",
         )
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None, arranged: bool = False) -> None:
         """Add rows, creating the table if it is absent. Stored rows are not touched."""
-        self.replace([], rows, batch)
+        self.replace([], rows, batch, arranged)
 
-    def replace(self, folders: Collection[str], rows: DataFrame, batch: Batch | None = None) -> None:
-        """Exchange some folders for ``rows`` in one step. Rows appended meanwhile are kept."""
+    def replace(
+        self, folders: Collection[str], rows: DataFrame, batch: Batch | None = None, arranged: bool = False
+    ) -> None:
+        """Exchange some folders for ``rows`` in one step. Rows appended meanwhile are kept.
+
+        Unless the rows are ``arranged`` already, they are rebalanced by partition first: a small date
+        then gets one file, and a large one is split among several tasks.
+        """
         if not self.holds(batch):
-            sized = rows.hint("rebalance", self.partition_by) if self.partition_by else rows.hint("rebalance")
-            self.publish(self.stage(sized), folders, batch)
+            self.publish(self.stage(rows if arranged else self.arrange(rows)), folders, batch)
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows.hint("rebalance")
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows as they are partitioned now, unseen by readers, and return the new folders."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from eventsluice.functions.sql import quote
 from eventsluice.operators.gate import classify, for_writing, rejected
-from eventsluice.operators.loading import append_outcomes
+from eventsluice.operators.loading import append_outcomes, arranged_outcomes
 from eventsluice.schema import EventSchema
 from eventsluice.sinks.lake import Lake
 from eventsluice.sinks.table import ORIGIN, Batch, origin
@@ -22,7 +22,7 @@ class Backfill:
 
     def __init__(self, files: DataFrame, schema: EventSchema, lake: Lake, table_name: str | None = None):
         name = schema.key if table_name is None else table_name
-        self._lines = for_writing(classify(archive_lines(files), schema))
+        self._lines = arranged_outcomes(for_writing(classify(archive_lines(files), schema)))
         self.table = lake.events(schema, name)
         self.rejects = lake.table(name, rejected(self._lines).schema, role="backfill_rejects")
 
@@ -35,7 +35,8 @@ class Backfill:
 
     def run(self) -> Backfill:
         """Load the files that no earlier run has loaded."""
-        start_batches(self._lines, "backfill", [self.table, self.rejects], self.write_batch).awaitTermination()
+        outputs = [self.table, self.rejects]
+        start_batches(self._lines, "backfill", outputs, self.write_batch, cache=False).awaitTermination()
         return self
 
     def write_batch(self, lines: DataFrame, batch: Batch) -> None:

@@ -15,7 +15,7 @@ from eventsluice.functions.sql import literal
 from eventsluice.functions.times import UTC
 from eventsluice.operators.frames import summarize
 from eventsluice.operators.gate import accepted, classify, fail_on_errors, for_writing, rejected
-from eventsluice.operators.loading import append_outcomes
+from eventsluice.operators.loading import append_outcomes, arranged_outcomes
 from eventsluice.schema import EventSchema
 from eventsluice.sinks.lake import Lake
 from eventsluice.sinks.table import Batch, Table
@@ -67,30 +67,31 @@ class Consumer:
     @cached_property
     def rejects(self) -> Table:
         """The source's columns, with ``schema_key``, ``verdict``, ``field`` and ``offending_value``."""
-        return self.lake.table(self.table_name, rejected(self._classified).schema, role="rejects")
+        return self.lake.table(self.table_name, rejected(self._outcomes).schema, role="rejects")
 
     @cached_property
-    def _classified(self) -> DataFrame:
+    def _outcomes(self) -> DataFrame:
         classified = classify(self.source.stream(self.subscription), self.schema, self.zone)
-        return for_writing(fail_on_errors(classified) if self.strict else classified)
-
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Start from the saved position. Each batch reports its counts as the observed metric ``rows``."""
-        counted = self._classified.observe(
+        counted = for_writing(fail_on_errors(classified) if self.strict else classified).observe(
             "rows",
             F.expr("count(*) AS read"),
             F.expr("count_if(verdict = 'accepted') AS loaded"),
             F.expr("count_if(verdict != 'accepted') AS rejected"),
         )
-        return start_batches(counted, self.name, [self.table, self.rejects], self.write_batch, every)
+        return arranged_outcomes(counted)
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Start from the saved position. Each batch reports its counts as the observed metric ``rows``."""
+        outputs = [self.table, self.rejects]
+        return start_batches(self._outcomes, self.name, outputs, self.write_batch, every, cache=False)
 
     def run(self) -> Consumer:
         """Consume what has arrived, then stop."""
         self.start().awaitTermination()
         return self
 
-    def write_batch(self, classified: DataFrame, batch: Batch) -> None:
-        append_outcomes(classified, self.table, self.rejects, batch)
+    def write_batch(self, outcomes: DataFrame, batch: Batch) -> None:
+        append_outcomes(outcomes, self.table, self.rejects, batch)
 
     def verdict_totals(self) -> DataFrame:
         """The rows held now per verdict, with the newest event time, or for rejects the newest publish time."""

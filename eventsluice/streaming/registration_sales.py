@@ -62,7 +62,7 @@ class RegistrationSales:
             found = _matches(new, old.union(new)).union(_matches(old, new))
             _, staged = concurrently(
                 events.sparkSession,
-                [lambda: self.matches.append(found, batch), lambda: self.seen.stage(new.hint("rebalance", "date"))],
+                [lambda: self.matches.append(found, batch), lambda: self.seen.stage(self.seen.arrange(new))],
             )
             self.seen.publish(staged, batch=batch)
 
