@@ -52,7 +52,7 @@ def _consume(flags: argparse.Namespace) -> None:
     """Run the consumer of one schema key."""
     schema, lake = _schema(flags), _lake(flags)
     consumer = Consumer(
-        schema, _source(flags), lake, flags.subscription, table_name=flags.table, zone=flags.time_zone, strict=flags.strict
+        schema, _source(flags), lake, flags.subscription, flags.dataset, flags.table, flags.time_zone, flags.strict
     )
     _show(Fleet(lake.spark, {schema.key: consumer}).run(flags.every).counts())
 

@@ -44,7 +44,8 @@ def is_misfit(variant: str, type_name: str) -> str:
     value = replace(given, string="content")
     fails = first_match((f"{type_name} = '{name}'", f"{converted(value, name)} IS NULL") for name in _CONVERTERS)
     # An array of one element binds it to a name, so that it is evaluated once.
-    return f"exists(array({variant}), given -> NOT is_variant_null(given) AND exists(array({given.string}), content -> {fails}))"
+    content_fails = f"exists(array({given.string}), content -> {fails})"
+    return f"exists(array({variant}), given -> NOT is_variant_null(given) AND {content_fails})"
 
 
 def finite(number: str) -> str:

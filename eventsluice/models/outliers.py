@@ -50,10 +50,12 @@ def _trait() -> str:
     """One of a few hundred descriptions of a value, which bounds the size of a field's model."""
     marks = (f"IF(string_value RLIKE {literal(pattern)}, '{name}', NULL)" for name, pattern in _TEXT_MARKS.items())
     anchor = "IF(field = 'event_timestamp', publish_time, envelope.event_timestamp)"
+    minutes = f"({micros_between(anchor, 'timestamp_value')} DIV 60000000)"
+    length = _size("length(string_value)", "characters")
     return first_match(
         [
-            ("string_value IS NOT NULL", f"concat_ws(', ', {_size('length(string_value)', 'characters')}, {', '.join(marks)})"),
-            ("timestamp_value IS NOT NULL", _size(f"({micros_between(anchor, 'timestamp_value')} DIV 60000000)", "minutes off")),
+            ("string_value IS NOT NULL", f"concat_ws(', ', {length}, {', '.join(marks)})"),
+            ("timestamp_value IS NOT NULL", _size(minutes, "minutes off")),
             ("date_value IS NOT NULL", _size("datediff(date_value, envelope.date)", "days off")),
             ("field = 'event_version'", "concat('version ', least(integer_value, 100))"),
         ],

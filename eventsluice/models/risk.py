@@ -24,7 +24,9 @@ def label_messages(deliveries: DataFrame, schema: EventSchema) -> DataFrame:
     band = f"coalesce(IF({size} < 512, {size}, 512 + int(log(1.1D, {size} / 512))), -1)"
     return (
         classify(deliveries, schema)
-        .selectExpr("message_id", "publish_time", "producer", f"{band} AS length_band", "verdict != 'accepted' AS rejected")
+        .selectExpr(
+            "message_id", "publish_time", "producer", f"{band} AS length_band", "verdict != 'accepted' AS rejected"
+        )
         .distinct()
     )
 
@@ -40,7 +42,9 @@ class RejectRisk:
     @classmethod
     def fit(cls, labelled: DataFrame) -> RejectRisk:
         """Learn from ``label_messages``. Without any rows, every risk is one half."""
-        lengths = materialize(summarize(labelled, "producer", "length_band", seen="count(*)", failed="count_if(rejected)"))
+        lengths = materialize(
+            summarize(labelled, "producer", "length_band", seen="count(*)", failed="count_if(rejected)")
+        )
         producers = summarize(lengths, "producer", seen="sum(seen)", failed="sum(failed)")
         (overall,) = summarize(lengths, overall="coalesce(sum(failed) / sum(seen), 0.5D)").first()
         return cls(overall, producers, lengths)

@@ -13,6 +13,9 @@ from eventsluice.sinks.table import Table, WriteRefused, day_of_folder
 
 TARGET_FILE_BYTES = 128 << 20
 
+# Working columns have a space in their names, which no column of a table has.
+_SHARE_COLUMNS = "`partition value` string, `first task` int, `task count` int"
+
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite small files into files of about ``target_bytes``; return ``files_before`` per ``day``.
@@ -54,7 +57,7 @@ def _rewrite(table: Table, folders: list[str], new_files: dict[str, int]) -> Non
         shares.append({"partition value": day, "first task": tasks, "task count": count})
         tasks += count
     # One row per date, so the calendar bounds the broadcast.
-    plan = F.broadcast(settings_frame(table.spark, shares, "`partition value` string, `first task` int, `task count` int"))
+    plan = F.broadcast(settings_frame(table.spark, shares, _SHARE_COLUMNS))
     old = table.scan(folders, with_origin=True)
     # A row's place in its scan task, unlike its content, also spreads the copies of one row. The files
     # never change, so a retried task numbers its rows the same way.
@@ -64,7 +67,8 @@ def _rewrite(table: Table, folders: list[str], new_files: dict[str, int]) -> Non
         "xxhash64(monotonically_increasing_id()) AS `row draw`",
     )
     task = F.expr("int(`first task` + pmod(`row draw`, `task count`))")
-    staged = table.stage(numbered.join(plan, "partition value").repartitionById(tasks, task).selectExpr(*columns_of(old)))
+    arranged = numbered.join(plan, "partition value").repartitionById(tasks, task)
+    staged = table.stage(arranged.selectExpr(*columns_of(old)))
     if not same_rows(old, table.scan(staged, with_origin=True)):
         raise WriteRefused(f"the compacted files of {table.path} don't hold the same rows; the old ones stay")
     table.publish(staged, folders)

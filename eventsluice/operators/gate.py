@@ -40,9 +40,9 @@ def classify_opened(opened: DataFrame, schema: EventSchema) -> DataFrame:
     missing = finding("'missing_field'", "absent_field")
     misfit = finding("'type_mismatch'", "substring_index(misfit_fields, ',', 1)")
     found = first_finding(f"IF(absent_field IS NULL, NULL, {missing})", f"IF(misfit_fields = '', NULL, {misfit})")
-    return with_typed_row(opened, schema).selectExpr(
-        "*", f"{literal(schema.key)} AS schema_key", f"inline(array({found}))"
-    ).selectExpr("*", f"{offending_value('verdict', 'field')} AS offending_value")
+    typed = add_columns(with_typed_row(opened, schema), schema_key=literal(schema.key))
+    decided = typed.selectExpr("*", f"inline(array({found}))")
+    return add_columns(decided, offending_value=offending_value("verdict", "field"))
 
 
 def with_typed_row(opened: DataFrame, schema: EventSchema) -> DataFrame:
@@ -60,7 +60,7 @@ def with_typed_row(opened: DataFrame, schema: EventSchema) -> DataFrame:
 
 
 def _convert_fields(opened: DataFrame, fields: Sequence[Field], part: int) -> DataFrame:
-    """Add each field's ``_typed`` value, the part's first ``_absent`` name, and its ``_misfits``, each after a comma."""
+    """Add the fields' ``_typed`` values, the first ``_absent`` name, and the ``_misfits``, each after a comma."""
     body = {field.name: field.type for field in fields if field.name not in ENVELOPE}
     spelled = [name for name, type_name in body.items() if type_name in SPELLED_TYPES]
     read, sent = with_members(opened, (field.name for field in fields), reread=spelled)

@@ -79,7 +79,9 @@ def load_repaired(deliveries: DataFrame, schema: EventSchema, lake: Lake) -> Tab
     with cached(repair_envelopes(deliveries, schema)) as repaired:
         log = lake.table(schema.key, repaired.schema, role="repairs")
         rows = accepted(repaired, origin("message", "message_id"))
-        concurrently(lake.spark, [partial(insert_absent, lake.events(schema), rows), partial(insert_absent, log, repaired)])
+        concurrently(
+            lake.spark, [partial(insert_absent, lake.events(schema), rows), partial(insert_absent, log, repaired)]
+        )
     return log
 
 

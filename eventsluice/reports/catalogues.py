@@ -53,8 +53,9 @@ def change_impact(deliveries: DataFrame, current: Catalogue, refreshed: Catalogu
             for change in changes
         ]
     compared = constant(places, "map<string, array<struct<schema_key: string, change: string, old: int, new: int>>>")
+    checked = with_findings(on_subscriptions(deliveries, readers), readers)
     return summarize(
-        with_findings(on_subscriptions(deliveries, readers), readers).selectExpr("*", f"inline({compared}[subscription])"),
+        checked.selectExpr("*", f"inline({compared}[subscription])"),
         "schema_key",
         "change",
         *(f"coalesce(get(findings, {side}).finding.verdict, 'no_schema') AS {side}_verdict" for side in ("old", "new")),

@@ -96,7 +96,13 @@ def lateness_per_date(loaded: DataFrame, percent: int = 99) -> DataFrame:
     ).where(f"before * 100 < row_count * {percent} AND (before + n) * 100 >= row_count * {percent}")
     totals = ("row_count", *classes)
     moments = summarize(
-        arrivals.join(settling, [*key, "minute"]), *key, *totals, "last_published", "before", "publish_time", n="count(*)"
+        arrivals.join(settling, [*key, "minute"]),
+        *key,
+        *totals,
+        "last_published",
+        "before",
+        "publish_time",
+        n="count(*)",
     )
     settled = add_columns(moments, arrived=f"before + sum(n) OVER ({partition} ORDER BY publish_time)").where(
         f"arrived * 100 >= row_count * {percent}"

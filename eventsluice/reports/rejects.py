@@ -64,7 +64,13 @@ def commonest_offenders(pairs: DataFrame, places: int = 5) -> DataFrame:
         "schema_key", "field", f"{value.kind} AS kind", f"{value.exact_text} AS value_text", "message_id"
     )
     groups = summarize(
-        values.distinct(), "schema_key", "field", "kind", "value_text", messages="count(*)", example_id="min(message_id)"
+        values.distinct(),
+        "schema_key",
+        "field",
+        "kind",
+        "value_text",
+        messages="count(*)",
+        example_id="min(message_id)",
     )
     place = "row_number() OVER (PARTITION BY schema_key, field ORDER BY messages DESC, kind, value_text)"
     ranked = groups.selectExpr(

@@ -43,7 +43,8 @@ def dropped_keys(deliveries: DataFrame, catalogue: Catalogue) -> DataFrame:
             last_seen="max(publish_time)",
         )
     )
-    found = counts.where("json_key IS NOT NULL").join(summarize(counts, "schema_key", total="sum(messages)"), "schema_key")
+    totals = summarize(counts, "schema_key", total="sum(messages)")
+    found = counts.where("json_key IS NOT NULL").join(totals, "schema_key")
     return found.selectExpr(
         "schema_key",
         "json_key",

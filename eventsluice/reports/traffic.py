@@ -21,7 +21,8 @@ _KEYS_TRACKED = 10_000
 def _with_loads(deliveries: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Add ``loads``: how many of the schemas that read a delivery accept it."""
     accepting = "filter(findings, found -> found.finding.verdict = 'accepted')"
-    return add_once(with_findings(deliveries, by_subscription(catalogue)), loads=f"coalesce(array_size({accepting}), 0)")
+    checked = with_findings(deliveries, by_subscription(catalogue))
+    return add_once(checked, loads=f"coalesce(array_size({accepting}), 0)")
 
 
 def coverage(deliveries: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -52,7 +53,9 @@ def match_strays(deliveries: DataFrame, catalogue: Catalogue) -> DataFrame:
     return (
         add_once(strays, keys=f"filter({candidates}, entry -> {finding_under('entry')}.verdict = 'accepted').key")
         .where("size(keys) > 0")
-        .selectExpr("subscription", "message_id", "envelope.event_name", "keys[0] AS best_key", "size(keys) AS candidates")
+        .selectExpr(
+            "subscription", "message_id", "envelope.event_name", "keys[0] AS best_key", "size(keys) AS candidates"
+        )
     )
 
 

@@ -22,15 +22,19 @@ TUNING = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Keep one sketch per producer or key in memory, instead of sorting the rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    # Unlike the default encoding, this one has statistics that let readers skip by time.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
 def build_session(name: str = "eventsluice") -> SparkSession:
     """A session for command-line jobs. The master and resources are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    return tune(builder.config("spark.sql.session.timeZone", "UTC").getOrCreate())
+    return tune(
+        SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.sql.session.timeZone", "UTC")
+        # Unlike the default encoding, this one has statistics that let readers skip by time.
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        .getOrCreate()
+    )
 
 
 def tune(spark: SparkSession) -> SparkSession:

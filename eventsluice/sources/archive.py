@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventsluice.functions.sql import literal
 from eventsluice.functions.utf8 import byte_text, from_byte_text
-from eventsluice.sources.messages import FILES_OF_ANY_AGE
+from eventsluice.sources.messages import FILES_OF_ANY_AGE, GLOB_CHARACTERS
 
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -18,7 +19,8 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
 def stream_archive_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """Like ``read_archive_folder``, as a stream that remembers which files it has delivered."""
     files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE_COLUMNS, **(FILES_OF_ANY_AGE | options))
-    return files.selectExpr("path AS file_id", "content")
+    refusal = "raise_error(concat('glob characters in a file name would load files twice: ', path))"
+    return files.selectExpr(f"IF(path RLIKE {literal(GLOB_CHARACTERS)}, {refusal}, path) AS file_id", "content")
 
 
 def archive_lines(files: DataFrame) -> DataFrame:

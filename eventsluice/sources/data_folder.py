@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from eventsluice.catalogue import Catalogue
 from eventsluice.runtime import collect_settings, tune
 from eventsluice.shipped import REGISTRATION_V1, SALE_COMPLETE_V1
 from eventsluice.sinks.folder import Folder
-from eventsluice.sources.messages import DeliveryFiles, escape_glob
+from eventsluice.sources.messages import GLOB_CHARACTERS, DeliveryFiles
 
 ARCHIVE_COLUMNS = "file_id bigint, exported_at timestamp, content binary"
 CATALOGUE_COLUMNS = "schema_key string, field_list array<struct<name: string, type: string, mode: string>>"
@@ -38,6 +39,8 @@ class DataFolder:
     path: str
 
     def __post_init__(self):
+        if re.search(GLOB_CHARACTERS, self.path):
+            raise ValueError(f"Spark would stream the files of {self.path!r} twice; use a path without glob characters")
         tune(self.spark)
 
     def sales(self, spread: bool = True) -> DeliveryFiles:
@@ -86,7 +89,7 @@ class DataFolder:
 
     def _pattern(self, *names: str) -> str:
         """A glob even for one table, as a stream takes a pattern or a folder but not a file."""
-        return f"{escape_glob(self.path.rstrip('/'))}/{{{','.join(names)}}}.parquet"
+        return f"{self.path.rstrip('/')}/{{{','.join(names)}}}.parquet"
 
     def _tasks(self, *names: str) -> int | None:
         """How far to spread some tables, or None if their own splits are enough."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -19,6 +18,9 @@ DELIVERY_COLUMNS = (
 # By default a file stream skips files that are a week older than the newest one it has seen.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
+# A file stream delivers its whole batch once more for each file whose path has one of these characters.
+GLOB_CHARACTERS = r"[\\{}\[\]*?]"
+
 
 class Source(Protocol):
     """What a consumer needs from a broker."""
@@ -31,6 +33,7 @@ class Source(Protocol):
 class DeliveryFiles:
     """Deliveries landed as files with the ``DELIVERY_COLUMNS``, in a folder or under a glob pattern.
 
+    The files' own paths must be free of ``GLOB_CHARACTERS``, as those that Spark writes are.
     ``dedicated`` says that the files hold one subscription only, so that nothing is filtered out.
     ``tasks`` spreads the rows before they are parsed, for input with fewer file splits than cores.
     ``options`` go to Spark's reader; ``maxBytesPerTrigger`` bounds a micro-batch.
@@ -96,8 +99,3 @@ def kafka_deliveries(records: DataFrame) -> DataFrame:
         "string(NULL) AS producer",
         "value AS payload",
     )
-
-
-def escape_glob(path: str) -> str:
-    """A path as a glob pattern that matches only itself."""
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)

@@ -64,7 +64,8 @@ def entry(key: str, fields: dict[str, str | None], required: tuple[str, ...] = (
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     draw = random.Random(seed)
     edge_sales = [payload for payloads in SALES_BY_VERDICT.values() for payload in payloads]
-    old_sales = [_sale(draw, datetime(2024, 1, 27, tzinfo=UTC) + timedelta(days=draw.choice([0, 2, 8, 9]))) for _ in range(40)]
+    around_damage = [datetime(2024, 1, 27, tzinfo=UTC) + timedelta(days=days) for days in (0, 2, 8, 9)]
+    old_sales = [_sale(draw, draw.choice(around_damage)) for _ in range(40)]
     registrations = [_registration(draw) for _ in range(60)]
     sales = [_sale(draw, _moment(draw)) for _ in range(200)]
     others = {
@@ -93,7 +94,8 @@ def _moment(draw: random.Random) -> datetime:
 
 
 def _sale(draw: random.Random, at: datetime) -> bytes:
-    extra = draw.choice([{}, {}, {"currency": '"EUR"', "quantity": draw.choice(["2", "null", "0.5"]), "event_version": "2"}])
+    second_version = {"currency": '"EUR"', "quantity": draw.choice(["2", "null", "0.5"]), "event_version": "2"}
+    extra = draw.choice([{}, {}, second_version])
     return sale(
         at,
         user_id=draw.choice(["null", '""', '"a"', '"A"', '"é"', '"e\\u0301"', '"\\uffff"', '"\U0001f600"']),
@@ -191,7 +193,11 @@ def _settings() -> dict[str, list[tuple]]:
         ("blank_v1", [None]),
         ("absent_v1", None),
     ]
-    current = [entry("sale_complete_v2", SALE_V2), entry("heartbeat_v1", with_envelope()), entry("zero_v0", with_envelope())]
+    current = [
+        entry("sale_complete_v2", SALE_V2),
+        entry("heartbeat_v1", with_envelope()),
+        entry("zero_v0", with_envelope()),
+    ]
     refreshed = [
         entry("sale_complete_v2", dict(reversed(SALE_V2.items()))),
         entry("heartbeat_v1", with_envelope(load=None)),

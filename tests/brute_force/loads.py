@@ -108,15 +108,15 @@ def envelope_checks(data: Tables):
         stamp, version = sent.get("event_timestamp"), sent.get("event_version")
         moment = convert(stamp, "TIMESTAMP") if kind(stamp) == "float" else None
         stated, day = convert(sent.get("date"), "DATE"), moment and moment.date()
-        flags = kind(stamp) == "float", kind(sent.get("event_name")) == "string", isinstance(version, int) and version >= 1
+        version_ok = isinstance(version, int) and version >= 1
+        flags = kind(stamp) == "float", kind(sent.get("event_name")) == "string", version_ok
         yield delivery.subscription, delivery.message_id, *flags, stated, day, stated is not None and stated == day
 
 
 def check_date_by_zone(data: Tables):
     reaching = [
-        (convert(document(sale.payload)["event_timestamp"], "TIMESTAMP"), convert(document(sale.payload)["date"], "DATE"))
-        for sale, outcome in checked(data.sales, SALE)
-        if outcome.verdict in ("date_mismatch", "type_mismatch", "accepted")
+        (convert(sent["event_timestamp"], "TIMESTAMP"), convert(sent["date"], "DATE"))
+        for _, sent in _sales_past(data, "timestamp_out_of_range")
     ]
     for zone in ("UTC", "America/New_York", "Asia/Kolkata", "Asia/Tokyo"):
         for day, found in groups(reaching, lambda item: day_in(item[0], zone)).items():
@@ -189,8 +189,9 @@ def route_by_envelope(data: Tables):
     entries, routes = data.entries(), Counter()
     for delivery in data.deliveries:
         sent, key = document(delivery.payload), None
-        if isinstance(sent, dict) and isinstance(sent.get("event_name"), str) and isinstance(sent.get("event_version"), int):
-            key = f"{sent['event_name']}_v{int(sent['event_version'])}"
+        if isinstance(sent, dict):
+            name, version = sent.get("event_name"), sent.get("event_version")
+            key = f"{name}_v{int(version)}" if isinstance(name, str) and isinstance(version, int) else None
         route = (key, check(sent, entries[key]).verdict) if key in entries else (None, "unrouted")
         routes[delivery.subscription, *route] += 1
     return [(*route, count) for route, count in routes.items()]
@@ -232,7 +233,8 @@ def reject_log(data: Tables):
 def enforce_required_fields(data: Tables):
     declared = dict(data.rows("schema_catalogue"))
     for key, delivery, sent, _ in data.accepted_pairs:
-        nulls = [field["name"] for field in declared[key] if field["mode"] == "REQUIRED" and sent[field["name"]] is None]
+        required = [field["name"] for field in declared[key] if field["mode"] == "REQUIRED"]
+        nulls = [name for name in required if sent[name] is None]
         if nulls:
             yield key, delivery.message_id, date.fromisoformat(sent["date"]), ",".join(nulls)
 
@@ -285,7 +287,8 @@ def redate_registrations(data: Tables):
     for day in before.keys() | after.keys():
         times = [row.event_timestamp for row in after.get(day, [])]
         held, stayed = len(before.get(day, [])), sum(row.date == day for row in after.get(day, []))
-        yield day, held, held - stayed, len(times) - stayed, len(times), min(times, default=None), max(times, default=None)
+        extremes = min(times, default=None), max(times, default=None)
+        yield day, held, held - stayed, len(times) - stayed, len(times), *extremes
 
 
 def replay_dead_letters(data: Tables):

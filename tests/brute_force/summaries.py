@@ -61,7 +61,10 @@ def hourly_sale_totals(data: Tables):
 
 
 def reject_alerts(data: Tables):
-    streams = {"sale_complete_v1": checked(data.sales, SALE), "registration_v1": checked(data.registrations, REGISTRATION)}
+    streams = {
+        "sale_complete_v1": checked(data.sales, SALE),
+        "registration_v1": checked(data.registrations, REGISTRATION),
+    }
     for key, outcomes in streams.items():
         spread = [(hour_of(row.publish_time) - back * HOUR, outcome) for row, outcome in outcomes for back in range(3)]
         for start, found in groups(spread, lambda item: item[0]).items():
@@ -130,7 +133,8 @@ def schema_change_impact(data: Tables):
             change = "added" if key in new else "removed"
 
         def verdicts(row):
-            return tuple(check(document(row.payload), side[key]).verdict if key in side else "no_schema" for side in (old, new))
+            sent = document(row.payload)
+            return tuple(check(sent, side[key]).verdict if key in side else "no_schema" for side in (old, new))
 
         for both, found in groups(data.subscription(source_of(key)), verdicts).items():
             yield key, change, *both, len(found), _producers(found)
@@ -156,7 +160,8 @@ def producer_scorecard(data: Tables):
 
 
 def top_offending_values(data: Tables):
-    blamed = [p for p in data.distinct_pairs if p.outcome.field and p.outcome.verdict not in ("missing_field", "date_mismatch")]
+    no_single_value = (*ORDER[:4], "date_mismatch", "accepted")
+    blamed = [pair for pair in data.distinct_pairs if pair.outcome.verdict not in no_single_value]
     for (key, field), pairs in groups(blamed, lambda pair: (pair.key, pair.outcome.field)).items():
         values = groups(pairs, lambda pair: (kind(pair.sent[field]), exact_text(pair.sent[field])))
         for place, value in enumerate(sorted(values, key=lambda value: (-len(values[value]), value))[:5], 1):
@@ -180,7 +185,9 @@ def producer_zone_diagnosis(data: Tables):
         if kind(sent.get("event_timestamp")) == "float" and moment and day:
             dated.append((delivery.producer, (moment - EPOCH) // timedelta(minutes=1), (day - EPOCH.date()).days))
     for producer, own in groups(dated, lambda item: item[0]).items():
-        explained = {shift: sum((minute + shift) // 1440 == day for _, minute, day in own) for shift in range(-720, 841, 15)}
+        explained = {
+            shift: sum((minute + shift) // 1440 == day for _, minute, day in own) for shift in range(-720, 841, 15)
+        }
         best = min(explained, key=lambda shift: (-explained[shift], abs(shift), shift))
         yield producer, len(own), explained[0], best, explained[best]
 
@@ -189,16 +196,17 @@ def partition_lateness(data: Tables):
     for (key, day), pairs in groups(data.accepted_pairs, lambda p: (p.key, date.fromisoformat(p.sent["date"]))).items():
         times = sorted(pair.delivery.publish_time for pair in pairs)
         delays = Counter(max(-1, min(2, (moment.date() - day).days)) for moment in times)
-        settled = next(moment for count, moment in enumerate(times, 1) if Fraction(count, len(times)) >= Fraction(99, 100))
+        settled = next(moment for count, moment in enumerate(times, 1) if count >= Fraction(99, 100) * len(times))
         yield key, day, len(times), delays[-1], delays[0], delays[1], delays[2], settled, times[-1]
 
 
 def subscription_coverage(data: Tables):
     entries = data.entries()
     for name in {row.subscription for row in data.deliveries} | set(map(source_of, entries)) - {None}:
-        readers, traffic = [fields for key, fields in entries.items() if source_of(key) == name], data.subscription(name)
-        loads = Counter(min(2, sum(check(document(row.payload), fields).accepted for fields in readers)) for row in traffic)
-        yield name, len(readers), len(traffic), sum(len(row.payload or b"") for row in traffic), loads[0], loads[1], loads[2]
+        readers = [fields for key, fields in entries.items() if source_of(key) == name]
+        payloads = [row.payload or b"" for row in data.subscription(name)]
+        loads = Counter(min(2, sum(check(document(sent), fields).accepted for fields in readers)) for sent in payloads)
+        yield name, len(readers), len(payloads), sum(map(len, payloads)), loads[0], loads[1], loads[2]
 
 
 def match_strays_to_schemas(data: Tables):
@@ -212,7 +220,8 @@ def match_strays_to_schemas(data: Tables):
 
 def name_version_audit(data: Tables):
     for (key, day), pairs in groups(data.accepted_pairs, _key_and_day).items():
-        for (name, version), own in groups(pairs, lambda p: (p.sent["event_name"], int(p.sent["event_version"]))).items():
+        labels = groups(pairs, lambda pair: (pair.sent["event_name"], int(pair.sent["event_version"])))
+        for (name, version), own in labels.items():
             producers = _producers(pair.delivery for pair in own)
             yield key, day, name, version, len(own), len(own) / len(pairs), producers, f"{name}_v{version}" == key
 
@@ -225,13 +234,15 @@ def duplicate_report(data: Tables):
         seen.add((message.subscription, message.payload))
     for day, messages in groups(copies, lambda row: (row.subscription, row.publish_time.date())).items():
         counts = [copies[message] for message in messages]
-        yield *day, sum(counts), len(counts), sum(counts) - len(counts), len(resends.intersection(messages)), max(counts)
+        resent = len(resends.intersection(messages))
+        yield *day, sum(counts), len(counts), sum(counts) - len(counts), resent, max(counts)
 
 
 def undeclared_keys(data: Tables):
     entries = data.entries()
     for key, pairs in groups(data.accepted_pairs, lambda pair: pair.key).items():
-        extra = [(name, pair.delivery, pair.sent[name]) for pair in pairs for name in pair.sent.keys() - entries[key].keys()]
+        members = ((name, pair.delivery, value) for pair in pairs for name, value in pair.sent.items())
+        extra = [member for member in members if member[0] not in entries[key]]
         for name, found in groups(extra, lambda item: item[0]).items():
             _, deliveries, values = zip(*found)
             times, filled = [row.publish_time for row in deliveries], sum(value is not None for value in values)
@@ -254,7 +265,8 @@ def field_kind_drift(data: Tables):
 
 def infer_catalogue_entries(data: Tables):
     for subscription, objects in groups(data.objects, lambda item: item[0].subscription).items():
-        for field, members in groups((item for _, sent in objects for item in sent.items()), lambda item: item[0]).items():
+        fields = groups((member for _, sent in objects for member in sent.items()), lambda member: member[0])
+        for field, members in fields.items():
             if 2 * len(members) >= len(objects):
                 values = [value for _, value in members if value is not None]
                 narrowest_first = ("BOOLEAN", "INTEGER", "FLOAT", "DATE", "TIMESTAMP", "STRING")

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from eventsluice import Catalogue, Consumer, EventSchema, LineFolders, catalogue_fleet, consume_into
 from eventsluice.shipped import REGISTRATION_V1, SALE_COMPLETE_V1
 from eventsluice.sinks.table import SchemaMismatch
+from eventsluice.sources.data_folder import DataFolder
 from eventsluice.sources.messages import kafka_deliveries
 from eventsluice.streaming.backfill import Backfill
 from eventsluice.streaming.batches import PositionLost, await_all
@@ -135,7 +136,8 @@ def test_landed_messages_resume_and_can_be_replayed(lake, inbox, source):
 
 def test_a_refresh_starts_new_keys_and_protects_changed_ones(lake, inbox, source, caplog):
     def arrive(number):
-        publish(inbox, [*sale_and_reject(number), delivery(number, registration(), subscription="registration_subscription")])
+        registered = delivery(number, registration(), subscription="registration_subscription")
+        publish(inbox, [*sale_and_reject(number), registered])
 
     current = Catalogue.of(SALE_COMPLETE_V1, REGISTRATION_V1)
     refreshed = Catalogue.of(RETYPED_SALE, EventSchema.with_body("sale_complete_v0"), EventSchema.with_body("audit"))
@@ -146,7 +148,11 @@ def test_a_refresh_starts_new_keys_and_protects_changed_ones(lake, inbox, source
     rollout.fleet.run()
     assert_same_rows(
         rollout.report(source.read()),
-        [("sale_complete_v0", "new", 2, 2, 0), ("sale_complete_v1", "changed", 1, 1, 2), ("registration_v1", "kept", 2, 0, 0)],
+        [
+            ("sale_complete_v0", "new", 2, 2, 0),
+            ("sale_complete_v1", "changed", 1, 1, 2),
+            ("registration_v1", "kept", 2, 0, 0),
+        ],
     )
     assert "'audit' is refused" in caplog.text
     with pytest.raises(SchemaMismatch):
@@ -164,3 +170,22 @@ def test_a_backfill_shares_the_consumers_table_and_loads_no_file_twice(lake, tmp
     trace = backfill.run().trace().selectExpr("right(file_id, 1)", "line_no", "verdict")
     assert_same_rows(trace, [(name, *line) for name in "ab" for line in [(2, "invalid_utf8"), (3, "accepted")]])
     assert consumer.table.read().count() == 3
+
+
+def test_a_data_folder_may_hold_tables_of_many_files(lake, tmp_path):
+    for number in (0, 1):
+        publish(tmp_path / "sale_messages.parquet", sale_and_reject(number))
+    source = DataFolder(lake.spark, str(tmp_path)).sales()
+    assert source.read().count() == 4
+    assert_holds_once(Consumer(SALE_COMPLETE_V1, source, lake).run(), [0, 1])
+
+
+def test_paths_that_spark_would_stream_twice_are_refused(lake, inbox):
+    with pytest.raises(ValueError, match="glob characters"):
+        DataFolder(lake.spark, "data [copy]")
+    for name in ("export", "export[1]"):
+        (inbox / name).write_bytes(sale())
+    backfill = Backfill.of_folder(str(inbox), SALE_COMPLETE_V1, lake)
+    with pytest.raises(StreamingQueryException, match="glob characters"):
+        backfill.run()
+    assert backfill.table.read().isEmpty()

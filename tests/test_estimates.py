@@ -48,7 +48,10 @@ def test_lag_percentiles(spark, data):
     result = rows_of(estimates.approx_lag_percentiles(spark, data.path))
     assert_same_rows([row[:2] for row in result], pairs)
     for key, producer, count, least, *percentiles, greatest in result:
-        times = ((pair.delivery.publish_time, convert(pair.sent["event_timestamp"], "TIMESTAMP")) for pair in pairs[key, producer])
+        times = (
+            (pair.delivery.publish_time, convert(pair.sent["event_timestamp"], "TIMESTAMP"))
+            for pair in pairs[key, producer]
+        )
         lags = sorted((published - happened) // MICROSECOND for published, happened in times)
         assert (count, least, greatest) == (len(lags), lags[0], lags[-1])
         assert percentiles == sorted(percentiles)
@@ -58,7 +61,8 @@ def test_lag_percentiles(spark, data):
 
 def test_hot_keys(spark, data):
     keyed = [row for row in data.deliveries if row.ordering_key is not None]
-    totals, counts = Counter(row.subscription for row in keyed), Counter((row.subscription, row.ordering_key) for row in keyed)
+    totals = Counter(row.subscription for row in keyed)
+    counts = Counter((row.subscription, row.ordering_key) for row in keyed)
     result = rows_of(estimates.approx_hot_keys(spark, data.path))
     assert {key for key, count in counts.items() if count >= 0.01 * totals[key[0]]} <= {row[:2] for row in result}
     for subscription, key, estimate, total in result:
@@ -68,7 +72,8 @@ def test_hot_keys(spark, data):
 
 def test_hot_keys_stand_out_among_more_keys_than_the_sketch_tracks(spark):
     key = "CASE WHEN id % 100 = 0 THEN 'hot' WHEN id % 250 = 1 THEN 'warm' ELSE string(id) END"
-    ((_, found, estimate, _),) = rows_of(hot_keys(spark.range(1_000_000).selectExpr("'s' AS subscription", f"{key} AS ordering_key")))
+    deliveries = spark.range(1_000_000).selectExpr("'s' AS subscription", f"{key} AS ordering_key")
+    ((_, found, estimate, _),) = rows_of(hot_keys(deliveries))
     assert found == "hot" and abs(estimate - 10_000) <= 500
 
 
@@ -129,7 +134,8 @@ def test_reject_risk_holds_up_against_each_producers_past_share(spark, data):
     training = [row for row in labels if row.publish_time < TRAINING_CUTOFF]
     held_out = labels.keys() - set(training)
     overall = sum(map(labels.get, training)) / len(training) if training else 0.5
-    shares = {name: sum(map(labels.get, own)) / len(own) for name, own in groups(training, lambda row: row.producer).items()}
+    producers = groups(training, lambda row: row.producer)
+    shares = {name: sum(map(labels.get, own)) / len(own) for name, own in producers.items()}
     result = rows_of(estimates.learn_reject_risk(spark, data.path))
     assert_same_rows([row[:2] for row in result], [(row.message_id, labels[row]) for row in held_out])
     assert all(0 <= risk <= 1 for *_, risk in result)
@@ -153,10 +159,12 @@ def test_every_reject_is_in_exactly_one_cluster(spark, data):
             for readers in [[fields for key, fields in entries.items() if source_of(key) == row.subscription]]
         )
 
-    clusters = rows_of(estimates.cluster_reject_causes(spark, data.path).select("cluster_id", "messages", "dead_letters"))
+    causes = estimates.cluster_reject_causes(spark, data.path)
+    clusters = rows_of(causes.select("cluster_id", "messages", "dead_letters"))
     parked = faulty(data.rows("dead_letters"))
     assert len({row[0] for row in clusters}) == len(clusters)
-    assert (sum(row[1] for row in clusters), sum(row[2] for row in clusters)) == (faulty(data.deliveries) + parked, parked)
+    assert sum(row[1] for row in clusters) == faulty(data.deliveries) + parked
+    assert sum(row[2] for row in clusters) == parked
 
 
 def test_planted_bugs_form_one_cluster_each(spark):
@@ -176,14 +184,16 @@ def test_planted_bugs_form_one_cluster_each(spark):
         'string like "9,9"': lambda n: sale(column_1=f'"{7**n},50"'),
     }
     planted = {bug(n): symptom for symptom, bug in bugs.items() for n in range(5)}
-    labelled = label_causes(deliveries_frame(spark, [sale(), *planted]), Catalogue.of(SALE_COMPLETE_V1, SALE_COMPLETE_V2))
+    catalogue = Catalogue.of(SALE_COMPLETE_V1, SALE_COMPLETE_V2)
+    labelled = label_causes(deliveries_frame(spark, [sale(), *planted]), catalogue)
     assert_same_rows(labelled.select("payload", "symptom"), planted.items())
     assert labelled.select("cluster_id").distinct().count() == len(bugs)
 
 
 def test_every_accepted_message_gets_one_score(spark, data):
     scores = rows_of(estimates.score_unusual_events(spark, data.path))
-    assert_same_rows([row[:2] for row in scores], {(pair.key, pair.delivery.message_id) for pair in data.accepted_pairs})
+    messages = {(pair.key, pair.delivery.message_id) for pair in data.accepted_pairs}
+    assert_same_rows([row[:2] for row in scores], messages)
     assert all(0 <= row[2] < math.inf for row in scores)
 
 

@@ -2,6 +2,7 @@
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -75,10 +76,20 @@ SUMMARIES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data):
+    """The rows of every selected plan. Small jobs mostly wait for planning, so several run at once."""
+    tests = (item for item in request.session.items if item.originalname == "test_plan_equals_brute_force")
+    selected = dict.fromkeys(test.callspec.params["plan"] for test in tests)
+    pool = ThreadPoolExecutor(5)
+    yield {plan: pool.submit(lambda plan: rows_of(plan(spark, data.path)), plan) for plan in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("plan", LOADS + SUMMARIES, ids=lambda plan: plan.__name__)
-def test_plan_equals_brute_force(spark, data, plan):
+def test_plan_equals_brute_force(results, data, plan):
     brute_force = getattr(loads if plan in LOADS else summaries, plan.__name__)
-    assert_same_rows(plan(spark, data.path), brute_force(data))
+    assert_same_rows(results[plan].result(), brute_force(data))
 
 
 def test_reject_log_equals_brute_force_whatever_the_spelling_of_values(spark, data):

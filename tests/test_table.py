@@ -57,7 +57,7 @@ def test_another_schema_is_refused_before_anything_is_written(lake, table, numbe
     assert table.unlisted_folders() == []
 
 
-@pytest.mark.parametrize(("found", "reason"), [("_spark_metadata", "streaming file sink"), ("date=2024-01-01", "files")])
+@pytest.mark.parametrize(("found", "reason"), [("_spark_metadata", "file sink"), ("date=2024-01-01", "holds files")])
 def test_a_folder_with_other_readers_is_refused(table, numbers, found, reason):
     Path(table.path, found).mkdir(parents=True)
     with pytest.raises(WriteRefused, match=reason):

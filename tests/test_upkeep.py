@@ -127,7 +127,8 @@ def test_a_table_without_partitions_is_compacted_too(spark, lake):
 
 
 def test_the_row_check_notices_a_value_in_another_column(spark):
-    assert not same_rows(spark.sql("SELECT 'x' AS a, string(NULL) AS b"), spark.sql("SELECT string(NULL) AS a, 'x' AS b"))
+    row = spark.sql("SELECT 'x' AS a, string(NULL) AS b")
+    assert not same_rows(row, row.selectExpr("b AS a", "a AS b"))
 
 
 def test_recovered_rows_load_once_even_after_compaction(lake, table, folder, awkward_data):
