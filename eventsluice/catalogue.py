@@ -5,12 +5,16 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from pathlib import Path
+from urllib.request import urlopen
 
 from pyspark.sql import DataFrame
 
 from eventsluice.runtime import collect_settings
 from eventsluice.schema import EventSchema, Field, InvalidSchema
 
+_FETCH_SECONDS = 30
+
 
 @dataclass(frozen=True)
 class SchemaChange:
@@ -59,6 +63,13 @@ class Catalogue:
     def from_json(cls, text: str) -> Catalogue:
         return cls.from_mapping(json.loads(text))
 
+    @classmethod
+    def load(cls, location: str) -> Catalogue:
+        """Fetch a JSON catalogue from a URL or a local file."""
+        url = location if "://" in location else Path(location).resolve().as_uri()
+        with urlopen(url, timeout=_FETCH_SECONDS) as response:
+            return cls.from_json(response.read().decode())
+
     @classmethod
     def from_table(cls, entries: DataFrame) -> Catalogue:
         """Validate a table with one ``(schema_key, field_list)`` row per entry."""

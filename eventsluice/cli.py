@@ -7,15 +7,16 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from eventsluice.catalogue import Catalogue
 from eventsluice.functions.times import UTC
 from eventsluice.operators.compaction import compact
+from eventsluice.operators.dead_letters import replay
 from eventsluice.operators.loading import load_files_strictly
 from eventsluice.operators.maintenance import rebuild_dates, redate
+from eventsluice.operators.recovery import load_repaired, load_unwrapped
 from eventsluice.plans import estimates, ingestion, inspection, monitoring, recovery, reporting, upkeep
 from eventsluice.runtime import build_session
 from eventsluice.schema import EventSchema
@@ -81,6 +82,23 @@ def _load_strictly(flags: argparse.Namespace) -> int:
     return 0 if failures.isEmpty() else 1
 
 
+def _replay(flags: argparse.Namespace) -> None:
+    """Check parked messages again, and load those that now pass, each once."""
+    lake = _lake(flags)
+    items = replay(lake.spark.read.parquet(flags.dead_letters), _catalogue(flags.catalogue), lake)
+    _show(items.groupBy("schema_key", "verdict").count().orderBy("schema_key", "verdict"))
+
+
+def _recover(flags: argparse.Namespace) -> None:
+    """Load what can be mended or unwrapped among a table's rejects, each once."""
+    schema, lake = _schema(flags), _lake(flags)
+    rejects = Table.find(lake.spark, f"{_table(flags).path}.rejects")
+    if rejects is None or "message_id" not in rejects.schema.names:
+        raise ValueError("recovery needs the rejects of a source that has message ids")
+    for load in (load_repaired, load_unwrapped):
+        load(rejects.read(), schema, lake, flags.table)
+
+
 def _rebuild(flags: argparse.Namespace) -> None:
     """Replace a range of dates with rows ingested again from an archive folder."""
     lines = archive_lines(read_archive_folder(build_session(), flags.archive))
@@ -112,8 +130,8 @@ def _plan(flags: argparse.Namespace) -> None:
     _deliver(PLANS[flags.name](build_session(), flags.data_dir), flags.output)
 
 
-def _catalogue(path: Path | None) -> Catalogue:
-    return Catalogue.from_json(path.read_text(encoding="utf-8")) if path else Catalogue.of(*SHIPPED)
+def _catalogue(location: str | None) -> Catalogue:
+    return Catalogue.load(location) if location else Catalogue.of(*SHIPPED)
 
 
 def _schema(flags: argparse.Namespace) -> EventSchema:
@@ -150,7 +168,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     catalogue, lake, table, source, archive, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
-    catalogue.add_argument("--catalogue", type=Path, help="JSON file of schemas by key; default: the shipped ones")
+    catalogue.add_argument("--catalogue", help="JSON file or URL of schemas by key; default: the shipped ones")
     lake.add_argument("--root", required=True, help="shared folder that holds the datasets")
     lake.add_argument("--dataset", default=DEFAULT_DATASET)
     lake.add_argument("--sink-format", default="parquet", choices=["parquet", "orc"])
@@ -177,9 +195,11 @@ def _parser() -> argparse.ArgumentParser:
     consume.add_argument("--time-zone", default=UTC, help="day boundary of the date check")
     consume.add_argument("--strict", action="store_true", help="stop at an unreadable or ill-typed message")
     consume_all = command("consume-all", _consume_all, catalogue, source, lake)
-    consume_all.add_argument("--refresh", type=Path, help="roll out this later catalogue; changed schemas stay stopped")
+    consume_all.add_argument("--refresh", help="roll out this later catalogue; changed schemas stay stopped")
     command("backfill", _backfill, table, catalogue, archive, lake)
     command("load-strictly", _load_strictly, table, catalogue, archive, lake)
+    command("recover", _recover, table, catalogue, lake)
+    command("replay", _replay, catalogue, lake).add_argument("dead_letters", help="Parquet table of parked messages")
     rebuild = command("rebuild", _rebuild, table, catalogue, archive, lake)
     rebuild.add_argument("--first", required=True, type=date.fromisoformat)
     rebuild.add_argument("--last", required=True, type=date.fromisoformat)

@@ -105,6 +105,6 @@ class JsonValue:
 
     @property
     def json_text(self) -> str:
-        """The value as JSON. A whole float keeps its ``.0``, which may be the very reason for a reject."""
-        whole_float = f"{self.is_float} AND endswith({self.stored}, ',0)')"
-        return f"concat(to_json({self.variant}), IF({whole_float}, '.0', ''))"
+        """The value as JSON. A float that would read as an integer keeps its ``.0``, often the very fault."""
+        like_integer = f"endswith({self.stored}, ',0)') AND try_cast({self.variant} AS bigint) IS NOT NULL"
+        return f"concat(to_json({self.variant}), IF({like_integer}, '.0', ''))"

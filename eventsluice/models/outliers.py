@@ -27,7 +27,8 @@ def score_events(deliveries: DataFrame, catalogue: Catalogue, rare_below: float
     traits = materialize(values.selectExpr("schema_key", "message_id", "field", f"{_trait()} AS trait"))
     counts = summarize(traits, "schema_key", "field", "trait", n="count(*)")
     shares = add_columns(counts, share="n / sum(n) OVER (PARTITION BY schema_key, field)")
-    rare = shares.where(f"share < {rare_below}D").drop("n")
+    # Once written, the model has a known size, so Spark can broadcast it instead of shuffling the traits.
+    rare = materialize(shares.where(f"share < {rare_below}D").drop("n"))
     # Every message has a timestamp, so that field's row stands in for messages with nothing rare.
     oddities = (
         traits.join(rare, ["schema_key", "field", "trait"], "left")
@@ -47,7 +48,7 @@ def score_events(deliveries: DataFrame, catalogue: Catalogue, rare_below: float
 
 
 def _trait() -> str:
-    """One of a few hundred descriptions of a value, which bounds the size of a field's model."""
+    """One of a fixed set of descriptions of a value, which bounds the size of a field's model."""
     marks = (f"IF(string_value RLIKE {literal(pattern)}, '{name}', NULL)" for name, pattern in _TEXT_MARKS.items())
     anchor = "IF(field = 'event_timestamp', publish_time, envelope.event_timestamp)"
     minutes = f"({micros_between(anchor, 'timestamp_value')} DIV 60000000)"

@@ -11,7 +11,7 @@ from eventsluice.operators.frames import add_columns, summarize
 
 HOURS_PER_WEEK = 168
 
-# The hourly volumes at which an hour's own history is trusted as much as the smoother estimate.
+# The hourly volumes at which an hour's own history gets half of the most weight it can have.
 _TRUST_IN_SHARED_HOUR = 30
 _TRUST_IN_OWN_HOUR = 300
 
@@ -71,5 +71,8 @@ def _median(counts: str, length: int) -> str:
 
 
 def _blend(observed: str, expected: str, trust: int) -> str:
-    """Move from ``expected`` towards ``observed``, the further the more traffic is expected."""
-    return f"({expected} * ({observed} + {trust}) / ({expected} + {trust}))"
+    """Move from ``expected`` towards ``observed``, the further the more traffic is expected.
+
+    It never goes beyond halfway, since weeks differ however much traffic there is.
+    """
+    return f"({expected} + 0.5D * ({observed} - {expected}) * {expected} / ({expected} + {trust}))"

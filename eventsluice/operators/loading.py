@@ -1,8 +1,9 @@
-"""Batch loads: whole catalogues, archive files, the null check and schema widening."""
+"""Writing checked messages to tables, and batch loads: a reject log, the null check, fail mode, widening."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -45,6 +46,11 @@ def append_outcomes(
     )
 
 
+def cached_by_schema(opened: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Cache messages in runs of one ``schema_key``, so that a scan for one schema skips the others."""
+    return cached(opened.sortWithinPartitions("schema_key"))
+
+
 def append_per_schema(
     opened: DataFrame,
     tables: Mapping[EventSchema, Table],
@@ -52,9 +58,9 @@ def append_per_schema(
     origin: tuple[str, ...] = (),
     write: Callable[[Table, DataFrame, Batch | None], None] = Table.append,
 ) -> None:
-    """Type cached, accepted messages under their ``schema_key`` and write each to that schema's table.
+    """Type accepted messages under their ``schema_key`` and write each to that schema's table.
 
-    Schemas without rows cost nothing.
+    The messages should be ``cached_by_schema``. Schemas without rows cost nothing.
     """
     # At most one row per catalogue entry.
     present = {key for (key,) in opened.select("schema_key").distinct().collect()}
@@ -85,7 +91,7 @@ def load_requiring_values(deliveries: DataFrame, catalogue: Catalogue, lake: Lak
         "envelope.date",
         "IF(null_fields = '', NULL, payload) AS payload",
     )
-    with cached(checked):
+    with cached_by_schema(checked) as checked:
         held = checked.where("null_fields != ''").drop(*WORKING_COLUMNS)
         quarantine = lake.table("quarantine", held.schema)
         tables = {schema: lake.events(schema) for schema in catalogue.subscribed()}

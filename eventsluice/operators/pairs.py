@@ -1,8 +1,8 @@
 """The quality gate under a whole catalogue.
 
 A *pair* is a delivery together with one schema that reads its subscription. The catalogue enters
-the plan as a constant, so there is one scan, one parse per delivery and no join, and the plan has
-the same size however many schemas there are.
+the plan as a constant, so there is one scan, one parse per delivery and no join, and no more code is
+generated for many schemas than for a few.
 """
 
 from __future__ import annotations
@@ -12,19 +12,19 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from eventsluice.catalogue import Catalogue, by_subscription
-from eventsluice.functions.conversions import SPELLED_TYPES, converted, plainly_fits
+from eventsluice.functions.conversions import converted
 from eventsluice.functions.findings import ENTRY_TYPE, PASSED, entry_of, finding_under, offending_value
 from eventsluice.functions.json_values import JsonValue
 from eventsluice.functions.sql import constant, literals, struct
 from eventsluice.operators.frames import add_columns, add_once, columns_of
 from eventsluice.operators.payloads import open_payloads, with_envelope, with_values
+from eventsluice.operators.quick_checks import QuickChecks
 from eventsluice.schema import ENVELOPE, STORED_TYPES, EventSchema
 
 # The column that holds a typed value of each declared type, where fields are listed as rows.
 VALUE_COLUMNS = {type_name: f"{type_name.lower()}_value" for type_name in STORED_TYPES}
 
-# How many fields of each type get a first look in generated code. Any others get the full check.
-_QUICK_CHECKS = {"STRING": 6, "INTEGER": 3, "FLOAT": 3, "BOOLEAN": 2, "DATE": 1, "TIMESTAMP": 2}
+_GROUP_TYPE = f"struct<quick: array<string>, readers: array<struct<entry: {ENTRY_TYPE}, needs: int>>>"
 
 
 def entries_reading(catalogue: Catalogue) -> str:
@@ -49,53 +49,22 @@ def with_findings(
 ) -> DataFrame:
     """Open each delivery and check it under every schema of the group that the SQL ``selector`` names.
 
-    Adds ``findings``, an array of ``(schema_key, finding)`` in the group's order, or null without a
-    group. Spark interprets loops over arrays, which costs as much as the parsing. So generated code
-    first marks the fields that plainly fit, and only messages that leave a doubt enter the loops.
+    Adds ``findings``, an array of ``(schema_key, finding)`` in the group's order, or null without a group.
     """
-    opened = with_envelope(open_payloads(deliveries))
-    types, fields = _quick_checks(groups)
+    checks = QuickChecks(groups)
     described = {
         name: {
-            "quick": [field and field[0] for field in fields[name]],
-            "readers": [{"entry": entry_of(schema), "needs": _marks(schema, fields[name])} for schema in schemas],
+            "quick": checks.fields(name),
+            "readers": [{"entry": entry_of(schema), "needs": checks.marks_needed(name, schema)} for schema in schemas],
         }
         for name, schemas in groups.items()
     }
-    group_type = f"struct<quick: array<string>, readers: array<struct<entry: {ENTRY_TYPE}, needs: int>>>"
-    group = f"{constant(described, f'map<string, {group_type}>')}[_group]"
-    read, values = with_values(
-        add_columns(add_columns(opened, _group=selector), _quick=f"{group}.quick"),
-        {str(slot): f"members[get(_quick, {slot})]" for slot in range(len(types))},
-        reread=[str(slot) for slot, name in enumerate(types) if name in SPELLED_TYPES],
-    )
-    marks = (f"IF({plainly_fits(values[str(slot)], name)}, {1 << slot}, 0)" for slot, name in enumerate(types))
-    certain = "envelope.fault IS NULL AND _marks & reader.needs = reader.needs"
+    group = f"{constant(described, f'map<string, {_GROUP_TYPE}>')}[_group]"
+    opened = with_envelope(open_payloads(deliveries))
+    marked = checks.with_marks(add_columns(add_columns(opened, _group=selector), _quick=f"{group}.quick"), "_quick")
+    certain = "envelope.fault IS NULL AND (_marks & reader.needs) = reader.needs"
     found = struct(schema_key="reader.entry.key", finding=f"IF({certain}, {PASSED}, {finding_under('reader.entry')})")
-    return add_once(read, _marks=" | ".join(["0", *marks])).selectExpr(
-        *columns_of(opened), f"transform({group}.readers, reader -> {found}) AS findings"
-    )
-
-
-def _quick_checks(groups: Mapping[str, Sequence[EventSchema]]) -> tuple[list[str], dict[str, list]]:
-    """The type of each quick check, and per group the ``(name, type)`` that it looks at, if any."""
-    types, fields = [], {name: [] for name in groups}
-    for type_name, most in _QUICK_CHECKS.items():
-        wanted = {
-            name: sorted({(f.name, f.type) for schema in schemas for f in schema.body if f.type == type_name})
-            for name, schemas in groups.items()
-        }
-        count = max((len(found) for found in wanted.values() if len(found) <= most), default=0)
-        types += [type_name] * count
-        for name, found in wanted.items():
-            fields[name] += (found + [None] * count)[:count]
-    return types, fields
-
-
-def _marks(schema: EventSchema, checked: list) -> int:
-    """The bits of the quick checks that cover a schema; all bits, which no message gets, if they don't."""
-    body = [(field.name, field.type) for field in schema.body]
-    return sum(1 << checked.index(field) for field in body) if set(body) <= set(checked) else -1
+    return marked.selectExpr(*columns_of(opened), f"transform({group}.readers, reader -> {found}) AS findings")
 
 
 def classify_pairs(deliveries: DataFrame, catalogue: Catalogue, keep_unread: bool = False) -> DataFrame:

@@ -24,28 +24,34 @@ from eventsluice.sinks.table import Table, origin
 
 _ROW_IF_ACCEPTED = "IF(verdict = 'accepted', row, NULL) AS row"
 
+# An id names a message only within its subscription.
+_MESSAGE = ("subscription", "message_id")
+_MESSAGE_NAME = "concat(subscription, '/', message_id)"
+
+_REPAIRED_FIELDS = ("event_timestamp", "event_version", "date")
+
 
 def repair_envelopes(deliveries: DataFrame, schema: EventSchema) -> DataFrame:
-    """Mend common envelope mistakes in one subscription's messages, and check them again.
+    """Mend common envelope mistakes, and check the messages again.
 
     The repairs, in order: ``timestamp`` makes an integer or numeric string a float; ``milliseconds``
     divides a timestamp from 1e12 to below 1e14 by 1000; ``version`` unquotes an integer; ``date``
     turns slashes into hyphens. Each mends something that no accepted message has.
 
-    Returns one row per mended message: ``message_id``, its original ``payload``, ``repairs``,
-    ``old_verdict``, the new ``verdict``, and ``row`` if that is ``accepted``.
+    Returns one row per mended message: ``subscription``, ``message_id``, its original ``payload``,
+    ``repairs``, ``old_verdict``, the new ``verdict``, and ``row`` if that is ``accepted``.
     """
-    mended = _mend(open_payloads(deliveries.select("message_id", "payload"))).where("repairs != ''")
+    kept = (*_MESSAGE, "payload", "repairs")
+    mended = _mend(open_payloads(deliveries.select(*_MESSAGE, "payload"))).where("repairs != ''")
+    new_value = first_match((f"name = '{name}'", f"cast(new_{name} AS variant)") for name in _REPAIRED_FIELDS)
     before = classify_opened(with_envelope(mended), schema).selectExpr(
-        "message_id", "payload", "repairs", "verdict AS old_verdict", "read_fault", f"{_MENDED_MEMBERS} AS members"
+        *kept,
+        "verdict AS old_verdict",
+        "read_fault",
+        f"transform_values(members, (name, sent) -> coalesce({new_value}, sent)) AS members",
     )
     after = classify_opened(with_envelope(before), schema)
-    return after.selectExpr("message_id", "payload", "repairs", "old_verdict", "verdict", _ROW_IF_ACCEPTED).distinct()
-
-
-_REPAIRED_FIELDS = ("event_timestamp", "event_version", "date")
-_MENDED_VALUE = first_match((f"name = '{name}'", f"cast(new_{name} AS variant)") for name in _REPAIRED_FIELDS)
-_MENDED_MEMBERS = f"transform_values(members, (name, sent) -> coalesce({_MENDED_VALUE}, sent))"
+    return after.selectExpr(*kept, "old_verdict", "verdict", _ROW_IF_ACCEPTED).distinct()
 
 
 def _mend(opened: DataFrame) -> DataFrame:
@@ -74,39 +80,38 @@ def _mend(opened: DataFrame) -> DataFrame:
     return add_once(read, **mended).select(*opened.columns, *mended)
 
 
-def load_repaired(deliveries: DataFrame, schema: EventSchema, lake: Lake) -> Table:
+def load_repaired(deliveries: DataFrame, schema: EventSchema, lake: Lake, table_name: str | None = None) -> Table:
     """Load what ``repair_envelopes`` recovers. Returns the companion table that logs every attempt."""
+    name = schema.key if table_name is None else table_name
     with cached(repair_envelopes(deliveries, schema)) as repaired:
-        log = lake.table(schema.key, repaired.schema, role="repairs")
-        rows = accepted(repaired, origin("message", "message_id"))
-        concurrently(
-            lake.spark, [partial(insert_absent, lake.events(schema), rows), partial(insert_absent, log, repaired)]
-        )
+        table, log = lake.events(schema, name), lake.table(name, repaired.schema, role="repairs")
+        rows = accepted(repaired, origin("message", _MESSAGE_NAME))
+        concurrently(lake.spark, [partial(insert_absent, table, rows), partial(insert_absent, log, repaired)])
     return log
 
 
 def unwrap(deliveries: DataFrame, schema: EventSchema) -> DataFrame:
-    """Open one subscription's messages that are arrays or encoded strings, and check what is inside.
+    """Open the messages that are arrays or encoded strings, and check what is inside.
 
-    Returns one row per leaf: ``message_id``, ``leaf_no`` from 1 in reading order, the ``depth`` of
-    wrappers around it, its ``verdict``, and ``row`` if that is ``accepted``.
+    Returns one row per leaf: ``subscription``, ``message_id``, ``leaf_no`` from 1 in reading order, the
+    ``depth`` of wrappers around it, its ``verdict``, and ``row`` if that is ``accepted``.
     """
     # A payload that starts with a brace can't be a wrapper, so nearly all are passed over unparsed.
-    suspects = deliveries.where("substr(payload, 1, 1) != binary('{')").select("message_id", "payload").distinct()
+    suspects = deliveries.where("substr(payload, 1, 1) != binary('{')").select(*_MESSAGE, "payload").distinct()
     wrappers = open_payloads(suspects).where("read_fault = 'not_object'")
     # Every wrapper takes at least two bytes.
     leaves = unwrapped_leaves("try_parse_json(string(payload))", "int(length(payload) / 2)")
-    opened = wrappers.selectExpr("message_id", f"posexplode({leaves}) AS (position, found)").selectExpr(
-        "message_id", "position + 1 AS leaf_no", "found.depth", f"try_cast(found.leaf AS {MEMBERS}) AS members"
+    opened = wrappers.selectExpr(*_MESSAGE, f"posexplode({leaves}) AS (position, found)").selectExpr(
+        *_MESSAGE, "position + 1 AS leaf_no", "found.depth", f"try_cast(found.leaf AS {MEMBERS}) AS members"
     )
     opened = add_columns(opened, read_fault="IF(members IS NULL, 'not_object', NULL)")
     return classify_opened(with_envelope(opened), schema).selectExpr(
-        "message_id", "leaf_no", "depth", "verdict", _ROW_IF_ACCEPTED
+        *_MESSAGE, "leaf_no", "depth", "verdict", _ROW_IF_ACCEPTED
     )
 
 
-def load_unwrapped(deliveries: DataFrame, schema: EventSchema, lake: Lake) -> DataFrame:
+def load_unwrapped(deliveries: DataFrame, schema: EventSchema, lake: Lake, table_name: str | None = None) -> DataFrame:
     """Load the accepted leaves of ``unwrap``, and return all leaves."""
     leaves = materialize(unwrap(deliveries, schema))
-    insert_absent(lake.events(schema), accepted(leaves, origin("message", "message_id", "leaf_no")))
+    insert_absent(lake.events(schema, table_name), accepted(leaves, origin("message", _MESSAGE_NAME, "leaf_no")))
     return leaves

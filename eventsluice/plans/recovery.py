@@ -31,4 +31,5 @@ def repair_rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def unwrap_batched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sale events that were sent inside arrays or as encoded strings, and list all that was found."""
     deliveries = DataFolder(spark, data_dir).sales(spread=False).read()
-    return load_unwrapped(deliveries, SALE_COMPLETE_V1, Lake.scratch(spark)).selectExpr("* EXCEPT (row)", "row.*")
+    leaves = load_unwrapped(deliveries, SALE_COMPLETE_V1, Lake.scratch(spark))
+    return leaves.selectExpr("message_id", "leaf_no", "depth", "verdict", "row.*")

@@ -95,8 +95,9 @@ def lateness_per_date(loaded: DataFrame, percent: int = 99) -> DataFrame:
         **{name: f"sum(IF({delay} {test}, n, 0)) OVER ({partition})" for name, test in classes.items()},
     ).where(f"before * 100 < row_count * {percent} AND (before + n) * 100 >= row_count * {percent}")
     totals = ("row_count", *classes)
+    # Once written, these few rows have a known size, so Spark can broadcast them instead of shuffling.
     moments = summarize(
-        arrivals.join(settling, [*key, "minute"]),
+        arrivals.join(materialize(settling), [*key, "minute"]),
         *key,
         *totals,
         "last_published",

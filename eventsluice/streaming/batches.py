@@ -16,7 +16,7 @@ from eventsluice.sinks.table import Batch, Table, WriteRefused
 
 
 class PositionLost(WriteRefused):
-    """An output holds batches that the checkpoint doesn't know, so a start would skip or repeat rows."""
+    """An output and its checkpoint disagree on what was written, so a start would skip or repeat rows."""
 
 
 def start_batches(
@@ -25,25 +25,30 @@ def start_batches(
     outputs: Sequence[Table],
     write: Callable[[DataFrame, Batch], None],
     every: str | None = None,
-    mode: str = "append",
+    updates: bool = False,
     cache: bool = True,
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch to ``write``, which passes the ``Batch`` on to its tables.
 
     After a failure Spark repeats the batch, and those ``outputs`` that already hold it skip it. The
-    read position is kept beside the first output, under ``name``. A stateless stream whose batches are
-    read only once can do without the ``cache``.
+    read position is kept beside the first output, under ``name``. With ``updates``, the stream is an
+    aggregation and each batch holds its changed rows. Other streams can do without the ``cache`` if
+    their batches are read only once, or from a shuffle.
     """
     checkpoint = checkpoint_path(outputs[0], name)
+    position = Folder(stream.sparkSession, checkpoint)
     newest = max(table.create().last_batch(name) for table in outputs)
-    if newest >= 0 and not Folder(stream.sparkSession, checkpoint).exists(f"offsets/{newest}"):
+    if newest >= 0 and not position.exists(f"offsets/{newest}"):
         raise PositionLost(f"{outputs[0].path} holds batch {newest} of {name}, which {checkpoint} doesn't know")
+    if outputs[0].last_batch(name) < 0 and position.list("commits"):
+        raise PositionLost(f"{outputs[0].path} lacks the batches that {checkpoint} has marked as written")
 
     def write_batch(rows: DataFrame, number: int) -> None:
         with cached(rows) if cache else nullcontext():
             write(rows, Batch(name, number))
 
-    return _writer(stream, name, checkpoint, every).outputMode(mode).foreachBatch(write_batch).start()
+    writer = _writer(stream, name, checkpoint, every).foreachBatch(write_batch)
+    return writer.start(outputMode="update" if updates else "append")
 
 
 def start_sink(

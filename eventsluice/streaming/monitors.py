@@ -45,7 +45,7 @@ class HourlyTotals:
             largest=f"max({self.amount})",
         )
         changes = add_columns(hours, month=_month_of("hour_start"))
-        return start_batches(changes, "hourly-totals", [self.table], self.write_batch, every, "update")
+        return start_batches(changes, "hourly-totals", [self.table], self.write_batch, every, updates=True)
 
     def write_batch(self, changed: DataFrame, batch: Batch) -> None:
         overwrite_keys(self.table, changed, ["hour_start"], batch)
@@ -92,7 +92,7 @@ class RejectAlerts:
             "unreadable",
             f"{_month_of('span.start')} AS month",
         )
-        return start_batches(windows, "reject-alerts", [self.table], self.write_batch, every, "update")
+        return start_batches(windows, "reject-alerts", [self.table], self.write_batch, every, updates=True)
 
     def write_batch(self, changed: DataFrame, batch: Batch) -> None:
         overwrite_keys(self.table, changed, ["schema_key", "window_start"], batch, keep=self._alarming)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventsluice.catalogue import Catalogue
 from eventsluice.operators.frames import summarize
 from eventsluice.operators.gate import rejected
-from eventsluice.operators.loading import append_per_schema
+from eventsluice.operators.loading import append_per_schema, cached_by_schema
 from eventsluice.operators.pairs import classify_by_envelope
 from eventsluice.runtime import concurrently
 from eventsluice.sinks.lake import Lake
@@ -25,24 +25,27 @@ class Router:
 
     def __init__(self, deliveries: DataFrame, catalogue: Catalogue, lake: Lake, name: str = "router"):
         self.name = name
-        self._classified = classify_by_envelope(deliveries, catalogue)
+        self._classified = classify_by_envelope(deliveries, catalogue).selectExpr(
+            "* EXCEPT (payload)", "IF(verdict = 'accepted', NULL, payload) AS payload"
+        )
         self.tables = {schema: lake.events(schema) for schema in catalogue}
         self.rejects = lake.table(name, rejected(self._classified).schema, role="rejects")
         self._tally = lake.table(name, _tally(self._classified).schema, role="tally")
 
     def start(self, every: str | None = None) -> StreamingQuery:
         outputs = [self.rejects, self._tally, *self.tables.values()]
-        return start_batches(self._classified, self.name, outputs, self.write_batch, every)
-
-    def write_batch(self, classified: DataFrame, batch: Batch) -> None:
-        concurrently(
-            classified.sparkSession,
-            [
-                partial(append_per_schema, classified.where("verdict = 'accepted'"), self.tables, batch),
-                partial(self.rejects.append, rejected(classified), batch),
-                partial(self._tally.append, _tally(classified), batch),
-            ],
-        )
+        return start_batches(self._classified, self.name, outputs, self.write_batch, every, cache=False)
+
+    def write_batch(self, rows: DataFrame, batch: Batch) -> None:
+        with cached_by_schema(rows) as classified:
+            concurrently(
+                classified.sparkSession,
+                [
+                    partial(append_per_schema, classified.where("verdict = 'accepted'"), self.tables, batch),
+                    partial(self.rejects.append, rejected(classified), batch),
+                    partial(self._tally.append, _tally(classified), batch),
+                ],
+            )
 
     def routes(self) -> DataFrame:
         """The ``deliveries`` written so far, per subscription, schema key and verdict."""

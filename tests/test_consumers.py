@@ -42,6 +42,7 @@ def test_a_restart_takes_only_new_deliveries(lake, inbox, source):
     query = Consumer(SALE_COMPLETE_V1, source, lake).start()
     query.awaitTermination()
     assert query.lastProgress.observedMetrics["rows"].asDict() == {"read": 2, "loaded": 1, "rejected": 1}
+    assert query.lastProgress.numInputRows == 2, "the batch must be read once, though it is written to two tables"
     assert_holds_once(Consumer(SALE_COMPLETE_V1, source, lake).run(), [0, 1])
 
 
@@ -57,10 +58,11 @@ def test_a_crash_between_the_two_writes_loses_and_repeats_nothing(lake, inbox, s
     assert_holds_once(Consumer(SALE_COMPLETE_V1, source, lake).run(), [0, 1])
 
 
-def test_a_filled_table_without_its_position_is_refused(lake, inbox, source):
+@pytest.mark.parametrize("lost", ["checkpoints", None])
+def test_a_table_without_its_position_or_the_reverse_is_refused(lake, inbox, source, lost):
     publish(inbox, sale_and_reject(0))
     Consumer(SALE_COMPLETE_V1, source, lake).run()
-    lose(lake.path(SALE_COMPLETE_V1.key, "checkpoints"))
+    lose(lake.path(SALE_COMPLETE_V1.key, lost))
     with pytest.raises(PositionLost):
         Consumer(SALE_COMPLETE_V1, source, lake).start()
 

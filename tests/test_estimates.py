@@ -119,7 +119,6 @@ def test_the_forecast_beats_the_mean_of_earlier_weeks(spark, data):
         abs(counts[name, hour] - sum(counts[name, hour - timedelta(weeks=back)] for back in (1, 2, 3)) / 3)
         for name, hour in slots
     )
-    print("RATIO", sum(abs(actual - forecast) for *_, actual, forecast in result) / (baseline or 1))
     assert sum(abs(actual - forecast) for *_, actual, forecast in result) <= 1.05 * baseline
 
 
@@ -140,7 +139,6 @@ def test_reject_risk_holds_up_against_each_producers_past_share(spark, data):
     assert_same_rows([row[:2] for row in result], [(row.message_id, labels[row]) for row in held_out])
     assert all(0 <= risk <= 1 for *_, risk in result)
     baseline = sum((shares.get(row.producer, overall) - labels[row]) ** 2 for row in held_out)
-    print("RATIO", sum((risk - label) ** 2 for _, label, risk in result) / (baseline or 1))
     assert sum((risk - label) ** 2 for _, label, risk in result) <= 1.05 * baseline
 
 

@@ -16,7 +16,17 @@ from eventsluice.shipped import SALE_COMPLETE_V1
 from eventsluice.verdicts import DISCARDS, REJECTS, VERDICTS
 from tests.brute_force.rules import TYPES, check, document, with_envelope
 from tests.edge_cases import FITTING, MISFITS, SALES_BY_VERDICT, changed
-from tests.support import assert_same_rows, deliveries_frame, event, rows_of, sale, settings_of
+from tests.support import (
+    DELIVERY,
+    arrow_table,
+    assert_same_rows,
+    deliveries_frame,
+    delivery,
+    event,
+    rows_of,
+    sale,
+    settings_of,
+)
 
 EDGE_SALES = [(payload, verdict) for verdict, payloads in SALES_BY_VERDICT.items() for payload in payloads]
 
@@ -54,6 +64,8 @@ def test_a_reject_names_the_first_field_at_fault_and_its_value(spark, gate):
         (b"[]", "not_object", None, None),
         (changed(date=None, column_1=None), "missing_field", "column_1", None),
         (changed(event_version="1.0"), "bad_version", "event_version", "1.0"),
+        (changed(event_version="1" + "0" * 18 + ".0"), "bad_version", "event_version", "1" + "0" * 18 + ".0"),
+        (changed(event_version=str(2**64)), "bad_version", "event_version", str(2**64)),
         (changed(event_name="null"), "name_not_string", "event_name", "null"),
         (changed(date='"2024-01-02"'), "date_mismatch", "date", "2024-01-02 != 2024-01-01"),
         (changed(column_3='"é"', column_1='"12,50"'), "type_mismatch", "column_1", '"12,50"'),
@@ -103,6 +115,20 @@ def test_a_wide_schema_keeps_its_field_order_across_steps(spark):
     assert rows_of(accepted(classified))[0][3:-1] == tuple(range(30))
 
 
+def test_a_large_catalogue_checks_wide_and_narrow_schemas_alike(spark):
+    bodies = [{f"field_{index}": TYPES[index % 3] for index in range(1 + number % 25)} for number in range(300)]
+    catalogue = Catalogue.of(*(EventSchema.with_body(f"e{number}_v1", **body) for number, body in enumerate(bodies)))
+    deliveries, expected = [], []
+    for number, body in enumerate(bodies):
+        last = list(body)[-1]
+        for spelling, verdict in {"1": "accepted", "[]": "type_mismatch", None: "missing_field"}.items():
+            payload = event("any", **(dict.fromkeys(body, "1") | {last: spelling}))
+            deliveries.append(delivery(0, payload, subscription=f"e{number}_subscription"))
+            expected.append((f"e{number}_v1", verdict, None if verdict == "accepted" else last))
+    pairs = classify_pairs(spark.createDataFrame(arrow_table(deliveries, DELIVERY)), catalogue)
+    assert_same_rows(pairs.select("schema_key", "verdict", "field"), expected)
+
+
 def test_a_bad_byte_is_located_after_a_long_text(spark):
     text = "aé€\U0001f600".encode() * 100_000
     decoded = decode_payloads(deliveries_frame(spark, [text + b"\x80"]))
