@@ -18,8 +18,8 @@ CONCURRENT_ACTIONS = 12
 TUNING = {
     # A small batch still spans many dates, and its files should be written by several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # Listing a few hundred partitions directly is quicker than starting a job for it.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+    # Listing a few months of partitions directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Keep one sketch per producer or key in memory, instead of sorting the rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
 }

@@ -192,9 +192,10 @@ class Table:
         return [f"{load}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 
     def _load(self, reader, folders: Collection[str]) -> DataFrame:
-        if folders:
-            reader = reader.option("basePath", f"{self.path}/data")
-        return reader.load([f"{self.path}/data/{folder}" for folder in folders])
+        if not folders:
+            # The limit tells the optimizer that there are no rows, so it drops joins with them.
+            return reader.load([]).limit(0)
+        return reader.load([f"{self.path}/data/{folder}" for folder in folders], basePath=f"{self.path}/data")
 
     def _layout(self) -> dict:
         return {"columns": _columns(self.schema), "partition_by": self.partition_by, "format": self.file_format}

@@ -23,12 +23,18 @@ def stream_archive_folder(spark: SparkSession, folder: str, **options: str) -> D
     return files.selectExpr(f"IF(path RLIKE {literal(GLOB_CHARACTERS)}, {refusal}, path) AS file_id", "content")
 
 
-def archive_lines(files: DataFrame) -> DataFrame:
+def archive_lines(files: DataFrame, large_bytes: int = 8 << 20) -> DataFrame:
     """One row per line that isn't blank: ``file_id``, ``line_no`` from 1, and the bytes as ``payload``.
 
     Only a line feed ends a line. Blank lines hold nothing but spaces, tabs and carriage returns, and
-    are numbered too.
+    are numbered too. The lines of a file above ``large_bytes`` are shared out among tasks, so that one
+    huge export isn't parsed by one core; those of other files aren't shuffled.
     """
+    is_large = f"length(content) > {large_bytes}"
+    return _lines(files.where(f"NOT ({is_large})")).union(_lines(files.where(is_large)).hint("rebalance"))
+
+
+def _lines(files: DataFrame) -> DataFrame:
     lines = files.selectExpr("file_id", rf"posexplode(split({byte_text('content')}, '\n')) AS (position, line)")
     return lines.where(r"line RLIKE '[^ \t\r]'").selectExpr(
         "file_id", "position + 1L AS line_no", f"{from_byte_text('line')} AS payload"

@@ -2,6 +2,7 @@
 
 import io
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 
 import pytest
@@ -10,8 +11,9 @@ from eventsluice import DeliveryFiles, accepted, classify
 from eventsluice.operators.pairs import accepted_pairs
 from eventsluice.plans import estimates, inspection, reporting
 from eventsluice.shipped import SALE_COMPLETE_V1
+from eventsluice.sources.archive import archive_lines
 from eventsluice.sources.data_folder import DataFolder
-from tests.support import settings_of
+from tests.support import rows_of, settings_of
 
 
 def plan_of(rows) -> str:
@@ -81,5 +83,13 @@ def test_metadata_jobs_do_not_read_payloads(spark, sample_data, job):
     assert "payload" not in columns_read(plan_of(job(spark, sample_data.path)))
 
 
+def test_the_lines_of_one_huge_archive_file_are_shared_out(spark):
+    content = r"binary(array_join(transform(sequence(1, 200000), n -> sha2(string(n + id), 256)), '\n'))"
+    lines = archive_lines(spark.range(1, numPartitions=1).selectExpr("id AS file_id", f"{content} AS content"))
+    # Tasks are sized by bytes, so the payloads must be read here, as they are by any load.
+    shares = Counter(task for task, _ in rows_of(lines.selectExpr("spark_partition_id()", "payload"))).values()
+    assert sum(shares) == 200_000 and max(shares) <= 100_000
+
+
 def test_top_values_are_cut_before_they_meet_in_one_task(spark, sample_data):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(reporting.top_offending_values(spark, sample_data.path)))
