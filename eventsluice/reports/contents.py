@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventsluice.catalogue import Catalogue
 from eventsluice.functions.outcomes import step_of, verdict_at
@@ -57,10 +58,15 @@ def orphaned_refunds(refunds: DataFrame, sales: DataFrame, stored_sales: DataFra
         .union(stored_sales.selectExpr("transaction_id", "'accepted'", "NULL"))
     )
     transactions = summarize(
-        attempts, "transaction_id", rejects="count(DISTINCT rejected_id)", furthest=f"max({step_of('verdict')})"
+        attempts,
+        "transaction_id AS sold_id",
+        rejects="count(DISTINCT rejected_id)",
+        furthest=f"max({step_of('verdict')})",
     )
+    # Spark splits a hot join key only if both sides are shuffled for the join. Under a plain "=" this
+    # side would keep the aggregate's partitioning, and all refunds of one id would meet in one task.
     return (
-        refunded.join(transactions, "transaction_id", "left")
+        refunded.join(transactions, F.expr("transaction_id <=> sold_id"), "left")
         .selectExpr(
             "message_id",
             "transaction_id",

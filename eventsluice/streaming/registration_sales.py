@@ -59,7 +59,7 @@ class RegistrationSales:
         nearby = events.selectExpr("explode(array(date - 1, date, date + 1)) AS date")
         old = self.seen.read(days_in(nearby) if self.seen.folders() else [])
         with cached(without_matches(events.distinct(), old, ["is_sale", "message_id"])) as new:
-            found = _matches(new, old.union(new)).union(_matches(old, new))
+            found = match_sales(new, old.union(new)).union(match_sales(old, new))
             _, staged = concurrently(
                 events.sparkSession,
                 [lambda: self.matches.append(found, batch), lambda: self.seen.stage(self.seen.arrange(new))],
@@ -80,7 +80,7 @@ def _registrations(events: DataFrame) -> DataFrame:
     )
 
 
-def _matches(earlier: DataFrame, later: DataFrame) -> DataFrame:
+def match_sales(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Join the registrations of one set of events with the sales of another.
 
     The date is part of the join key. That splits a hot user by day, and adaptive execution splits a day

@@ -8,12 +8,15 @@ from contextlib import redirect_stdout
 import pytest
 
 from eventsluice import DeliveryFiles, accepted, classify
+from eventsluice.operators.frames import without_matches
 from eventsluice.operators.pairs import accepted_pairs
 from eventsluice.plans import estimates, inspection, reporting
+from eventsluice.reports.contents import orphaned_refunds
 from eventsluice.shipped import SALE_COMPLETE_V1
 from eventsluice.sources.archive import archive_lines
 from eventsluice.sources.data_folder import DataFolder
-from tests.support import rows_of, settings_of
+from eventsluice.streaming.registration_sales import match_sales
+from tests.support import deliveries_frame, event, rows_of, settings_of
 
 
 def plan_of(rows) -> str:
@@ -93,3 +96,45 @@ def test_the_lines_of_one_huge_archive_file_are_shared_out(spark):
 
 def test_top_values_are_cut_before_they_meet_in_one_task(spark, sample_data):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(reporting.top_offending_values(spark, sample_data.path)))
+
+
+# Thresholds at which a few thousand rows under one key count as skew.
+SMALL_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def test_a_transaction_with_very_many_refunds_is_split(spark, sample_data):
+    data = DataFolder(spark, sample_data.path)
+    values = {"user_id": "1", "transaction_id": '"hot"', "amount": "3", "approved": "null", "settle_on": "null"}
+    refunds = deliveries_frame(spark, [event("refund_issued", **values)] * 5000)
+    with settings_of(spark, SMALL_SKEW):
+        orphans = orphaned_refunds(refunds, data.sales().read(), data.stored_sales())
+        assert len(orphans.collect()) == 5000
+        assert "skew=true" in plan_of(orphans)
+
+
+def test_a_hot_key_is_split_in_an_anti_join(spark):
+    with settings_of(spark, SMALL_SKEW):
+        kept = without_matches(spark.range(5000).selectExpr("id % 2 AS id", "id AS n"), spark.range(1, 99), ["id"])
+        assert len(kept.collect()) == 2500
+        assert "skew=true" in plan_of(kept)
+
+
+def test_a_users_busy_day_is_split_in_the_stream_join(spark):
+    events = spark.range(5000).selectExpr(
+        "id > 0 AS is_sale",
+        "id AS message_id",
+        "string(id DIV 5000) AS ordering_key",
+        "timestamp_seconds(id) AS event_timestamp",
+        "string(id) AS transaction_id",
+        "1D AS column_1",
+        "date_from_unix_date(int(id DIV 86400)) AS date",
+    )
+    with settings_of(spark, SMALL_SKEW):
+        matches = match_sales(events, events)
+        assert len(matches.collect()) == 4999
+        assert "skew=true" in plan_of(matches)
