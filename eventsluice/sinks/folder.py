@@ -15,7 +15,7 @@ class Folder:
     """A folder, which need not exist yet. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 

@@ -121,11 +121,15 @@ class Table:
         schema = T.StructType(list(self.schema))
         if with_origin:
             schema.add(ORIGIN_NAME, _ORIGIN_TYPE)
+        if not folders:
+            return self._no_rows(schema)
         rows = self._load(self.spark.read.format(self.file_format).schema(schema), folders)
         return rows.selectExpr(*map(quote, schema.names))
 
     def files(self, folders: Collection[str]) -> DataFrame:
         """One row per data file of some folders: its ``folder``, ``day`` and ``length`` in bytes."""
+        if not folders:
+            return self._no_rows(T.StructType.fromDDL("folder string, day date, length bigint"))
         listed = self._load(self.spark.read.format("binaryFile"), folders)
         return listed.selectExpr(
             "regexp_extract(path, '.*/(load-id=.*)/', 1) AS folder",
@@ -192,11 +196,13 @@ class Table:
         return [f"{load}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 
     def _load(self, reader, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            # The limit tells the optimizer that there are no rows, so it drops joins with them.
-            return reader.load([]).limit(0)
         return reader.load([f"{self.path}/data/{folder}" for folder in folders], basePath=f"{self.path}/data")
 
+    def _no_rows(self, schema: T.StructType) -> DataFrame:
+        """The limit tells the optimizer that there are no rows, so it drops joins with them."""
+        nulls = (f"cast(NULL AS {field.dataType.simpleString()}) AS {quote(field.name)}" for field in schema)
+        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
     def _layout(self) -> dict:
         return {"columns": _columns(self.schema), "partition_by": self.partition_by, "format": self.file_format}
 

@@ -6,12 +6,13 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from eventsluice.catalogue import Catalogue
 from eventsluice.runtime import collect_settings, tune
 from eventsluice.shipped import REGISTRATION_V1, SALE_COMPLETE_V1
 from eventsluice.sinks.folder import Folder
-from eventsluice.sources.messages import GLOB_CHARACTERS, DeliveryFiles
+from eventsluice.sources.messages import GLOB_CHARACTERS, DeliveryFiles, stream_pattern
 
 ARCHIVE_COLUMNS = "file_id bigint, exported_at timestamp, content binary"
 CATALOGUE_COLUMNS = "schema_key string, field_list array<struct<name: string, type: string, mode: string>>"
@@ -22,7 +23,7 @@ LAUNCH_COLUMNS = (
     "launch_id bigint, schema_key string, subscription string, dataset string, target_table string, time_zone string"
 )
 
-# Spark cuts no file split smaller than the first, though parsing the second already keeps a core busy.
+# Spark cuts no file split below 4 MB, though far less of compressed messages keeps a core busy parsing.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 128 << 10
 
@@ -39,7 +40,7 @@ class DataFolder:
     path: str
 
     def __post_init__(self):
-        if re.search(GLOB_CHARACTERS, self.path):
+        if re.search(GLOB_CHARACTERS, str(self.path)):
             raise ValueError(f"Spark would stream the files of {self.path!r} twice; use a path without glob characters")
         tune(self.spark)
 
@@ -60,8 +61,11 @@ class DataFolder:
         return self._read("dead_letters", DEAD_LETTER_COLUMNS)
 
     def sale_archive(self, streaming: bool = False) -> DataFrame:
-        reader = self.spark.readStream if streaming else self.spark.read
-        files = reader.load(self._pattern("sale_archive"), "parquet", ARCHIVE_COLUMNS)
+        if streaming:
+            pattern = stream_pattern(self.path, ["sale_archive.parquet"])
+            files = self.spark.readStream.load(pattern, "parquet", ARCHIVE_COLUMNS)
+        else:
+            files = self._read("sale_archive", ARCHIVE_COLUMNS)
         tasks = self._tasks("sale_archive")
         return files.repartition(tasks) if tasks else files
 
@@ -82,14 +86,11 @@ class DataFolder:
 
     def _deliveries(self, names: list[str], spread: bool, dedicated: bool = False) -> DeliveryFiles:
         tasks = self._tasks(*names) if spread else None
-        return DeliveryFiles(self.spark, self._pattern(*names), dedicated=dedicated, tasks=tasks)
+        files = [f"{name}.parquet" for name in names]
+        return DeliveryFiles(self.spark, self.path, names=files, dedicated=dedicated, tasks=tasks)
 
-    def _read(self, name: str, columns) -> DataFrame:
-        return self.spark.read.load(self._pattern(name), "parquet", columns)
-
-    def _pattern(self, *names: str) -> str:
-        """A glob even for one table, as a stream takes a pattern or a folder but not a file."""
-        return f"{self.path.rstrip('/')}/{{{','.join(names)}}}.parquet"
+    def _read(self, name: str, columns: StructType | str) -> DataFrame:
+        return self.spark.read.load(f"{self.path}/{name}.parquet", "parquet", columns)
 
     def _tasks(self, *names: str) -> int | None:
         """How far to spread some tables, or None if their own splits are enough."""

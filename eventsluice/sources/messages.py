@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -34,33 +34,42 @@ class DeliveryFiles:
     """Deliveries landed as files with the ``DELIVERY_COLUMNS``, in a folder or under a glob pattern.
 
     The files' own paths must be free of ``GLOB_CHARACTERS``, as those that Spark writes are.
+    ``options`` go to Spark's reader; ``maxBytesPerTrigger`` bounds a micro-batch.
+    ``names`` picks some files or folders inside ``path`` instead of all.
     ``dedicated`` says that the files hold one subscription only, so that nothing is filtered out.
     ``tasks`` spreads the rows before they are parsed, for input with fewer file splits than cores.
-    ``options`` go to Spark's reader; ``maxBytesPerTrigger`` bounds a micro-batch.
     """
 
     spark: SparkSession
     path: str
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    names: Sequence[str] = ()
     dedicated: bool = False
     tasks: int | None = None
 
     def read(self, subscription: str | None = None) -> DataFrame:
         """The deliveries of one subscription, or of all, as a batch."""
-        return self._load(self.spark.read, subscription)
+        paths = [f"{self.path}/{name}" for name in self.names] or self.path
+        return self._load(self.spark.read, paths, subscription)
 
     def stream(self, subscription: str | None = None) -> DataFrame:
         """The same deliveries as a stream that picks up new files."""
-        return self._load(self.spark.readStream.options(**FILES_OF_ANY_AGE), subscription)
+        pattern = stream_pattern(self.path, self.names) if self.names else self.path
+        return self._load(self.spark.readStream.options(**FILES_OF_ANY_AGE), pattern, subscription)
 
-    def _load(self, reader, subscription: str | None) -> DataFrame:
-        deliveries = reader.load(self.path, self.file_format, DELIVERY_COLUMNS, **self.options)
+    def _load(self, reader, paths: str | list[str], subscription: str | None) -> DataFrame:
+        deliveries = reader.load(paths, self.file_format, DELIVERY_COLUMNS, **self.options)
         if subscription is not None and not self.dedicated:
             deliveries = deliveries.where(f"subscription = {literal(subscription)}")
         return deliveries.repartition(self.tasks) if self.tasks else deliveries
 
 
+def stream_pattern(folder: str, names: Sequence[str]) -> str:
+    """A glob for some names in a folder. A stream takes one pattern or folder, but no file or list."""
+    return f"{folder}/{{{','.join(names)}}}"
+
+
 @dataclass(frozen=True)
 class LineFolders:
     """Text files with one payload per line, in one folder per subscription under ``root``."""
