@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,16 +50,40 @@ def keyed(docs: DataFrame) -> DataFrame:
 def annotate(docs: DataFrame, columns: str, compute: Callable[[pa.Array], list]) -> DataFrame:
     """Add ``columns``, which ``compute`` derives from batches of texts. They replace columns of the same name."""
     added = StructType.fromDDL(columns)
-    docs = docs.drop(*added.names).withColumn("text", F.expr("string(text)"))
-    schema = StructType([*docs.schema, *added])
+    docs = docs.drop(*(set(added.names) - {"text"})).withColumn("text", F.expr("string(text)"))
+    passed = [place for place, name in enumerate(docs.columns) if name not in added.names]
+    schema = StructType([*(docs.schema[place] for place in passed), *added])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield pa.record_batch([*batch.columns, *compute(batch["text"])], schema.names)
+            yield pa.record_batch([*batch.select(passed).columns, *compute(batch["text"])], schema.names)
 
     return docs.mapInArrow(extend, schema)
 
 
+def with_spans(docs: DataFrame, spans: DataFrame, how: str = "left") -> DataFrame:
+    """``keyed`` rows with an array ``spans`` of the distinct rows of ``spans`` that have their ``KEY``."""
+    fields = [name for name in spans.columns if name not in KEY]
+    grouped = spans.groupBy(*KEY).agg(F.collect_set(F.struct(*fields)).alias("spans"))
+    return keyed(docs).join(grouped.hint("shuffle_hash"), KEY, how)
+
+
+def cut_out(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add to ``spans`` the ``piece``: bytes ``start`` up to ``end`` of their document, once per row that has it."""
+    fields = [name for name in spans.columns if name not in KEY]
+    schema = StructType([*spans.select(*KEY, *fields).schema]).add("piece", "binary")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts = batch["text"].cast(pa.large_binary()).to_pylist()
+            wanted, rows = batch["spans"].flatten(), pc.list_parent_indices(batch["spans"])
+            places = zip(*(column.to_numpy().tolist() for column in (rows, wanted.field("start"), wanted.field("end"))))
+            pieces = pa.array([texts[row][start:end] for row, start, end in places], pa.binary())
+            yield pa.record_batch([*(batch[name].take(rows) for name in KEY), *wanted.flatten(), pieces], schema.names)
+
+    return with_spans(docs, spans, "inner").drop("doc_id").mapInArrow(cut, schema)
+
+
 class Shared:
     """A value of bounded size, broadcast together with the code of its class and unpacked once per task."""
 

@@ -22,7 +22,7 @@ from eventsluice.llm.texts import ODD, alphabet, eight_bytes, joined, owners, sl
 from eventsluice.runtime import collect_settings
 
 UNDETERMINED = "und"
-_LETTER = r"\p{L}"
+LETTER = r"\p{L}"
 _LETTERS_ONLY = alphabet(code for code in range(128) if not chr(code).isalpha())
 _MATRIX_CELLS = 1 << 20
 _FITTING_TASKS = 8
@@ -71,7 +71,7 @@ class LanguageModel:
             # A text's own norm scales all its outputs alike, so it cancels out of the winner's share.
             outputs = np.concatenate(products).astype(np.float64)
             support = np.maximum(outputs, 0)
-            legible = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
+            legible = pc.match_substring_regex(texts, LETTER).fill_null(False).to_numpy(zero_copy_only=False)
             choice = np.where(legible, outputs.argmax(axis=1), choice)
             score = legible * support.max(axis=1) / np.maximum(support.sum(axis=1), 1e-30)
         return [pa.array([*self.languages, UNDETERMINED]).take(choice), pa.array(score)]
@@ -128,7 +128,7 @@ def _balanced_sample(labelled: DataFrame, max_rows: int, work: Workspace) -> Dat
     return (
         labelled.join(F.broadcast(sizes), "lang")
         .where(f"shiftrightunsigned(xxhash64(text), 11) / pow(2, 53) * `count` < {2 * quota + 8}")
-        .where(F.col("text").rlike(_LETTER))
+        .where(F.col("text").rlike(LETTER))
         .select("lang", "text")
         .distinct()
         .withColumn("turn", F.expr("row_number() OVER (PARTITION BY lang ORDER BY xxhash64(text))"))

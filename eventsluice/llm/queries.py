@@ -7,19 +7,65 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventsluice.llm.corpus import read_table
+from eventsluice.llm.corpus import KEY, read_table
 from eventsluice.llm.decontamination import find_contamination
 from eventsluice.llm.language import fit_languages, identify_languages
+from eventsluice.llm.linking import Similarity
+from eventsluice.llm.lm_scoring import score_documents
 from eventsluice.llm.mixing import mix_sources
+from eventsluice.llm.near_dedup import near_duplicates
+from eventsluice.llm.paragraph_dedup import remove_repeats
+from eventsluice.llm.pii.detection import find_personal_data
+from eventsluice.llm.pii.patterns import PATTERN_KINDS
+from eventsluice.llm.suffix_dedup import remove_repeated_substrings
 from eventsluice.llm.token_counts import count_tokens
 from eventsluice.runtime import scratch_folder
 
 CONTEXT_TOKENS = 1024
 
 
+def paragraph_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the paragraphs and passages that an earlier place already has."""
+    return remove_repeats(read_table(spark, folder, "documents"))
+
+
+def substring_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in 100-byte strings that also start earlier, and a digest of the rest."""
+    return remove_repeated_substrings(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component, where a link is a Jaccard similarity of 0.85 between three-word shingles."""
+    return near_duplicates(read_table(spark, folder, "documents"), Similarity(words=3, threshold=0.85)).drop(*KEY)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts and a digest of what the patterns find, and all spans as ``kind:start:end``."""
+    found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+    return found.selectExpr("doc_id", "spans", "filter(spans, span -> span.by_pattern) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS),
+        f"sha2({listed.format('base')}, 256) AS base_sha256",
+        f"{listed.format('spans')} AS spans",
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under models learnt from four fifths of them; the rest are ``held_out``."""
+    return score_documents(read_table(spark, folder, "documents"), training=~_held_out(folds=5, fold=1))
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, learnt from three quarters of them; the rest are ``held_out``."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", _held_out(folds=4, fold=2))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", _held_out(folds=4, fold=2))
     model = fit_languages(docs.where("NOT held_out"))
     return identify_languages(docs.drop("lang"), model).drop("text")
 
@@ -54,4 +100,4 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def _held_out(folds: int, fold: int) -> Column:
     """Whether a document is in the fold that isn't learnt from. One without an id is in none."""
-    return F.expr(f"crc32(string(doc_id)) % {folds} <=> {fold} AS held_out")
+    return F.expr(f"crc32(string(doc_id)) % {folds} <=> {fold}")

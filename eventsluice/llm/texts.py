@@ -153,3 +153,24 @@ def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
         more = view[starts[span] + skip] & _LOW_BYTES[np.minimum(lengths[span] - skip, 8)]
         hashes[long] += np.add.reduceat(mix(mix(more) + skip.astype(np.uint64)), bounds_of(counts)[:-1])
     return hashes
+
+
+def rolling_hashes(hashes: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
+    """Hashes of all runs of ``width`` symbols, by doubling from hashes that cover ``covered`` symbols each."""
+    while covered < width:
+        step = min(covered, width - covered)
+        wider = hashes[:-step] * (ODD + np.uint64(2 * covered))
+        wider ^= wider >> np.uint64(32)
+        wider += hashes[step:]
+        hashes, covered = wider, covered + step
+    return hashes * ODD
+
+
+def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every run of ``width`` hashes, the index of the one with the least upper half; the first among ties."""
+    least = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return (least & np.uint64(0xFFFFFFFF)).view(np.int64)
