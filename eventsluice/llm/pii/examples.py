@@ -38,11 +38,16 @@ class _Writer(random.Random):
 
     def prose(self) -> str:
         opening = self.choice(["", f"{self.word()}. {self.word().title()} ", f"{self.word()}\n{self.word().title()} "])
-        closing = self.choice([" ", " ", " ", " is ", ", ", ". ", ": ", "\n"])
+        closing = self.choice([" ", " ", " ", " is ", ", ", ". ", ": ", "\n", " - ", "; ", " * "])
         return opening + " ".join(self.word() for _ in range(self.randint(2, 5))) + closing
 
-    def word(self) -> str:
-        return "".join(self.choice("bcdfghlmnprstv") + self.choice("aeiou") for _ in range(self.randint(1, 5)))
+    def gap(self) -> str:
+        return self.choice([" ", " ", " ", "-", ". ", ", ", " | ", ": ", "! "])
+
+    def word(self, shortest: int = 1) -> str:
+        """Names are drawn like any other word, so that their length gives nothing away."""
+        letters = (self.choice("aeiou" if place % 2 else "bcdfghlmnprstv") for place in range(self.randint(shortest, 17)))
+        return "".join(letters)[: self.choice([3, 4, 7, 17])]
 
     def digits(self, count: int) -> str:
         return "".join(self.choices(string.digits, k=count))
@@ -55,7 +60,7 @@ class _Writer(random.Random):
         return self.choice([str.lower, str.title])(self.choice(CUES[group]))
 
     def person(self) -> list[_Fragment]:
-        names = [(self.word() + self.choice("lnrs")).title() for _ in range(self.randint(1, 2))]
+        names = [self.word(shortest=3).title() for _ in range(self.randint(1, 2))]
         announcements = [
             self.cue("title").title() + self.choice([" ", ". "]),
             self.cue("greeting") + self.choice([" ", ", "]),
@@ -87,12 +92,12 @@ class _Writer(random.Random):
         return [("", f"{mailbox}@{self.word()}{self.digits(1)}.example.org", "", "email"), ("", ip, "", "ip")]
 
     def place(self) -> list[_Fragment]:
-        name = " ".join(self.word().title() for _ in range(self.randint(1, 2)))
-        return [("", " ".join([name] * self.choice([1, 1, 1, 6])), "", None) for _ in range(self.randint(1, 5))]
+        name = self.gap().join(self.word().title() for _ in range(self.randint(1, 2)))
+        return [("", self.gap().join([name] * self.choice([1, 1, 1, 6])), "", None) for _ in range(self.randint(1, 5))]
 
     def noise(self) -> list[_Fragment]:
         harmless = [
-            self.choice([" ", "!! "]).join(self.word().upper() for _ in range(self.randint(1, 6))),
+            self.gap().join(self.word().upper() for _ in range(self.randint(1, 6))),
             self.digits(self.randint(1, 11)),
             f"{self.digits(3)}-{self.digits(4)}",
             f"{self.randint(1900, 2030)}-{self.digits(2)}-{self.digits(2)}",

@@ -95,12 +95,14 @@ class GraphBuilder:
         last_word = np.where(cue > 0, cue, _CUES + np.where(behind >= 1, shape[last], _NO_TOKEN))
         last_gap = np.where(behind >= 1, gap[last], _GAPS - 1)
         start, end, shape, gap, pattern = (column[token] for column in (start, end, shape, gap, pattern))
+        vouched = (pattern > 0) | np.isin(cue, _ANNOUNCING) | np.isin(second_cue, _ANNOUNCING)
+        # Surroundings without a cue all count as one, so that an unfamiliar one is no reason for doubt.
         values = [
             (pattern,),
             (shape, np.searchsorted(_LENGTH_STEPS, end - start, "right")),
             (shape, own_cue),
-            (shape, gap, cue),
-            (shape, gap, last_word, last_gap, second_cue),
+            (shape, *(vouched * value for value in (gap, cue))),
+            (shape, *(vouched * value for value in (gap, last_word, last_gap, second_cue))),
         ]
         features = np.stack([np.ravel_multi_index(*pair) for pair in zip(values, _TEMPLATES)])
         features += bounds_of(list(map(math.prod, _TEMPLATES)))[:-1, None]
@@ -110,7 +112,6 @@ class GraphBuilder:
         stem = np.where(shape == _NUMBER, end - 4, start)
         mention = np.flatnonzero((shape != _LOWER_CASE) & (stem >= start) & (end - stem >= 3) & (own_cue == 0))
         form = span_hashes(folded, 2 * stem[mention], 2 * end[mention]) + mix(document[mention].astype(np.uint64))
-        vouched = (pattern > 0) | np.isin(cue, _ANNOUNCING) | np.isin(second_cue, _ANNOUNCING)
         edges += _skip_edges(mention, form, vouched[mention])
         continues = follows & ((gap == _PLAIN_GAP) | (gap == _JOINING_GAP))
         return Graph(document, start - offsets[document], end - offsets[document], pattern, continues, features, edges)
