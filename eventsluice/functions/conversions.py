@@ -16,7 +16,7 @@ from eventsluice.functions.times import END_SECOND, FIRST_SECOND, from_epoch_sec
 INTEGER_TEXT = r"-?[0-9]+"
 FLOAT_TEXT = r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 DATE_TEXT = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-TIMESTAMP_TEXT = DATE_TEXT + r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?"
+TIMESTAMP_TEXT = DATE_TEXT + r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?"
 
 # The variant type of which every value fits a declared type. Most values have it, and need not be read.
 NATURAL_TYPES = {"STRING": "STRING", "INTEGER": "BIGINT", "FLOAT": "DECIMAL", "BOOLEAN": "BOOLEAN"}
@@ -83,8 +83,12 @@ def _to_date(value: JsonValue) -> str:
 
 def _to_timestamp(value: JsonValue) -> str:
     text = value.string
-    has_zone = f"endswith({text}, 'Z') OR substr({text}, -6, 1) IN ('+', '-')"
-    parsed = f"try_cast(IF({has_zone}, {text}, concat({text}, 'Z')) AS timestamp_ltz)"
+    # Spark's cast refuses offsets beyond 18 hours, so the local time is read as UTC and the offset taken off.
+    has_offset = f"substr({text}, -6, 1) IN ('+', '-')"
+    local = f"concat(substr({text}, 1, length({text}) - IF({has_offset}, 6, int(endswith({text}, 'Z')))), 'Z')"
+    minutes = f"try_cast(try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE) AS int)"
+    micros = f"unix_micros(try_cast({local} AS timestamp_ltz)) - IF({has_offset}, {minutes}, 0) * 60000000L"
+    parsed = f"timestamp_micros({micros})"
     # Only on the first and last day of the calendar can an offset carry a time out of range.
     return first_match(
         [

@@ -15,6 +15,9 @@ MICROS_PER_HOUR = 3_600_000_000
 FIRST_SECOND = -62_135_596_800
 END_SECOND = 253_402_300_800
 
+# IANA names that the JVM leaves out, with the zones that they link to.
+_JVM_NAMES = {"ROC": "Asia/Taipei"}
+
 
 @cache
 def _zone_names() -> frozenset[str]:
@@ -41,7 +44,7 @@ def period_number(timestamp: str, seconds: int) -> str:
 
 def day_of(timestamp: str, zone: str = UTC) -> str:
     """The calendar day of a timestamp in a zone."""
-    local = timestamp if zone == UTC else f"from_utc_timestamp({timestamp}, {literal(zone)})"
+    local = timestamp if zone == UTC else f"from_utc_timestamp({timestamp}, {literal(_JVM_NAMES.get(zone, zone))})"
     return f"date_from_unix_date(int({period_number(local, 86_400)}))"
 
 

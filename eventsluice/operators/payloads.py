@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from eventsluice.functions.conversions import converted, finite
 from eventsluice.functions.findings import finding
 from eventsluice.functions.json_values import MEMBERS, JsonValue, is_sealed, parse_sealed
+from eventsluice.functions.outsized import stand_in
 from eventsluice.functions.sql import first_match, struct
 from eventsluice.functions.times import UTC, day_of, from_epoch_seconds, is_zone
 from eventsluice.functions.utf8 import strict_text, valid_prefix_length
@@ -31,7 +32,8 @@ def open_payloads(deliveries: DataFrame) -> DataFrame:
     """Parse ``payload`` once, adding its top-level ``members`` or else the ``read_fault`` verdict."""
     # Without this setting Spark refuses a repeated key instead of keeping the last.
     deliveries.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    decoded = add_columns(deliveries, _text=strict_text("payload"))
+    restated = deliveries.withColumn("_stand_in", stand_in("payload"))
+    decoded = add_columns(restated, _text=f"coalesce(_stand_in.text, {strict_text('payload')})")
     parsed = add_columns(decoded, _parts=parse_sealed("_text", MEMBERS))
     faults = [
         ("_text IS NULL AND payload IS NOT NULL", "'invalid_utf8'"),
@@ -39,8 +41,11 @@ def open_payloads(deliveries: DataFrame) -> DataFrame:
         ("get(_parts, 0) IS NULL", "'not_object'"),
     ]
     checked = add_columns(parsed, _fault=first_match(faults))
-    opened = add_once(checked, read_fault="_fault", members="IF(_fault IS NULL, get(_parts, 0), NULL)")
-    return opened.drop("_text", "_parts", "_fault")
+    members = first_match(
+        [("_fault IS NOT NULL", "NULL"), ("_stand_in.keys IS NULL", "get(_parts, 0)")],
+        "map_from_arrays(_stand_in.keys, map_values(get(_parts, 0)))",
+    )
+    return add_once(checked, read_fault="_fault", members=members).drop("_stand_in", "_text", "_parts", "_fault")
 
 
 def with_values(
@@ -121,13 +126,14 @@ def check_envelopes(deliveries: DataFrame, zone: str = UTC) -> DataFrame:
 
 def list_members(deliveries: DataFrame) -> DataFrame:
     """Replace ``payload`` by one row per top-level key, or by one keyless row if there is none."""
-    # Only the few documents that aren't objects are parsed again, to name their kind.
+    # Only the few scalar documents are parsed again, to name their kind. One too long for that is a float.
     top_kind = first_match(
         [
             ("read_fault IS NULL", "'object'"),
-            ("read_fault = 'not_object'", JsonValue.of("try_parse_json(string(payload))").kind),
+            ("read_fault != 'not_object'", "read_fault"),
+            (r"string(payload) RLIKE '\\A\\s*\\['", "'array'"),
         ],
-        "read_fault",
+        f"coalesce({JsonValue.of('try_parse_json(string(payload))').kind}, 'float')",
     )
     carried = columns_of(deliveries.drop("payload"))
     documents = open_payloads(deliveries).selectExpr(*carried, f"{top_kind} AS top_kind", "members")

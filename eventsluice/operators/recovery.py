@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from eventsluice.functions.conversions import converted
 from eventsluice.functions.json_values import MEMBERS
 from eventsluice.functions.nesting import unwrapped_leaves
-from eventsluice.functions.sql import first_match
+from eventsluice.functions.outsized import leaves_as_text
+from eventsluice.functions.sql import first_match, struct
 from eventsluice.operators.frames import add_columns, add_once
 from eventsluice.operators.gate import accepted, classify_opened
 from eventsluice.operators.merge import insert_absent
@@ -98,13 +99,17 @@ def unwrap(deliveries: DataFrame, schema: EventSchema) -> DataFrame:
     """
     # A payload that starts with a brace can't be a wrapper, so nearly all are passed over unparsed.
     suspects = deliveries.where("substr(payload, 1, 1) != binary('{')").select(*_MESSAGE, "payload").distinct()
+    suspects = suspects.withColumn("outsized", leaves_as_text("payload"))
     wrappers = open_payloads(suspects).where("read_fault = 'not_object'")
     # Every wrapper takes at least two bytes.
-    leaves = unwrapped_leaves("try_parse_json(string(payload))", "int(length(payload) / 2)")
+    walked = unwrapped_leaves("try_parse_json(string(payload))", "int(length(payload) / 2)")
+    reread = struct(leaf="try_parse_json(found.leaf)", depth="found.depth")
+    leaves = f"coalesce(transform(outsized, found -> {reread}), {walked})"
     opened = wrappers.selectExpr(*_MESSAGE, f"posexplode({leaves}) AS (position, found)").selectExpr(
-        *_MESSAGE, "position + 1 AS leaf_no", "found.depth", f"try_cast(found.leaf AS {MEMBERS}) AS members"
+        *_MESSAGE, "position + 1 AS leaf_no", "found.*", f"try_cast(found.leaf AS {MEMBERS}) AS members"
     )
-    opened = add_columns(opened, read_fault="IF(members IS NULL, 'not_object', NULL)")
+    faults = [("leaf IS NULL", "'malformed_json'"), ("members IS NULL", "'not_object'")]
+    opened = add_columns(opened, read_fault=first_match(faults)).drop("leaf")
     return classify_opened(with_envelope(opened), schema).selectExpr(
         *_MESSAGE, "leaf_no", "depth", "verdict", _ROW_IF_ACCEPTED
     )

@@ -8,6 +8,7 @@ from eventsluice.catalogue import Catalogue, by_subscription
 from eventsluice.functions.conversions import converted
 from eventsluice.functions.json_values import KINDS, JsonValue
 from eventsluice.functions.nesting import nested_values, path_step
+from eventsluice.functions.outsized import nested_values_by_key
 from eventsluice.functions.sketches import distinct_sketch
 from eventsluice.functions.sql import constant, first_match, let, struct
 from eventsluice.functions.times import day_of
@@ -142,8 +143,9 @@ def path_census(deliveries: DataFrame) -> DataFrame:
     flagged = struct(
         inner_path="node.path", inner_kind="node.kind", below="node.depth", repeated="node <=> get(nodes, index - 1)"
     )
-    walk = let("nodes", inside, f"transform(nodes, (node, index) -> {flagged})")
-    members = open_payloads(deliveries).selectExpr("subscription", "payload", "explode(members) AS (name, member)")
+    walk = let("nodes", f"coalesce(outsized[name], {inside})", f"transform(nodes, (node, index) -> {flagged})")
+    opened = open_payloads(deliveries.withColumn("outsized", nested_values_by_key("payload")))
+    members = opened.selectExpr("subscription", "payload", "outsized", "explode(members) AS (name, member)")
     values = add_columns(members, outer_kind=JsonValue.of("member").kind).selectExpr(
         "subscription", "name", "outer_kind", f"inline_outer(IF(outer_kind IN ('object', 'array'), {walk}, NULL))"
     )

@@ -138,14 +138,16 @@ def _wrapped() -> list[bytes]:
     encoded = sale().decode()
     for _ in range(6):
         encoded = json.dumps([encoded, " 1 ", "1 2", [], None])
-    deep = b"[" * 120 + sale() + b"]" * 120
-    return [encoded.encode(), deep, b'"\\u005b[]]"', b'"\\"x\\""', b' [{"a":[1]},"null",[[2],3],""]']
+    deep = [b"[" * depth + sale() + b"]" * depth for depth in (120, 1200)]
+    hidden = json.dumps(["x", deep[1].decode()]).encode(), json.dumps(deep[1].decode()).replace("[", "\\u005b").encode()
+    return [encoded.encode(), *deep, *hidden, b'"\\u005b[]]"', b'"\\"x\\""', b' [{"a":[1]},"null",[[2],3],""]']
 
 
 def _nested() -> list[bytes]:
-    deep = '{"a":[' * 70 + "1.0" + "]}" * 70
+    deep = [event("heartbeat", deep='{"a":[' * pairs + '1.0,{"~/":7}' + "]}" * pairs) for pairs in (70, 600)]
+    deep += [b"[" * 1200 + b"]" * 1200, b"9" * 1001, *SALES_BY_VERDICT["accepted"][-6:]]
     odd_keys = {"a/b~c": '{"~*":[1,1,"1",[null,{}]],"":{"k":1,"k":[]}}', "": "0", "DATE": "null", "date ": "7"}
-    return [event("heartbeat", deep=deep), event("heartbeat", **odd_keys), event("zero", event_version="0")]
+    return [*deep, event("heartbeat", **odd_keys), event("zero", event_version="0")]
 
 
 def _deliver(draw: random.Random, subscription: str, payloads: list) -> list[tuple]:
@@ -210,5 +212,6 @@ def _settings() -> dict[str, list[tuple]]:
         (7, "audit", "", "", HOSTILE, "EST"),
         (8, "audit", None, None, None, "+01:00"),
         (9, "twins_v1", None, None, None, None),
+        (10, "sale_complete_v1", None, None, "taipei", "ROC"),
     ]
     return {"schema_catalogue": both + current, "catalogue_refresh": both + refreshed, "consumer_launches": launches}

@@ -21,9 +21,10 @@ SALES_BY_VERDICT = {
         *(None, b"", b" ", b"1,2", b"[1", b'"open', b"]", b"{},{}", b"/* */{}"),
         *(SALE[:-1], SALE[:-1] + b",}", b"\xef\xbb\xbf" + SALE, SALE.replace(b'"', b"'"), b"\x0c" + SALE),
         *(SALE + tail for tail in (b" x", b"]", b",1]", b",", b"\x00", SALE, b',{"0":0}]')),
+        *each("extra", "[" * 1200 + "]" * 1199, "[" * 1200 + "NaN" + "]" * 1200, "9" * 1001 + "٣"),
         *each("column_1", "NaN", "Infinity", "-Infinity", "01", "1.", ".5", "+1", "tru", '"a\tb"', '"\\x"'),
     ],
-    "not_object": [b"[" + SALE + b"]", b"null", b"3", b"2.5", b"true", b'"text"', b"[]"],
+    "not_object": [b"[" + SALE + b"]", b"null", b"3", b"2.5", b"true", b'"text"', b"[]", b"9" * 1001],
     "missing_field": [
         b"{}",
         changed(user_id=None),
@@ -62,6 +63,11 @@ SALES_BY_VERDICT = {
         changed(event_version="true"),
         changed(event_version='0,"event_version":2'),
         SALE.replace(b'"date"', b'"d\\u0061te"'),
+        changed(**{"\\ud801": "1", "?": "2", "\\ud800": '{"\\udc00":1,"\\ud800":"last"}'}),
+        changed(column_2='"2024-01-01T00:00:07+19:00"'),
+        *each("extra", "[" * 999 + "]" * 999, "9" * 1001),
+        changed(**{"k" * 50_001: "1.50"}),
+        changed(column_1="0." + "3" * 1001, user_id="1.50"),
     ],
 }
 
@@ -100,6 +106,8 @@ FITTING = {
         '"2024-01-01T00:00:07Z"': _at("2024-01-01 00:00:07"),
         '"2024-01-01T02:00:07.25+02:00"': _at("2024-01-01 00:00:07.25"),
         '"2024-01-01T00:00:07-00:30"': _at("2024-01-01 00:30:07"),
+        '"2024-01-01T00:00:07+19:00"': _at("2023-12-31 05:00:07"),
+        '"2024-01-01T00:00:07-23:59"': _at("2024-01-01 23:59:07"),
         '"9999-12-31 23:59:59.999999"': _at("9999-12-31 23:59:59.999999"),
         "null": None,
     },
@@ -114,6 +122,7 @@ MISFITS = {
     "TIMESTAMP": [
         *('"2024-01-01"', '"00:00:07"', '"1704067207"', '"2024-01-01 25:00:00"', '"2024-01-01 23:59:60"'),
         *('"2024-02-30 00:00:00"', '"2024-01-01T00:00:07+0100"', '"2024-01-01T00:00:07.1234567"'),
+        *('"2024-01-01T00:00:07+24:00"', '"2024-01-01T00:00:07+01:60"'),
         *('"9999-12-31T23:59:59-01:00"', '"0001-01-01T00:00:00+01:00"', "1704067207500", "true"),
     ],
 }

@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, datetime
+from zoneinfo import available_timezones
 
 import pytest
 from hypothesis import Phase, given, settings
@@ -9,12 +10,13 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
 from eventsluice import Catalogue, EventSchema, accepted, classify, rejected
+from eventsluice.functions.times import day_of, is_zone
 from eventsluice.operators.gate import fail_on_errors
 from eventsluice.operators.pairs import classify_pairs
 from eventsluice.operators.payloads import decode_payloads
 from eventsluice.shipped import SALE_COMPLETE_V1
 from eventsluice.verdicts import DISCARDS, REJECTS, VERDICTS
-from tests.brute_force.rules import TYPES, check, document, with_envelope
+from tests.brute_force.rules import TYPES, check, day_in, document, with_envelope
 from tests.edge_cases import FITTING, MISFITS, SALES_BY_VERDICT, changed
 from tests.support import (
     DELIVERY,
@@ -87,6 +89,13 @@ def test_the_zone_moves_the_day_boundary(spark, zone, moment, day):
     assert rows_of(accepted(classify(deliveries, SALE_COMPLETE_V1, zone)).selectExpr("string(date)")) == [(day,)]
 
 
+def test_every_accepted_zone_name_works_in_spark(spark):
+    zones = sorted(filter(is_zone, available_timezones()))
+    days = ", ".join(day_of("TIMESTAMP'2024-03-01 17:00:00Z'", zone) for zone in zones)
+    moment = datetime(2024, 3, 1, 17, tzinfo=UTC)
+    assert spark.sql(f"SELECT array({days})").first()[0] == [day_in(moment, zone) for zone in zones]
+
+
 def test_an_unknown_zone_is_refused_up_front(spark):
     with pytest.raises(ValueError, match="IANA"):
         classify(deliveries_frame(spark, []), SALE_COMPLETE_V1, "Harbour/Nowhere")
