@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventsluice.operators.frames import columns_of, settings_frame, summarize
-from eventsluice.sinks.table import Table, WriteRefused, day_of_folder
+from eventsluice.operators.frames import add_columns, columns_of, settings_frame, summarize
+from eventsluice.sinks.table import Table, WriteRefused, day_of_folder, folder_of
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -24,32 +21,28 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     rewritten. The new files are published only if they hold the same rows as the old ones, and
     consumers may keep appending meanwhile.
     """
-    sizes = summarize(table.files(table.folders()), "folder", files="count(*)", size="sum(length)")
-    partitions = defaultdict(list)
-    # One row per folder, as in the table's listing.
-    for folder in sizes.collect():
-        partitions[day_of_folder(folder.folder)].append(folder)
-
-    old_folders, new_files = [], {}
-    for day, folders in sorted(partitions.items()):
-        small = _worth_merging(folders, target_bytes)
-        needed = max(1, math.ceil(sum(folder.size for folder in small) / target_bytes))
-        if sum(folder.files for folder in small) > needed:
-            old_folders += [folder.folder for folder in small]
-            new_files[day] = needed
-    if old_folders:
-        _rewrite(table, old_folders, new_files)
-
-    before = [{"day": day or None, "files_before": sum(row.files for row in rows)} for day, rows in partitions.items()]
+    folders = table.folders()
+    sizes = summarize(table.files(folders), "day", "folder", files="count(*)", size="sum(length)")
+    large = f"size / files >= {target_bytes / 4} AND sum(size) OVER (PARTITION BY day) > {target_bytes}"
+    # One row per date. It names only the folders that are left alone, of which a stream's appends make none.
+    dates = summarize(
+        add_columns(sizes, large=large),
+        "string(day) AS day",
+        files_before="sum(files)",
+        small_files="sum(IF(large, 0, files))",
+        needed=f"greatest(1, ceil(sum(IF(large, 0, size)) / {target_bytes}))",
+        large="collect_list(IF(large, folder, NULL))",
+    ).collect()
+
+    new_files = dict(sorted((row.day or "", row.needed) for row in dates if row.small_files > row.needed))
+    if new_files:
+        spared = {folder for row in dates for folder in row.large}
+        small = [name for name in folders if day_of_folder(name) in new_files and folder_of(name) not in spared]
+        _rewrite(table, small, new_files)
+    before = [{"day": row.day, "files_before": row.files_before} for row in dates]
     return settings_frame(table.spark, before, "day date, files_before bigint")
 
 
-def _worth_merging(folders: list[Row], target_bytes: int) -> list[Row]:
-    if sum(folder.size for folder in folders) <= target_bytes:
-        return folders
-    return [folder for folder in folders if folder.size / folder.files < target_bytes / 4]
-
-
 def _rewrite(table: Table, folders: list[str], new_files: dict[str, int]) -> None:
     """Give each new file a task of its own, so that a large date is shared among many."""
     shares, tasks = [], 0

@@ -16,6 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -42,6 +43,11 @@ class Folder:
         finally:
             stream.close()
 
+    def copy(self, name: str, target: Folder) -> None:
+        """Copy a file or subfolder into another folder, which must not have it yet."""
+        files = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        files.copy(self._fs, self._child(name), target._fs, target._child(name), False, False, self._fs.getConf())
+
     def create_text(self, name: str, text: str) -> bool:
         """Make a file appear whole, or return False if another writer took the name first."""
         draft, target = self._child(f"{name}.{uuid.uuid4().hex}.draft"), self._child(name)

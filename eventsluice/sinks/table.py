@@ -1,14 +1,15 @@
 """A table of files that is changed by writing first and publishing afterwards.
 
 Spark's plain file writers can't append exactly once from ``foreachBatch``, nor replace partitions
-without a moment in which rows are missing. So each write goes to a new folder, and a small JSON
-listing of the table's current folders is published after it::
+without a moment in which rows are missing. So each write goes to new folders, and a small JSON record
+that names them is published after it::
 
     <table>/data/load-id=<id>/date=<day>/part-*.parquet
     <table>/listings/<version>.json
 
-Readers follow the newest listing and never see an unfinished write. Replaced folders drop out of
-the listing but stay on disk, where running readers may still need them.
+An append reads the newest record and writes one of its own, whatever came before. A replacement also
+names the folders that it removes, or those that it keeps if they are fewer; readers go back no further
+than that. They never see an unfinished write. Replaced folders stay on disk for readers still running.
 """
 
 from __future__ import annotations
@@ -67,7 +68,8 @@ class Table:
         self.partition_by = partition_by
         self.file_format = file_format
         self._folder = Folder(spark, path)
-        self._known = (0, {"layout": self._layout(), "folders": [], "batches": {}})
+        self._known = (0, {"layout": self._layout(), "batches": {}})
+        self._current: tuple[int, list[str]] = (0, [])
 
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> Table | None:
@@ -95,8 +97,8 @@ class Table:
         return self
 
     def folders(self, days: Iterable | None = None) -> list[str]:
-        """The folders that hold the table's rows now, or only those of some partitions."""
-        folders = self._listing()[1]["folders"]
+        """The folders, or single files, that hold the table's rows now; or only those of some partitions."""
+        folders = self._catch_up()
         if days is None:
             return list(folders)
         wanted = set(map(str, days))
@@ -155,7 +157,7 @@ class Table:
     def arrange(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows.hint("rebalance")
 
-    def stage(self, rows: DataFrame) -> list[str]:
+    def stage(self, rows: DataFrame, **options: object) -> list[str]:
         """Write rows as they are partitioned now, unseen by readers, and return the new folders."""
         self.create()
         columns = _columns(field for field in rows.schema if field.name != ORIGIN_NAME)
@@ -163,7 +165,7 @@ class Table:
             raise SchemaMismatch(f"{self.path} has the columns {_columns(self.schema)}, not {columns}")
         # The letter keeps Spark from reading the id as a number.
         load = f"load-id=x{uuid.uuid4().hex}"
-        rows.write.save(f"{self.path}/data/{load}", self.file_format, partitionBy=self.partition_by)
+        rows.write.save(f"{self.path}/data/{load}", self.file_format, partitionBy=self.partition_by, **options)
         return self._folders_of(load)
 
     def publish(self, added: list[str], removed: Collection[str] = (), batch: Batch | None = None) -> None:
@@ -173,21 +175,40 @@ class Table:
             version, listing = self._listing()
             if batch and batch.number <= listing["batches"].get(batch.writer, -1):
                 return
-            if not removed.issubset(listing["folders"]):
-                raise WriteRefused(f"another job has replaced the same rows of {self.path}; run again")
-            following = {
+            record = {
                 "layout": listing["layout"],
-                "folders": [folder for folder in listing["folders"] if folder not in removed] + added,
                 "batches": listing["batches"] | ({batch.writer: batch.number} if batch else {}),
+                "added": added,
             }
-            if self._folder.create_text(_listing_name(version + 1), json.dumps(following)):
-                self._known = (version + 1, following)
+            if removed:
+                current = self.folders()
+                if not removed.issubset(current):
+                    raise WriteRefused(f"another job has replaced the same rows of {self.path}; run again")
+                kept = [folder for folder in current if folder not in removed]
+                record |= {"folders": kept} if len(kept) <= len(removed) else {"removed": sorted(removed)}
+            if self._folder.create_text(_listing_name(version + 1), json.dumps(record)):
+                self._known = (version + 1, record)
                 return
 
     def unlisted_folders(self) -> list[str]:
         """The paths of replaced, abandoned or still unfinished writes, for a retention policy to act on."""
-        stored = [folder for load in self._folder.list("data") for folder in self._folders_of(load) or [load]]
-        return [f"{self.path}/data/{folder}" for folder in sorted(set(stored) - set(self.folders()))]
+        stored = {folder for load in self._folder.list("data") for folder in self._folders_of(load) or [load]}
+        in_use = set(map(folder_of, self.folders()))
+        return [f"{self.path}/data/{folder}" for folder in sorted(stored - in_use)]
+
+    def _catch_up(self) -> list[str]:
+        """Apply the records that were published since this object last looked."""
+        (seen, folders), newest, records = self._current, self._listing()[0], []
+        for version in range(newest, seen, -1):
+            records.append(json.loads(self._folder.read_text(_listing_name(version))))
+            if "folders" in records[-1]:
+                folders = records[-1]["folders"]
+                break
+        added = [folder for record in reversed(records) for folder in record.get("added", ())]
+        removed = {folder for record in records for folder in record.get("removed", ())}
+        folders = [folder for folder in folders + added if folder not in removed]
+        self._current = (newest, folders)
+        return folders
 
     def _folders_of(self, load: str) -> list[str]:
         if not self.partition_by:
@@ -207,7 +228,7 @@ class Table:
         return {"columns": _columns(self.schema), "partition_by": self.partition_by, "format": self.file_format}
 
     def _listing(self) -> tuple[int, dict]:
-        """The newest version and its listing. Versions have no gaps, so doubling steps find it quickly."""
+        """The newest version and its record. Versions have no gaps, so doubling steps find it quickly."""
         version, listing = self._known
         newest, step = version, 1
         while step:
@@ -225,7 +246,12 @@ class Table:
 
 def day_of_folder(folder: str) -> str:
     """The partition value of one of a table's folders; empty if the table has no partitions."""
-    return folder.partition("/")[2].partition("=")[2]
+    return folder.partition("/")[2].partition("=")[2].partition("/")[0]
+
+
+def folder_of(name: str) -> str:
+    """The folder that one of a table's names stands for, or lies in if it is that of a single file."""
+    return name.partition("/part-")[0]
 
 
 def _listing_name(version: int) -> str:

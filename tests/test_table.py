@@ -97,6 +97,19 @@ def test_concurrent_writers_lose_nothing(lake, table, numbers):
     assert ids(table.read()) == list(range(11))
 
 
+def test_a_commit_writes_no_more_for_a_long_history(lake, table):
+    folders = [f"load-id=x{number:04}/date=2024-01-01" for number in range(120)]
+    for number, folder in enumerate(folders):
+        table.create().publish([folder], batch=Batch("stream", number))
+    table.publish([], folders[:1])
+    assert Table.find(lake.spark, table.path).folders() == folders[1:]
+    table.publish(["load-id=xall/date=2024-01-01"], folders[2:])
+    assert table.folders() == [folders[1], "load-id=xall/date=2024-01-01"]
+    assert Table.find(lake.spark, table.path).folders() == table.folders()
+    sizes = [record.stat().st_size for record in sorted(Path(table.path).glob("listings/*.json"))]
+    assert max(sizes) < 1.5 * sizes[10]
+
+
 def test_the_origin_shows_only_on_request(table, numbers):
     table.append(numbers(1))
     table.append(numbers(1, 2).selectExpr("*", origin("file", "7", "3")))
