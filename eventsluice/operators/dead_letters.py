@@ -17,6 +17,8 @@ from eventsluice.runtime import concurrently, materialize
 from eventsluice.sinks.lake import Lake
 from eventsluice.sinks.table import origin
 
+_DIGEST = "sha2(payload, 256)"
+
 
 def replay(dead_letters: DataFrame, catalogue: Catalogue, lake: Lake) -> DataFrame:
     """Check dead letters again, load those that pass, and keep the others in the table ``parked``.
@@ -42,12 +44,12 @@ def replay(dead_letters: DataFrame, catalogue: Catalogue, lake: Lake) -> DataFra
         tables = {schema: lake.events(schema) for schema in catalogue.subscribed()}
         passed, outcomes = pairs.where("verdict = 'accepted'"), pairs.drop(*WORKING_COLUMNS)
         parked = lake.table("parked", outcomes.schema)
-        digest = origin("payload", "sha2(payload, 256)")
+        digest = origin("payload", _DIGEST)
         concurrently(
             lake.spark,
             [
                 partial(append_per_schema, passed, tables, origin=(digest,), write=insert_absent),
-                partial(overwrite_keys, parked, outcomes, ["subscription", "payload"], keep="verdict != 'accepted'"),
+                partial(overwrite_keys, parked, outcomes, ["subscription", _DIGEST], keep="verdict != 'accepted'"),
             ],
         )
     return report

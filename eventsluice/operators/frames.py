@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from eventsluice.functions.sql import constant, quote, struct
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def columns_of(rows: DataFrame) -> list[str]:
     """The column names, quoted for use in SQL text."""
@@ -50,6 +52,19 @@ def without_matches(rows: DataFrame, others: DataFrame, keys: list[str]) -> Data
     return rows.join(seen.distinct(), F.expr(same), "left_anti")
 
 
+def narrowed(stored: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop, before any shuffle, stored rows whose key expressions match none of ``rows``. A few may stay.
+
+    Only the keys' hashes are broadcast, and only for up to ``MAX_BROADCAST_KEYS`` rows. With more,
+    nothing is dropped, and the join that follows shuffles both sides.
+    """
+    if rows.count() > MAX_BROADCAST_KEYS:
+        return stored
+    key_hash = f"xxhash64({', '.join(keys)})"
+    wanted = F.broadcast(rows.selectExpr(f"{key_hash} AS `wanted key`"))
+    return stored.join(wanted, F.expr(f"{key_hash} = `wanted key`"), "left_semi")
+
+
 def settings_frame(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
     """Job configuration as a DataFrame, without starting Python workers for it."""
     return spark.sql(f"SELECT inline({constant(rows, f'array<struct<{columns}>>')})")

@@ -5,11 +5,20 @@ The incoming rows are read more than once, so callers cache costly ones.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventsluice.functions.sql import quote
-from eventsluice.operators.frames import columns_of, summarize, without_matches
-from eventsluice.sinks.table import ORIGIN, ORIGIN_NAME, Batch, Table
+from eventsluice.operators.frames import MAX_BROADCAST_KEYS, columns_of, narrowed, summarize, without_matches
+from eventsluice.runtime import cached
+from eventsluice.sinks.table import ORIGIN, ORIGIN_NAME, Batch, Table, folder_of
+
+ROWS_PER_UPSERTED_FILE = 100_000
+
+_FILE = "stored file"
+_FILE_SQL = f"concat('load-id=', substring_index(_metadata.file_path, '/load-id=', -1)) AS {quote(_FILE)}"
 
 
 def days_in(rows: DataFrame, column: str = "date") -> list[str]:
@@ -33,7 +42,8 @@ def insert_absent(table: Table, rows: DataFrame, batch: Batch | None = None) ->
     fresh, folders = rows.distinct(), folders_sharing_days(table, rows)
     if folders:
         traced = ORIGIN_NAME in rows.columns
-        fresh = without_matches(fresh, table.scan(folders, traced), [ORIGIN] if traced else columns_of(rows))
+        keys = [ORIGIN] if traced else columns_of(rows)
+        fresh = without_matches(fresh, narrowed(table.scan(folders, traced), rows, keys), keys)
     table.append(fresh, batch)
 
 
@@ -50,18 +60,43 @@ def overwrite_keys(
     table.replace(folders, without_matches(table.scan(folders), rows, keys).union(rows.where(keep)), batch)
 
 
-def upsert_latest(table: Table, events: DataFrame, key: str, batch: Batch | None = None) -> None:
+def upsert_latest(
+    table: Table, events: DataFrame, key: str, batch: Batch | None = None, rows_per_file: int = ROWS_PER_UPSERTED_FILE
+) -> None:
     """Keep one row per non-null ``key``: the latest by ``event_timestamp``, whether stored or new.
 
     Ties go to the greater row in column order, so arrival order never matters. An update may change a
-    row's date, so the stored copies are found by a scan of the key column alone.
+    row's date, so all dates are scanned for the batch's keys, but only the rows found are shuffled. Only
+    files that hold a beaten row are written again, so an update costs at most ``rows_per_file`` rows.
     """
     if table.holds(batch):
         return
-    events = events.where(f"{quote(key)} IS NOT NULL")
-    holding = table.read().join(events.select(key).distinct(), key, "left_semi")
-    folders = folders_sharing_days(table, holding)
-    table.replace(folders, latest_per_key(table.scan(folders).union(events), key), batch)
+    events, names, listed = events.where(f"{quote(key)} IS NOT NULL"), columns_of(events), set(table.folders())
+
+    def holding(stored: DataFrame) -> set[str]:
+        """At most one row per file of the table."""
+        return {name if name in listed else folder_of(name) for (name,) in stored.select(_FILE).distinct().collect()}
+
+    def rivals_in(folders: Collection[str]) -> DataFrame:
+        return narrowed(table.scan(folders).selectExpr("*", _FILE_SQL), events, [quote(key)])
+
+    def exchange(folders: Collection[str], rows: DataFrame) -> None:
+        paths = table.scan(table.stage(rows, maxRecordsPerFile=rows_per_file)).inputFiles()
+        table.publish(sorted(path[path.rindex("load-id=") :] for path in paths), folders, batch)
+
+    # This first scan reads the key column alone.
+    touched = holding(rivals_in(listed)) if listed else set()
+    if not touched:
+        return exchange([], table.arrange(latest_per_key(events, key)))
+    with cached(rivals_in(touched)) as rivals, cached(latest_per_key(rivals.drop(_FILE).union(events), key)) as winners:
+        # A key is settled if its one stored row wins. Plain appends may have left others with several.
+        alone = summarize(rivals, quote(key), **{"row copies": "count(*)"}).where("`row copies` = 1")
+        with cached(without_matches(winners, rivals.join(alone, key, "left_semi"), names)) as changed:
+            stale, keys = holding(rivals.join(changed, key, "left_semi")), changed.select(key)
+            (size,) = keys.selectExpr(f"coalesce(sum(octet_length(string({quote(key)})) + 8), 0)").first()
+            keys = F.broadcast(keys) if size <= 8 * MAX_BROADCAST_KEYS else keys
+            others = table.scan(stale).join(keys, key, "left_anti")
+            exchange(stale, others.selectExpr(*names).union(table.arrange(changed)))
 
 
 def latest_per_key(events: DataFrame, key: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventsluice.shipped import REGISTRATION_V1, SALE_COMPLETE_V1
@@ -30,7 +32,9 @@ def reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_order_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the sales that were published after a newer event of the same ordering key."""
     monitor = OutOfOrderEvents(Lake.scratch(spark), SALE_COMPLETE_V1)
-    monitor.start(DataFolder(spark, data_dir).sales().stream()).awaitTermination()
+    # The table's files aren't in the order of publishing, so they must all be in one batch.
+    sales = replace(DataFolder(spark, data_dir).sales(), options={"maxFilesPerTrigger": str(2**31 - 1)})
+    monitor.start(sales.stream()).awaitTermination()
     return monitor.flagged.read()
 
 

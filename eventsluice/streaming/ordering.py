@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from eventsluice.functions.times import micros_between, period_number
-from eventsluice.operators.frames import add_columns, summarize
+from eventsluice.operators.frames import add_columns, narrowed, summarize
 from eventsluice.operators.gate import classify
+from eventsluice.runtime import concurrently
 from eventsluice.schema import EventSchema
 from eventsluice.sinks.lake import Lake
 from eventsluice.sinks.table import Batch
 from eventsluice.streaming.batches import start_batches
 
 _SLICE_SECONDS = 60
+_POSITION = "struct(publish_time, message_id)"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 class OutOfOrderEvents:
     """Compares each accepted message with the newest event time published before it under its key.
 
-    Batches must follow ``publish_time``, then ``message_id``; a delivery at or before a key's last
-    position is taken for a redelivery. An event stamped later than its own publishing has a wrong
-    clock and never counts as the newest.
+    Batches should follow ``publish_time``, then ``message_id``. A delivery at or before its key's last
+    position can't be judged: it is a redelivery, or its batch came late. It goes to ``unjudged``. An event
+    stamped later than its own publishing has a wrong clock and never counts as the newest.
 
     One key may hold a large share of the traffic, so its messages never meet in one task. They are
     scanned in slices of publish time, and only each slice's maximum is carried into the next.
@@ -36,6 +40,11 @@ class OutOfOrderEvents:
             "behind_micros bigint",
             role="out_of_order",
         )
+        self.unjudged = lake.table(
+            schema.key,
+            "message_id bigint, ordering_key string, publish_time timestamp, event_timestamp timestamp",
+            role="unjudged",
+        )
         self.marks = lake.table(
             schema.key,
             "ordering_key string, newest timestamp, reached struct<publish_time: timestamp, message_id: bigint>",
@@ -55,17 +64,32 @@ class OutOfOrderEvents:
                 "IF(row.event_timestamp <= publish_time, row.event_timestamp, NULL) AS trusted",
             )
         )
-        return start_batches(messages, "out-of-order", [self.flagged, self.marks], self.write_batch, every)
+        outputs = [self.flagged, self.unjudged, self.marks]
+        return start_batches(messages, "out-of-order", outputs, self.write_batch, every)
 
     def write_batch(self, messages: DataFrame, batch: Batch) -> None:
-        """The marks move last, so a repeated batch is still compared with the marks from before it."""
-        folders = self.marks.folders()
-        marks = self.marks.scan(folders)
-        self.flagged.append(_behind(messages, marks), batch)
-        seen = marks.union(messages.selectExpr("ordering_key", "trusted", "struct(publish_time, message_id)"))
-        self.marks.replace(
-            folders, summarize(seen, "ordering_key", newest="max(newest)", reached="max(reached)"), batch
+        """Append the marks of the batch's keys. They go last, so a repeated batch still sees those from before it."""
+        marks = self.marks.read()
+        marks = _latest(narrowed(marks, messages, ["ordering_key"])) if self.marks.folders() else marks
+        passed = messages.join(marks, "ordering_key").where(f"{_POSITION} <= reached")
+        *_, staged = concurrently(
+            messages.sparkSession,
+            [
+                partial(self.flagged.append, _behind(messages, marks), batch),
+                partial(self.unjudged.append, passed.select(*self.unjudged.schema.names), batch),
+                partial(self.marks.stage, _latest(add_columns(messages, newest="trusted", reached=_POSITION))),
+            ],
         )
+        self.marks.publish(staged, batch=batch)
+
+    def fold_marks(self) -> None:
+        """Reduce the marks to one row per key, which shortens each batch's scan. The monitor may run meanwhile."""
+        folders = self.marks.folders()
+        self.marks.replace(folders, _latest(self.marks.scan(folders)))
+
+
+def _latest(marks: DataFrame) -> DataFrame:
+    return summarize(marks, "ordering_key", newest="max(newest)", reached="max(reached)")
 
 
 def _behind(messages: DataFrame, marks: DataFrame) -> DataFrame:
@@ -78,7 +102,7 @@ def _behind(messages: DataFrame, marks: DataFrame) -> DataFrame:
     fresh = (
         messages.distinct()
         .join(carried, ["ordering_key", "slice"])
-        .where("reached IS NULL OR struct(publish_time, message_id) > reached")
+        .where(f"reached IS NULL OR {_POSITION} > reached")
     )
     in_slice = f"max(trusted) OVER (PARTITION BY ordering_key, slice ORDER BY publish_time, message_id {_BEFORE})"
     return (

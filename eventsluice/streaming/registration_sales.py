@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from eventsluice.functions.times import MICROS_PER_HOUR, micros_between
-from eventsluice.operators.frames import without_matches
+from eventsluice.operators.frames import narrowed, without_matches
 from eventsluice.operators.gate import classify
 from eventsluice.operators.merge import days_in
 from eventsluice.runtime import cached, concurrently
@@ -20,7 +22,8 @@ class RegistrationSales:
     """Links each accepted registration to the accepted sales of its ordering key in the next 24 hours.
 
     Spark's own outer stream join needs a watermark, which would drop late events. Instead, the events
-    seen so far are kept in a table by date, and each batch is joined with the dates around its own.
+    seen so far are kept in a table by date, and each batch is joined with those of its own keys and
+    of the dates around its own.
     """
 
     def __init__(self, lake: Lake, name: str = "registration_sales"):
@@ -57,8 +60,11 @@ class RegistrationSales:
         if self.seen.holds(batch):
             return
         nearby = events.selectExpr("explode(array(date - 1, date, date + 1)) AS date")
-        old = self.seen.read(days_in(nearby) if self.seen.folders() else [])
-        with cached(without_matches(events.distinct(), old, ["is_sale", "message_id"])) as new:
+        with ExitStack() as held:
+            old = self.seen.read([])
+            if self.seen.folders():
+                old = held.enter_context(cached(narrowed(self.seen.read(days_in(nearby)), events, ["ordering_key"])))
+            new = held.enter_context(cached(without_matches(events.distinct(), old, ["is_sale", "message_id"])))
             found = match_sales(new, old.union(new)).union(match_sales(old, new))
             _, staged = concurrently(
                 events.sparkSession,
