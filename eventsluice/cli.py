@@ -22,12 +22,12 @@ from eventsluice.runtime import build_session
 from eventsluice.schema import EventSchema
 from eventsluice.shipped import SHIPPED
 from eventsluice.sinks.lake import DEFAULT_DATASET, Lake
-from eventsluice.sinks.table import Batch, Table, WriteRefused
+from eventsluice.sinks.table import Table, WriteRefused
 from eventsluice.sources.archive import archive_lines, read_archive_folder
 from eventsluice.sources.messages import DeliveryFiles, KafkaTopics, LineFolders, Source
 from eventsluice.streaming.backfill import Backfill
 from eventsluice.streaming.consumer import Consumer
-from eventsluice.streaming.fleet import Fleet, Rollout, catalogue_fleet
+from eventsluice.streaming.fleet import ConsumersFailed, Fleet, Rollout, catalogue_fleet
 
 _SHOWN_ROWS = 100
 
@@ -49,23 +49,34 @@ def _validate(flags: argparse.Namespace) -> int:
     return 1 if catalogue.refused else 0
 
 
-def _consume(flags: argparse.Namespace) -> None:
+def _consume(flags: argparse.Namespace) -> int:
     """Run the consumer of one schema key."""
     schema, lake = _schema(flags), _lake(flags)
     consumer = Consumer(
         schema, _source(flags), lake, flags.subscription, flags.dataset, flags.table, flags.time_zone, flags.strict
     )
-    _show(Fleet(lake.spark, {schema.key: consumer}).run(flags.every).counts())
+    return _run_fleet(Fleet(lake.spark, {schema.key: consumer}), flags.every)
 
 
-def _consume_all(flags: argparse.Namespace) -> None:
-    """Run one consumer per catalogue entry."""
+def _consume_all(flags: argparse.Namespace) -> int:
+    """Run one consumer per catalogue entry; the exit status is 1 if one fails or no longer fits its table."""
     catalogue, source, lake = _catalogue(flags.catalogue), _source(flags), _lake(flags)
     if flags.refresh:
         fleet = Rollout(catalogue, _catalogue(flags.refresh), source, lake).fleet
     else:
         fleet = catalogue_fleet(catalogue, source, lake)
-    _show(fleet.run(flags.every).counts().orderBy("label"))
+    return _run_fleet(fleet, flags.every)
+
+
+def _run_fleet(fleet: Fleet, every: str | None) -> int:
+    failures = {}
+    try:
+        fleet.run(every)
+    except ConsumersFailed as error:
+        failures = error.failures
+    finished = {label: consumer for label, consumer in fleet.consumers.items() if label not in failures}
+    _show(Fleet(fleet.spark, finished).counts().orderBy("label"))
+    return 1 if failures else 0
 
 
 def _backfill(flags: argparse.Namespace) -> None:
@@ -74,10 +85,10 @@ def _backfill(flags: argparse.Namespace) -> None:
 
 
 def _load_strictly(flags: argparse.Namespace) -> int:
-    """Load an archive folder once, file by file in fail mode; the exit status is 1 if a file fails."""
+    """Load an archive folder's new and failed files in fail mode; the exit status is 1 if a file fails."""
     schema, lake = _schema(flags), _lake(flags)
-    files, once = read_archive_folder(lake.spark, flags.archive), Batch(f"strict load of {flags.archive}", 0)
-    failures = load_files_strictly(files, schema, lake, flags.table, once).where("failed")
+    files = read_archive_folder(lake.spark, flags.archive)
+    failures = load_files_strictly(files, schema, lake, flags.table).where("failed")
     _show(failures.select("file_id", "line_no", "verdict"))
     return 0 if failures.isEmpty() else 1
 
@@ -214,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("eventsluice").setLevel(logging.INFO)
     parser = _parser()
     flags = parser.parse_args(arguments)
     try:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventsluice.catalogue import Catalogue
@@ -14,12 +15,14 @@ from eventsluice.functions.outcomes import outcome_of, step_of, verdict_at
 from eventsluice.functions.sql import literal, quote, struct
 from eventsluice.operators.frames import add_columns, summarize
 from eventsluice.operators.gate import WORKING_COLUMNS, accepted, classify, for_writing, rejected, with_typed_row
+from eventsluice.operators.merge import insert_absent, overwrite_keys
 from eventsluice.operators.pairs import accepted_pairs, classify_pairs, entry_named
 from eventsluice.runtime import cached, concurrently, materialize
 from eventsluice.schema import STORED_TYPES, EventSchema
 from eventsluice.sinks.lake import Lake
-from eventsluice.sinks.table import Batch, SchemaMismatch, Table
+from eventsluice.sinks.table import Batch, SchemaMismatch, Table, origin
 from eventsluice.sources.archive import archive_lines
+from eventsluice.verdicts import ACCEPTED, REJECTS
 
 
 def arranged_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -32,18 +35,28 @@ def arranged_outcomes(outcomes: DataFrame) -> DataFrame:
 
 def append_outcomes(
     outcomes: DataFrame, table: Table, rejects: Table, batch: Batch, origin: tuple[str, ...] = ()
-) -> None:
+) -> dict[str, int]:
     """Append a micro-batch of ``arranged_outcomes``: the accepted as typed rows, the others with their reason.
 
-    ``origin`` holds the expression of an ``ORIGIN`` column, if the rows are to have one.
+    ``origin`` holds the expression of an ``ORIGIN`` column, if the rows are to have one. Returns the rows
+    written now for every verdict, zeros included. They are counted on their way, without a further pass.
     """
-    concurrently(
+
+    def append(target: Table, verdicts: Sequence[str], shape: Callable[[DataFrame], DataFrame]) -> dict[str, int]:
+        if target.holds(batch):
+            return dict.fromkeys(verdicts, 0)
+        seen, counts = Observation(), [F.expr(f"count_if(verdict = '{verdict}') AS {verdict}") for verdict in verdicts]
+        target.append(shape(outcomes.observe(seen, *counts)), batch, arranged=True)
+        return seen.get
+
+    loaded, refused = concurrently(
         outcomes.sparkSession,
         [
-            partial(table.append, accepted(outcomes, *origin), batch, arranged=True),
-            partial(rejects.append, rejected(outcomes), batch, arranged=True),
+            partial(append, table, [ACCEPTED], lambda rows: accepted(rows, *origin)),
+            partial(append, rejects, REJECTS, rejected),
         ],
     )
+    return refused | loaded
 
 
 def cached_by_schema(opened: DataFrame) -> AbstractContextManager[DataFrame]:
@@ -105,29 +118,34 @@ def load_requiring_values(deliveries: DataFrame, catalogue: Catalogue, lake: Lak
     return quarantine
 
 
-def load_files_strictly(
-    files: DataFrame, schema: EventSchema, lake: Lake, table_name: str | None = None, batch: Batch | None = None
-) -> DataFrame:
+def load_files_strictly(files: DataFrame, schema: EventSchema, lake: Lake, table_name: str | None = None) -> DataFrame:
     """Load each archive file as a unit: a discard drops its line, and any other reject fails its file.
 
-    Discards of sound files go to the companion table ``discards``, and each failed file's first error
-    to ``errors``. Returns one row per file. Naming a ``batch`` makes the load safe to run again.
+    Discards of sound files go to the companion table ``discards``, and ``errors`` holds the first error of
+    each file that still fails. Sound files are recorded in ``loaded_files`` and passed over from then on,
+    so a further run takes exactly the new and the failed ones. Returns one row per file taken.
     """
     name = schema.key if table_name is None else table_name
-    lines = add_columns(for_writing(classify(archive_lines(files), schema)), outcome=outcome_of("verdict"))
+    ledger = lake.table(name, files.select("file_id").schema, role="loaded_files")
+    # Lines are numbered first, since a join may disturb their order.
+    files, lines = (rows.join(ledger.read(), "file_id", "left_anti") for rows in (files, archive_lines(files)))
+    lines = add_columns(for_writing(classify(lines, schema)), outcome=outcome_of("verdict"))
     with cached(lines):
         report = materialize(_file_report(files, lines))
-        errors = report.where("failed").select("file_id", "line_no", "verdict")
-        sound = lines.join(errors.select("file_id"), "file_id", "left_anti").drop("outcome")
-        discards = rejected(sound)
+        outcomes = report.select("file_id", "line_no", "verdict")
+        sound = lines.join(report.where("failed"), "file_id", "left_anti").drop("outcome")
+        rows, discards = accepted(sound, origin("strict load", "file_id", "line_no")), rejected(sound)
+        errors = lake.table(name, outcomes.schema, role="errors")
+        # All three writes may be repeated, in case the job stops before it has recorded the files.
         concurrently(
             lake.spark,
             [
-                partial(lake.events(schema, name).append, accepted(sound), batch),
-                partial(lake.table(name, discards.schema, role="discards").append, discards, batch),
-                partial(lake.table(name, errors.schema, role="errors").append, errors, batch),
+                partial(insert_absent, lake.events(schema, name), rows),
+                partial(insert_absent, lake.table(name, discards.schema, role="discards"), discards),
+                partial(overwrite_keys, errors, outcomes, ["file_id"], keep="line_no IS NOT NULL"),
             ],
         )
+    ledger.append(report.where("NOT failed").select("file_id"))
     return report
 
 

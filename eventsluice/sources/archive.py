@@ -1,4 +1,4 @@
-"""Archives: export files with one payload per line, as rows of ``file_id`` and binary ``content``."""
+"""Archives: export files with one payload per line, kept in a folder or as rows of a table."""
 
 from __future__ import annotations
 
@@ -6,36 +6,55 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventsluice.functions.sql import literal
 from eventsluice.functions.utf8 import byte_text, from_byte_text
-from eventsluice.sources.messages import FILES_OF_ANY_AGE, GLOB_CHARACTERS
+from eventsluice.operators.frames import add_columns, summarize
+from eventsluice.sources.messages import GLOB_CHARACTERS, stream_options
 
-_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+# Lines and their totals both use all these columns, so that one scan and shuffle serves both.
+_SPLIT = ["file_id", "file_size", "split"]
+_SPLIT_COLUMNS = ("_metadata.file_size", "_metadata.file_block_start AS split", "binary(value) AS payload")
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder, each identified by its path. Spark reads a file whole, up to 2 GB."""
-    return spark.read.load(folder, "binaryFile").selectExpr("path AS file_id", "content")
+    """The files of a folder, for ``archive_lines``. Each is identified by its path, and may be of any size."""
+    return spark.read.text(folder, lineSep="\n").selectExpr("_metadata.file_path AS file_id", *_SPLIT_COLUMNS)
 
 
 def stream_archive_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """Like ``read_archive_folder``, as a stream that remembers which files it has delivered."""
-    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE_COLUMNS, **(FILES_OF_ANY_AGE | options))
-    refusal = "raise_error(concat('glob characters in a file name would load files twice: ', path))"
-    return files.selectExpr(f"IF(path RLIKE {literal(GLOB_CHARACTERS)}, {refusal}, path) AS file_id", "content")
+    lines = spark.readStream.load(folder, "text", lineSep="\n", **stream_options(options))
+    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    refusal = f"raise_error(concat('glob characters in a file name would load files twice: ', {path}))"
+    file_id = f"IF({path} RLIKE {literal(GLOB_CHARACTERS)}, {refusal}, _metadata.file_path) AS file_id"
+    return lines.selectExpr(file_id, *_SPLIT_COLUMNS)
 
 
-def archive_lines(files: DataFrame, large_bytes: int = 8 << 20) -> DataFrame:
+def archive_lines(files: DataFrame) -> DataFrame:
     """One row per line that isn't blank: ``file_id``, ``line_no`` from 1, and the bytes as ``payload``.
 
-    Only a line feed ends a line. Blank lines hold nothing but spaces, tabs and carriage returns, and
-    are numbered too. The lines of a file above ``large_bytes`` are shared out among tasks, so that one
-    huge export isn't parsed by one core; those of other files aren't shuffled.
+    ``files`` is a table of ``file_id`` and binary ``content``, or a batch read from a folder. Only a line
+    feed ends a line. Blank lines hold nothing but spaces, tabs and carriage returns, and are numbered too.
+    The files are scanned once, and the lines of a large one are shared among tasks.
     """
-    is_large = f"length(content) > {large_bytes}"
-    return _lines(files.where(f"NOT ({is_large})")).union(_lines(files.where(is_large)).hint("rebalance"))
+    lines = _split_contents(files) if "content" in files.columns else _number_splits(files)
+    return lines.where("trim(BOTH X'20090D' FROM payload) <> X''")
 
 
-def _lines(files: DataFrame) -> DataFrame:
+def _split_contents(files: DataFrame) -> DataFrame:
     lines = files.selectExpr("file_id", rf"posexplode(split({byte_text('content')}, '\n')) AS (position, line)")
-    return lines.where(r"line RLIKE '[^ \t\r]'").selectExpr(
-        "file_id", "position + 1L AS line_no", f"{from_byte_text('line')} AS payload"
+    lines = lines.selectExpr("file_id", "position + 1L AS line_no", f"{from_byte_text('line')} AS payload")
+    return lines.hint("rebalance")
+
+
+def _number_splits(lines: DataFrame) -> DataFrame:
+    """Number the lines within each split of a file, and add the totals of the splits before it."""
+    lines = add_columns(lines, position="monotonically_increasing_id()")
+    lines = add_columns(lines, place="row_number() OVER (PARTITION BY file_id, split ORDER BY position)")
+    splits = summarize(lines, *_SPLIT, lines="max(place)", size="sum(length(payload) + 1)")
+    splits = splits.selectExpr(
+        *_SPLIT,
+        "sum(lines) OVER (PARTITION BY file_id ORDER BY split) - lines AS earlier",
+        "file_size > sum(size) OVER (PARTITION BY file_id) AS marked",
     )
+    # The text reader drops a byte-order mark, which shows in the file's size. It is part of the first payload.
+    payload = "IF(marked AND earlier + place = 1, concat(X'EFBBBF', payload), payload) AS payload"
+    return lines.join(splits, _SPLIT).selectExpr("file_id", "earlier + place AS line_no", payload)

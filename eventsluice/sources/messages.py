@@ -15,8 +15,8 @@ DELIVERY_COLUMNS = (
     "ordering_key string, producer string, payload binary"
 )
 
-# By default a file stream skips files that are a week older than the newest one it has seen.
-FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+# A backlog is taken in micro-batches of about this many bytes, unless an option bounds them otherwise.
+BATCH_BYTES = 16 << 30
 
 # A file stream delivers its whole batch once more for each file whose path has one of these characters.
 GLOB_CHARACTERS = r"[\\{}\[\]*?]"
@@ -56,7 +56,7 @@ class DeliveryFiles:
     def stream(self, subscription: str | None = None) -> DataFrame:
         """The same deliveries as a stream that picks up new files."""
         pattern = stream_pattern(self.path, self.names) if self.names else self.path
-        return self._load(self.spark.readStream.options(**FILES_OF_ANY_AGE), pattern, subscription)
+        return self._load(self.spark.readStream.options(**stream_options(self.options)), pattern, subscription)
 
     def _load(self, reader, paths: str | list[str], subscription: str | None) -> DataFrame:
         deliveries = reader.load(paths, self.file_format, DELIVERY_COLUMNS, **self.options)
@@ -65,6 +65,17 @@ class DeliveryFiles:
         return deliveries.repartition(self.tasks) if self.tasks else deliveries
 
 
+def is_mixed(source: Source) -> bool:
+    """Whether all subscriptions lie in the same files, so that one stream and position can serve several."""
+    return isinstance(source, DeliveryFiles) and not source.dedicated
+
+
+def stream_options(given: Mapping[str, str]) -> dict[str, str]:
+    """A file stream's options. Left to itself, it would skip files a week older than the newest it has seen."""
+    bounded = any(name.lower().endswith("pertrigger") for name in given)
+    return {"maxFileAge": "36500d", **({} if bounded else {"maxBytesPerTrigger": str(BATCH_BYTES)}), **given}
+
+
 def stream_pattern(folder: str, names: Sequence[str]) -> str:
     """A glob for some names in a folder. A stream takes one pattern or folder, but no file or list."""
     return f"{folder}/{{{','.join(names)}}}"
@@ -80,8 +91,8 @@ class LineFolders:
 
     def stream(self, subscription: str) -> DataFrame:
         # Left to itself, the text reader would also end a line at a lone carriage return.
-        reader = self.spark.readStream.options(**FILES_OF_ANY_AGE).option("lineSep", "\n")
-        lines = reader.load(f"{self.root}/{subscription}", "text", **self.options)
+        reader = self.spark.readStream.option("lineSep", "\n")
+        lines = reader.load(f"{self.root}/{subscription}", "text", **stream_options(self.options))
         return lines.selectExpr(f"{literal(subscription)} AS subscription", "binary(value) AS payload")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from eventsluice.functions.sql import quote
 from eventsluice.operators.gate import classify, for_writing, rejected
 from eventsluice.operators.loading import append_outcomes, arranged_outcomes
+from eventsluice.runtime import cached
 from eventsluice.schema import EventSchema
 from eventsluice.sinks.lake import Lake
 from eventsluice.sinks.table import ORIGIN, Batch, origin
@@ -17,14 +18,15 @@ from eventsluice.streaming.batches import start_batches
 class Backfill:
     """A batch load that runs as a stream to its end, because a file stream remembers what it has read.
 
-    ``files`` is a stream of ``file_id`` and ``content``. Rows go to the same table as a consumer's.
+    ``files`` is a stream of what ``archive_lines`` takes. Rows go to the same table as a consumer's.
     """
 
     def __init__(self, files: DataFrame, schema: EventSchema, lake: Lake, table_name: str | None = None):
         name = schema.key if table_name is None else table_name
-        self._lines = arranged_outcomes(for_writing(classify(archive_lines(files), schema)))
+        self._files, self._schema = files, schema
         self.table = lake.events(schema, name)
-        self.rejects = lake.table(name, rejected(self._lines).schema, role="backfill_rejects")
+        nothing = self._outcomes(lake.spark.createDataFrame([], files.schema))
+        self.rejects = lake.table(name, rejected(nothing).schema, role="backfill_rejects")
 
     @classmethod
     def of_folder(
@@ -36,11 +38,15 @@ class Backfill:
     def run(self) -> Backfill:
         """Load the files that no earlier run has loaded."""
         outputs = [self.table, self.rejects]
-        start_batches(self._lines, "backfill", outputs, self.write_batch, cache=False).awaitTermination()
+        start_batches(self._files, "backfill", outputs, self.write_batch, cache=False).awaitTermination()
         return self
 
-    def write_batch(self, lines: DataFrame, batch: Batch) -> None:
-        append_outcomes(lines, self.table, self.rejects, batch, (origin("file", "file_id", "line_no"),))
+    def write_batch(self, files: DataFrame, batch: Batch) -> None:
+        with cached(self._outcomes(files)) as outcomes:
+            append_outcomes(outcomes, self.table, self.rejects, batch, (origin("file", "file_id", "line_no"),))
+
+    def _outcomes(self, files: DataFrame) -> DataFrame:
+        return arranged_outcomes(for_writing(classify(archive_lines(files), self._schema)))
 
     def trace(self) -> DataFrame:
         """Every backfilled line, read back: ``file_id``, ``line_no``, ``verdict``, and ``row`` if accepted."""

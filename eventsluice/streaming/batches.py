@@ -27,27 +27,45 @@ def start_batches(
     every: str | None = None,
     updates: bool = False,
     cache: bool = True,
+    checkpoint: str | None = None,
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch to ``write``, which passes the ``Batch`` on to its tables.
 
     After a failure Spark repeats the batch, and those ``outputs`` that already hold it skip it. The
-    read position is kept beside the first output, under ``name``. With ``updates``, the stream is an
-    aggregation and each batch holds its changed rows. Other streams can do without the ``cache`` if
+    ``checkpoint`` lies by default beside the first output, under ``name``. With ``updates``, the stream is
+    an aggregation and each batch holds its changed rows. Other streams can do without the ``cache`` if
     their batches are read only once, or from a shuffle.
     """
-    checkpoint = checkpoint_path(outputs[0], name)
-    position = Folder(stream.sparkSession, checkpoint)
+    checkpoint = checkpoint or checkpoint_path(outputs[0], name)
+    check_position(name, outputs, checkpoint)
+
+    def write_batch(rows: DataFrame, number: int) -> None:
+        with cached(rows) if cache else nullcontext():
+            write(rows, Batch(name, number))
+
+    return start_each_batch(stream, name, checkpoint, write_batch, every, updates)
+
+
+def check_position(name: str, outputs: Sequence[Table], checkpoint: str) -> None:
+    """Create a writer's outputs if they are absent, and refuse them if they don't go with its checkpoint."""
+    position = Folder(outputs[0].spark, checkpoint)
     newest = max(table.create().last_batch(name) for table in outputs)
     if newest >= 0 and not position.exists(f"offsets/{newest}"):
         raise PositionLost(f"{outputs[0].path} holds batch {newest} of {name}, which {checkpoint} doesn't know")
     if outputs[0].last_batch(name) < 0 and position.list("commits"):
         raise PositionLost(f"{outputs[0].path} lacks the batches that {checkpoint} has marked as written")
 
-    def write_batch(rows: DataFrame, number: int) -> None:
-        with cached(rows) if cache else nullcontext():
-            write(rows, Batch(name, number))
 
-    writer = _writer(stream, name, checkpoint, every).foreachBatch(write_batch)
+def start_each_batch(
+    stream: DataFrame,
+    name: str,
+    checkpoint: str,
+    write: Callable[[DataFrame, int], None],
+    every: str | None = None,
+    updates: bool = False,
+) -> StreamingQuery:
+    """Start a query that hands each micro-batch and its number to ``write``."""
+    writer = _writer(stream, name, checkpoint, every).foreachBatch(write)
     return writer.start(outputMode="update" if updates else "append")
 
 

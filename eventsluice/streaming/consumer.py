@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -9,18 +10,24 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventsluice.functions.sql import literal
 from eventsluice.functions.times import UTC
 from eventsluice.operators.frames import summarize
-from eventsluice.operators.gate import accepted, classify, fail_on_errors, for_writing, rejected
+from eventsluice.operators.gate import accepted, classify, classify_opened, fail_on_errors, for_writing, rejected
 from eventsluice.operators.loading import append_outcomes, arranged_outcomes
+from eventsluice.operators.payloads import open_payloads, with_envelope
 from eventsluice.schema import EventSchema
 from eventsluice.sinks.lake import Lake
 from eventsluice.sinks.table import Batch, Table
 from eventsluice.sources.messages import Source
-from eventsluice.streaming.batches import start_batches, start_sink
+from eventsluice.streaming.batches import check_position, start_batches, start_sink
+from eventsluice.streaming.positions import Position, common_checkpoint
+from eventsluice.verdicts import ACCEPTED, REJECTS, VERDICTS
+
+log = logging.getLogger(__name__)
 
 
 def job_name(schema_key: str, file_format: str) -> str:
@@ -54,6 +61,7 @@ class Consumer:
             self.lake = self.lake.in_dataset(self.dataset)
         if self.table_name is None:
             self.table_name = self.schema.key
+        self.last_counts = dict.fromkeys(VERDICTS, 0)
 
     @property
     def name(self) -> str:
@@ -67,11 +75,33 @@ class Consumer:
     @cached_property
     def rejects(self) -> Table:
         """The source's columns, with ``schema_key``, ``verdict``, ``field`` and ``offending_value``."""
-        return self.lake.table(self.table_name, rejected(self._outcomes).schema, role="rejects")
+        sent = self.source.stream(self.subscription).schema
+        carried = [field for field in sent if field.name != "payload"]
+        reasons = [
+            T.StructField(name, T.StringType()) for name in ("schema_key", "verdict", "field", "offending_value")
+        ]
+        return self.lake.table(self.table_name, T.StructType([*carried, *reasons, sent["payload"]]), role="rejects")
+
+    def position(self) -> Position:
+        """The saved position. Raises ``WriteRefused`` if the tables don't go with it, or with the schema."""
+        position = Position(self.table, self.name)
+        check_position(self.name, [self.table, self.rejects], position.checkpoint)
+        return position
 
-    @cached_property
-    def _outcomes(self) -> DataFrame:
-        classified = classify(self.source.stream(self.subscription), self.schema, self.zone)
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Start from the saved position. Each batch logs its rows by verdict, and leaves them in ``last_counts``."""
+        outcomes = self.outcomes_of(open_payloads(self.source.stream(self.subscription)))
+        outputs, checkpoint = [self.table, self.rejects], common_checkpoint([self.position()])
+        return start_batches(outcomes, self.name, outputs, self.write_batch, every, cache=False, checkpoint=checkpoint)
+
+    def run(self) -> Consumer:
+        """Consume what has arrived, then stop."""
+        self.start().awaitTermination()
+        return self
+
+    def outcomes_of(self, opened: DataFrame) -> DataFrame:
+        """Check opened messages for ``write_batch``. A stream's progress shows ``rows`` for batches that have any."""
+        classified = classify_opened(with_envelope(opened, self.zone), self.schema)
         counted = for_writing(fail_on_errors(classified) if self.strict else classified).observe(
             "rows",
             F.expr("count(*) AS read"),
@@ -80,18 +110,11 @@ class Consumer:
         )
         return arranged_outcomes(counted)
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Start from the saved position. Each batch reports its counts as the observed metric ``rows``."""
-        outputs = [self.table, self.rejects]
-        return start_batches(self._outcomes, self.name, outputs, self.write_batch, every, cache=False)
-
-    def run(self) -> Consumer:
-        """Consume what has arrived, then stop."""
-        self.start().awaitTermination()
-        return self
-
     def write_batch(self, outcomes: DataFrame, batch: Batch) -> None:
-        append_outcomes(outcomes, self.table, self.rejects, batch)
+        counts = self.last_counts = append_outcomes(outcomes, self.table, self.rejects, batch)
+        reasons = "".join(f", {counts[verdict]} {verdict}" for verdict in REJECTS if counts[verdict])
+        level = logging.WARNING if reasons else logging.INFO
+        log.log(level, "%s, batch %d: %d accepted%s", self.name, batch.number, counts[ACCEPTED], reasons)
 
     def verdict_totals(self) -> DataFrame:
         """The rows held now per verdict, with the newest event time, or for rejects the newest publish time."""

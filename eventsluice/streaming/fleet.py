@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,8 +18,8 @@ from eventsluice.operators.frames import settings_frame, summarize, union_all
 from eventsluice.runtime import concurrently
 from eventsluice.schema import default_subscription
 from eventsluice.sinks.lake import Lake
-from eventsluice.sources.messages import Source
-from eventsluice.streaming.batches import await_all
+from eventsluice.sources.messages import Source, is_mixed
+from eventsluice.streaming.cohort import Cohort
 from eventsluice.streaming.consumer import Consumer, job_name
 
 log = logging.getLogger(__name__)
@@ -27,28 +28,78 @@ log = logging.getLogger(__name__)
 _ROLLOUT_STATUS = {"added": "new", "same": "same", "removed": "kept", "changed": "changed"}
 
 
+class ConsumersFailed(RuntimeError):
+    """Some consumers of a fleet were refused or failed. All the others have finished."""
+
+    def __init__(self, failures: Mapping[str, Exception]):
+        super().__init__("; ".join(f"{label}: {error}" for label, error in sorted(failures.items())))
+        self.failures = failures
+
+
 @dataclass(frozen=True)
 class Fleet:
-    """Labelled consumers that run side by side, each from its own position."""
+    """Labelled consumers that run side by side, each with its own name and position.
+
+    Those at the same position of a source share one scan and parse. One that is refused or fails is logged
+    at once and keeps its position, while the others go on.
+    """
 
     spark: SparkSession
     consumers: Mapping[str, Consumer]
 
-    def start(self, every: str | None = None) -> list[StreamingQuery]:
-        """Start all consumers, or leave none running if one of them is refused."""
-        started: list[StreamingQuery] = []
+    def run(self, every: str | None = None) -> Fleet:
+        """Run until all queries have ended, and then raise ``ConsumersFailed`` if any consumer did."""
+        failures: dict[str, Exception] = {}
+        running: dict[Cohort, StreamingQuery] = {}
+
+        def fail(errors: Mapping[str, Exception]) -> None:
+            failures.update(errors)
+            for label, error in errors.items():
+                log.error("the consumer %s has stopped: %s", label, error)
+
+        def start(members: Mapping[str, Consumer]) -> None:
+            cohort = Cohort(members)
+            try:
+                running[cohort] = cohort.start(every)
+            except Exception as error:
+                fail(dict.fromkeys(members, error))
+
         try:
-            self._each(lambda label, consumer: started.append(consumer.start(every)))
-        except Exception:
-            for query in started:
+            concurrently(self.spark, [partial(start, members) for members in self._by_position(fail)])
+            while running:
+                for cohort in list(running):
+                    try:
+                        if running[cohort].awaitTermination(1):
+                            del running[cohort]
+                    except StreamingQueryException as error:
+                        del running[cohort]
+                        fail(cohort.failures or dict.fromkeys(cohort.members, error))
+                        if rest := {label: member for label, member in cohort.members.items() if label not in failures}:
+                            start(rest)
+        finally:
+            for query in running.values():
                 query.stop()
-            raise
-        return started
-
-    def run(self, every: str | None = None) -> Fleet:
-        await_all(self.start(every))
+        if failures:
+            raise ConsumersFailed(failures)
         return self
 
+    def _by_position(self, fail: Callable[[Mapping[str, Exception]], None]) -> list[dict[str, Consumer]]:
+        """The consumers that can start, in groups that read the same stream from the same place."""
+
+        def place(label: str, consumer: Consumer) -> tuple | None:
+            try:
+                position = consumer.position()
+            except Exception as error:
+                return fail({label: error})
+            stream = id(consumer.source), None if is_mixed(consumer.source) else consumer.subscription
+            return stream, None if position.at_beginning else position.checkpoint
+
+        groups: dict[tuple, dict[str, Consumer]] = {}
+        for label, found in zip(self.consumers, self._each(place)):
+            if found:
+                groups.setdefault(found, {})[label] = self.consumers[label]
+        return list(groups.values())
+
     def counts(self) -> DataFrame:
         """The rows ``read``, ``loaded`` and ``rejected`` so far by each ``label``, counted in the tables."""
         labels = settings_frame(

@@ -14,8 +14,9 @@ from eventsluice.sources.data_folder import DataFolder
 from eventsluice.sources.messages import kafka_deliveries
 from eventsluice.streaming.backfill import Backfill
 from eventsluice.streaming.batches import PositionLost, await_all
-from eventsluice.streaming.fleet import Rollout
+from eventsluice.streaming.fleet import ConsumersFailed, Fleet, Rollout
 from eventsluice.streaming.landing import RawStore
+from eventsluice.verdicts import VERDICTS
 from tests.support import NOON, assert_same_rows, crashing_before, delivery, publish, registration, rows_of, sale
 
 RETYPED_SALE = EventSchema.with_body("sale_complete_v1", user_id="INTEGER")
@@ -157,11 +158,48 @@ def test_a_refresh_starts_new_keys_and_protects_changed_ones(lake, inbox, source
         ],
     )
     assert "'audit' is refused" in caplog.text
-    with pytest.raises(SchemaMismatch):
-        catalogue_fleet(refreshed, source, lake).start(every="1 second")
+    arrive(2)
+    with pytest.raises(ConsumersFailed) as raised:
+        catalogue_fleet(refreshed, source, lake).run()
+    assert {key: type(error) for key, error in raised.value.failures.items()} == {"sale_complete_v1": SchemaMismatch}
+    assert lake.events(refreshed["sale_complete_v0"]).read().count() == 3
     assert not lake.spark.streams.active
 
 
+def test_consumers_share_a_parse_until_one_fails_and_it_resumes_alone(lake, inbox, source):
+    def fleet(strict):
+        return Fleet(
+            lake.spark,
+            {name: Consumer(SALE_COMPLETE_V1, source, lake, table_name=name, strict=name in strict) for name in "abc"},
+        )
+
+    def checkpoints():
+        return len({consumer.position().checkpoint for consumer in fleet("").consumers.values()})
+
+    publish(inbox, [delivery(0, registration(), subscription="elsewhere")])
+    fleet("c").run()
+    assert checkpoints() == 1
+    for number in (0, 1):
+        publish(inbox, sale_and_reject(number))
+        with pytest.raises(ConsumersFailed, match="(?s)^c: .*invalid_utf8"):
+            fleet("c").run()
+    for name, consumer in fleet("").consumers.items():
+        assert_holds_once(consumer, [] if name == "c" else [0, 1])
+    publish(inbox, sale_and_reject(2))
+    fleet("").consumers["a"].run()
+    for consumer in fleet("").run().consumers.values():
+        assert_holds_once(consumer, [0, 1, 2])
+
+
+def test_each_batch_reports_its_verdicts_even_without_rows(lake, inbox, source, caplog):
+    consumer, nothing = Consumer(SALE_COMPLETE_V1, source, lake), dict.fromkeys(VERDICTS, 0)
+    publish(inbox, sale_and_reject(0))
+    assert consumer.run().last_counts == nothing | {"accepted": 1, "invalid_utf8": 1}
+    assert "batch 0: 1 accepted, 1 invalid_utf8" in caplog.text
+    publish(inbox, [delivery(0, sale(), subscription="elsewhere")])
+    assert consumer.run().last_counts == nothing
+
+
 def test_a_backfill_shares_the_consumers_table_and_loads_no_file_twice(lake, tmp_path, inbox, source):
     publish(inbox, sale_and_reject(0))
     consumer, archive = Consumer(SALE_COMPLETE_V1, source, lake).run(), tmp_path / "archive"

@@ -1,4 +1,4 @@
-"""What keeps the jobs fast at scale: one parse per message, pruned scans, and no Python in the tasks."""
+"""What keeps the jobs fast at scale: one parse per message, pruned scans, and no message sent to Python."""
 
 import io
 import re
@@ -8,15 +8,16 @@ from contextlib import redirect_stdout
 import pytest
 
 from eventsluice import DeliveryFiles, accepted, classify
+from eventsluice.functions.outsized import may_be_outsized
 from eventsluice.operators.frames import without_matches
 from eventsluice.operators.pairs import accepted_pairs
 from eventsluice.plans import estimates, inspection, reporting
 from eventsluice.reports.contents import orphaned_refunds
 from eventsluice.shipped import SALE_COMPLETE_V1
-from eventsluice.sources.archive import archive_lines
+from eventsluice.sources.archive import archive_lines, read_archive_folder
 from eventsluice.sources.data_folder import DataFolder
 from eventsluice.streaming.registration_sales import match_sales
-from tests.support import deliveries_frame, event, rows_of, settings_of
+from tests.support import assert_same_rows, deliveries_frame, event, rows_of, settings_of
 
 
 def plan_of(rows) -> str:
@@ -26,6 +27,11 @@ def plan_of(rows) -> str:
     return text.getvalue()
 
 
+def assert_python_sees_only_outsized_texts(plan: str) -> None:
+    steps = re.findall(r"^\(\d+\) \w*(?:Python|Pandas|Arrow)\w*\n.*\nArguments: (.*)", plan, re.MULTILINE)
+    assert len(steps) == 1 and steps[0].startswith("[reread(if ((((octet_length(")
+
+
 def columns_read(plan: str) -> set[str]:
     return set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan))))
 
@@ -39,7 +45,8 @@ def test_the_gate_is_one_narrow_stage_even_under_later_filters(sales):
     rows = accepted(classify(sales.read(), SALE_COMPLETE_V1).where("subscription = 'tills'"))
     plan = plan_of(rows.where("user_id IS NOT NULL AND column_1 > 0 AND date > '2024-01-01'"))
     assert plan.count("parseJson") == 1
-    assert not re.search("Exchange|Python", plan)
+    assert "Exchange" not in plan
+    assert_python_sees_only_outsized_texts(plan)
     assert "EqualTo(subscription,tills)" in plan
     assert columns_read(plan) == {"subscription", "payload"}
 
@@ -47,7 +54,8 @@ def test_the_gate_is_one_narrow_stage_even_under_later_filters(sales):
 def test_a_whole_catalogue_needs_one_scan_and_no_join(spark, sample_data, sales):
     plan = plan_of(accepted_pairs(sales.read(), DataFolder(spark, sample_data.path).catalogue()).select("schema_key"))
     assert plan.count("parseJson") == plan.count("ReadSchema") == 1
-    assert not re.search("Exchange|Join|Python|from_json", plan)
+    assert not re.search("Exchange|Join|from_json", plan)
+    assert_python_sees_only_outsized_texts(plan)
     assert "In(subscription" in plan
 
 
@@ -78,7 +86,30 @@ def test_a_report_parses_and_checks_each_message_once(spark, sample_data, job):
     plan = plan_of(job(spark, sample_data.path))
     assert plan.count("parseJson") == 1
     assert plan.count(".needs") <= 2
-    assert not re.search("Python|Cartesian|NestedLoop", plan)
+    assert not re.search("Cartesian|NestedLoop", plan)
+    assert_python_sees_only_outsized_texts(plan)
+
+
+def test_hardly_any_message_needs_a_second_reading(sales):
+    assert sales.read().selectExpr(f"avg(int({may_be_outsized('string(payload)')}))").first()[0] < 0.01
+
+
+def test_an_archive_is_scanned_once(spark, sample_data):
+    assert plan_of(archive_lines(DataFolder(spark, sample_data.path).sale_archive())).count("ReadSchema") == 1
+
+
+def test_a_file_in_a_folder_is_read_in_splits_and_keeps_its_line_numbers(spark, tmp_path):
+    body = b"".join(b"%d\xff\r\n\n \t\r\n" % number for number in range(20_000))
+    contents = {"large": b"\xef\xbb\xbf" + body + b"last", "plain": body, "small": b"a\rb", "void": b""}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    with settings_of(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        files = read_archive_folder(spark, str(tmp_path))
+        assert files.rdd.getNumPartitions() >= 10
+        lines = archive_lines(files).selectExpr("substring_index(file_id, '/', -1)", "line_no", "payload")
+        numbered = [(name, *line) for name, content in contents.items() for line in enumerate(content.split(b"\n"), 1)]
+        assert_same_rows(lines.collect(), [line for line in numbered if line[2].strip(b" \t\r")])
+        assert "ReusedExchange" in plan_of(lines)
 
 
 @pytest.mark.parametrize("job", [estimates.approx_hot_keys, estimates.forecast_hourly_volume])

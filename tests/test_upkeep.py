@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventsluice import Catalogue, EventSchema, Table, accepted, classify
+from eventsluice.operators import frames
 from eventsluice.operators.compaction import compact, describe_dates, same_rows
 from eventsluice.operators.dead_letters import replay, trace_lineage
 from eventsluice.operators.loading import VersionedTable, load_files_strictly, load_requiring_values
@@ -13,7 +14,7 @@ from eventsluice.operators.maintenance import rebuild_dates, redate
 from eventsluice.operators.merge import insert_absent, upsert_latest
 from eventsluice.operators.recovery import load_repaired, load_unwrapped
 from eventsluice.shipped import SALE_COMPLETE_V1, SALE_COMPLETE_V2
-from eventsluice.sinks.table import Batch, SchemaMismatch, WriteRefused
+from eventsluice.sinks.table import SchemaMismatch, WriteRefused
 from eventsluice.sources.data_folder import DataFolder
 from tests.brute_force import loads
 from tests.support import NOON, assert_same_rows, crashing_before, deliveries_frame, rows_of, sale
@@ -76,6 +77,35 @@ def test_an_update_that_changes_the_date_leaves_no_old_copy(table, typed):
     assert table.folders([DAYS[3]]) == untouched
 
 
+@pytest.mark.parametrize("stored", [100, 1000])
+def test_an_update_rewrites_one_file_however_large_its_date(table, typed, stored):
+    rows = typed(sale_on(1)).withColumn(
+        "transaction_id", F.expr(f"explode(cast(sequence(1, {stored}) AS array<string>))")
+    )
+    upsert_latest(table, rows, "transaction_id", rows_per_file=50)
+    before = set(table.read().inputFiles())
+    batch = typed(sale_on(2, transaction_id='"7"'), *(sale_on(0, transaction_id=f'"{key}"') for key in range(1, 99)))
+    upsert_latest(table, batch, "transaction_id", rows_per_file=50)
+    assert len(before - set(table.read().inputFiles())) == 1
+    compact(table)
+    assert_same_rows(
+        describe_dates(table).select("date", "row_count", "files"), [(DAYS[1], stored - 1, 1), (DAYS[2], 1, 1)]
+    )
+
+
+def test_an_upsert_merges_the_copies_that_appends_left(table, typed):
+    table.append(typed(sale_on(1), sale_on(1), sale_on(0), sale_on(1, transaction_id="null")))
+    upsert_latest(table, typed(sale_on(0)), "transaction_id")
+    assert_same_rows(table.read().select("transaction_id", "date"), [("t-0", DAYS[1]), (None, DAYS[1])])
+
+
+def test_stored_rows_are_narrowed_only_for_batches_small_enough_to_broadcast(spark, monkeypatch):
+    stored, batch = spark.range(1000).selectExpr("nullif(id, 0) AS id"), spark.sql("VALUES (5L), (NULL) AS batch(id)")
+    assert_same_rows(frames.narrowed(stored, batch, ["id"]), [(5,), (None,)])
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 1)
+    assert frames.narrowed(stored, batch, ["id"]) is stored
+
+
 def test_other_spellings_of_a_stored_row_add_nothing(table, typed):
     insert_absent(table, typed(sale(user_id="null", column_1="2"), sale(user_id="null", column_1="2.0")))
     insert_absent(table, typed(sale(user_id="null", column_1='"2"'), sale(user_id='""', column_1="2")))
@@ -159,8 +189,10 @@ def test_lineage_follows_a_long_chain(spark):
 
 
 def test_a_strict_load_writes_exactly_what_it_reports(lake, table, folder):
-    for _ in range(2):
-        report = load_files_strictly(folder.sale_archive(), SALE_COMPLETE_V1, lake, batch=Batch("january", 0))
+    with crashing_before(lake.table(SALE_COMPLETE_V1.key, "file_id bigint", role="loaded_files")):
+        load_files_strictly(folder.sale_archive(), SALE_COMPLETE_V1, lake)
+    report, again = (load_files_strictly(folder.sale_archive(), SALE_COMPLETE_V1, lake) for _ in range(2))
+    assert_same_rows(again, rows_of(report.where("failed")))
     discards, errors = (Table.find(lake.spark, f"{table.path}.{role}").read() for role in ("discards", "errors"))
     assert (table.read().count(), discards.count()) == tuple(report.selectExpr("sum(loaded)", "sum(discarded)").first())
     assert_same_rows(errors, rows_of(report.where("failed").select("file_id", "line_no", "verdict")))
