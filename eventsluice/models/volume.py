@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import product
 
 from pyspark.sql import DataFrame
 
+from eventsluice.functions.sql import constant
 from eventsluice.functions.times import instant, period_number
 from eventsluice.operators.frames import add_columns, summarize
+from eventsluice.runtime import materialize
 
 HOURS_PER_WEEK = 168
 
-# The hourly volumes at which an hour's own history gets half of the most weight it can have.
-_TRUST_IN_SHARED_HOUR = 30
-_TRUST_IN_OWN_HOUR = 300
+# The backtest chooses among these. ``reach`` is the most weight that an hour's own history can have, and
+# a trust is the hourly volume at which it gets half of that.
+_CANDIDATES = [
+    {"reach": reach, "shared_trust": shared, "own_trust": own}
+    for reach, shared, own in product((0.25, 0.5, 0.75, 1.0), (1, 10, 100, 1000), (1, 10, 100, 1000))
+]
 
 
 def forecast_week(deliveries: DataFrame, cutoff: datetime, weeks: int = 3) -> DataFrame:
@@ -21,15 +27,32 @@ def forecast_week(deliveries: DataFrame, cutoff: datetime, weeks: int = 3) -> Da
 
     Medians over the weeks keep recurring peaks and ignore one-off bursts, but are noisy where traffic
     is thin. So three estimates are blended by volume: a day-of-week times hour-of-day profile of all
-    traffic, that traffic's median for the hour, and the subscription's own median.
+    traffic, that traffic's median for the hour, and the subscription's own median. The blend is the one
+    that best predicts each of those weeks from the others, so there must be at least two.
 
     Returns ``hour_start``, ``forecast`` and the ``actual`` count so far for each subscription seen
     before the cutoff. Later deliveries affect only ``actual``.
     """
-    hours = _hourly_history(deliveries, cutoff, weeks)
-    shared_history = ", ".join(f"sum(history[{week}]) OVER (PARTITION BY slot)" for week in range(weeks))
+    if weeks < 2:
+        raise ValueError("a backtest needs at least two weeks")
+    hours = materialize(_hourly_history(deliveries, cutoff, weeks))
+    folds = hours.selectExpr("* EXCEPT (actual)", "posexplode(history) AS (fold, actual)")
+    folds = folds.selectExpr("* EXCEPT (history)", "filter(history, (n, week) -> week != fold) AS history")
+    errors = summarize(_forecasts(folds, weeks - 1, _CANDIDATES), "candidate", error="sum(abs(actual - forecast))")
+    best = errors.selectExpr("coalesce(min_by(candidate, struct(round(error, 6), candidate)), 0)").first()[0]
+    return _forecasts(add_columns(hours, fold="0"), weeks, [_CANDIDATES[best]]).selectExpr(
+        "subscription",
+        f"timestamp_seconds(unix_seconds({instant(cutoff)}) + slot * 3600) AS hour_start",
+        "actual",
+        "forecast",
+    )
+
+
+def _forecasts(hours: DataFrame, weeks: int, candidates: list[dict]) -> DataFrame:
+    """Each hour's ``forecast`` from the ``history`` of its ``fold``, once for every numbered ``candidate``."""
+    shared_history = ", ".join(f"sum(history[{week}]) OVER (PARTITION BY fold, slot)" for week in range(weeks))
     hours = add_columns(add_columns(hours, shared=f"array({shared_history})"), own_mean=_mean("history", weeks))
-    own_week = "PARTITION BY subscription"
+    own_week = "PARTITION BY fold, subscription"
     shared_mean = _mean("shared", weeks)
     hours = add_columns(
         hours,
@@ -38,13 +61,10 @@ def forecast_week(deliveries: DataFrame, cutoff: datetime, weeks: int = 3) -> Da
             sum({shared_mean}) OVER ({own_week}, slot DIV 24) * sum({shared_mean}) OVER ({own_week}, slot % 24),
             sum({shared_mean}) OVER ({own_week}))""",
     )
-    hours = add_columns(hours, prior=f"share * {_blend(_median('shared', weeks), 'profile', _TRUST_IN_SHARED_HOUR)}")
-    return hours.selectExpr(
-        "subscription",
-        f"timestamp_seconds(unix_seconds({instant(cutoff)}) + slot * 3600) AS hour_start",
-        "actual",
-        f"coalesce({_blend(_median('history', weeks), 'prior', _TRUST_IN_OWN_HOUR)}, 0D) AS forecast",
-    )
+    settings = constant(candidates, "array<struct<reach: double, shared_trust: int, own_trust: int>>")
+    hours = hours.selectExpr("*", f"posexplode({settings}) AS (candidate, blend)")
+    hours = add_columns(hours, prior=f"share * {_blend(_median('shared', weeks), 'profile', 'blend.shared_trust')}")
+    return add_columns(hours, forecast=f"coalesce({_blend(_median('history', weeks), 'prior', 'blend.own_trust')}, 0D)")
 
 
 def _hourly_history(deliveries: DataFrame, cutoff: datetime, weeks: int) -> DataFrame:
@@ -70,9 +90,6 @@ def _median(counts: str, length: int) -> str:
     return f"(sort_array({counts})[{(length - 1) // 2}] + sort_array({counts})[{length // 2}]) / 2"
 
 
-def _blend(observed: str, expected: str, trust: int) -> str:
-    """Move from ``expected`` towards ``observed``, the further the more traffic is expected.
-
-    It never goes beyond halfway, since weeks differ however much traffic there is.
-    """
-    return f"({expected} + 0.5D * ({observed} - {expected}) * {expected} / ({expected} + {trust}))"
+def _blend(observed: str, expected: str, trust: str) -> str:
+    """Move from ``expected`` towards ``observed``, the further the more traffic is expected."""
+    return f"({expected} + blend.reach * ({observed} - {expected}) * {expected} / ({expected} + {trust}))"

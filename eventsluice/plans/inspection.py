@@ -8,7 +8,7 @@ from eventsluice.functions.outcomes import outcome_of
 from eventsluice.functions.sql import literals
 from eventsluice.operators.gate import classify
 from eventsluice.operators.pairs import classify_pairs
-from eventsluice.operators.payloads import check_envelopes, decode_payloads, list_members
+from eventsluice.operators.payloads import check_envelopes, decode_payloads, list_members, open_payloads, with_envelope
 from eventsluice.reports.clocks import date_check_in_zones
 from eventsluice.reports.rejects import missing_fields
 from eventsluice.shipped import SALE_COMPLETE_V1
@@ -44,8 +44,12 @@ def envelope_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sales_past(spark: SparkSession, data_dir: str, verdict: str) -> DataFrame:
     """The sale deliveries that pass every check up to and including the one behind ``verdict``."""
-    classified = classify(DataFolder(spark, data_dir).sales().read(), SALE_COMPLETE_V1)
-    return classified.where(f"verdict IN ({literals(VERDICTS[VERDICTS.index(verdict) + 1 :])})")
+    opened = open_payloads(DataFolder(spark, data_dir).sales().read())
+    complete = opened.where(" AND ".join(f"members['{name}'] IS NOT NULL" for name in SALE_COMPLETE_V1.names))
+    if verdict == "missing_field":
+        return complete
+    later = literals(VERDICTS[VERDICTS.index(verdict) + 1 :])
+    return with_envelope(complete).where(f"envelope.fault IS NULL OR envelope.fault.verdict IN ({later})")
 
 
 def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:

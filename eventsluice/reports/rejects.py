@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from eventsluice.catalogue import Catalogue, by_subscription
 from eventsluice.functions.json_values import JsonValue
 from eventsluice.functions.outcomes import step_of, verdict_at
-from eventsluice.functions.sql import struct
+from eventsluice.functions.sql import constant
 from eventsluice.functions.times import day_of, period_number
 from eventsluice.operators.frames import add_columns, summarize
 from eventsluice.operators.gate import classify
-from eventsluice.operators.pairs import entries_reading, on_subscriptions
+from eventsluice.operators.pairs import on_subscriptions
 from eventsluice.operators.payloads import open_payloads
 from eventsluice.schema import EventSchema
 from eventsluice.verdicts import REJECTS
@@ -116,13 +116,18 @@ def find_incidents(pairs: DataFrame, min_rejects: int = 3, times_usual: int = 2)
 
 def missing_fields(deliveries: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Every declared field that a JSON object lacks, with the ``near_key`` that differs only in ASCII case."""
-    objects = open_payloads(on_subscriptions(deliveries, by_subscription(catalogue))).where("members IS NOT NULL")
-    gap = struct(schema_key="entry.key", field="wanted", position="index + 1")
-    gaps = f"array_compact(transform(entry.names, (wanted, index) -> IF(members[wanted] IS NULL, {gap}, NULL)))"
-    listed = objects.selectExpr(
-        "message_id",
-        "map_keys(members) AS sent",
-        f"inline(flatten(transform({entries_reading(catalogue)}, entry -> {gaps})))",
+    readers = by_subscription(catalogue)
+    declared: dict[str, dict[str, list]] = {subscription: {} for subscription in readers}
+    for schema in catalogue.subscribed():
+        for position, name in enumerate(schema.names, 1):
+            declared[schema.subscription].setdefault(name, []).append({"schema_key": schema.key, "position": position})
+    places = constant(declared, "map<string, map<string, array<struct<schema_key: string, position: int>>>>")
+    objects = open_payloads(on_subscriptions(deliveries, readers)).where("members IS NOT NULL")
+    # Both steps are generated code, so only the few messages that lack a field reach the loop below.
+    listed = (
+        objects.selectExpr("message_id", "subscription", "map_keys(members) AS sent")
+        .selectExpr("*", f"explode(array_except(map_keys({places}[subscription]), sent)) AS field")
+        .selectExpr("*", f"inline({places}[subscription][field])")
     )
     alike = f"octet_length(key) = octet_length(field) AND {_ascii_lower('key')} = lower(field)"
     return listed.selectExpr(
