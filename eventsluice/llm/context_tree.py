@@ -33,7 +33,9 @@ def byte_scores(grams: DataFrame, depth: int, work: Workspace) -> DataFrame:
         f"shiftleft(shiftright({byte} + 256, 8 - place), {8 * depth}) + (key & {(1 << 8 * depth) - 1}) AS node",
         f"bit_get({byte}, 7 - place) AS bit",
     )
-    counts = decisions.groupBy("node").agg(F.expr("sum(learnt * (1 - bit)) AS zeros"), F.expr("sum(learnt * bit) AS ones"))
+    counts = decisions.groupBy("node").agg(
+        F.expr("sum(learnt * (1 - bit)) AS zeros"), F.expr("sum(learnt * bit) AS ones")
+    )
     levels = [work.keep(counts.selectExpr("*", f"{_log_estimate()} AS weighted", "1D AS own"))]
     for _ in range(depth):
         levels.append(work.keep(_parents(levels[-1])))
@@ -51,7 +53,9 @@ def byte_scores(grams: DataFrame, depth: int, work: Workspace) -> DataFrame:
             "one + left_over * own * (ones + 0.5D) / (zeros + ones + 1) AS one",
             "left_over * (1 - own) AS left_over",
         )
-    return decisions.join(mixture, "node").groupBy("key", "uses").agg(F.expr("sum(log10(IF(bit = 0, zero, one))) AS score"))
+    return decisions.join(mixture, "node").groupBy("key", "uses").agg(
+        F.expr("sum(log10(IF(bit = 0, zero, one))) AS score")
+    )
 
 
 def _parents(nodes: DataFrame) -> DataFrame:
@@ -76,5 +80,6 @@ def _log_estimate() -> str:
 def _log_gamma(x: str) -> str:
     """Stirling's series, taken eight steps further out, where it is good to ten decimals."""
     z = f"({x} + 8)"
-    series = f"({z} - 0.5D) * ln({z}) - {z} + ln(2 * pi()) / 2 + (1 - (1 - 2 / (7 * {z} * {z})) / (30 * {z} * {z})) / (12 * {z})"
+    correction = f"(1 - (1 - 2 / (7 * {z} * {z})) / (30 * {z} * {z})) / (12 * {z})"
+    series = f"({z} - 0.5D) * ln({z}) - {z} + ln(2 * pi()) / 2 + {correction}"
     return f"({series} - ln({' * '.join(f'({x} + {step})' for step in range(8))}))"

@@ -194,7 +194,9 @@ def _search_block(index: DataFrame, windows: _Windows, slop: int) -> DataFrame:
                 row = {name: batch[name][place] for name in batch.schema.names}
                 yield _hits(row["segment"].as_py(), _Segment(row), shared.value, slop)
 
-    return index.mapInArrow(look_up, f"segment bigint, place bigint, {_DOCUMENT}, hit_spans {SPANS}, item_ids array<string>")
+    return index.mapInArrow(
+        look_up, f"segment bigint, place bigint, {_DOCUMENT}, hit_spans {SPANS}, item_ids array<string>"
+    )
 
 
 def _hits(number: int, segment: _Segment, windows: _Windows, slop: int) -> pa.RecordBatch:

@@ -53,7 +53,10 @@ def score_documents(docs: DataFrame, training: Column, depth: int = 4, head_size
         counts = docs.mapInArrow(partial(_count_events, depth=depth), "key bigint, learnt bigint, uses bigint")
         counts = work.keep(counts.groupBy("key").agg(F.sum("learnt").alias("learnt"), F.sum("uses").alias("uses")))
         census = counts.groupBy(F.expr("key < 0 AS word"), F.expr("floor(4 * log2(uses))")).agg(
-            *map(F.expr, ["min(uses) AS uses", "count(*) AS keys", "sum(learnt) AS total", "count_if(learnt > 0) AS known"])
+            *map(
+                F.expr,
+                ["min(uses) AS uses", "count(*) AS keys", "sum(learnt) AS total", "count_if(learnt > 0) AS known"],
+            )
         )
         census = sorted(census.collect(), key=lambda band: -band.uses)
         total, distinct = (sum(band[name] for band in census if band.word) for name in ("total", "known"))
@@ -154,7 +157,9 @@ def _score_common(
         (words, word_bounds), (grams, gram_bounds) = _word_events(batch["text"]), _byte_events(batch["text"], depth)
         word_places, gram_places = index.get_indexer(words), index.get_indexer(grams)
         rare_words, rare_grams = np.flatnonzero(word_places < 0), np.flatnonzero(gram_places < 0)
-        rows = np.append(np.searchsorted(word_bounds, rare_words, "right"), np.searchsorted(gram_bounds, rare_grams, "right"))
+        rows = np.append(
+            np.searchsorted(word_bounds, rare_words, "right"), np.searchsorted(gram_bounds, rare_grams, "right")
+        )
         rare = np.append(words[rare_words], grams[rare_grams])[np.argsort(rows, kind="stable")]
         known = (word_places >= 0) & (scores[word_places] > known_above)
         yield pa.record_batch(

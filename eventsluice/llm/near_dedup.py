@@ -81,7 +81,9 @@ def trees_for_recall(threshold: float, recall: float) -> int:
     if not 0 < recall < 1:
         raise ValueError("recall must lie strictly between 0 and 1")
     agreeing = np.arange(TOKENS + 1)
-    chances = np.array([math.comb(TOKENS, k) * threshold**k * (1 - threshold) ** (TOKENS - k) for k in range(TOKENS + 1)])
+    chances = np.array(
+        [math.comb(TOKENS, k) * threshold**k * (1 - threshold) ** (TOKENS - k) for k in range(TOKENS + 1)]
+    )
     always, sometimes = divmod(1 / threshold, 1)
     lost = np.zeros(TOKENS + 1)
     for _ in range(1 + FURTHER_STEPS):
@@ -117,7 +119,9 @@ def _descend(members: DataFrame, trees: int, threshold: float) -> DataFrame:
             node = mix((batch["bucket"].to_numpy()[row] + tree + 1).view(np.uint64) * ODD)
             for _ in range(LEVELS_PER_STEP):
                 paths = int(always) + (mix(node) < np.uint64(sometimes * 2.0**64))
-                row, choice = np.repeat(row, paths), mix(np.repeat(node, paths) + ranges(1, paths).view(np.uint64) * ODD)
+                row, choice = np.repeat(row, paths), mix(
+                    np.repeat(node, paths) + ranges(1, paths).view(np.uint64) * ODD
+                )
                 node = mix(choice + tokens[row, choice % np.uint64(TOKENS)])
             yield pa.record_batch(
                 {"parent": batch["bucket"].take(row), "bucket": node.view(np.int64), "item": batch["item"].take(row)}
@@ -136,7 +140,9 @@ def _branch_large_nodes(linker: Linker, work: Workspace, threshold: float, small
         children = linker.unsettled(work.keep(_descend(large.join(linker.items, "item"), SUBTREES, threshold)))
         # Each member of a node costs as many comparisons as the node has members outside its core.
         savings = large.selectExpr("bucket", "outside AS saved").union(children.selectExpr("parent", "-outside"))
-        dense = work.keep(savings.groupBy("bucket").agg(F.sum("saved").alias("saved")).where("saved <= 0").drop("saved"))
+        dense = work.keep(
+            savings.groupBy("bucket").agg(F.sum("saved").alias("saved")).where("saved <= 0").drop("saved")
+        )
         leaves += [members.where(f"outside <= {small}"), large.join(dense, "bucket", "left_semi")]
         members = work.keep(children.join(dense.toDF("parent"), "parent", "left_anti").drop("parent"))
     return reduce(DataFrame.unionByName, leaves, members)

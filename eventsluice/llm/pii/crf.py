@@ -37,7 +37,9 @@ class SkipChainCrf:
         texts, truth = map(list, zip(*islice(examples, max_examples)))
         graph = self._builder.build(texts, [pattern_spans(text) for text in texts])
         offsets = bounds_of([len(text) for text in texts])
-        labels = label_tokens(graph.start + offsets[graph.document], graph.end + offsets[graph.document], offsets, truth)
+        labels = label_tokens(
+            graph.start + offsets[graph.document], graph.end + offsets[graph.document], offsets, truth
+        )
         observed = np.eye(len(LABELS), dtype=np.float32)[:, labels]
         weights = (self.emissions, self.transitions)
         moments = [np.zeros((2, *part.shape)) for part in weights]
@@ -59,7 +61,9 @@ class SkipChainCrf:
         first, last = bounds[:-1], bounds[1:] - 1
         spans = [[(*span, True) for span in own] for own in patterns]
         for head, tail in zip(first[label[first] > 0], last[label[first] > 0]):
-            spans[graph.document[head]].append((LABELS[label[head]], int(graph.start[head]), int(graph.end[tail]), False))
+            spans[graph.document[head]].append(
+                (LABELS[label[head]], int(graph.start[head]), int(graph.end[tail]), False)
+            )
         return [sorted(own, key=lambda span: (span[1], LABELS.index(span[0]))) for own in spans]
 
     def _propagate(self, graph: Graph) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -71,7 +75,9 @@ class SkipChainCrf:
         beliefs = evidence = sum(self.emissions.take(feature, axis=1) for feature in graph.features)
         for _ in range(PASSES):
             # Messages come in pairs, so flipping the last bit of an index gives the opposite direction.
-            cavities = [_softmax(beliefs.take(sender, axis=1) - messages[way ^ 1]) for way, sender in enumerate(senders)]
+            cavities = [
+                _softmax(beliefs.take(sender, axis=1) - messages[way ^ 1]) for way, sender in enumerate(senders)
+            ]
             messages = [np.log(potential @ cavity) for potential, cavity in zip(potentials, cavities)]
             incoming = [np.bincount(receivers, row, evidence.shape[1]) for row in np.hstack(messages)]
             beliefs = evidence + np.array(incoming, np.float32)

@@ -14,7 +14,9 @@ from eventsluice.llm.pii.examples import made_up_examples
 
 DEFAULT_EXAMPLES = 400
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>"
-_SPAN_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}))
+_SPAN_TYPE = pa.list_(
+    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
+)
 
 
 @cache

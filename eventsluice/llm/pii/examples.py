@@ -46,7 +46,9 @@ class _Writer(random.Random):
 
     def word(self, shortest: int = 1) -> str:
         """Names are drawn like any other word, so that their length gives nothing away."""
-        letters = (self.choice("aeiou" if place % 2 else "bcdfghlmnprstv") for place in range(self.randint(shortest, 17)))
+        letters = (
+            self.choice("aeiou" if place % 2 else "bcdfghlmnprstv") for place in range(self.randint(shortest, 17))
+        )
         return "".join(letters)[: self.choice([3, 4, 7, 17])]
 
     def digits(self, count: int) -> str:

@@ -123,7 +123,9 @@ class GraphBuilder:
 
 def label_tokens(start: np.ndarray, end: np.ndarray, offsets: np.ndarray, spans: list[list[Span]]) -> np.ndarray:
     """For each token, the index in ``LABELS`` of a span that overlaps it. Each text's spans count from its offset."""
-    found = [(LABELS.index(kind), base + a, base + b) for base, own in zip(offsets.tolist(), spans) for kind, a, b in own]
+    found = [
+        (LABELS.index(kind), base + a, base + b) for base, own in zip(offsets.tolist(), spans) for kind, a, b in own
+    ]
     label, first, last = np.array(found, np.int64).reshape(-1, 3).T
     first, last = np.searchsorted(end, first, "right"), np.searchsorted(start, last)
     labels = np.zeros(len(start), np.int8)

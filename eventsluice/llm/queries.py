@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventsluice.llm.corpus import KEY, read_table
+from eventsluice.llm.corpus import read_table
 from eventsluice.llm.decontamination import find_contamination
 from eventsluice.llm.language import fit_languages, identify_languages
 from eventsluice.llm.linking import Similarity
@@ -42,7 +42,8 @@ def substring_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component, where a link is a Jaccard similarity of 0.85 between three-word shingles."""
-    return near_duplicates(read_table(spark, folder, "documents"), Similarity(words=3, threshold=0.85)).drop(*KEY)
+    found = near_duplicates(read_table(spark, folder, "documents"), Similarity(words=3, threshold=0.85))
+    return found.selectExpr("doc_id", "n_shingles", "component_id", "coalesce(doc_id = component_id, kept) AS kept")
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

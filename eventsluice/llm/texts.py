@@ -38,7 +38,9 @@ class Words(NamedTuple):
         return span_hashes(self.data, self.starts, self.ends)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that working memory follows ``size`` or one long text, not the batch."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
@@ -46,7 +48,9 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             yield batch.slice(start, end - start)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, column: str, size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Like ``slices`` for rows sorted by ``key``, but never cutting between rows of one key."""
     held: list[pa.RecordBatch] = []
     for batch in slices(batches, column, size):
@@ -124,7 +128,9 @@ def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
 
 def span_lists(bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """One list of ``(start, end)`` per group."""
-    return lists(bounds, pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in (starts, ends)], ["start", "end"]))
+    return lists(
+        bounds, pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in (starts, ends)], ["start", "end"])
+    )
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -13,7 +13,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()})
+SCHEMA = pa.schema(
+    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+)
 
 # Names that the operators use themselves, for intermediate or result columns.
 CLASHING = """item other bucket piece start end spans doc_key text_key digest signature key row rank count score
@@ -43,7 +45,9 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 def write_folder(folder: Path, rows: Iterable[tuple], items: Iterable[tuple] = ()) -> str:
     pq.write_table(table_of(rows), folder / "documents.parquet")
     schema = pa.schema({"item_id": pa.int64(), "text": pa.string()})
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, item)) for item in items], schema), folder / "benchmark.parquet")
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, item)) for item in items], schema), folder / "benchmark.parquet"
+    )
     return str(folder)
 
 

@@ -47,7 +47,9 @@ def test_the_sample_corpus_equals_brute_force(spark):
 
 def test_odd_rows_and_odd_items(spark, tmp_path):
     words = prose("item", 14).split()
-    items = [(2, " ".join(words)), (10, " ".join(words[2:])), (3, "One!"), (3, "One!"), (4, None), (5, "?!"), (6, "ab " * 50)]
+    items = [
+        (2, " ".join(words)), (10, " ".join(words[2:])), (3, "One!"), (3, "One!"), (4, None), (5, "?!"), (6, "ab " * 50)
+    ]
     items += [(None, "日本語 🙂"), (7, prose("twice", 70)), (7, prose(("long", 1500), 90))]
     rows = odd_rows() + [(1, " ".join(words[:5])), (2, " ".join(words[5:])), (3, "x_" + ",\n".join(words) + " y")]
     same_rows(benchmark_contamination(spark, write_folder(tmp_path, rows, items)).collect(), summaries(rows, items))
@@ -59,7 +61,9 @@ def test_phrases_and_near_phrases_in_any_segments_and_blocks(spark, slop, block_
     items = [(item, " ".join(prose(-item, 1, "abcdef"))) for item in range(1, 12)]
     index = store(build_index(documents(spark, rows), segment_bytes=700))
     found = search(index, spark.createDataFrame(items, ITEMS), 4, slop, block_bytes).collect()
-    hits = [(row.doc_id, row.n_words, [i for span in row.hit_spans for i in range(*span)], row.item_ids) for row in found]
+    hits = [
+        (row.doc_id, row.n_words, [i for span in row.hit_spans for i in range(*span)], row.item_ids) for row in found
+    ]
     same_rows(hits, brute_force(rows, items, 4, slop))
 
 

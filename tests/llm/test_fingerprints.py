@@ -27,7 +27,9 @@ def test_fingerprints_equal_brute_force_on_odd_rows(spark):
 
 def test_order_does_not_matter_but_repeats_and_case_do(spark):
     rows = list(enumerate(["a\nb\nc", "c\n\na\nb\n", "a\nb\nc\nc", "a\nb\nC"]))
-    first, shuffled, repeated, changed = (row.fingerprint for row in sorted(with_fingerprints(documents(spark, rows)).collect()))
+    first, shuffled, repeated, changed = (
+        row.fingerprint for row in sorted(with_fingerprints(documents(spark, rows)).collect())
+    )
     assert first == shuffled and len({first, repeated, changed}) == 3
 
 

@@ -41,7 +41,9 @@ def baseline(rows):
 
 
 def check_baseline(found, rows):
-    actual, expected = (sorted(side, key=lambda row: (repr(row[:5]), row[5])) for side in ([row[:6] for row in found], baseline(rows)))
+    actual, expected = (
+        sorted(side, key=lambda row: (repr(row[:5]), row[5])) for side in ([row[:6] for row in found], baseline(rows))
+    )
     assert [row[:5] for row in actual] == [row[:5] for row in expected]
     assert [row[5] for row in actual] == pytest.approx([row[5] for row in expected], rel=1e-9)
 
@@ -57,7 +59,10 @@ def test_scores_equal_the_definition_whether_events_are_broadcast_or_joined(spar
     counts = Counter(token for doc, text in rows if doc < 4 for token in [*words_of(text), None])
     for row in found:
         text = dict(rows)[row.doc_id]
-        steps = [weighted([*trees[bits], (context, bit)]) - weighted(trees[bits]) for bits, context, bit in decisions(text, depth)]
+        steps = [
+            weighted([*trees[bits], (context, bit)]) - weighted(trees[bits])
+            for bits, context, bit in decisions(text, depth)
+        ]
         assert row.score == pytest.approx(sum(steps) / math.log(10), rel=1e-7)
         assert row.bits_per_byte == pytest.approx(-8 * np.mean(steps) / math.log(2), rel=1e-7)
         own = np.array([counts[token] for token in [*words_of(text), None]])

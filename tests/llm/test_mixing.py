@@ -17,7 +17,10 @@ def assert_fair(order, weights):
     given_so_far = Counter()
     for slots, source in enumerate(order, 1):
         given_so_far[source] += 1
-        assert all(abs(given_so_far[name] - Fraction(slots * weight, sum(weights.values()))) < 1 for name, weight in weights.items())
+        assert all(
+            abs(given_so_far[name] - Fraction(slots * weight, sum(weights.values()))) < 1
+            for name, weight in weights.items()
+        )
 
 
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
@@ -38,7 +41,9 @@ def test_the_order_equals_a_slot_by_slot_scheduler(spark):
         done[expected[-1]] += 1
     assert [row.source for row in found] == [source for source in expected for _ in range(3)][:602]
     assert_fair(expected, weights)
-    assert all(row.release <= row.slot < row.deadline and row.target_weight == weights[row.source] / 21 for row in found)
+    assert all(
+        row.release <= row.slot < row.deadline and row.target_weight == weights[row.source] / 21 for row in found
+    )
     for source in weights:
         drawn = [(row.epoch, row.doc_id) for row in found if row.source == source]
         assert len(set(drawn)) == len(drawn)
@@ -47,7 +52,11 @@ def test_the_order_equals_a_slot_by_slot_scheduler(spark):
 
 def test_the_order_follows_the_seed_and_not_the_partitions(spark):
     def order(partitions, seed):
-        return sorted(mix_sources(documents(spark, ROWS).repartition(partitions), seed=seed).select("position", "doc_id").collect())
+        return sorted(
+            mix_sources(
+                documents(spark, ROWS).repartition(partitions), seed=seed
+            ).select("position", "doc_id").collect()
+        )
 
     assert order(1, seed=1) == order(5, seed=1) != order(5, seed=2)
 

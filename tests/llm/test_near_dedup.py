@@ -25,7 +25,9 @@ def brute_force(rows, width, threshold):
     docs = in_order(rows)
     sets = [shingles_of(words_of(text), width) for _, text in docs]
     firsts = first_of_component(sets, threshold)
-    results = {doc: (doc[0], len(own), docs[first][0], docs[first] == doc) for doc, own, first in zip(docs, sets, firsts)}
+    results = {
+        doc: (doc[0], len(own), docs[first][0], docs[first] == doc) for doc, own, first in zip(docs, sets, firsts)
+    }
     return [results[row[:2]] for row in rows]
 
 
@@ -41,9 +43,12 @@ def test_odd_rows_chains_and_pairs_at_the_threshold(spark):
     for pair in range(150):
         text = prose(pair, 54).split()
         # 40 of 50 shingles is exactly the threshold, and 39 just misses it.
-        rows += [(1000 + 2 * pair, " ".join(text)), (1001 + 2 * pair, " ".join(text[: 44 - pair % 2]).upper().replace("É", "é"))]
+        rows += [
+            (1000 + 2 * pair, " ".join(text)),
+            (1001 + 2 * pair, " ".join(text[: 44 - pair % 2]).upper().replace("É", "é")),
+        ]
     expected = brute_force(rows, 5, "0.8")
-    assert (1001, 40, 1000, False) in expected and (1003, 39, 1003, True) in expected and (100, 96, 71, False) in expected
+    assert {(1001, 40, 1000, False), (1003, 39, 1003, True), (100, 96, 71, False)} <= set(expected)
     same_rows(near_duplicates(documents(spark, rows)).select(COLUMNS).collect(), expected)
 
 
@@ -51,7 +56,9 @@ def test_large_nodes_branch_again_and_lose_no_link(spark, monkeypatch):
     steps, descend = [], near_dedup._descend
     monkeypatch.setattr(near_dedup, "_descend", lambda *arguments: steps.append(arguments[1]) or descend(*arguments))
     base, template = prose("base", 200), prose("template", 70)
-    rows = [(copy, altered(base, copy, 1 + copy % 6)) for copy in range(120)] + [(200 + copy, base) for copy in range(50)]
+    rows = [(copy, altered(base, copy, 1 + copy % 6)) for copy in range(120)] + [
+        (200 + copy, base) for copy in range(50)
+    ]
     for form in range(100):
         text = f"{template} {prose(('form', form), 30)}"
         rows += [(400 + 2 * form, text), (401 + 2 * form, altered(text, form, 1))]

@@ -38,11 +38,15 @@ def repeated_paragraphs(rows):
 
 def test_paragraphs_alone_equal_brute_force_with_odd_rows_and_crowded_buckets(spark):
     base, verse = prose("base", 150), "\n".join(prose(("verse", line), 6) for line in range(5))
-    rows = odd_rows() + [(copy, f"{prose(copy, 25)}\n\n{altered(base, copy, copy % 6)}\nshort line") for copy in range(150)]
+    rows = odd_rows() + [
+        (copy, f"{prose(copy, 25)}\n\n{altered(base, copy, copy % 6)}\nshort line") for copy in range(150)
+    ]
     rows += [(300, f"{verse}\n{prose('a', 30)}\n{verse}"), (301, f"{prose('b', 30)}\r\n{verse}\r\n")]
     found = remove_repeats(documents(spark, rows), passage_words=None, block_size=4).collect()
     expected = repeated_paragraphs(rows)
-    same_rows([(row.doc_id, list(map(tuple, row.removed_spans))) for row in found], [(row[0], expected[row]) for row in rows])
+    same_rows(
+        [(row.doc_id, list(map(tuple, row.removed_spans))) for row in found], [(row[0], expected[row]) for row in rows]
+    )
     results = {row.doc_id: row for row in found}
     assert results[6].text == f"{prose(6, 25)}\nshort line"
     assert (results[6].n_words, results[6].n_removed, results[6].n_spans) == (177, 150, 1)
@@ -52,7 +56,9 @@ def test_paragraphs_alone_equal_brute_force_with_odd_rows_and_crowded_buckets(sp
 def test_passages_inside_paragraphs_go_whole_and_nothing_else(spark):
     rows, expected = [], {}
     for doc in range(120):
-        passage, head, tail = prose(("passage", doc % 40), 50 + doc % 40), prose(("head", doc), 60), prose(("tail", doc), doc % 3 * 30)
+        passage, head, tail = prose(
+            ("passage", doc % 40), 50 + doc % 40
+        ), prose(("head", doc), 60), prose(("tail", doc), doc % 3 * 30)
         rows.append((doc, f"{head} {passage} {tail}".strip()))
         expected[doc] = rows[-1][1] if doc < 40 else f"{head} {tail}".strip()
     found = remove_repeats(documents(spark, rows + odd_rows())).collect()
@@ -66,11 +72,16 @@ def test_the_sample_corpus_loses_all_its_repeats_and_only_repeats(spark):
     seen = {26: set(), 50: set()}
     for (doc, text), paragraphs in repeated_paragraphs(sample_rows()).items():
         words, starts = words_of(text), [word.start() for word in re.finditer(rb"\S+", text.encode())]
-        removed, similar = ({i for i, at in enumerate(starts) if any(a <= at < b for a, b in spans)} for spans in (found[doc].removed_spans, paragraphs))
+        removed, similar = (
+            {i for i, at in enumerate(starts) if any(a <= at < b for a, b in spans)}
+            for spans in (found[doc].removed_spans, paragraphs)
+        )
         covered = {}
         for width, earlier in seen.items():
             runs = [hash(tuple(words[first : first + width])) for first in range(len(words) - width + 1)]
-            covered[width] = {i for first, run in enumerate(runs) if run in earlier for i in range(first, first + width)}
+            covered[width] = {
+                i for first, run in enumerate(runs) if run in earlier for i in range(first, first + width)
+            }
             earlier.update(runs)
         assert similar <= removed <= similar | covered[26]
         assert len(covered[50] - removed) <= len(covered[50]) // 2

@@ -39,7 +39,11 @@ def found_in(text, model=None):
 
 
 @settings(max_examples=1000)
-@given(st.lists(st.sampled_from([*"a@@.. -+(é", "b.c", "1.", "0255.", "256", "0", "0000", "+1 ", "4242"]), max_size=25).map("".join))
+@given(
+    st.lists(
+        st.sampled_from([*"a@@.. -+(é", "b.c", "1.", "0255.", "256", "0", "0000", "+1 ", "4242"]), max_size=25
+    ).map("".join)
+)
 def test_the_fast_patterns_equal_the_plain_ones(text):
     assert pattern_spans(text) == brute_force(text)
 
@@ -64,7 +68,9 @@ def test_held_out_examples_are_labelled_well():
 
 def test_skip_edges_carry_a_label_to_distant_mentions():
     later = f" {prose('filler', 3000)} and then Okafor left for Lisbon. Ask OKAFOR about it"
-    assert found_in("we met Dr. Amara Okafor today" + later) == [("name", "Amara Okafor"), ("name", "Okafor"), ("name", "OKAFOR")]
+    assert found_in("we met Dr. Amara Okafor today" + later) == [
+        ("name", "Amara Okafor"), ("name", "Okafor"), ("name", "OKAFOR")
+    ]
     assert found_in("we met nobody today" + later) == []
     assert default_model().find(["we met Dr. Okafor and Mrs.", "Okafor left"])[1] == []
 
@@ -74,14 +80,15 @@ def test_skip_edges_carry_a_label_to_distant_mentions():
 
 
 def test_secrets_and_numbers_are_found_again():
-    text = 'set token = "9f2c41d07be3a6c5" or ring +1 (555) 010-4477 in 2024, else 010-4477 with 9f2c41d07be3a6c5 not 77aa01bc9d3e5f60'
     secret = ("secret", "9f2c41d07be3a6c5")
+    text = f'set token = "{secret[1]}" or ring +1 (555) 010-4477 in 2024, else 010-4477 with {secret[1]} not 77aa01bc9d'
     assert found_in(text) == [secret, ("phone", "+1 (555) 010-4477"), ("phone", "010-4477"), secret]
 
 
 def test_beliefs_on_a_chain_are_the_exact_marginals():
     model, draw = SkipChainCrf(), np.random.default_rng(0)
-    model.emissions[:], model.transitions[:] = draw.normal(size=model.emissions.shape), draw.normal(size=model.transitions.shape)
+    for weights in (model.emissions, model.transitions):
+        weights[:] = draw.normal(size=weights.shape)
     graph = model._builder.build(["Ab Cd, Ef"], [[]])
     a, b, c = np.exp(model.emissions[:, graph.features].sum(axis=1)).T
     joint = np.einsum("i,j,k,ij,jk->ijk", a, b, c, np.exp(model.transitions[0]), np.exp(model.transitions[3]))
@@ -95,7 +102,10 @@ def test_odd_rows_and_overlapping_spans(spark):
     rows = odd_rows() + [(1, hard)]
     found = find_personal_data(documents(spark, rows)).collect()
     spans = [("email", 200_004, 200_015, True), ("ip", 200_007, 200_015, True)]
-    same_rows([(row.doc_id, list(map(tuple, row.spans))) for row in found], [(doc, []) for doc, _ in odd_rows()] + [(1, spans)])
+    same_rows(
+        [(row.doc_id, list(map(tuple, row.spans))) for row in found],
+        [(doc, []) for doc, _ in odd_rows()] + [(1, spans)],
+    )
 
     masked = mask_personal_data(documents(spark, rows))
     assert masked.columns == documents(spark, []).columns

@@ -39,7 +39,10 @@ def test_the_suffix_array_sorts_all_suffixes(symbols):
 
 def test_the_sample_corpus_equals_brute_force(spark):
     expected = brute_force(sample_rows(), 100)
-    digests = [(doc, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for doc, size, spans, kept in expected]
+    digests = [
+        (doc, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc, size, spans, kept in expected
+    ]
     same_rows(substring_repeats(spark, sample_folder()).collect(), digests)
 
 

@@ -31,7 +31,7 @@ def test_the_sample_corpus_equals_the_library(spark):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_odd_rows_and_every_kind_of_boundary(spark, tmp_path, name):
-    parts = [" ", " ", " ", "\n", "\t", " ", "\u0085", " ", "\x1c", "the", "à", "Å", "日", "'s", "'", "7", "!", "<|endoftext|>"]
+    parts = [*"   \n\t\u00a0\u0085\u2003\x1càÅ日'7!", "the", "'s", "<|endoftext|>"]
     rows = odd_rows() + [(doc, "".join(random.Random(doc).choices(parts, k=25))) for doc in range(800)]
     found = count_tokens(documents(spark, rows), tokenizer_file(name), str(tmp_path))
     same_rows(found.collect(), brute_force(rows, name))
@@ -40,7 +40,9 @@ def test_odd_rows_and_every_kind_of_boundary(spark, tmp_path, name):
 def test_only_distinct_misses_are_encoded_and_tokenizers_are_kept_apart(spark, tmp_path):
     def entries_after(texts, name="byte_bpe_50k.json"):
         rows = list(enumerate(texts))
-        same_rows(count_tokens(documents(spark, rows), tokenizer_file(name), str(tmp_path)).collect(), brute_force(rows, name))
+        same_rows(
+            count_tokens(documents(spark, rows), tokenizer_file(name), str(tmp_path)).collect(), brute_force(rows, name)
+        )
         return ds.dataset(tmp_path).count_rows()
 
     assert entries_after([]) == 0
