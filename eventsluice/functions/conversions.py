@@ -10,7 +10,7 @@ from dataclasses import replace
 
 from eventsluice.functions.json_values import JsonValue
 from eventsluice.functions.sql import first_match, literal
-from eventsluice.functions.times import END_SECOND, FIRST_SECOND, from_epoch_seconds
+from eventsluice.functions.times import from_epoch_micros, from_epoch_seconds
 
 # The spellings that a JSON string may use for each type.
 INTEGER_TEXT = r"-?[0-9]+"
@@ -88,16 +88,7 @@ def _to_timestamp(value: JsonValue) -> str:
     local = f"concat(substr({text}, 1, length({text}) - IF({has_offset}, 6, int(endswith({text}, 'Z')))), 'Z')"
     minutes = f"try_cast(try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE) AS int)"
     micros = f"unix_micros(try_cast({local} AS timestamp_ltz)) - IF({has_offset}, {minutes}, 0) * 60000000L"
-    parsed = f"timestamp_micros({micros})"
-    # Only on the first and last day of the calendar can an offset carry a time out of range.
-    return first_match(
-        [
-            (f"({_spelled(value, TIMESTAMP_TEXT)}) IS NOT TRUE", from_epoch_seconds(value.number)),
-            (f"{text} < '0001-01-02' AND {parsed} < timestamp_seconds({FIRST_SECOND})", "NULL"),
-            (f"{text} > '9999-12-31' AND {parsed} >= timestamp_seconds({END_SECOND})", "NULL"),
-        ],
-        parsed,
-    )
+    return f"IF({_spelled(value, TIMESTAMP_TEXT)}, {from_epoch_micros(micros)}, {from_epoch_seconds(value.number)})"
 
 
 _CONVERTERS = {

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from eventsluice.functions.sql import literal
 from eventsluice.functions.utf8 import strict_text
 
-# Tasks carry this module's code with them, so executors need only PyArrow.
+# Tasks carry this module's code with them, so executors need only what any of Spark's Arrow functions do.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Sizes that Spark's parser certainly takes. A number has up to three runs of digits.

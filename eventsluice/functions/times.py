@@ -57,6 +57,16 @@ def micros_between(earlier: str, later: str) -> str:
     return f"(unix_micros({later}) - unix_micros({earlier}))"
 
 
+def from_epoch_micros(micros: str) -> str:
+    """The timestamp of some epoch microseconds, or null outside years 1 to 9999.
+
+    Each end of that range is shifted to where a long overflows. Unlike comparisons, this names ``micros``
+    only once, which keeps the generated method short enough for the JVM to compile.
+    """
+    above, below = 2**63 - END_SECOND * 10**6, 2**63 + FIRST_SECOND * 10**6
+    return f"timestamp_micros(try_subtract(try_add({micros}, {above}L) - {above}L, {below}L) + {below}L)"
+
+
 def from_epoch_seconds(seconds: str) -> str:
     """The timestamp of a double of epoch seconds, or null outside years 1 to 9999.
 
