@@ -7,14 +7,15 @@ whose anchor occurs nowhere else can't repeat, and isn't sent at all.
 
 In a shard, identical pieces are folded into their first copy. The rest are suffix-sorted by DC3, and
 adjacent suffixes with equal windows form classes, of which only the earliest start is not a repeat.
-An anchor too common for one shard has its copies folded by Spark and is cut again by longer anchors, the
-last of which is the whole window.
+An anchor too common for one shard is spread over several. The windows that are first in theirs are cut
+into pieces by longer anchors, at last the whole window, and sorted again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ from eventsluice.llm.texts import (
     owners,
     ranges,
     rolling_hashes,
+    runs,
     slices,
     span_lists,
     union_of_spans,
@@ -55,8 +57,8 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100, shard_bytes:
     share a result, different texts under one id are ordered by their hash, and null ids come last. An
     empty table gives no rows, and other columns are ignored.
     """
-    if length < 1:
-        raise ValueError("length must be positive")
+    if not 0 < 4 * length <= shard_bytes:
+        raise ValueError("length must be positive, and a shard must hold at least four windows")
     with Workspace(docs.sparkSession) as work:
         repeats = store(reduce(DataFrame.union, _repeats(docs, work, length, shard_bytes)))
     columns = f"doc_id bigint, n_bytes bigint, removed_spans {SPANS}, kept binary"
@@ -67,25 +69,24 @@ def _repeats(docs: DataFrame, work: Workspace, length: int, shard_bytes: int) ->
     """Tables of the byte spans that repeated windows cover."""
     whole = keyed(docs).selectExpr(*KEY, "0 AS start", "binary(text) AS piece")
     places = _pieces(whole, length, -(-length // 3), with_bytes=False)
-    pieces = work.keep(cut_out(docs, _with_shared_anchor(places, work, shard_bytes)))
-    for width in (-(-2 * length // 3), length, None):
-        shards = pieces.where("NOT hot").repartition("anchor").sortWithinPartitions("anchor")
-        yield shards.mapInArrow(partial(_sort_shards, length=length, shard_bytes=shard_bytes), _SPAN)
-
-        hot = pieces.where("hot").selectExpr("piece", "struct(doc_key, text_key, start, end) AS place")
-        if hot.isEmpty():
+    pieces = cut_out(docs, work.keep(_with_shared_anchor(places, work, shard_bytes)))
+    sort = partial(_sort_shards, length=length, shard_bytes=shard_bytes)
+    for step in count(1):
+        shards = pieces.selectExpr("*", "anchor ^ pmod(xxhash64(doc_key, text_key, start), shards) AS shard")
+        shards = shards.repartition("shard").sortWithinPartitions("shard")
+        found = work.keep(shards.mapInArrow(sort, f"{_SPAN}, piece binary"))
+        yield found.where("piece IS NULL").drop("piece")
+        undecided = found.where("piece IS NOT NULL")
+        if undecided.isEmpty():
             return
-        firsts = work.keep(hot.groupBy("piece").agg(F.min("place").alias("first")))
-        yield hot.join(firsts, "piece").where("place <> first").select("place.*")
-        if width:
-            finer = work.keep(_pieces(firsts.select("first.*", "piece"), length, width, with_bytes=True))
-            pieces = work.keep(_with_shared_anchor(finer, work, shard_bytes))
+        finer = work.keep(_pieces(undecided, length, length - length // 3**step, with_bytes=True))
+        pieces = _with_shared_anchor(finer, work, shard_bytes)
 
 
 def _with_shared_anchor(pieces: DataFrame, work: Workspace, shard_bytes: int) -> DataFrame:
-    """The pieces whose anchor occurs more than once, marked ``hot`` if together they would overfill a shard."""
+    """The pieces whose anchor occurs more than once, with the number of ``shards`` that they fill."""
     totals = pieces.groupBy("anchor").agg(F.expr("sum(copies) AS copies"), F.expr("sum(end - start) AS size"))
-    shared = work.keep(totals.where("copies > 1").selectExpr("anchor", f"size > {shard_bytes} AS hot"))
+    shared = work.keep(totals.where("copies > 1").selectExpr("anchor", f"ceil(size / {shard_bytes}) AS shards"))
     return pieces.join(shared.hint("shuffle_hash"), "anchor")
 
 
@@ -105,7 +106,7 @@ def _pieces(stretches: DataFrame, length: int, width: int, with_bytes: bool) ->
             shift = batch["start"].to_numpy()[row] - offsets[row]
             columns = _spans(batch, row, start + shift, end + shift) | {"anchor": anchor, "copies": copies}
             if with_bytes:
-                columns["piece"] = pa.array([data[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())
+                columns["piece"] = _cut(data, start, end)
             yield pa.record_batch(columns)
 
     return stretches.mapInArrow(cut, f"{_SPAN}, anchor bigint, copies bigint" + ", piece binary" * with_bytes)
@@ -129,7 +130,8 @@ def _anchor_runs(data: bytes, whole: np.ndarray, first: int, length: int, width:
 
 
 def _sort_shards(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    for shard in whole_groups(batches, "anchor", "piece", shard_bytes):
+    """Spans of repeats, without a ``piece``, and pieces whose windows may still have an earlier start elsewhere."""
+    for shard in whole_groups(batches, "shard", "piece", shard_bytes):
         shard = shard.sort_by([(name, "ascending") for name in (*KEY, "start")])
         new_document = changes(shard["doc_key"].to_numpy()) | changes(shard["text_key"].to_numpy())
         # A place is the first row of its document in the upper half, and a byte offset in the lower.
@@ -144,7 +146,22 @@ def _sort_shards(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: in
         windows = _repeated_windows(shard["piece"].take(rivals), place[rivals], length)
 
         start, end = union_of_spans(np.append(place[copy], windows), np.append(stop[copy], windows + length))
-        yield pa.record_batch(_spans(shard, start >> 32, start & _OFFSET, end & _OFFSET))
+        repeats = _spans(shard, start >> 32, start & _OFFSET, end & _OFFSET)
+        yield pa.record_batch(repeats | {"piece": pa.nulls(len(start), pa.binary())})
+        spread = distinct[shard["shards"].to_numpy()[distinct] > 1]
+        if len(spread):
+            yield _without_windows(shard.take(spread), place[spread], windows, length)
+
+
+def _without_windows(pieces: pa.RecordBatch, places: np.ndarray, windows: np.ndarray, length: int) -> pa.RecordBatch:
+    """The pieces that remain when the windows at some places are taken out."""
+    data, offsets = joined(pieces["piece"])
+    row = owners(offsets)
+    whole = np.arange(len(data)) + length < offsets[row + 1]
+    start, end = runs(whole & ~np.isin(ranges(places, np.diff(offsets)), windows))
+    end += length - 1
+    shift = pieces["start"].to_numpy()[row[start]] - offsets[row[start]]
+    return pa.record_batch(_spans(pieces, row[start], start + shift, end + shift) | {"piece": _cut(data, start, end)})
 
 
 def _repeated_windows(pieces: pa.Array, places: np.ndarray, length: int) -> np.ndarray:
@@ -163,6 +180,10 @@ def _spans(batch: pa.RecordBatch, rows: np.ndarray, start: np.ndarray, end: np.n
     return keys | {"start": pa.array(start, pa.int32()), "end": pa.array(end, pa.int32())}
 
 
+def _cut(data: bytes, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    return pa.array([data[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())
+
+
 def _cut_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         data, offsets = joined(batch["text"])
