@@ -46,6 +46,8 @@ def slices(
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in portions(lengths + 16, size):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and Arrow's allocator would keep all that it has ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 from collections.abc import Callable, Iterator
 from importlib.metadata import version
 from pathlib import Path
@@ -53,6 +54,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
         for batch in slices(batches, size=_SLICE_BYTES):
             count = count or _counter(library, model.value)
             yield pa.record_batch({"digest": batch["digest"], "n_tokens": count(batch["text"])})
+            pa.default_memory_pool().release_unused()
 
     texts = docs.selectExpr("doc_id", "coalesce(string(text), '') AS text")
     texts = texts.withColumn("digest", F.expr("unhex(sha2(text, 256))"))
@@ -71,6 +73,8 @@ def _counter(library: str, content: bytes) -> Callable[[pa.Array], np.ndarray]:
     if library == "sentencepiece":
         processor = sentencepiece.SentencePieceProcessor(model_proto=content)
         return _in_portions(lambda texts: processor.encode(texts, num_threads=1))
+    # A task has one core, and each further thread would keep a heap of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
