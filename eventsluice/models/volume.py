@@ -14,11 +14,11 @@ from eventsluice.runtime import materialize
 
 HOURS_PER_WEEK = 168
 
-# The backtest chooses among these. ``reach`` is the most weight that an hour's own history can have, and
-# a trust is the hourly volume at which it gets half of that.
+# The backtest chooses among these, the most cautious first. ``reach`` is the most weight that an hour's own
+# history can have, and a trust is the hourly volume at which it gets half of that.
 _CANDIDATES = [
     {"reach": reach, "shared_trust": shared, "own_trust": own}
-    for reach, shared, own in product((0.25, 0.5, 0.75, 1.0), (1, 10, 100, 1000), (1, 10, 100, 1000))
+    for reach, shared, own in product((0.25, 0.5, 0.75, 1.0), (1000, 100, 10, 1), (1000, 100, 10, 1))
 ]
 
 
@@ -27,8 +27,8 @@ def forecast_week(deliveries: DataFrame, cutoff: datetime, weeks: int = 3) -> Da
 
     Medians over the weeks keep recurring peaks and ignore one-off bursts, but are noisy where traffic
     is thin. So three estimates are blended by volume: a day-of-week times hour-of-day profile of all
-    traffic, that traffic's median for the hour, and the subscription's own median. The blend is the one
-    that best predicts each of those weeks from the others, so there must be at least two.
+    traffic, that traffic's median for the hour, and the subscription's own median. The blend is the most
+    cautious one that predicts the last of those weeks from the earlier ones to within 1% of the best.
 
     Returns ``hour_start``, ``forecast`` and the ``actual`` count so far for each subscription seen
     before the cutoff. Later deliveries affect only ``actual``.
@@ -36,11 +36,11 @@ def forecast_week(deliveries: DataFrame, cutoff: datetime, weeks: int = 3) -> Da
     if weeks < 2:
         raise ValueError("a backtest needs at least two weeks")
     hours = materialize(_hourly_history(deliveries, cutoff, weeks))
-    folds = hours.selectExpr("* EXCEPT (actual)", "posexplode(history) AS (fold, actual)")
-    folds = folds.selectExpr("* EXCEPT (history)", "filter(history, (n, week) -> week != fold) AS history")
-    errors = summarize(_forecasts(folds, weeks - 1, _CANDIDATES), "candidate", error="sum(abs(actual - forecast))")
-    best = errors.selectExpr("coalesce(min_by(candidate, struct(round(error, 6), candidate)), 0)").first()[0]
-    return _forecasts(add_columns(hours, fold="0"), weeks, [_CANDIDATES[best]]).selectExpr(
+    earlier = hours.selectExpr("subscription", "slot", "history[0] AS actual", f"slice(history, 2, {weeks}) AS history")
+    errors = summarize(_forecasts(earlier, weeks - 1, _CANDIDATES), "candidate", error="sum(abs(actual - forecast))")
+    errors = dict(errors.collect())
+    best = min((candidate for candidate, error in errors.items() if error <= 1.01 * min(errors.values())), default=0)
+    return _forecasts(hours, weeks, [_CANDIDATES[best]]).selectExpr(
         "subscription",
         f"timestamp_seconds(unix_seconds({instant(cutoff)}) + slot * 3600) AS hour_start",
         "actual",
@@ -49,10 +49,10 @@ def forecast_week(deliveries: DataFrame, cutoff: datetime, weeks: int = 3) -> Da
 
 
 def _forecasts(hours: DataFrame, weeks: int, candidates: list[dict]) -> DataFrame:
-    """Each hour's ``forecast`` from the ``history`` of its ``fold``, once for every numbered ``candidate``."""
-    shared_history = ", ".join(f"sum(history[{week}]) OVER (PARTITION BY fold, slot)" for week in range(weeks))
+    """Each hour's ``forecast`` from its ``history``, once for every numbered ``candidate``."""
+    shared_history = ", ".join(f"sum(history[{week}]) OVER (PARTITION BY slot)" for week in range(weeks))
     hours = add_columns(add_columns(hours, shared=f"array({shared_history})"), own_mean=_mean("history", weeks))
-    own_week = "PARTITION BY fold, subscription"
+    own_week = "PARTITION BY subscription"
     shared_mean = _mean("shared", weeks)
     hours = add_columns(
         hours,
