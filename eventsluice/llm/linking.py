@@ -4,7 +4,8 @@ Units with equal shingle sets become one *item*. Items are compared in *tiles*:
 meet in a task, which takes the exact Jaccard similarity of all by a matrix product and returns only a
 spanning forest. First each item visits one tile, beside the least item it shares a bucket with. That
 settles most buckets, even huge ones of near copies, as their items are then connected or have met. The
-others are cut into blocks, and every two blocks meet, unless both lie in the bucket's largest component.
+others are cut into blocks, and every two blocks meet, unless both lie in the bucket's largest component,
+its *core*. Buckets with the same core are first merged, where that saves comparisons.
 The result is as if every pair of every bucket had been compared.
 """
 
@@ -40,7 +41,7 @@ class Similarity:
             raise ValueError("shingles need at least one word, and the threshold must lie in (0, 1]")
 
     def forests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From ``tile``, ``item`` and ``piece``, sorted by tile, to links that connect what is similar."""
+        """From ``tile``, ``component`` and ``piece``, sorted by tile, to links between components with similar pieces."""
         bar = Fraction(self.threshold).limit_denominator(10**6)
         for batch in whole_groups(batches, "tile", "piece"):
             words = find_words(*joined(batch["piece"]))
@@ -51,7 +52,7 @@ class Similarity:
                 common = sets.overlaps(first, last)
                 union = sizes[first:last, None] + sizes[first:last] - common
                 pairs.append(np.argwhere(common * bar.denominator >= union * bar.numerator) + first)
-            items, roots = local_roots(*batch["item"].to_numpy()[np.concatenate(pairs)].T)
+            items, roots = local_roots(*batch["component"].to_numpy()[np.concatenate(pairs)].T)
             yield pa.record_batch({"item": items[items != roots], "other": roots[items != roots]})
 
 
@@ -84,16 +85,18 @@ class Linker:
         self._pieces = work.keep(cut_out(docs, wanted).select("item", "piece").dropDuplicates(["item"]))
         tile = f"xxhash64(host, pmod(xxhash64(item), ceil(`count` / {block_size}))) AS tile"
         visits = work.keep(visits.join(work.keep(visits.groupBy("host").count()), "host").selectExpr("item", "host", tile))
-        self._links = self._compare(visits.selectExpr("tile", "explode(array(item, host)) AS item").distinct())
+        seats = visits.selectExpr("tile", "explode(array(item, host)) AS item").distinct()
+        self._links = self._compare(seats.selectExpr("*", "item AS component"))
+        self._components = connected_components(self._links, work)
 
-        labelled = visits.join(connected_components(self._links, work), "item", "left")
+        labelled = visits.join(self._components, "item", "left")
         self._whereabouts = work.keep(labelled.selectExpr("item", "tile", "coalesce(component, item) AS component"))
         self.open_buckets = self.unsettled(members.drop("host"))
 
     def unsettled(self, members: DataFrame) -> DataFrame:
         """The members of buckets that span several tiles and components.
 
-        Each gains its bucket's ``size``, the number ``outside`` its largest component, and ``in_core``.
+        Each gains its ``component``, and its bucket's ``size``, ``core`` and number of members ``outside`` that.
         """
         members = members.join(self._whereabouts, "item")
         parts = members.groupBy("bucket", "component").agg(
@@ -106,30 +109,45 @@ class Linker:
             F.expr("min(low) < max(high) AS scattered"),
         )
         members = members.join(self._work.keep(buckets.where("outside > 0 AND scattered")), "bucket")
-        members = members.withColumn("in_core", F.expr("component = core"))
-        return self._work.keep(members.drop("tile", "component", "core", "scattered"))
+        return self._work.keep(members.drop("tile", "scattered"))
 
     def leaders(self, open_buckets: DataFrame) -> DataFrame:
         """Compare what is still open, and give each ``DIGEST`` its ``leader``: the least place in its component."""
+        components = self._components
+        if not open_buckets.isEmpty():
+            links = self._compare(self._block_pairs(self._merged_by_core(open_buckets)))
+            components = connected_components(self._links.union(links), self._work)
+        items = self.items.join(components, "item", "left")
+        firsts = items.where("component IS NOT NULL").groupBy("component").agg(F.min("place").alias("first"))
+        items = items.withColumn("component", F.coalesce("component", "item"))
+        items = items.join(self._work.keep(firsts), "component", "left")
+        return self._work.keep(items.selectExpr(*DIGEST, "coalesce(first, place) AS leader"))
+
+    def _merged_by_core(self, members: DataFrame) -> DataFrame:
+        """A large group of near copies is the core of a bucket in every band or tree, but need only travel once."""
+        merged = self._work.keep(members.select("core", "item", "component").distinct())
+        sizes = merged.groupBy("core").agg(F.expr("count(*) AS size"), F.expr("count_if(component <> core) AS outside"))
+        apart = members.groupBy("core").agg(F.expr("sum(double(outside)) AS comparisons"))
+        cheaper = self._work.keep(sizes.join(apart, "core").where("double(size) * outside <= comparisons"))
+        columns = ["bucket", "item", "component", "core", "size", "outside"]
+        merged = merged.join(cheaper, "core").withColumn("bucket", F.xxhash64("core")).select(*columns)
+        return merged.union(members.join(cheaper, "core", "left_anti").select(*columns))
+
+    def _block_pairs(self, members: DataFrame) -> DataFrame:
+        """Seats in the distinct tiles that pair each block outside a bucket's core with every other block."""
         outer, inner = f"ceil(outside / {self._block_size})", f"ceil((size - outside) / {self._block_size})"
-        block = f"IF(in_core, {outer} + pmod(xxhash64(item), {inner}), pmod(xxhash64(item), {outer})) AS block"
-        partner = f"explode(sequence(0, {outer} - 1 + IF(in_core, 0, {inner}))) AS partner"
-        tiles = (
-            open_buckets.selectExpr("bucket", "item", block, partner)
+        block = f"IF(component = core, {outer} + pmod(xxhash64(item), {inner}), pmod(xxhash64(item), {outer})) AS block"
+        partner = f"explode(sequence(0, {outer} - 1 + IF(component = core, 0, {inner}))) AS partner"
+        return (
+            members.selectExpr("bucket", "item", "component", block, partner)
             .where("block <> partner")
             .groupBy("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
-            .agg(F.expr("sort_array(collect_set(item)) AS items"))
-            .select("items")
+            .agg(F.expr("sort_array(collect_set(struct(item, component))) AS seats"))
+            .select("seats")
             .distinct()
+            .selectExpr("xxhash64(seats) AS tile", "inline(seats)")
         )
-        links = self._links.union(self._compare(tiles.selectExpr("xxhash64(items) AS tile", "explode(items) AS item")))
-
-        items = self.items.join(connected_components(links, self._work), "item", "left")
-        firsts = items.where("component IS NOT NULL").groupBy("component").agg(F.min("place").alias("first"))
-        items = items.withColumn("component", F.coalesce("component", "item"))
-        items = items.join(self._work.keep(firsts), "component", "left")
-        return self._work.keep(items.selectExpr(*DIGEST, "coalesce(first, place) AS leader"))
 
     def _compare(self, seats: DataFrame) -> DataFrame:
-        tiles = seats.join(self._pieces, "item").repartition("tile").sortWithinPartitions("tile")
+        tiles = seats.join(self._pieces, "item").drop("item").repartition("tile").sortWithinPartitions("tile")
         return self._work.keep(tiles.mapInArrow(self._similarity.forests, "item bigint, other bigint"))
