@@ -45,14 +45,16 @@ def repeated_passages(docs: DataFrame, work: Workspace, length: int) -> DataFram
 
     in_order = "OVER (PARTITION BY doc_key, text_key ORDER BY start)"
     inside = f"lag(end) {in_order} >= start AND lead(start) {in_order} <= end"
-    repeats = chosen.join(firsts, _SHINGLE).where("doc_key <> first.doc_key OR text_key <> first.text_key").distinct()
+    repeats = chosen.join(firsts, _SHINGLE).where("doc_key <> first.doc_key OR text_key <> first.text_key")
     repeats = work.keep(repeats.selectExpr("*", f"({inside}) IS NOT TRUE AS at_edge"))
 
     reach = _CONTEXT_BYTES_PER_WORD * length
     around = [f"greatest(first.start - {reach}, 0) AS start", f"first.end + {reach} AS end"]
     sources = repeats.where("at_edge").selectExpr(*_SHINGLE, "first", "first.doc_key", "first.text_key", *around)
     contexts = cut_out(docs, sources.distinct()).selectExpr(
-        *_SHINGLE, "substring(piece, 1, first.start - start) AS before", "substring(piece, first.end - start + 1) AS after"
+        *_SHINGLE,
+        "substring(piece, 1, first.start - start) AS before",
+        "substring(piece, first.end - start + 1) AS after",
     )
     edges = repeats.where("at_edge").join(work.keep(contexts.distinct()), _SHINGLE)
     return edges.unionByName(repeats.where("NOT at_edge"), True).select(*KEY, "start", "end", "before", "after")
@@ -94,4 +96,6 @@ def _chosen_shingles(docs: DataFrame, length: int) -> DataFrame:
                 }
             )
 
-    return keyed(docs).mapInArrow(choose, "doc_key bigint, text_key bigint, start int, end int, minhash bigint, checksum int")
+    return keyed(docs).mapInArrow(
+        choose, "doc_key bigint, text_key bigint, start int, end int, minhash bigint, checksum int"
+    )
