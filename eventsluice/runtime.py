@@ -20,6 +20,10 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Listing a few months of partitions directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # A cached batch with few rows should not be written by as many tasks as a large one.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Each stream would get a class loader of its own, and compile the same generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Keep one sketch per producer or key in memory, instead of sorting the rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
 }
