@@ -115,7 +115,7 @@ class Linker:
         """Compare what is still open, and give each ``DIGEST`` its ``leader``: the least place in its component."""
         components = self._components
         if not open_buckets.isEmpty():
-            links = self._compare(self._block_pairs(self._merged_by_core(open_buckets)))
+            links = self._compare(self._block_pairs(DataFrame.union(*self.merge_by_core(open_buckets))))
             components = connected_components(self._links.union(links), self._work)
         items = self.items.join(components, "item", "left")
         firsts = items.where("component IS NOT NULL").groupBy("component").agg(F.min("place").alias("first"))
@@ -123,15 +123,18 @@ class Linker:
         items = items.join(self._work.keep(firsts), "component", "left")
         return self._work.keep(items.selectExpr(*DIGEST, "coalesce(first, place) AS leader"))
 
-    def _merged_by_core(self, members: DataFrame) -> DataFrame:
-        """A large group of near copies is the core of a bucket in every band or tree, but need only travel once."""
+    def merge_by_core(self, members: DataFrame, saving: float = 1) -> tuple[DataFrame, DataFrame]:
+        """Merge the buckets of a core where that takes ``saving`` times fewer comparisons; return those and the rest.
+
+        A large group of near copies is the core of a bucket in every band or tree, but need only travel once.
+        """
         merged = self._work.keep(members.select("core", "item", "component").distinct())
         sizes = merged.groupBy("core").agg(F.expr("count(*) AS size"), F.expr("count_if(component <> core) AS outside"))
         apart = members.groupBy("core").agg(F.expr("sum(double(outside)) AS comparisons"))
-        cheaper = self._work.keep(sizes.join(apart, "core").where("double(size) * outside <= comparisons"))
+        cheaper = self._work.keep(sizes.join(apart, "core").where(f"{saving}D * size * outside <= comparisons"))
         columns = ["bucket", "item", "component", "core", "size", "outside"]
         merged = merged.join(cheaper, "core").withColumn("bucket", F.xxhash64("core")).select(*columns)
-        return merged.union(members.join(cheaper, "core", "left_anti").select(*columns))
+        return merged, members.join(cheaper, "core", "left_anti").select(*columns)
 
     def _block_pairs(self, members: DataFrame) -> DataFrame:
         """Seats in the distinct tiles that pair each block outside a bucket's core with every other block."""

@@ -57,7 +57,7 @@ def near_duplicates(
         sketches = work.keep(sketches.selectExpr("*", "0 AS start", "octet_length(text) AS end").drop("text"))
         worded = sketches.where("n_shingles IS NOT NULL")
         linker = Linker(work, docs, worded, plant, similarity, block_size)
-        leaders = linker.leaders(_branch_large_nodes(linker, work, similarity.threshold, block_size))
+        leaders = linker.leaders(_branch_large_nodes(linker, work, trees, similarity.threshold, block_size))
         wordless = sketches.where("n_shingles IS NULL").selectExpr("*", f"{PLACE} AS leader")
         return store(
             worded.join(leaders, DIGEST)
@@ -130,9 +130,14 @@ def _descend(members: DataFrame, trees: int, threshold: float) -> DataFrame:
     return members.select("bucket", "item", "signature").mapInArrow(follow, "parent bigint, bucket bigint, item bigint")
 
 
-def _branch_large_nodes(linker: Linker, work: Workspace, threshold: float, small: int) -> DataFrame:
+def _branch_large_nodes(linker: Linker, work: Workspace, trees: int, threshold: float, small: int) -> DataFrame:
     """Replace large open nodes by their descendants, except where the documents are too alike to be parted."""
-    members, leaves = linker.open_buckets, []
+    if linker.open_buckets.where(f"outside > {small}").isEmpty():
+        return linker.open_buckets
+    # Pairs that meet in n of the trees' nodes would still meet n * (n * SUBTREES / trees) ** steps times.
+    # Where that is once or more, comparing them once right away is cheaper.
+    break_even = (trees / SUBTREES) ** (FURTHER_STEPS / (FURTHER_STEPS + 1))
+    *leaves, members = linker.merge_by_core(linker.open_buckets, saving=break_even)
     for _ in range(FURTHER_STEPS):
         large = members.where(f"outside > {small}")
         if large.isEmpty():
