@@ -5,7 +5,7 @@ meet in a task, which takes the exact Jaccard similarity of all by a matrix prod
 spanning forest. First each item visits one tile, beside the least item it shares a bucket with. That
 settles most buckets, even huge ones of near copies, as their items are then connected or have met. The
 others are cut into blocks, and every two blocks meet, unless both lie in the bucket's largest component,
-its *core*. Buckets with the same core are first merged, where that saves comparisons.
+its *core*. Buckets with the same core are first merged where that saves comparisons, and ``crowds`` split.
 The result is as if every pair of every bucket had been compared.
 """
 
@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from eventsluice.llm.components import connected_components, local_roots
 from eventsluice.llm.corpus import Workspace, cut_out
+from eventsluice.llm.crowds import split_crowds
 from eventsluice.llm.shingles import shingle_sets
 from eventsluice.llm.texts import changes, find_words, joined, whole_groups
 
 DIGEST = ["digest_high", "digest_low"]
 PLACE = "struct(doc_key, text_key, start, end)"
+_BLOCKS_IN_A_CROWD = 4
 
 
 @dataclass(frozen=True)
@@ -40,9 +42,13 @@ class Similarity:
         if self.words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("shingles need at least one word, and the threshold must lie in (0, 1]")
 
+    @property
+    def fraction(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def forests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From ``tile``, ``component`` and ``piece``, sorted by tile, to links between components with similar pieces."""
-        bar = Fraction(self.threshold).limit_denominator(10**6)
+        """From ``tile``, ``component`` and ``piece``, sorted by tile, to links between the components."""
+        bar = self.fraction
         for batch in whole_groups(batches, "tile", "piece"):
             words = find_words(*joined(batch["piece"]))
             sets = shingle_sets(words.hashes(), words.bounds[:-1], words.bounds[1:], self.words)
@@ -77,14 +83,16 @@ class Linker:
         self.items = work.keep(copies.withColumn("item", F.monotonically_increasing_id()))
 
         members = buckets(self.items.select("item", "signature"))
-        crowded = members.groupBy("bucket").agg(F.min("item").alias("host"), F.count("*").alias("size")).where("size > 1")
-        members = work.keep(members.join(work.keep(crowded.drop("size")).hint("shuffle_hash"), "bucket"))
+        shared = members.groupBy("bucket").agg(F.min("item").alias("host"), F.count("*").alias("size"))
+        shared = work.keep(shared.where("size > 1").drop("size"))
+        members = work.keep(members.join(shared.hint("shuffle_hash"), "bucket"))
 
         visits = work.keep(members.groupBy("item").agg(F.min("host").alias("host")))
         wanted = self.items.join(visits, "item", "left_semi").select("item", "place.*")
         self._pieces = work.keep(cut_out(docs, wanted).select("item", "piece").dropDuplicates(["item"]))
         tile = f"xxhash64(host, pmod(xxhash64(item), ceil(`count` / {block_size}))) AS tile"
-        visits = work.keep(visits.join(work.keep(visits.groupBy("host").count()), "host").selectExpr("item", "host", tile))
+        guests = work.keep(visits.groupBy("host").count())
+        visits = work.keep(visits.join(guests, "host").selectExpr("item", "host", tile))
         seats = visits.selectExpr("tile", "explode(array(item, host)) AS item").distinct()
         self._links = self._compare(seats.selectExpr("*", "item AS component"))
         self._components = connected_components(self._links, work)
@@ -115,7 +123,7 @@ class Linker:
         """Compare what is still open, and give each ``DIGEST`` its ``leader``: the least place in its component."""
         components = self._components
         if not open_buckets.isEmpty():
-            links = self._compare(self._block_pairs(DataFrame.union(*self.merge_by_core(open_buckets))))
+            links = self._compare(self._block_pairs(self._thinned(open_buckets)))
             components = connected_components(self._links.union(links), self._work)
         items = self.items.join(components, "item", "left")
         firsts = items.where("component IS NOT NULL").groupBy("component").agg(F.min("place").alias("first"))
@@ -124,7 +132,7 @@ class Linker:
         return self._work.keep(items.selectExpr(*DIGEST, "coalesce(first, place) AS leader"))
 
     def merge_by_core(self, members: DataFrame, saving: float = 1) -> tuple[DataFrame, DataFrame]:
-        """Merge the buckets of a core where that takes ``saving`` times fewer comparisons; return those and the rest.
+        """Merge the buckets of a core where that is ``saving`` times cheaper; return those, and the others.
 
         A large group of near copies is the core of a bucket in every band or tree, but need only travel once.
         """
@@ -136,6 +144,20 @@ class Linker:
         merged = merged.join(cheaper, "core").withColumn("bucket", F.xxhash64("core")).select(*columns)
         return merged, members.join(cheaper, "core", "left_anti").select(*columns)
 
+    def _thinned(self, members: DataFrame) -> DataFrame:
+        """Open buckets that hold the same links in fewer comparisons: merged by core, and with crowds split."""
+        members = self._work.keep(DataFrame.union(*self.merge_by_core(members)))
+        crowded = f"outside > {_BLOCKS_IN_A_CROWD * self._block_size}"
+        if members.where(crowded).isEmpty():
+            return members
+        crowds = members.where(crowded).select("bucket", "size", "item").join(self._pieces, "item")
+        plain, mixed = split_crowds(crowds, self._similarity.words, self._similarity.fraction, self._work)
+        sizes = mixed.groupBy("bucket").agg(F.expr("count(*) AS size"), F.expr("count_if(NOT frail) AS outside"))
+        # Frail members take the place of a core: they are compared only with the others.
+        mixed = mixed.join(self._work.keep(sizes), "bucket").join(self._whereabouts, "item")
+        mixed = mixed.withColumn("core", F.expr("IF(frail, component, NULL)")).select(*members.columns)
+        return members.where(f"NOT ({crowded})").union(mixed).unionByName(self.unsettled(plain))
+
     def _block_pairs(self, members: DataFrame) -> DataFrame:
         """Seats in the distinct tiles that pair each block outside a bucket's core with every other block."""
         outer, inner = f"ceil(outside / {self._block_size})", f"ceil((size - outside) / {self._block_size})"

@@ -1,6 +1,8 @@
 import itertools
+import random
 import re
 
+from eventsluice.llm import linking
 from eventsluice.llm.paragraph_dedup import remove_repeats, tune_bands
 from eventsluice.llm.queries import paragraph_repeats
 from tests.llm.support import (
@@ -53,6 +55,20 @@ def test_paragraphs_alone_equal_brute_force_with_odd_rows_and_crowded_buckets(sp
     assert [results[doc].text for doc in (301, 901, 902, 911)] == [prose("b", 30), None, "", ""]
 
 
+def test_crowds_on_a_template_are_split_without_losing_a_link(spark, monkeypatch):
+    calls, split = [], linking.split_crowds
+    monkeypatch.setattr(linking, "split_crowds", lambda *arguments: calls.append(1) or split(*arguments))
+    template, draw = prose("template", 60).split(), random.Random(0)
+    rows = []
+    for doc in range(400):
+        filling = prose(("filling", draw.randrange(150)), 22).split()[: draw.randint(3, 22)]
+        rows.append((doc, " ".join(template[draw.randrange(14) :] + filling)))
+    found = remove_repeats(documents(spark, rows), recall=0.999999, passage_words=None, block_size=8).collect()
+    expected = {doc for (doc, _), spans in repeated_paragraphs(rows).items() if spans}
+    assert calls and 100 < len(expected) < 350
+    assert {row.doc_id for row in found if row.n_removed} == expected
+
+
 def test_passages_inside_paragraphs_go_whole_and_nothing_else(spark):
     rows, expected = [], {}
     for doc in range(120):
