@@ -24,6 +24,7 @@ KEY = ["doc_key", "text_key"]
 KEY_SQL = ["coalesce(bigint(doc_id), 9223372036854775807) AS doc_key", "xxhash64(string(text)) AS text_key"]
 
 _SMALL_FILE_BYTES = range(1 << 20, 128 << 20)
+_ID_FILES_PER_CORE = 2
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows may be megabytes wide, so the writer checks its buffers early and keeps row groups small.
 _WRITE_OPTIONS = {
@@ -119,6 +120,10 @@ class Workspace:
         self._tables += 1
         return store(rows, f"{self._folder}/{self._tables}")
 
+    def keep_ids(self, rows: DataFrame) -> DataFrame:
+        """For rows of a few numbers. Partitions sized for texts would make a tiny file each, so tasks take several."""
+        return self.keep(rows.coalesce(_ID_FILES_PER_CORE * self._spark.sparkContext.defaultParallelism))
+
     def __enter__(self) -> Workspace:
         return self
 

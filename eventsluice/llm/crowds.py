@@ -46,12 +46,12 @@ def split_crowds(members: DataFrame, width: int, threshold: Fraction, work: Work
         F.expr("min(IF(frail, NULL, shingles)) AS smallest_sturdy"),
         F.expr("max(IF(frail, largest_partner, NULL)) AS reach_of_frail"),
     )
-    mixed = profiles.join(work.keep(limits), "bucket").where(
+    mixed = profiles.join(work.keep_ids(limits), "bucket").where(
         "IF(frail, smallest_sturdy <= largest_partner, shingles <= reach_of_frail)"
     )
     by_shingle = profiles.selectExpr("*", "explode(rare) AS shingle").selectExpr("xxhash64(bucket, shingle)", "item")
     plain = profiles.where("NOT frail").select("bucket", "item").union(by_shingle)
-    return work.keep(plain), work.keep(mixed.selectExpr("~bucket AS bucket", "item", "frail"))
+    return work.keep_ids(plain), work.keep_ids(mixed.selectExpr("~bucket AS bucket", "item", "frail"))
 
 
 def _profiles(batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:

@@ -84,21 +84,21 @@ class Linker:
 
         members = buckets(self.items.select("item", "signature"))
         shared = members.groupBy("bucket").agg(F.min("item").alias("host"), F.count("*").alias("size"))
-        shared = work.keep(shared.where("size > 1").drop("size"))
-        members = work.keep(members.join(shared.hint("shuffle_hash"), "bucket"))
+        shared = work.keep_ids(shared.where("size > 1").drop("size"))
+        members = work.keep_ids(members.join(shared.hint("shuffle_hash"), "bucket"))
 
-        visits = work.keep(members.groupBy("item").agg(F.min("host").alias("host")))
+        visits = work.keep_ids(members.groupBy("item").agg(F.min("host").alias("host")))
         wanted = self.items.join(visits, "item", "left_semi").select("item", "place.*")
         self._pieces = work.keep(cut_out(docs, wanted).select("item", "piece").dropDuplicates(["item"]))
         tile = f"xxhash64(host, pmod(xxhash64(item), ceil(`count` / {block_size}))) AS tile"
-        guests = work.keep(visits.groupBy("host").count())
-        visits = work.keep(visits.join(guests, "host").selectExpr("item", "host", tile))
+        guests = work.keep_ids(visits.groupBy("host").count())
+        visits = work.keep_ids(visits.join(guests, "host").selectExpr("item", "host", tile))
         seats = visits.selectExpr("tile", "explode(array(item, host)) AS item").distinct()
         self._links = self._compare(seats.selectExpr("*", "item AS component"))
         self._components = connected_components(self._links, work)
 
         labelled = visits.join(self._components, "item", "left")
-        self._whereabouts = work.keep(labelled.selectExpr("item", "tile", "coalesce(component, item) AS component"))
+        self._whereabouts = work.keep_ids(labelled.selectExpr("item", "tile", "coalesce(component, item) AS component"))
         self.open_buckets = self.unsettled(members.drop("host"))
 
     def unsettled(self, members: DataFrame) -> DataFrame:
@@ -116,8 +116,8 @@ class Linker:
             F.expr("max(struct(size, component)).component AS core"),
             F.expr("min(low) < max(high) AS scattered"),
         )
-        members = members.join(self._work.keep(buckets.where("outside > 0 AND scattered")), "bucket")
-        return self._work.keep(members.drop("tile", "scattered"))
+        members = members.join(self._work.keep_ids(buckets.where("outside > 0 AND scattered")), "bucket")
+        return self._work.keep_ids(members.drop("tile", "scattered"))
 
     def leaders(self, open_buckets: DataFrame) -> DataFrame:
         """Compare what is still open, and give each ``DIGEST`` its ``leader``: the least place in its component."""
@@ -128,25 +128,25 @@ class Linker:
         items = self.items.join(components, "item", "left")
         firsts = items.where("component IS NOT NULL").groupBy("component").agg(F.min("place").alias("first"))
         items = items.withColumn("component", F.coalesce("component", "item"))
-        items = items.join(self._work.keep(firsts), "component", "left")
-        return self._work.keep(items.selectExpr(*DIGEST, "coalesce(first, place) AS leader"))
+        items = items.join(self._work.keep_ids(firsts), "component", "left")
+        return self._work.keep_ids(items.selectExpr(*DIGEST, "coalesce(first, place) AS leader"))
 
     def merge_by_core(self, members: DataFrame, saving: float = 1) -> tuple[DataFrame, DataFrame]:
         """Merge the buckets of a core where that is ``saving`` times cheaper; return those, and the others.
 
         A large group of near copies is the core of a bucket in every band or tree, but need only travel once.
         """
-        merged = self._work.keep(members.select("core", "item", "component").distinct())
+        merged = self._work.keep_ids(members.select("core", "item", "component").distinct())
         sizes = merged.groupBy("core").agg(F.expr("count(*) AS size"), F.expr("count_if(component <> core) AS outside"))
         apart = members.groupBy("core").agg(F.expr("sum(double(outside)) AS comparisons"))
-        cheaper = self._work.keep(sizes.join(apart, "core").where(f"{saving}D * size * outside <= comparisons"))
+        cheaper = self._work.keep_ids(sizes.join(apart, "core").where(f"{saving}D * size * outside <= comparisons"))
         columns = ["bucket", "item", "component", "core", "size", "outside"]
         merged = merged.join(cheaper, "core").withColumn("bucket", F.xxhash64("core")).select(*columns)
         return merged, members.join(cheaper, "core", "left_anti").select(*columns)
 
     def _thinned(self, members: DataFrame) -> DataFrame:
         """Open buckets that hold the same links in fewer comparisons: merged by core, and with crowds split."""
-        members = self._work.keep(DataFrame.union(*self.merge_by_core(members)))
+        members = self._work.keep_ids(DataFrame.union(*self.merge_by_core(members)))
         crowded = f"outside > {_BLOCKS_IN_A_CROWD * self._block_size}"
         if members.where(crowded).isEmpty():
             return members
@@ -154,7 +154,7 @@ class Linker:
         plain, mixed = split_crowds(crowds, self._similarity.words, self._similarity.fraction, self._work)
         sizes = mixed.groupBy("bucket").agg(F.expr("count(*) AS size"), F.expr("count_if(NOT frail) AS outside"))
         # Frail members take the place of a core: they are compared only with the others.
-        mixed = mixed.join(self._work.keep(sizes), "bucket").join(self._whereabouts, "item")
+        mixed = mixed.join(self._work.keep_ids(sizes), "bucket").join(self._whereabouts, "item")
         mixed = mixed.withColumn("core", F.expr("IF(frail, component, NULL)")).select(*members.columns)
         return members.where(f"NOT ({crowded})").union(mixed).unionByName(self.unsettled(plain))
 

@@ -145,9 +145,9 @@ def _branch_large_nodes(linker: Linker, work: Workspace, trees: int, threshold:
         children = linker.unsettled(work.keep(_descend(large.join(linker.items, "item"), SUBTREES, threshold)))
         # Each member of a node costs as many comparisons as the node has members outside its core.
         savings = large.selectExpr("bucket", "outside AS saved").union(children.selectExpr("parent", "-outside"))
-        dense = work.keep(
+        dense = work.keep_ids(
             savings.groupBy("bucket").agg(F.sum("saved").alias("saved")).where("saved <= 0").drop("saved")
         )
         leaves += [members.where(f"outside <= {small}"), large.join(dense, "bucket", "left_semi")]
-        members = work.keep(children.join(dense.toDF("parent"), "parent", "left_anti").drop("parent"))
+        members = work.keep_ids(children.join(dense.toDF("parent"), "parent", "left_anti").drop("parent"))
     return reduce(DataFrame.unionByName, leaves, members)
