@@ -162,10 +162,10 @@ class Linker:
         """Seats in the distinct tiles that pair each block outside a bucket's core with every other block."""
         outer, inner = f"ceil(outside / {self._block_size})", f"ceil((size - outside) / {self._block_size})"
         block = f"IF(component = core, {outer} + pmod(xxhash64(item), {inner}), pmod(xxhash64(item), {outer})) AS block"
-        partner = f"explode(sequence(0, {outer} - 1 + IF(component = core, 0, {inner}))) AS partner"
+        partners = f"array_remove(sequence(0, {outer} - 1 + IF(component = core, 0, {inner})), block)"
         return (
-            members.selectExpr("bucket", "item", "component", block, partner)
-            .where("block <> partner")
+            members.selectExpr("*", block)
+            .selectExpr("bucket", "item", "component", "block", f"explode({partners}) AS partner")
             .groupBy("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
             .agg(F.expr("sort_array(collect_set(struct(item, component))) AS seats"))
             .select("seats")
