@@ -5,26 +5,38 @@ Each source is shuffled and cut into blocks of equally many documents. With weig
 the released block with the earliest deadline, so that after any number of slots each source is less than
 one block away from its share.
 
-Weights are whole-number shares of a period, after which the schedule repeats. One period is worked out
-as configuration, and a block finds its slot in it by arithmetic: documents are never sorted globally.
+Weights are whole-number shares of a period, after which the schedule repeats. So only one period is
+scheduled, and a block finds its slot by a join and arithmetic: documents are never sorted globally.
+Sources of equal share form a *tier*. They have the same deadlines and simply take turns, so the schedule
+needs one counter per tier, and a period of p slots has fewer than ``sqrt(2 p)`` tiers.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
 import math
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventsluice.runtime import collect_settings
+from eventsluice.runtime import materialize
 
-MAX_PERIOD = 10_000
+RESOLUTION = 10_000
+SLOTS_PER_SOURCE = 32
+_BYTES_PER_ROW = 64
+_SALTS = 4096
+_STRETCH = 256
 _ADDED = ["position", "slot", "block", "release", "deadline", "epoch", "target_weight"]
 
+# Which of the ``tiers`` gets ``slot``, when ``done`` counts the blocks that each has had before.
+_MOST_URGENT = """array_min(transform(tiers, (tier, place) -> IF(
+    done[place] DIV tier.members * period DIV tier.share <= slot,
+    struct(((done[place] DIV tier.members + 1) * period + tier.share - 1) DIV tier.share AS deadline, place AS place),
+    NULL))).place"""
+_DONE_AFTER_SLOT = f"transform(array({_MOST_URGENT}), chosen -> transform(done, (n, at) -> n + int(at = chosen)))[0]"
+
 
 def mix_sources(
     docs: DataFrame,
@@ -32,49 +44,61 @@ def mix_sources(
     total: int | None = None,
     block_size: int = 4,
     seed: int = 0,
+    broadcast_bytes: int = 16 << 20,
 ) -> DataFrame:
     """A training order of ``total`` rows, by default as many as ``docs`` has, with sources at their weights.
 
     Without ``weights``, a source weighs the square root of its number of rows. A source that is too small
     for its share starts over in a further ``epoch``; one that is too large gives a random part. Sources
-    without a positive weight are left out, and weights of absent sources are ignored. Ratios that would
-    need a period over ``MAX_PERIOD`` are rounded; ``target_weight`` is the weight in force.
+    without a positive weight are left out, and weights of absent sources are ignored. Ratios are rounded
+    where they would need a period over ``RESOLUTION`` slots, or ``SLOTS_PER_SOURCE`` for each source if that
+    is more; ``target_weight`` is the weight in force. The tables of sources and of one period's slots are
+    broadcast up to ``broadcast_bytes`` and shuffled beyond, which changes no result.
 
     Rows keep their columns and gain ``position`` (from 0, without gaps), ``slot``, ``block``, ``release``,
     ``deadline``, ``epoch`` and ``target_weight``, which replace columns of those names. Null is a source
-    of its own. Texts may be null, empty or long, as only rows are counted. Repeated rows and null ids
-    each take a place, tied deadlines go to the first source by name, and an empty table gives no rows.
+    of its own. Texts may be null, empty or long, as only rows are counted. Repeated rows and null ids each
+    take a place. Tied deadlines go to the heavier source, then the first by name. An empty table gives no rows.
     """
     if block_size < 1 or any(not 0 <= weight < math.inf for weight in (weights or {}).values()):
         raise ValueError("block_size must be positive, and weights finite and not negative")
-    sizes = {row["source"]: row["count"] for row in collect_settings(docs.groupBy("source").count())}
-    total = sum(sizes.values()) if total is None else total
-    if weights is None:
-        weights = {source: math.sqrt(size) for source, size in sizes.items()}
-    sources = sorted((name for name in sizes if weights.get(name, 0) > 0), key=lambda name: (name is None, name))
-    shares = whole_shares([weights[source] for source in sources])
-    period = max(1, sum(shares))
-    lanes = _constant_table(
-        docs,
-        "lane int, source string, size bigint, share bigint",
-        [(lane, source, sizes[source], shares[lane]) for lane, source in enumerate(sources)],
-    )
-    turns = _constant_table(docs, "lane int, turn bigint, phase bigint", earliest_deadline_first(shares))
-
+    # ``origin`` is the source as a join key that is never null, and by which null sorts last.
     rows = docs.drop(*_ADDED).selectExpr(
         "struct(*) AS row",
-        "string(source) AS origin",
+        "coalesce(concat('=', source), '~') AS origin",
         f"xxhash64({seed}, doc_id, IF(doc_id IS NULL, text, NULL)) AS draw",
     )
-    ranked = _ranked(rows.join(lanes, F.expr("origin <=> source")))
+    sizes = materialize(rows.groupBy("origin").agg(F.expr("count(*) AS size"), F.first("row.source").alias("source")))
+    size, lane_bytes = _sums(sizes, "size", f"octet_length(origin) + {_BYTES_PER_ROW}")
+    total = size if total is None else total
+    slots = -(-total // block_size)
+
+    shares = _root_shares(sizes) if weights is None else _given_shares(sizes, weights)
+    lanes = materialize(
+        shares.selectExpr(
+            "origin",
+            "size",
+            "share",
+            "count(*) OVER (PARTITION BY share) AS members",
+            "row_number() OVER (PARTITION BY share ORDER BY origin) - 1 AS member",
+        )
+    )
+    period = max(1, *_sums(lanes, "share"))
+    tiers = lanes.agg(F.expr("sort_array(collect_set(struct(share, members)), false) AS tiers"))
+    turns = materialize(earliest_deadline_first(tiers, slots).withColumnRenamed("slot", "phase"))
+    if period * _BYTES_PER_ROW <= broadcast_bytes:
+        turns = F.broadcast(turns)
+
+    rows = rows.join(F.broadcast(lanes), "origin") if lane_bytes <= broadcast_bytes else _salted_join(rows, lanes)
     # No source gets further than one block beyond its share, which bounds the epochs to generate.
-    reach = f"(({-(-total // block_size)} * share) DIV {period} + 1) * {block_size}"
+    reach = f"(({slots} * share) DIV {period} + 1) * {block_size}"
     return (
-        ranked.where(f"rank < {reach}")
+        _ranked(rows)
+        .where(f"rank < {reach}")
         .selectExpr("*", f"explode(sequence(0, ({reach} - 1 - rank) DIV size)) AS epoch")
         .selectExpr("*", f"(epoch * size + rank) DIV {block_size} AS block")
-        .selectExpr("*", "block % share AS turn")
-        .join(turns, ["lane", "turn"])
+        .selectExpr("*", "block % share * members + member AS turn")
+        .join(turns, ["share", "turn"])
         .selectExpr("*", f"block DIV share * {period} + phase AS slot")
         .selectExpr("*", f"slot * {block_size} + (epoch * size + rank) % {block_size} AS position")
         .where(f"position < {total}")
@@ -91,41 +115,90 @@ def mix_sources(
     )
 
 
+def earliest_deadline_first(mixtures: DataFrame, slots: int) -> DataFrame:
+    """Schedule one period, or its first ``slots``, for each row's ``tiers``: an array of ``share`` and ``members``.
+
+    Returns the other columns and, per ``slot``, the ``share`` of the tier that gets it and that tier's ``turn``
+    (from 0). Ties go to the earlier tier. A first fold notes the counters at the start of every stretch of
+    slots and a second fills the stretches in, so no row holds a whole period.
+    """
+    states = mixtures.withColumns(
+        {
+            "period": F.expr("aggregate(tiers, 0L, (total, tier) -> total + tier.share * tier.members)"),
+            "slot": F.expr("0L"),
+            "done": F.expr("transform(tiers, tier -> 0L)"),
+        }
+    )
+    for stride, reach in ((_STRETCH, "period"), (1, _STRETCH)):
+        end = f"least(slot + {reach}, period, {slots})"
+        states = _every_nth_state(states.where(f"slot < {end}"), stride, end)
+    others = [name for name in mixtures.columns if name != "tiers"]
+    chosen = states.withColumn("chosen", F.expr(_MOST_URGENT))
+    return chosen.selectExpr(*others, "tiers[chosen].share AS share", "done[chosen] AS turn", "slot")
+
+
 def whole_shares(weights: list[float]) -> list[int]:
     """Small positive integers in the ratios of ``weights``: exact where the period allows, else rounded."""
-    whole = math.fsum(weights)
-    parts = [Fraction(weight / whole).limit_denominator(100 * MAX_PERIOD) for weight in weights]
-    period = math.lcm(*(part.denominator for part in parts)) if all(parts) else MAX_PERIOD
-    return [max(1, round(part * min(period, MAX_PERIOD))) for part in parts]
-
-
-def earliest_deadline_first(shares: list[int]) -> list[tuple[int, int, int]]:
-    """``(source, block, slot)`` for every slot of one period."""
-    period = sum(shares)
-    released: list[list[tuple[int, int, int]]] = [[] for _ in range(period)]
-    for lane, share in enumerate(shares):
-        for block in range(share):
-            released[block * period // share].append((-(-(block + 1) * period // share), lane, block))
-    ready, order = [], []
-    for slot, blocks in enumerate(released):
-        for block in blocks:
-            heapq.heappush(ready, block)
-        order.append((*heapq.heappop(ready)[1:], slot))
-    return order
+    whole, longest = math.fsum(weights), _resolution(len(weights))
+    parts = [Fraction(weight / whole).limit_denominator(100 * longest) for weight in weights]
+    period = 1 if all(parts) else longest
+    for part in parts:
+        period = min(math.lcm(period, part.denominator), longest)
+    return [max(1, round(part * period)) for part in parts]
+
+
+def _resolution(sources: int) -> int:
+    return max(RESOLUTION, SLOTS_PER_SOURCE * sources)
+
+
+def _root_shares(sizes: DataFrame) -> DataFrame:
+    """Shares by the root of ``size``. The roots are summed as decimals, so that their order doesn't matter."""
+    sources, whole = _sums(sizes, "1", "CAST(sqrt(size) AS decimal(28, 9))")
+    scale = _resolution(sources) / float(whole or 1)
+    return sizes.withColumn("share", F.greatest(F.lit(1), F.round(F.sqrt("size") * scale).cast("bigint")))
+
+
+def _given_shares(sizes: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:
+    """Shares for the weighted sources that occur. No more names are fetched than the caller gave."""
+    spark, same = sizes.sparkSession, F.expr("string(source) <=> name")
+    wanted = _named_numbers(spark, {name: 1 for name, weight in weights.items() if weight > 0})
+    present = [row.name for row in sizes.join(wanted, same).select("name").collect()]
+    shares = whole_shares([weights[name] for name in present])
+    return sizes.join(_named_numbers(spark, dict(zip(present, shares))), same).withColumnRenamed("number", "share")
+
+
+def _every_nth_state(states: DataFrame, stride: int, end: str) -> DataFrame:
+    """Carry each row's ``slot`` and ``done`` on to ``end``, giving a row for every ``stride`` slots."""
+    starts = f"sequence(slot, {end} - 1, {stride})"
+    run = f"aggregate(sequence(start, start + {stride - 1}), element_at(seen, -1), (done, slot) -> {_DONE_AFTER_SLOT})"
+    seen = f"aggregate({starts}, array(done), (seen, start) -> array_append(seen, {run}))"
+    states = states.selectExpr("*", f"posexplode(slice({seen}, 1, size({starts}))) AS (step, state)")
+    states = states.withColumns({"slot": F.expr(f"slot + step * {stride}L"), "done": F.col("state")})
+    return states.drop("step", "state")
+
+
+def _salted_join(rows: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Join on ``origin`` with each source spread over many tasks. A lane is copied only for the salts it has."""
+    rows = rows.selectExpr("*", f"pmod(draw, {_SALTS}) AS salt")
+    return rows.join(rows.select("origin", "salt").distinct().join(lanes, "origin"), ["origin", "salt"])
 
 
 def _ranked(rows: DataFrame) -> DataFrame:
     """Number each source's rows by ``draw``. A source of n rows is cut into root-n ranges, numbered apart."""
     rows = rows.selectExpr("*", "floor((draw / pow(2, 64) + 0.5) * sqrt(size)) AS part")
-    before = "sum(`count`) OVER (PARTITION BY lane ORDER BY part) - `count` AS before"
-    parts = rows.groupBy("lane", "part").count().selectExpr("lane", "part", before)
-    rank = "before + row_number() OVER (PARTITION BY lane, part ORDER BY draw, xxhash64(row.text)) - 1 AS rank"
-    return rows.join(parts.hint("shuffle_hash"), ["lane", "part"]).selectExpr("row", "lane", "size", "share", rank)
-
-
-def _constant_table(docs: DataFrame, columns: str, rows: list[tuple]) -> DataFrame:
-    """Configuration rows as a broadcast SQL literal, which needs no Python on the executors."""
-    names = [column.split()[0] for column in columns.split(", ")]
-    text = json.dumps([dict(zip(names, row)) for row in rows])
-    table = F.inline(F.from_json(F.lit(text), f"array<struct<{columns}>>"))
-    return F.broadcast(docs.sparkSession.range(0, 1, 1, 1).select(table))
+    before = "sum(`count`) OVER (PARTITION BY origin ORDER BY part) - `count` AS before"
+    parts = rows.groupBy("origin", "part").count().selectExpr("origin", "part", before)
+    rank = "before + row_number() OVER (PARTITION BY origin, part ORDER BY draw, xxhash64(row.text)) - 1 AS rank"
+    rows = rows.join(parts.hint("shuffle_hash"), ["origin", "part"])
+    return rows.selectExpr("row", "size", "share", "members", "member", rank)
+
+
+def _sums(rows: DataFrame, *terms: str) -> tuple:
+    return tuple(rows.selectExpr(*(f"coalesce(sum({term}), 0)" for term in terms)).first())
+
+
+def _named_numbers(spark: SparkSession, numbers: Mapping[str | None, int]) -> DataFrame:
+    """Rows of ``name`` and ``number`` from a SQL literal, which needs no Python on the executors."""
+    text = json.dumps([{"name": name, "number": number} for name, number in numbers.items()])
+    table = F.inline(F.from_json(F.lit(text), "array<struct<name: string, number: bigint>>"))
+    return spark.range(0, 1, 1, 1).select(table)

@@ -1,11 +1,10 @@
+import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
-from eventsluice.llm.mixing import MAX_PERIOD, earliest_deadline_first, mix_sources, whole_shares
+from eventsluice.llm.mixing import RESOLUTION, earliest_deadline_first, mix_sources, whole_shares
 from eventsluice.llm.queries import source_mixture
 from tests.llm.support import documents, odd_rows, same_rows, sample_folder, sample_rows
 
@@ -23,9 +22,20 @@ def assert_fair(order, weights):
         )
 
 
-@given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
-def test_no_source_is_ever_a_whole_block_from_its_share(shares):
-    assert_fair([source for source, _, _ in earliest_deadline_first(shares)], dict(enumerate(shares)))
+def test_no_source_is_ever_a_whole_block_from_its_share(spark):
+    draw = random.Random(0)
+    cases = [[1], [1] * 8, [40] * 8, [700, 1, 1]]
+    cases += [[draw.randint(1, most) for _ in range(draw.randint(1, 8))] for most in (4, 40) for _ in range(150)]
+    tiers = [(case, list(Counter(shares).items())) for case, shares in enumerate(cases)]
+    mixtures = spark.createDataFrame(tiers, "mixture int, tiers array<struct<share: bigint, members: bigint>>")
+    orders = [[] for _ in cases]
+    for row in sorted(earliest_deadline_first(mixtures, slots=10**6).collect(), key=lambda row: row.slot):
+        assert row.slot == len(orders[row.mixture])
+        members = [source for source, share in enumerate(cases[row.mixture]) if share == row.share]
+        orders[row.mixture].append(members[row.turn % len(members)])
+    for order, shares in zip(orders, cases):
+        assert len(order) == sum(shares)
+        assert_fair(order, dict(enumerate(shares)))
 
 
 def test_the_order_equals_a_slot_by_slot_scheduler(spark):
@@ -61,6 +71,23 @@ def test_the_order_follows_the_seed_and_not_the_partitions(spark):
     assert order(1, seed=1) == order(5, seed=1) != order(5, seed=2)
 
 
+def test_very_many_sources_are_mixed_alike_with_and_without_broadcasts(spark):
+    docs = spark.range(24_000).selectExpr("id AS doc_id", "'' AS text", "IF(id % 2 = 0, NULL, string(id)) AS source")
+    found, shuffled = (
+        sorted(mix_sources(docs, block_size=1, broadcast_bytes=limit).collect(), key=lambda row: row.position)
+        for limit in (1 << 30, 0)
+    )
+    assert found == shuffled and [row.position for row in found] == list(range(24_000))
+    assert all(row.release <= row.slot < row.deadline for row in found)
+    drawn = Counter((row.source, row.target_weight) for row in found)
+    assert len(drawn) == 12_001 and all(abs(count - 24_000 * weight) < 1 for (_, weight), count in drawn.items())
+
+
+def test_nothing_is_drawn_without_a_weight_or_a_length(spark):
+    assert mix_sources(documents(spark, ROWS), {"absent": 1}).collect() == []
+    assert mix_sources(documents(spark, ROWS), total=0).collect() == []
+
+
 def test_odd_rows_each_take_one_place(spark):
     found = mix_sources(documents(spark, odd_rows())).collect()
     same_rows([(row.doc_id, row.text) for row in found], odd_rows())
@@ -78,6 +105,6 @@ def test_the_sample_corpus_is_mixed_without_python_or_a_single_partition(spark):
 
 def test_shares_are_exact_where_they_can_be(spark):
     assert whole_shares([0.5, 0.3, 0.2]) == [5, 3, 2] and whole_shares([2**0.5] * 3) == [1, 1, 1]
-    assert whole_shares([1, 1e-12]) == [MAX_PERIOD, 1]
+    assert whole_shares([1, 1e-12]) == [RESOLUTION, 1]
     with pytest.raises(ValueError):
         mix_sources(documents(spark, []), {"a": -1})
