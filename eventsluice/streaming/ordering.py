@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from eventsluice.operators.gate import classify
 from eventsluice.runtime import concurrently
 from eventsluice.schema import EventSchema
 from eventsluice.sinks.lake import Lake
-from eventsluice.sinks.table import Batch
+from eventsluice.sinks.table import Batch, WriteRefused
 from eventsluice.streaming.batches import start_batches
 
 _SLICE_SECONDS = 60
@@ -30,10 +31,13 @@ class OutOfOrderEvents:
 
     One key may hold a large share of the traffic, so its messages never meet in one task. They are
     scanned in slices of publish time, and only each slice's maximum is carried into the next.
+
+    Every ``fold_every`` batches, the marks are folded if at least half are superseded. They thus stay in
+    proportion to the keys, and folding never writes more rows than the batches themselves have.
     """
 
-    def __init__(self, lake: Lake, schema: EventSchema):
-        self.schema = schema
+    def __init__(self, lake: Lake, schema: EventSchema, fold_every: int = 8):
+        self.schema, self.fold_every = schema, fold_every
         self.flagged = lake.table(
             schema.key,
             "message_id bigint, ordering_key string, event_timestamp timestamp, newest_before timestamp, "
@@ -81,6 +85,10 @@ class OutOfOrderEvents:
             ],
         )
         self.marks.publish(staged, batch=batch)
+        if (batch.number + 1) % self.fold_every == 0 and _mostly_superseded(self.marks.read()):
+            # A conflict means that someone else has just folded them.
+            with suppress(WriteRefused):
+                self.fold_marks()
 
     def fold_marks(self) -> None:
         """Reduce the marks to one row per key, which shortens each batch's scan. The monitor may run meanwhile."""
@@ -88,6 +96,10 @@ class OutOfOrderEvents:
         self.marks.replace(folders, _latest(self.marks.scan(folders)))
 
 
+def _mostly_superseded(marks: DataFrame) -> bool:
+    return marks.selectExpr("count(*) >= greatest(2 * approx_count_distinct(ordering_key), 1)").first()[0]
+
+
 def _latest(marks: DataFrame) -> DataFrame:
     return summarize(marks, "ordering_key", newest="max(newest)", reached="max(reached)")
 

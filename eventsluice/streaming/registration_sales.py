@@ -22,8 +22,7 @@ class RegistrationSales:
     """Links each accepted registration to the accepted sales of its ordering key in the next 24 hours.
 
     Spark's own outer stream join needs a watermark, which would drop late events. Instead, the events
-    seen so far are kept in a table by date, and each batch is joined with those of its own keys and
-    of the dates around its own.
+    seen so far are kept in a table by date, and a batch shuffles only those that it could match or repeat.
     """
 
     def __init__(self, lake: Lake, name: str = "registration_sales"):
@@ -59,11 +58,10 @@ class RegistrationSales:
         """Events count as seen only after their matches are out, so a repeated batch finds the same ones."""
         if self.seen.holds(batch):
             return
-        nearby = events.selectExpr("explode(array(date - 1, date, date + 1)) AS date")
         with ExitStack() as held:
             old = self.seen.read([])
             if self.seen.folders():
-                old = held.enter_context(cached(narrowed(self.seen.read(days_in(nearby)), events, ["ordering_key"])))
+                old = held.enter_context(cached(self.related(events)))
             new = held.enter_context(cached(without_matches(events.distinct(), old, ["is_sale", "message_id"])))
             found = match_sales(new, old.union(new)).union(match_sales(old, new))
             _, staged = concurrently(
@@ -72,6 +70,20 @@ class RegistrationSales:
             )
             self.seen.publish(staged, batch=batch)
 
+    def related(self, events: DataFrame) -> DataFrame:
+        """The stored events that ``events`` deliver again, or could match by kind, key and date. A few others may stay.
+
+        A busy user's new sale thus fetches that user's registrations, but none of the earlier sales.
+        """
+        nearby = events.selectExpr("explode(array(date - 1, date, date + 1)) AS date")
+        identity = "xxhash64(0, is_sale, ordering_key, message_id)"
+        partners = (f"xxhash64(1, NOT is_sale, ordering_key, {day})" for day in ("date", "date + IF(is_sale, -1, 1)"))
+        wanted = events.selectExpr(f"explode(array({identity}, {', '.join(partners)})) AS handle")
+        offered = self.seen.read(days_in(nearby)).selectExpr(
+            "*", f"explode(array({identity}, xxhash64(1, is_sale, ordering_key, date))) AS handle"
+        )
+        return narrowed(offered, wanted, ["handle"]).drop("handle").distinct()
+
     def read(self) -> DataFrame:
         """Every match so far, and one row with null sale columns for each registration without one."""
         matches = self.matches.read()
