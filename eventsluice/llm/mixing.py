@@ -68,7 +68,7 @@ def mix_sources(
         "coalesce(concat('=', source), '~') AS origin",
         f"xxhash64({seed}, doc_id, IF(doc_id IS NULL, text, NULL)) AS draw",
     )
-    sizes = materialize(rows.groupBy("origin").agg(F.expr("count(*) AS size"), F.first("row.source").alias("source")))
+    sizes = materialize(rows.groupBy("origin", "row.source").agg(F.expr("count(*) AS size")))
     size, lane_bytes = _sums(sizes, "size", f"octet_length(origin) + {_BYTES_PER_ROW}")
     total = size if total is None else total
     slots = -(-total // block_size)
