@@ -100,7 +100,9 @@ def search(
         found = []
         for block in range(blocks):
             rows = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").collect()
-            found.append(work.keep(_search_block(index, _Windows(rows, window), slop)))
+            matched = _search_block(index, _Windows(rows, window), slop)
+            # The first block lists every document, so the others need only add their hits.
+            found.append(work.keep(matched.where("size(hit_spans) > 0") if block else matched))
         hits = reduce(DataFrame.union, found)
         if blocks > 1:
             hits = hits.groupBy("segment", "place", "doc_id", *KEY, "n_words").agg(
