@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventsluice.operators.pairs import on_subscriptions
 from eventsluice.operators.payloads import open_payloads
+from eventsluice.operators.tasks import in_bounded_tasks
 from eventsluice.runtime import cached, concurrently
 from eventsluice.sinks.table import Batch
 from eventsluice.sources.messages import is_mixed
@@ -38,6 +39,7 @@ class Cohort:
         return start_each_batch(deliveries, f"{first.name} and {len(others)} more", checkpoint, self._write, every)
 
     def _write(self, deliveries: DataFrame, number: int) -> None:
+        deliveries = in_bounded_tasks(deliveries)
         if "subscription" in deliveries.columns:
             # In runs of one subscription, the cached batch lets each consumer skip those of the others.
             deliveries = deliveries.sortWithinPartitions("subscription")
