@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventsluice import Catalogue, DeliveryFiles, EventSchema
+from eventsluice import Catalogue, DeliveryFiles, EventSchema, catalogue_fleet
 from eventsluice.shipped import SALE_COMPLETE_V1
 from eventsluice.streaming.fleet import Launch, LaunchPlan
 from tests.support import assert_same_rows, delivery, publish, sale
@@ -53,3 +53,9 @@ def test_launches_share_out_a_bulky_split(lake, bulky, cached_shares):
     plan.fleet.run()
     assert_same_rows(plan.report().select("launch_id", "loaded", "rejected"), [(1, SALES, 1), (2, SALES, 1)])
     assert_shared_out(cached_shares)
+
+
+def test_a_catalogue_shares_out_a_bulky_split(lake, bulky, cached_shares):
+    fleet = catalogue_fleet(TWO_VERSIONS, bulky, lake).run()
+    assert_same_rows(fleet.counts(), [(schema.key, SALES + 1, SALES, 1) for schema in TWO_VERSIONS])
+    assert_shared_out(cached_shares)
