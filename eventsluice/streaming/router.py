@@ -12,6 +12,7 @@ from eventsluice.operators.frames import summarize
 from eventsluice.operators.gate import rejected
 from eventsluice.operators.loading import append_per_schema, cached_by_schema
 from eventsluice.operators.pairs import classify_by_envelope
+from eventsluice.operators.tasks import in_bounded_tasks
 from eventsluice.runtime import concurrently
 from eventsluice.sinks.lake import Lake
 from eventsluice.sinks.table import Batch
@@ -25,19 +26,18 @@ class Router:
 
     def __init__(self, deliveries: DataFrame, catalogue: Catalogue, lake: Lake, name: str = "router"):
         self.name = name
-        self._classified = classify_by_envelope(deliveries, catalogue).selectExpr(
-            "* EXCEPT (payload)", "IF(verdict = 'accepted', NULL, payload) AS payload"
-        )
+        self._deliveries, self._catalogue = deliveries, catalogue
+        classified = self._classify(deliveries)
         self.tables = {schema: lake.events(schema) for schema in catalogue}
-        self.rejects = lake.table(name, rejected(self._classified).schema, role="rejects")
-        self._tally = lake.table(name, _tally(self._classified).schema, role="tally")
+        self.rejects = lake.table(name, rejected(classified).schema, role="rejects")
+        self._tally = lake.table(name, _tally(classified).schema, role="tally")
 
     def start(self, every: str | None = None) -> StreamingQuery:
         outputs = [self.rejects, self._tally, *self.tables.values()]
-        return start_batches(self._classified, self.name, outputs, self.write_batch, every, cache=False)
+        return start_batches(self._deliveries, self.name, outputs, self.write_batch, every, cache=False)
 
-    def write_batch(self, rows: DataFrame, batch: Batch) -> None:
-        with cached_by_schema(rows) as classified:
+    def write_batch(self, deliveries: DataFrame, batch: Batch) -> None:
+        with cached_by_schema(self._classify(in_bounded_tasks(deliveries))) as classified:
             concurrently(
                 classified.sparkSession,
                 [
@@ -47,6 +47,11 @@ class Router:
                 ],
             )
 
+    def _classify(self, deliveries: DataFrame) -> DataFrame:
+        return classify_by_envelope(deliveries, self._catalogue).selectExpr(
+            "* EXCEPT (payload)", "IF(verdict = 'accepted', NULL, payload) AS payload"
+        )
+
     def routes(self) -> DataFrame:
         """The ``deliveries`` written so far, per subscription, schema key and verdict."""
         return summarize(self._tally.read(), *_ROUTE, deliveries="sum(deliveries)")

@@ -5,6 +5,7 @@ import pytest
 from eventsluice import Catalogue, DeliveryFiles, EventSchema, catalogue_fleet
 from eventsluice.shipped import SALE_COMPLETE_V1
 from eventsluice.streaming.fleet import Launch, LaunchPlan
+from eventsluice.streaming.router import Router
 from tests.support import assert_same_rows, delivery, publish, sale
 
 SALES = 1500
@@ -59,3 +60,11 @@ def test_a_catalogue_shares_out_a_bulky_split(lake, bulky, cached_shares):
     fleet = catalogue_fleet(TWO_VERSIONS, bulky, lake).run()
     assert_same_rows(fleet.counts(), [(schema.key, SALES + 1, SALES, 1) for schema in TWO_VERSIONS])
     assert_shared_out(cached_shares)
+
+
+def test_the_router_shares_out_a_bulky_split(lake, bulky, cached_shares):
+    router = Router(bulky.stream(), SALES_ONLY, lake)
+    router.start().awaitTermination()
+    assert_same_rows(router.routes().select("verdict", "deliveries"), [("accepted", SALES), ("unrouted", 1)])
+    assert router.tables[SALE_COMPLETE_V1].read().count() == SALES
+    assert_shared_out(cached_shares)
