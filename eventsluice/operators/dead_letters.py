@@ -13,6 +13,7 @@ from eventsluice.operators.gate import WORKING_COLUMNS
 from eventsluice.operators.loading import append_per_schema, cached_by_schema
 from eventsluice.operators.merge import insert_absent, overwrite_keys
 from eventsluice.operators.pairs import classify_pairs
+from eventsluice.operators.tasks import in_bounded_tasks
 from eventsluice.runtime import concurrently, materialize
 from eventsluice.sinks.lake import Lake
 from eventsluice.sinks.table import origin
@@ -29,7 +30,7 @@ def replay(dead_letters: DataFrame, catalogue: Catalogue, lake: Lake) -> DataFra
     items = summarize(
         dead_letters, "subscription", "payload", message_id="min(message_id)", times_parked="count(DISTINCT message_id)"
     )
-    with cached_by_schema(classify_pairs(items, catalogue, keep_unread=True)) as pairs:
+    with cached_by_schema(classify_pairs(in_bounded_tasks(items), catalogue, keep_unread=True)) as pairs:
         report = materialize(
             pairs.selectExpr(
                 "message_id",

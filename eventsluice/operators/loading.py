@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventsluice.catalogue import Catalogue
+from eventsluice.catalogue import Catalogue, by_subscription
 from eventsluice.functions.outcomes import outcome_of, step_of, verdict_at
 from eventsluice.functions.sql import literal, quote, struct
 from eventsluice.operators.frames import add_columns, summarize
 from eventsluice.operators.gate import WORKING_COLUMNS, accepted, classify, for_writing, rejected, with_typed_row
 from eventsluice.operators.merge import insert_absent, overwrite_keys
-from eventsluice.operators.pairs import accepted_pairs, classify_pairs, entry_named
+from eventsluice.operators.pairs import accepted_pairs, classify_pairs, entry_named, on_subscriptions
+from eventsluice.operators.tasks import in_bounded_tasks
 from eventsluice.runtime import cached, concurrently, materialize
 from eventsluice.schema import STORED_TYPES, EventSchema
 from eventsluice.sinks.lake import Lake
@@ -60,7 +61,10 @@ def append_outcomes(
 
 
 def cached_by_schema(opened: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Cache messages in runs of one ``schema_key``, so that a scan for one schema skips the others."""
+    """Cache messages in runs of one ``schema_key``, so that a scan for one schema skips the others.
+
+    A task sorts and holds its whole share, so the messages should have been opened ``in_bounded_tasks``.
+    """
     return cached(opened.sortWithinPartitions("schema_key"))
 
 
@@ -98,6 +102,7 @@ def load_requiring_values(deliveries: DataFrame, catalogue: Catalogue, lake: Lak
 
     Naming the load with a ``batch`` makes it safe to run again after a failure.
     """
+    deliveries = in_bounded_tasks(on_subscriptions(deliveries, by_subscription(catalogue)))
     nulls = f"filter({entry_named(catalogue)}.required, wanted -> is_variant_null(members[wanted]))"
     checked = add_columns(accepted_pairs(deliveries, catalogue), null_fields=f"array_join({nulls}, ',')").selectExpr(
         "* EXCEPT (payload, verdict, field, offending_value)",

@@ -3,10 +3,12 @@
 import pytest
 
 from eventsluice import Catalogue, DeliveryFiles, EventSchema, catalogue_fleet
+from eventsluice.operators.dead_letters import replay
+from eventsluice.operators.loading import load_requiring_values
 from eventsluice.shipped import SALE_COMPLETE_V1
 from eventsluice.streaming.fleet import Launch, LaunchPlan
 from eventsluice.streaming.router import Router
-from tests.support import assert_same_rows, delivery, publish, sale
+from tests.support import assert_same_rows, delivery, publish, sale, settings_of
 
 SALES = 1500
 SALES_ONLY = Catalogue.of(SALE_COMPLETE_V1)
@@ -68,3 +70,16 @@ def test_the_router_shares_out_a_bulky_split(lake, bulky, cached_shares):
     assert_same_rows(router.routes().select("verdict", "deliveries"), [("accepted", SALES), ("unrouted", 1)])
     assert router.tables[SALE_COMPLETE_V1].read().count() == SALES
     assert_shared_out(cached_shares)
+
+
+def test_the_null_check_shares_out_a_bulky_split(lake, bulky, cached_shares):
+    assert load_requiring_values(bulky.read(), SALES_ONLY, lake).read().isEmpty()
+    assert lake.events(SALE_COMPLETE_V1).read().count() == SALES
+    assert_shared_out(cached_shares, SALES)
+
+
+def test_a_replay_shares_out_a_bulky_shuffle_partition(lake, bulky, cached_shares):
+    with settings_of(lake.spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert replay(bulky.read(), SALES_ONLY, lake).count() == SALES
+    assert lake.events(SALE_COMPLETE_V1).read().count() == SALES - 1
+    assert_shared_out(cached_shares, SALES)
