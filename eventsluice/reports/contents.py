@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventsluice.catalogue import Catalogue
+from eventsluice.catalogue import Catalogue, by_subscription
 from eventsluice.functions.outcomes import step_of, verdict_at
 from eventsluice.functions.sketches import distinct_sketch
 from eventsluice.functions.sql import quote
-from eventsluice.operators.frames import summarize
+from eventsluice.operators.frames import add_columns, summarize
 from eventsluice.operators.gate import classify
-from eventsluice.operators.pairs import accepted_pairs, field_values
+from eventsluice.operators.pairs import accepted_pairs, field_values, on_subscriptions
+from eventsluice.operators.tasks import TASK, deal, deal_messages, measure_tasks
 from eventsluice.shipped import REFUND_ISSUED_V1, SALE_COMPLETE_V1
 from eventsluice.sinks.lake import Lake
 from eventsluice.sinks.table import Batch
@@ -23,10 +24,14 @@ def profile_fields(deliveries: DataFrame, catalogue: Catalogue) -> DataFrame:
     The range is of a number itself, a string's length, a boolean as 0 or 1, a date's days since 1970
     and a timestamp's epoch seconds.
     """
-    values = field_values(accepted_pairs(deliveries, catalogue), catalogue)
+    tasks, _ = measure_tasks(on_subscriptions(deliveries, by_subscription(catalogue)))
+    values = field_values(deal_messages(accepted_pairs(deliveries, catalogue), tasks), catalogue, TASK)
     field = ("schema_key", "field", "field_type")
     whole = "coalesce(integer_value, bigint(boolean_value), unix_date(date_value), unix_micros(timestamp_value))"
-    distinct = summarize(values, *field, "string_value", "float_value", f"{whole} AS whole", n="count(*)")
+    value = (*field, "string_value", "float_value", "whole")
+    # A task holds all its distinct values, so both steps get tasks by size. The first folds the frequent values.
+    folded = summarize(add_columns(values, whole=whole), TASK, *value, n="count(*)").drop(TASK)
+    distinct = summarize(deal(folded, tasks, *value), TASK, *value, n="sum(n)")
     measure = "coalesce(float_value, length(string_value), IF(field_type = 'TIMESTAMP', whole / 1e6, whole))"
     return summarize(
         distinct.selectExpr(*field, "n", f"{measure} AS measure"),

@@ -5,6 +5,7 @@ import pytest
 from eventsluice import Catalogue, DeliveryFiles, EventSchema, catalogue_fleet
 from eventsluice.operators.dead_letters import replay
 from eventsluice.operators.loading import load_requiring_values
+from eventsluice.reports import contents
 from eventsluice.shipped import SALE_COMPLETE_V1
 from eventsluice.streaming.fleet import Launch, LaunchPlan
 from eventsluice.streaming.router import Router
@@ -83,3 +84,19 @@ def test_a_replay_shares_out_a_bulky_shuffle_partition(lake, bulky, cached_share
         assert replay(bulky.read(), SALES_ONLY, lake).count() == SALES
     assert lake.events(SALE_COMPLETE_V1).read().count() == SALES - 1
     assert_shared_out(cached_shares, SALES)
+
+
+def test_a_profile_groups_a_bulky_split_in_several_tasks(spark, bulky, monkeypatch):
+    shares, summarize = [], contents.summarize
+
+    def count_and_summarize(rows, *keys, **measures):
+        groups = summarize(rows, *keys, **measures)
+        if "string_value" in keys:
+            shares.extend([shares_of(rows), shares_of(groups)])
+        return groups
+
+    monkeypatch.setattr(contents, "summarize", count_and_summarize)
+    with settings_of(spark, {"spark.sql.shuffle.partitions": "1"}):
+        profile = contents.profile_fields(bulky.read(), SALES_ONLY).where("field = 'transaction_id'")
+        assert_same_rows(profile.select("row_count", "null_count", "distinct_values"), [(SALES, 0, SALES - 1)])
+    assert shares and all(max(step) < 0.6 * sum(step) for step in shares)
