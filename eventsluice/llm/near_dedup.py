@@ -138,6 +138,8 @@ def _branch_large_nodes(linker: Linker, work: Workspace, trees: int, threshold:
     # Where that is once or more, comparing them once right away is cheaper.
     break_even = (trees / SUBTREES) ** (FURTHER_STEPS / (FURTHER_STEPS + 1))
     *leaves, members = linker.merge_by_core(linker.open_buckets, saving=break_even)
+    # Every step below reads these, and would otherwise sift all open buckets again to find them.
+    members = work.keep_ids(members)
     for _ in range(FURTHER_STEPS):
         large = members.where(f"outside > {small}")
         if large.isEmpty():
@@ -150,4 +152,4 @@ def _branch_large_nodes(linker: Linker, work: Workspace, trees: int, threshold:
         )
         leaves += [members.where(f"outside <= {small}"), large.join(dense, "bucket", "left_semi")]
         members = work.keep_ids(children.join(dense.toDF("parent"), "parent", "left_anti").drop("parent"))
-    return reduce(DataFrame.unionByName, leaves, members)
+    return work.keep_ids(reduce(DataFrame.unionByName, leaves, members))

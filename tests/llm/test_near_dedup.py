@@ -1,6 +1,9 @@
+import re
+
 import pytest
 
 from eventsluice.llm import near_dedup
+from eventsluice.llm.corpus import Workspace
 from eventsluice.llm.linking import Similarity
 from eventsluice.llm.near_dedup import near_duplicates, trees_for_recall
 from eventsluice.llm.queries import near_duplicate_components
@@ -17,6 +20,7 @@ from tests.llm.support import (
     shingles_of,
     words_of,
 )
+from tests.test_physical_plans import plan_of
 
 COLUMNS = ["doc_id", "n_shingles", "component_id", "kept"]
 
@@ -67,6 +71,15 @@ def test_large_nodes_branch_again_and_lose_no_link(spark, monkeypatch):
     same_rows(found, brute_force(rows, 5, "0.8"))
 
 
+def test_unmerged_buckets_are_sifted_out_once_per_merge(spark, monkeypatch):
+    plans, keep = [], Workspace.keep
+    monkeypatch.setattr(Workspace, "keep", lambda work, rows: plans.append(plan_of(rows)) or keep(work, rows))
+    rows = [(form, f"{prose('template', 80)} {prose(('form', form), 20)}") for form in range(30)]
+    found = near_duplicates(documents(spark, rows), block_size=8).select(COLUMNS).collect()
+    same_rows(found, brute_force(rows, 5, "0.8"))
+    assert len(re.findall(r"Right keys \[1\]: \[core#\w+\]\nJoin type: LeftAnti", "".join(plans))) == 2
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
