@@ -7,7 +7,7 @@ from eventsluice.operators.dead_letters import replay
 from eventsluice.operators.loading import load_requiring_values
 from eventsluice.reports import contents
 from eventsluice.shipped import SALE_COMPLETE_V1
-from eventsluice.streaming.fleet import Launch, LaunchPlan
+from eventsluice.streaming.fleet import Launch, LaunchPlan, Rollout
 from eventsluice.streaming.router import Router
 from tests.support import assert_same_rows, delivery, publish, sale, settings_of
 
@@ -59,6 +59,13 @@ def test_launches_share_out_a_bulky_split(lake, bulky, cached_shares):
     assert_shared_out(cached_shares)
 
 
+def test_the_new_keys_of_a_refresh_share_out_a_bulky_split(lake, bulky, cached_shares):
+    rollout = Rollout(Catalogue.of(), TWO_VERSIONS, bulky, lake)
+    rollout.fleet.run()
+    assert_same_rows(rollout.report(bulky.read()), [(schema.key, "new", SALES, 1, 0) for schema in TWO_VERSIONS])
+    assert_shared_out(cached_shares)
+
+
 def test_a_catalogue_shares_out_a_bulky_split(lake, bulky, cached_shares):
     fleet = catalogue_fleet(TWO_VERSIONS, bulky, lake).run()
     assert_same_rows(fleet.counts(), [(schema.key, SALES + 1, SALES, 1) for schema in TWO_VERSIONS])
