@@ -66,6 +66,17 @@ def test_the_new_keys_of_a_refresh_share_out_a_bulky_split(lake, bulky, cached_s
     assert_shared_out(cached_shares)
 
 
+def test_the_continued_keys_of_a_refresh_share_out_a_bulky_split(lake, inbox, source, bulky, cached_shares):
+    publish(inbox, [delivery(SALES + 1, sale())])
+    catalogue_fleet(TWO_VERSIONS, source, lake).run()
+    cached_shares.clear()
+    bulky.read().write.parquet(str(inbox), mode="append")
+    rollout = Rollout(TWO_VERSIONS, TWO_VERSIONS, source, lake)
+    rollout.fleet.run()
+    assert_same_rows(rollout.report(source.read()), [(schema.key, "same", SALES + 1, 1, 0) for schema in TWO_VERSIONS])
+    assert_shared_out(cached_shares)
+
+
 def test_a_catalogue_shares_out_a_bulky_split(lake, bulky, cached_shares):
     fleet = catalogue_fleet(TWO_VERSIONS, bulky, lake).run()
     assert_same_rows(fleet.counts(), [(schema.key, SALES + 1, SALES, 1) for schema in TWO_VERSIONS])
