@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from eventsluice.catalogue import Catalogue, by_subscription
 from eventsluice.functions.outcomes import outcome_of, step_of, verdict_at
-from eventsluice.functions.sql import literal, quote, struct
+from eventsluice.functions.sql import literal, literals, quote, struct
 from eventsluice.operators.frames import add_columns, summarize
 from eventsluice.operators.gate import WORKING_COLUMNS, accepted, classify, for_writing, rejected, with_typed_row
 from eventsluice.operators.merge import insert_absent, overwrite_keys
@@ -35,10 +35,11 @@ def arranged_outcomes(outcomes: DataFrame) -> DataFrame:
 
 
 def append_outcomes(
-    outcomes: DataFrame, table: Table, rejects: Table, batch: Batch, origin: tuple[str, ...] = ()
+    outcomes: DataFrame, table: Table, rejects: Table, batch: Batch, origin: tuple[str, ...] = (), arranged: bool = True
 ) -> dict[str, int]:
     """Append a micro-batch of ``arranged_outcomes``: the accepted as typed rows, the others with their reason.
 
+    If they are not ``arranged`` yet, they should be cached, and each write shuffles just its own rows.
     ``origin`` holds the expression of an ``ORIGIN`` column, if the rows are to have one. Returns the rows
     written now for every verdict, zeros included. They are counted on their way, without a further pass.
     """
@@ -47,7 +48,8 @@ def append_outcomes(
         if target.holds(batch):
             return dict.fromkeys(verdicts, 0)
         seen, counts = Observation(), [F.expr(f"count_if(verdict = '{verdict}') AS {verdict}") for verdict in verdicts]
-        target.append(shape(outcomes.observe(seen, *counts)), batch, arranged=True)
+        rows = outcomes if arranged else arranged_outcomes(outcomes.where(f"verdict IN ({literals(verdicts)})"))
+        target.append(shape(rows.observe(seen, *counts)), batch, arranged=True)
         return seen.get
 
     loaded, refused = concurrently(

@@ -52,7 +52,9 @@ class Cohort:
         consumer = self.members[label]
         own = on_subscriptions(opened, [consumer.subscription]) if is_mixed(consumer.source) else opened
         try:
+            # Cached while still in bounded tasks: a shuffle by date gathers all rejects, and splits them
+            # only by their compressed size.
             with cached(consumer.outcomes_of(own)) as outcomes:
-                consumer.write_batch(outcomes, Batch(consumer.name, number))
+                consumer.write_batch(outcomes, Batch(consumer.name, number), arranged=False)
         except Exception as error:
             self.failures[label] = error

@@ -90,7 +90,7 @@ class Consumer:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start from the saved position. Each batch logs its rows by verdict, and leaves them in ``last_counts``."""
-        outcomes = self.outcomes_of(open_payloads(self.source.stream(self.subscription)))
+        outcomes = arranged_outcomes(self.outcomes_of(open_payloads(self.source.stream(self.subscription))))
         outputs, checkpoint = [self.table, self.rejects], common_checkpoint([self.position()])
         return start_batches(outcomes, self.name, outputs, self.write_batch, every, cache=False, checkpoint=checkpoint)
 
@@ -102,16 +102,15 @@ class Consumer:
     def outcomes_of(self, opened: DataFrame) -> DataFrame:
         """Check opened messages for ``write_batch``. A stream's progress shows ``rows`` for batches that have any."""
         classified = classify_opened(with_envelope(opened, self.zone), self.schema)
-        counted = for_writing(fail_on_errors(classified) if self.strict else classified).observe(
+        return for_writing(fail_on_errors(classified) if self.strict else classified).observe(
             "rows",
             F.expr("count(*) AS read"),
             F.expr("count_if(verdict = 'accepted') AS loaded"),
             F.expr("count_if(verdict != 'accepted') AS rejected"),
         )
-        return arranged_outcomes(counted)
 
-    def write_batch(self, outcomes: DataFrame, batch: Batch) -> None:
-        counts = self.last_counts = append_outcomes(outcomes, self.table, self.rejects, batch)
+    def write_batch(self, outcomes: DataFrame, batch: Batch, arranged: bool = True) -> None:
+        counts = self.last_counts = append_outcomes(outcomes, self.table, self.rejects, batch, arranged=arranged)
         reasons = "".join(f", {counts[verdict]} {verdict}" for verdict in REJECTS if counts[verdict])
         level = logging.WARNING if reasons else logging.INFO
         log.log(level, "%s, batch %d: %d accepted%s", self.name, batch.number, counts[ACCEPTED], reasons)

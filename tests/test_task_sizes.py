@@ -5,6 +5,7 @@ import pytest
 from eventsluice import Catalogue, DeliveryFiles, EventSchema, catalogue_fleet
 from eventsluice.operators.dead_letters import replay
 from eventsluice.operators.loading import load_requiring_values
+from eventsluice.operators.tasks import BYTES_PER_TASK
 from eventsluice.reports import contents
 from eventsluice.shipped import SALE_COMPLETE_V1
 from eventsluice.streaming.fleet import Launch, LaunchPlan, Rollout
@@ -14,6 +15,7 @@ from tests.support import assert_same_rows, delivery, publish, sale, settings_of
 SALES = 1500
 SALES_ONLY = Catalogue.of(SALE_COMPLETE_V1)
 TWO_VERSIONS = Catalogue.of(SALE_COMPLETE_V1, EventSchema.with_body("sale_complete_v0"))
+ONE_VERSION_AHEAD = Catalogue.of(SALE_COMPLETE_V1, EventSchema.with_body("sale_complete_v2", coupon="STRING"))
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +49,21 @@ def cached_shares(spark, monkeypatch) -> list[int]:
     return shares
 
 
+@pytest.fixture
+def cached_bytes(spark, monkeypatch) -> list[int]:
+    """Gathers how many bytes of payloads each task had cached, at any step."""
+    frame, sizes = type(spark.range(0)), []
+    unpersist = frame.unpersist
+
+    def weigh_and_unpersist(rows):
+        placed = rows.selectExpr("spark_partition_id() AS task", "coalesce(octet_length(payload), 0) AS size")
+        sizes.extend(size for _, size in placed.groupBy("task").sum("size").collect())
+        return unpersist(rows)
+
+    monkeypatch.setattr(frame, "unpersist", weigh_and_unpersist)
+    return sizes
+
+
 def assert_shared_out(shares: list[int], total: int = SALES + 1) -> None:
     assert sum(shares) == total and max(shares) < 0.6 * total
 
@@ -77,6 +94,19 @@ def test_the_continued_keys_of_a_refresh_share_out_a_bulky_split(lake, inbox, so
     assert_shared_out(cached_shares)
 
 
+def test_no_task_of_a_refresh_holds_all_rejects_of_a_key(lake, inbox, source, bulky, cached_bytes):
+    publish(inbox, [delivery(SALES + 1, sale(coupon='"c-1"'))])
+    catalogue_fleet(ONE_VERSION_AHEAD, source, lake).run()
+    bulky.read().write.parquet(str(inbox), mode="append")
+    rollout = Rollout(ONE_VERSION_AHEAD, ONE_VERSION_AHEAD, source, lake)
+    rollout.fleet.run()
+    assert_same_rows(
+        rollout.report(source.read()),
+        [("sale_complete_v1", "same", SALES + 1, 1, 0), ("sale_complete_v2", "same", 1, SALES + 1, 0)],
+    )
+    assert 0 < max(cached_bytes) <= BYTES_PER_TASK
+
+
 def test_a_catalogue_shares_out_a_bulky_split(lake, bulky, cached_shares):
     fleet = catalogue_fleet(TWO_VERSIONS, bulky, lake).run()
     assert_same_rows(fleet.counts(), [(schema.key, SALES + 1, SALES, 1) for schema in TWO_VERSIONS])
