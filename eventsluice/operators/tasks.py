@@ -18,18 +18,27 @@ TASK = "_task_number"
 # Even an empty message takes some room.
 _BYTES_BESIDE_PAYLOAD = 100
 
+# Distinct messages fill so many buckets thinly, so a crowded one points to many copies of one message.
+_BUCKETS = 4096
+_BYTES_OF_A_CROWD = BYTES_PER_TASK // 8
+
 
 def in_bounded_tasks(deliveries: DataFrame) -> DataFrame:
     """A batch with about ``BYTES_PER_TASK`` at most in each task. It is shuffled only if some task has more."""
     tasks, largest = measure_tasks(deliveries)
-    return deliveries if largest <= BYTES_PER_TASK else deal_messages(deliveries, tasks).drop(TASK)
+    if largest <= BYTES_PER_TASK:
+        return deliveries
+    crowded = _crowded_condition(deliveries)
+    if crowded is None:
+        return deal_messages(deliveries, tasks).drop(TASK)
+    # No hash parts copies. They alone are dealt in turn, since Spark sorts what it deals that way.
+    others = deal_messages(deliveries.where(f"NOT ({crowded})"), tasks).drop(TASK)
+    return others.union(deliveries.where(crowded).repartition(tasks))
 
 
 def measure_tasks(deliveries: DataFrame) -> tuple[int, int]:
     """The tasks that a batch needs, equally many for each core, and the raw bytes of its largest task now."""
-    placed = deliveries.selectExpr("spark_partition_id() AS task", "bigint(octet_length(payload)) AS size")
-    shares = summarize(placed, "task", size=f"sum(coalesce(size, 0) + {_BYTES_BESIDE_PAYLOAD})")
-    total, largest = shares.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
+    total, largest = _shares(deliveries).selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
     cores = deliveries.sparkSession.sparkContext.defaultParallelism
     return cores * max(1, math.ceil(total / BYTES_PER_TASK / cores)), largest
 
@@ -37,10 +46,29 @@ def measure_tasks(deliveries: DataFrame) -> tuple[int, int]:
 def deal_messages(messages: DataFrame, tasks: int) -> DataFrame:
     """``deal`` messages evenly. Copies of one meet only if they share a task already, or by chance."""
     # Dealing rows in turn instead would make Spark sort each split first.
-    keys = [name for name in ("message_id", "payload") if name in messages.columns]
-    return deal(messages, tasks, "spark_partition_id()", *keys)
+    return deal(messages, tasks, "spark_partition_id()", *_identity(messages))
 
 
 def deal(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
     """Shuffle rows by a hash of key expressions, adding their ``TASK``. Groups within that need no other shuffle."""
     return add_columns(rows, **{TASK: f"pmod(hash({', '.join(keys)}), {tasks})"}).repartitionById(tasks, TASK)
+
+
+def _identity(messages: DataFrame) -> list[str]:
+    return [name for name in ("message_id", "payload") if name in messages.columns]
+
+
+def _shares(deliveries: DataFrame, **keys: str) -> DataFrame:
+    """The raw ``size`` of each task's messages, or of each group of them by some key expressions."""
+    placed = add_columns(deliveries.select(_identity(deliveries)), task="spark_partition_id()", **keys)
+    size = f"sum(coalesce(bigint(octet_length(payload)), 0) + {_BYTES_BESIDE_PAYLOAD})"
+    return summarize(placed, "task", *keys, size=size)
+
+
+def _crowded_condition(deliveries: DataFrame) -> str | None:
+    """SQL that picks the messages of the hash buckets that are crowded in some task; None if there are none."""
+    bucket = f"pmod(hash({', '.join(_identity(deliveries))}), {_BUCKETS})"
+    crowds = _shares(deliveries, bucket=bucket).where(f"size > {_BYTES_OF_A_CROWD}")
+    # At most one row per bucket.
+    numbers = [str(number) for (number,) in crowds.select("bucket").distinct().collect()]
+    return f"{bucket} IN ({', '.join(numbers)})" if numbers else None

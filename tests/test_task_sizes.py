@@ -5,7 +5,7 @@ import pytest
 from eventsluice import Catalogue, DeliveryFiles, EventSchema, catalogue_fleet
 from eventsluice.operators.dead_letters import replay
 from eventsluice.operators.loading import load_requiring_values
-from eventsluice.operators.tasks import BYTES_PER_TASK
+from eventsluice.operators.tasks import BYTES_PER_TASK, in_bounded_tasks
 from eventsluice.reports import contents
 from eventsluice.shipped import REGISTRATION_V1, SALE_COMPLETE_V1
 from eventsluice.streaming.fleet import Launch, LaunchPlan, Rollout
@@ -131,6 +131,28 @@ def test_no_task_of_a_catalogue_holds_all_rejects_of_a_key(lake, bulky, cached_b
     assert 0 < max(cached_bytes) <= BYTES_PER_TASK
 
 
+def test_a_catalogue_shares_out_the_copies_of_one_message(lake, inbox, source, cached_bytes):
+    # A made-up, padded sale that is redelivered until it fills 60 MB of one split.
+    copies = [delivery(0, sale() + b" " * 40_000)] * SALES
+    publish(inbox, [delivery(1, sale(coupon='"c-1"')), *copies, delivery(2, None)])
+    assert shares_of(source.read()) == [SALES + 2]
+    fleet = catalogue_fleet(ONE_VERSION_AHEAD, source, lake).run()
+    assert_same_rows(
+        fleet.counts().select("label", "loaded", "rejected"),
+        [("sale_complete_v1", SALES + 1, 1), ("sale_complete_v2", 1, SALES + 1)],
+    )
+    assert 0 < max(cached_bytes) <= BYTES_PER_TASK
+
+
+def test_equal_payloads_without_ids_are_shared_out(spark):
+    # Made-up payloads: one that fills 60 MB of a task, among distinct and missing ones.
+    payload = f"CASE WHEN id < {SALES} THEN repeat(' ', 40000) WHEN id % 2 = 0 THEN string(id) END"
+    lines = spark.range(0, SALES + 100, 1, 1).selectExpr(f"binary({payload}) AS payload")
+    dealt = in_bounded_tasks(lines)
+    assert_shared_out(shares_of(dealt), SALES + 100)
+    assert dealt.exceptAll(lines).isEmpty()
+
+
 def test_the_router_shares_out_a_bulky_split(lake, bulky, cached_shares):
     router = Router(bulky.stream(), SALES_ONLY, lake)
     router.start().awaitTermination()
